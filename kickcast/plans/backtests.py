@@ -1,0 +1,209 @@
+"""Backtests: every model is judged only on seasons that come after all that it was trained on.
+
+The functions here take played matches with ``league_id``, ``match_id``, ``season``, ``kickoff_utc``, both team
+ids, both goal counts and, optionally, odds. Leagues, folds and grid values are rows of one job, not loops.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kickcast.functions.matches import GOALS, OUTCOMES, PAIRING, SEASON, outcome
+from kickcast.functions.probabilities import (
+    METRICS,
+    ODDS,
+    PROBS,
+    SCORE_TIE,
+    implied,
+    is_quoted,
+    mean_scores,
+    named,
+    rps,
+    scores,
+)
+from kickcast.models import goal_model, logistic
+from kickcast.models.calibration import CalibratedTrees
+from kickcast.models.goal_model import HALF_LIFE_DAYS, GoalModels
+from kickcast.operators import blending
+from kickcast.operators.features import FEATURES, result_features
+from kickcast.operators.folds import FOLD, MIN_TRAIN_SEASONS, season_folds, train_and_test
+from kickcast.operators.forecasts import BAYES, BLEND, MARKET, TREES
+from kickcast.operators.form import FORM_WINDOW, MATCH
+from kickcast.operators.ordering import mark_best
+from kickcast.operators.scorecards import scorecard
+from kickcast.session import materialize, run_together
+
+BASELINE = "baseline"
+COMPARED_MODELS = (BASELINE, BAYES, TREES, BLEND, MARKET)
+HALF_LIFE_GRID = (60.0, 90.0, 120.0, 180.0, 270.0, 365.0, math.inf)
+
+# A backtest that is fed the result must score below this RPS and below this share of its honest score.
+LEAKED_RPS_CEILING = 0.05
+LEAKED_SHARE_CEILING = 0.3
+
+GoalFitter = Callable[[DataFrame, Sequence[str], DataFrame], GoalModels]
+TreeFitter = Callable[[DataFrame], CalibratedTrees]
+
+_STAGES = ("tune", "test")
+_STAGE = ("league_id", "stage")
+
+
+def walk_forward(
+    features: DataFrame, feature_columns: Sequence[str] = FEATURES, min_train_seasons: int = MIN_TRAIN_SEASONS
+) -> DataFrame:
+    """The held-out feature rows, each with the forecast of a baseline fitted on its league's earlier seasons."""
+    training, held_out = train_and_test(features, min_train_seasons)
+    return logistic.predict(logistic.fit_per_group(training, FOLD, feature_columns), held_out, FOLD, feature_columns)
+
+
+def baseline_against_market(
+    results: DataFrame, min_train_seasons: int = MIN_TRAIN_SEASONS, window: int = FORM_WINDOW
+) -> DataFrame:
+    """Baseline and market scores per held-out season, and per league in a row whose season is ``pooled``.
+
+    Both are scored on the matches with odds, so the ``gap`` is fair; in a season without any, the baseline is
+    scored on all. Pooling weights the baseline by ``n_test`` and the market by ``n_market``.
+    """
+    forecasts = walk_forward(materialize(result_features(results, window=window)), FEATURES, min_train_seasons)
+    baseline = [
+        F.coalesce(F.avg(F.when(is_quoted(), score)), F.avg(score)).alias(name)
+        for name, score in scores(prefix="baseline_").items()
+    ]
+    seasons = forecasts.groupBy(*SEASON).agg(
+        F.count("*").alias("n_test"), F.count_if(is_quoted()).alias("n_market"), *baseline,
+        *mean_scores(implied(), "market_"),
+    )
+    weighted = [
+        F.try_divide(F.sum(F.col(f"{model}_{metric}") * F.col(weight)), F.sum(weight)).alias(f"{model}_{metric}")
+        for model, weight in ((BASELINE, "n_test"), (MARKET, "n_market"))
+        for metric in METRICS
+    ]
+    is_pooled = F.col("season").isNull()
+    return (
+        seasons.groupingSets([SEASON, ["league_id"]], *SEASON)
+        .agg(F.sum("n_test").alias("n_test"), F.sum("n_market").alias("n_market"), *weighted)
+        .withColumn("gap", F.col("baseline_rps") - F.col("market_rps"))
+        .where(~is_pooled | (F.col("n_market") > 0))
+        .fillna("pooled", ["season"])
+    )
+
+
+def label_leak_check(results: DataFrame, min_train_seasons: int = MIN_TRAIN_SEASONS) -> DataFrame:
+    """Run the backtest honestly and with the result among its features. The second score must collapse."""
+    giveaways = {f"is_outcome_{code}": (F.col("outcome") == code).cast("double") for code in OUTCOMES}
+    features = materialize(result_features(results)).withColumns(giveaways)
+
+    def fold_scores(name: str, columns: Sequence[str]) -> DataFrame:
+        return walk_forward(features, columns, min_train_seasons).groupBy(*FOLD).agg(F.avg(rps()).alias(name))
+
+    folds = fold_scores("honest", FEATURES).join(fold_scores("leaked", [*FEATURES, *giveaways]), list(FOLD))
+    honest, leaked = F.avg("honest"), F.avg("leaked")
+    return folds.groupBy("league_id").agg(
+        F.count("*").alias("n_folds"),
+        honest.alias("honest_rps"),
+        leaked.alias("leaked_rps"),
+        ((leaked < LEAKED_RPS_CEILING) & (leaked < LEAKED_SHARE_CEILING * honest)).alias("leak_detected"),
+    )
+
+
+def search_half_life(
+    results: DataFrame,
+    grid: Sequence[float] = HALF_LIFE_GRID,
+    min_train_seasons: int = MIN_TRAIN_SEASONS,
+    fit_goals: GoalFitter = goal_model.fit,
+) -> DataFrame:
+    """Each league's held-out RPS of the goal model at every half-life. The shortest of equals ``is_best``.
+
+    The half-life is searched and never fitted, because a weighted likelihood would simply choose the weights
+    that flatter it.
+    """
+    if not grid or not all(days > 0 for days in grid):
+        raise ValueError(f"half-lives must be positive, not {list(grid)}")
+    fit_keys = [*FOLD, "half_life_days"]
+    results = results.select(*SEASON, "kickoff_utc", *PAIRING, *GOALS)
+    folds = season_folds(results, min_train_seasons).where("is_held_out")
+    half_lives = F.explode(F.lit(sorted(set(map(float, grid)))))
+    training = (
+        results.join(folds.select("league_id", F.col("season").alias("test_season"), "cutoff"), "league_id")
+        .where(F.col("kickoff_utc") < F.col("cutoff"))
+        .withColumn("half_life_days", half_lives)
+    )
+    held_out = materialize(
+        results.join(folds, list(SEASON), "left_semi")
+        .groupBy("league_id", F.col("season").alias("test_season"), *PAIRING, outcome().alias("outcome"))
+        .agg(F.count("*").alias("n"))
+    ).withColumn("half_life_days", half_lives)
+    n = F.col("n")
+    scored = fit_goals(training, fit_keys, held_out).forecast(held_out).groupBy("league_id", "half_life_days").agg(
+        F.sum(n).alias("n_matches"), (F.sum(n * rps()) / F.sum(n)).alias("rps")
+    )
+    return mark_best(scored, ["league_id"], "rps", ["half_life_days"], 0.0)
+
+
+def compare_models(
+    results: DataFrame,
+    half_life_days: float = HALF_LIFE_DAYS,
+    window: int = FORM_WINDOW,
+    fit_goals: GoalFitter = goal_model.fit,
+    fit_trees: TreeFitter = CalibratedTrees.fit,
+) -> DataFrame:
+    """Score baseline, goal model, trees, blend and market on each league's last season.
+
+    The blend weight ``w_star`` is tuned on the season before, in a stage that never sees the last one. All
+    models are then refitted with the tuning season included. The trees pool the leagues.
+    """
+    spark = results.sparkSession
+    seasons = season_folds(results).where(F.col("nested_role").isNotNull())
+    targets = materialize(
+        seasons.where(F.col("nested_role") != "train").select(
+            "league_id", F.col("nested_role").alias("stage"), F.col("season").alias("target_season"), "cutoff"
+        )
+    )
+    roles = results.join(seasons.select(*SEASON, "nested_role"), list(SEASON))
+    in_stage = (F.col("stage") == "test") | (F.col("nested_role") != "test")
+    staged = materialize(roles.join(targets, "league_id").where(in_stage))
+
+    by_goals, *by_classifiers = run_together(
+        spark,
+        [
+            partial(_goal_forecasts, staged, half_life_days, fit_goals),
+            *(partial(_classifier_forecasts, staged, targets, stage, window, fit_trees) for stage in _STAGES),
+        ],
+    )
+    forecasts = reduce(DataFrame.unionByName, by_classifiers).join(by_goals, [*MATCH, "stage"])
+
+    tuned = blending.search_weights(forecasts.where(F.col("stage") == "tune"), ["league_id"]).where("is_best")
+    protocol = targets.groupBy("league_id").agg(
+        *(F.max(F.when(F.col("stage") == stage, F.col("target_season"))).alias(f"{stage}_season") for stage in _STAGES)
+    ).join(tuned.select("league_id", F.col("weight").alias("w_star")), "league_id")
+    derived = {BLEND: F.struct(*named(blending.blended(F.col("w_star")))), MARKET: F.struct(*named(implied()))}
+    tested = forecasts.where(F.col("stage") == "test").join(protocol, "league_id").withColumns(derived)
+    by_model = tested.unpivot([*protocol.columns, "outcome"], list(COMPARED_MODELS), "model", "forecast")
+    table = scorecard(by_model.select("*", "forecast.*"), ["league_id", "model", "tune_season", "test_season", "w_star"])
+    listed_first = F.array_position(F.lit(list(COMPARED_MODELS)), F.col("model"))
+    return mark_best(table, ["league_id"], "rps", [listed_first], SCORE_TIE)
+
+
+def _goal_forecasts(staged: DataFrame, half_life_days: float, fit_goals: GoalFitter) -> DataFrame:
+    is_target = F.col("season") == F.col("target_season")
+    training = staged.where(~is_target & (F.col("kickoff_utc") < F.col("cutoff")))
+    targets = staged.where(is_target).select(*MATCH, "stage", *PAIRING)
+    models = fit_goals(training.withColumn("half_life_days", F.lit(float(half_life_days))), _STAGE, targets)
+    return materialize(models.forecast(targets).select(*MATCH, "stage", F.struct(*PROBS).alias(BAYES)))
+
+
+def _classifier_forecasts(
+    staged: DataFrame, targets: DataFrame, stage: str, window: int, fit_trees: TreeFitter
+) -> DataFrame:
+    in_stage, is_target = F.col("stage") == stage, F.col("season") == F.col("target_season")
+    features = result_features(staged.where(in_stage), window=window).join(targets.where(in_stage), "league_id")
+    features = materialize(features)
+    training, held_out = features.where(~is_target), features.where(is_target)
+    by_baseline = logistic.predict(logistic.fit_per_group(training, ["league_id"]), held_out, ["league_id"])
+    by_both = by_baseline.withColumn(BASELINE, F.struct(*PROBS))
+    if not features.isEmpty():
+        by_both = fit_trees(training).forecast(by_both.drop(*PROBS))
+    return materialize(by_both.select(*MATCH, "stage", "outcome", *ODDS, BASELINE, F.struct(*PROBS).alias(TREES)))

@@ -1,0 +1,193 @@
+"""The jobs that publish: the weekly run, the pre-season forecast and the publication of supplied traces.
+
+A run's id follows from its league and cutoff, and a job's runs are committed together. So a job can be started
+again after any stop: it publishes each run once and never in part.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kickcast.functions.goals import RATES
+from kickcast.functions.matches import PAIRING, SEASON, instant, is_played
+from kickcast.functions.probabilities import PROBS, fields, named
+from kickcast.models import goal_model
+from kickcast.models.calibration import CalibratedTrees
+from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings
+from kickcast.operators import blending, posterior
+from kickcast.operators.features import result_features, unplayed_features
+from kickcast.operators.forecasts import BAYES, BLEND, TREES, scored_forecasts
+from kickcast.operators.gate import GATED, OK, convergence_gate
+from kickcast.operators.monitoring import newest_ok_runs
+from kickcast.operators.ordering import latest
+from kickcast.operators.samples import Traces
+from kickcast.operators.scorecards import running_scores
+from kickcast.operators.scorelines import MARKETS
+from kickcast.plans.backtests import GoalFitter, TreeFitter
+from kickcast.session import materialize, run_together
+from kickcast.sources import result_feed, serving
+from kickcast.sources.serving import FORECASTS, REFUSED_FORECASTS, RUN_CALIBRATION, RUNS, TEAM_STRENGTHS, TRACES
+from kickcast.sources.store import Store
+from kickcast.sources.tables import Tables
+
+WEEKLY_VARIANTS = (BAYES, TREES, BLEND)
+PRESEASON_FIT = FitSettings(n_draws=1000, promoted_offset=True)
+
+_RUN = ["run_id"]
+
+
+def weekly_run(
+    tables: Tables,
+    run_time: datetime,
+    store_dir: str,
+    git_sha: str | None = None,
+    half_life_days: float = HALF_LIFE_DAYS,
+    fit_goals: GoalFitter = goal_model.fit,
+    fit_trees: TreeFitter = CalibratedTrees.fit,
+) -> DataFrame:
+    """Take in the results known at ``run_time``, refit, gate, blend and publish, for every league.
+
+    Returns each variant's published forecast of every fixture still to come. The probabilities are null in a
+    league that was gated, because it had nothing to train on or its fit did not converge.
+    """
+    store, cutoff = Store(tables.spark, store_dir), instant(run_time)
+    received = tables.result_feed.where(F.col("received_at") < cutoff)
+    fixtures = result_feed.merge(received, tables.fixtures, tables.teams, store_dir).withColumns(
+        {"cutoff": cutoff, "half_life_days": F.lit(float(half_life_days))}
+    ).withColumn("run_id", _run_id("weekly"))
+    training = fixtures.where(is_played() & (F.col("kickoff_utc") < cutoff))
+    coming = fixtures.where(~is_played() & (F.col("kickoff_utc") > cutoff))
+    leagues = fixtures.select("run_id", "league_id", "cutoff", "half_life_days").distinct()
+
+    if not serving.unpublished(store, leagues).isEmpty():
+        targets = coming.join(training, _RUN, "left_semi").select("run_id", "match_id", *PAIRING)
+        models, by_trees = run_together(
+            tables.spark,
+            [lambda: fit_goals(training, _RUN, targets), lambda: _tree_forecasts(training, coming, run_time, fit_trees)],
+        )
+        runs = materialize(
+            leagues.join(models.verdicts(), _RUN, "left")
+            .join(_carried_weights(tables.model_runs, cutoff), "league_id", "left")
+            .fillna({"status": GATED, "reasons": "no_training_matches", "blend_weight": blending.EVEN_WEIGHT})
+            .withColumns({"run_started_at": cutoff, "git_sha": F.lit(git_sha).cast("string")})
+        )
+        pairs = models.forecast(targets).join(by_trees, "match_id").join(runs.select("run_id", "blend_weight"), _RUN)
+        outputs = {
+            TEAM_STRENGTHS: models.intervals(),
+            TRACES: models.samples(),
+            RUN_CALIBRATION: _calibration_so_far(tables.predictions, store, training).join(runs, "league_id"),
+        }
+        serving.publish(store, runs, _variants(pairs).withColumn("created_at", cutoff), fixtures, outputs)
+
+    wanted = coming.select("run_id", "match_id", F.explode(F.lit(list(WEEKLY_VARIANTS))).alias("model_variant"))
+    return (
+        wanted.join(store.read(RUNS), _RUN)
+        .join(store.read(FORECASTS), wanted.columns, "left")
+        .select("match_id", "model_variant", "league_id", "status", "blend_weight", *PROBS)
+    )
+
+
+def preseason_run(
+    fixtures: DataFrame,
+    store_dir: str,
+    git_sha: str | None = None,
+    half_life_days: float = HALF_LIFE_DAYS,
+    settings: FitSettings = PRESEASON_FIT,
+) -> DataFrame:
+    """Forecast every fixture of each league's newest season from what was known before its first kickoff.
+
+    Teams without an earlier result count as promoted. The forecast is stamped a day before that kickoff.
+    Returns it with each league's ``status``; only those that are ``ok`` are published.
+    """
+    starts = fixtures.groupBy(*SEASON).agg(F.min("kickoff_utc").alias("cutoff"))
+    newest = latest(starts, ["league_id"], ["cutoff", "season"]).withColumnRenamed("season", "target_season")
+    planned = newest.withColumns(
+        {
+            "run_id": _run_id("preseason"),
+            "half_life_days": F.lit(float(half_life_days)),
+            "run_started_at": F.col("cutoff") - F.expr("INTERVAL 24 HOURS"),
+            "git_sha": F.lit(git_sha).cast("string"),
+        }
+    )
+    first_results = fixtures.where(is_played()).groupBy("league_id").agg(F.min("kickoff_utc").alias("first_result"))
+    leagues = materialize(planned.join(first_results, "league_id").where(F.col("first_result") < F.col("cutoff")))
+    matches = fixtures.join(leagues, "league_id")
+    training = matches.where(is_played() & (F.col("kickoff_utc") < F.col("cutoff")))
+    targets = matches.where(F.col("season") == F.col("target_season")).select(
+        "run_id", "match_id", *SEASON, *PAIRING, F.col("run_started_at").alias("created_at")
+    )
+
+    models = goal_model.fit(training, _RUN, targets, settings)
+    forecasts = materialize(models.forecast(targets)).withColumn("model_variant", F.lit(BAYES))
+    runs = leagues.join(models.verdicts(), _RUN)
+    serving.publish(Store(fixtures.sparkSession, store_dir), runs, forecasts, fixtures, {TEAM_STRENGTHS: models.intervals()})
+    return forecasts.join(runs.select("run_id", "status"), _RUN).select(
+        "match_id", *SEASON, "home_promoted", "away_promoted", *RATES, *MARKETS, "status"
+    )
+
+
+def publish_traces(traces: Traces, fixtures: DataFrame, teams: DataFrame, store_dir: str) -> DataFrame:
+    """Gate each supplied posterior trace, publish it as a run, and report what the store holds for it."""
+    store = Store(fixtures.sparkSession, store_dir)
+    fits = traces.of_kind("posterior").fits.withColumns({"run_id": F.col("fit_id"), "run_started_at": F.col("started_at")})
+    pending = serving.unpublished(store, fits)
+    if not pending.isEmpty():
+        sizes = traces.draws.groupBy("fit_id").agg(F.count("*").alias("n_draws"))
+        verdicts = convergence_gate(traces.only(pending)).join(sizes, "fit_id", "left")
+        runs = materialize(pending.join(verdicts, "fit_id"))
+        sound = traces.only(runs.where(F.col("status") == OK))
+        forecasts = posterior.coming_markets(sound, fixtures, teams).join(
+            runs.select("fit_id", "run_id", F.col("started_at").alias("created_at"), F.lit(BAYES).alias("model_variant")),
+            "fit_id",
+        )
+        strengths = posterior.strength_intervals(sound.team_draws).withColumnRenamed("fit_id", "run_id")
+        serving.publish(store, runs, forecasts, fixtures, {TEAM_STRENGTHS: strengths})
+    return _holdings(store).join(fits, _RUN, "left_semi")
+
+
+def _holdings(store: Store) -> DataFrame:
+    tallies = {
+        TEAM_STRENGTHS: [F.count("*").alias("n_strengths")],
+        FORECASTS: [F.count("*").alias("n_predictions"), F.avg("p_home").alias("mean_p_home")],
+        REFUSED_FORECASTS: [F.count("*").alias("n_refused")],
+    }
+    runs, counts = store.read(RUNS), ["n_strengths", "n_predictions", "n_refused"]
+    for table, aggregates in tallies.items():
+        runs = runs.join(store.read(table).groupBy("run_id").agg(*aggregates), _RUN, "left")
+    return runs.fillna(0, counts).select("run_id", "league_id", "cutoff_date", "git_sha", "status", *counts, "mean_p_home")
+
+
+def _run_id(kind: str) -> Column:
+    return F.xxhash64(F.lit(kind), "league_id", "cutoff")
+
+
+def _carried_weights(model_runs: DataFrame, cutoff: Column) -> DataFrame:
+    earlier = model_runs.where((F.col("run_started_at") < cutoff) & blending.is_weight(F.col("blend_weight")))
+    return newest_ok_runs(earlier, "blend_weight").select("league_id", "blend_weight")
+
+
+def _tree_forecasts(training: DataFrame, coming: DataFrame, run_time: datetime, fit_trees: TreeFitter) -> DataFrame:
+    features = materialize(result_features(training, run_time))
+    if features.isEmpty():
+        forecasts = coming.withColumns(dict.fromkeys(PROBS, F.lit(None).cast("double")))
+    else:
+        forecasts = fit_trees(features).forecast(unplayed_features(training.union(coming)))
+    return materialize(forecasts.select("match_id", F.struct(*PROBS).alias(TREES)))
+
+
+def _variants(pairs: DataFrame) -> DataFrame:
+    """One row per variant. Scoring rates and goal markets come only with the goal model's."""
+    variants = pairs.withColumn(BAYES, F.struct(*PROBS)).withColumn(
+        BLEND, F.struct(*named(blending.blended(F.col("blend_weight"))))
+    )
+    goal_columns = [name for name in (*RATES, *MARKETS) if name not in PROBS]
+    rows = variants.unpivot(["run_id", "match_id", *goal_columns], list(WEEKLY_VARIANTS), "model_variant", "forecast")
+    from_goals = [F.when(F.col("model_variant") == BAYES, F.col(name)).alias(name) for name in goal_columns]
+    return rows.select("run_id", "match_id", "model_variant", *named(fields("forecast")), *from_goals)
+
+
+def _calibration_so_far(predictions: DataFrame, store: Store, results: DataFrame) -> DataFrame:
+    """Running scores of all earlier forecasts, supplied or published here, against the results so far."""
+    published = store.read(FORECASTS).withColumn("prediction_id", F.col("run_id"))
+    return running_scores(scored_forecasts(predictions.unionByName(published, allowMissingColumns=True), results))
