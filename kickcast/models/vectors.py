@@ -1,18 +1,39 @@
-"""Moving fixed-size NumPy statistics between tasks and Spark."""
+"""The two ways in which models use Spark: a small fit per group, or one statistic summed over all rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.probabilities import PROBS
+from kickcast.session import spread
+
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The ``columns`` side by side; nulls become NaN."""
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in columns])
 
 
+def no_forecasts(rows: DataFrame) -> DataFrame:
+    """What a model without training rows makes of ``rows``: the probability columns, and no row."""
+    return rows.withColumns(dict.fromkeys(PROBS, F.lit(None).cast("double"))).limit(0)
+
+
+def fit_each_group(
+    rows: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], Mapping[str, Sequence]], model_ddl: str
+) -> DataFrame:
+    """One row per group: its ``keys`` and the one-value columns that ``fit`` makes of its bounded rows."""
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        return pa.table({**{name: group[name][:1] for name in keys}, **fit(group)})
+
+    types = dict(rows.dtypes)
+    key_ddl = ", ".join(f"{name} {types[name]}" for name in keys)
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(fit_group, f"{key_ddl}, {model_ddl}")
+
+
 def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum over all of ``rows`` of a ``statistic`` whose size does not depend on their number, flattened."""
 

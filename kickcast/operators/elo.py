@@ -1,28 +1,35 @@
 """Elo ratings.
 
-Every update couples two teams, so a league can only be replayed in order. Spark partitions by league and
-sorts, spilling if it must; a task then streams through its leagues batch by batch and keeps nothing but the
-ratings of the league that it is in.
+Every update couples two teams, so a league's matches can only be played in order, and leagues are the unit of
+parallel work. A league too long for one task is cut into consecutive blocks that are all played at once, each
+from the ratings that the blocks before it ended with last time, until those ratings stop changing. Elo forgets
+where it started, so that takes a few passes, and never more than there are blocks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import PAIRING, by_outcome
+from kickcast.functions.matches import PAIRING, by_outcome, is_played
+from kickcast.functions.numeric import quotient
 from kickcast.functions.probabilities import SCORE_TIE
-from kickcast.operators.ordering import mark_best
-from kickcast.session import spread
+from kickcast.operators.ordering import large_groups, mark_best, with_position
+from kickcast.session import materialize, max_group_rows, spread
 
 K_GRID = (10, 20, 30, 40)
 HOME_ADVANTAGE_GRID = (0, 30, 60, 90)
 
-_STEP = ("home_rating", "away_rating", "elo_diff", "surprise")
+# An unplayed fixture sorts before the results with the same kickoff, so that it cannot see them.
+_ORDER = ("kickoff_utc", "played", "match_id")
+_STEP = ("home_rating", "away_rating", "surprise")
+_STEPS_TYPE = "array<struct<home_rating double, away_rating double, surprise double>>"
+# Opening ratings that move by less than this between passes differ only by rounding.
+_SETTLED = 1e-10
 
 
 class EloSettings(NamedTuple):
@@ -38,22 +45,21 @@ def pre_match_ratings(fixtures: DataFrame, settings: EloSettings = EloSettings()
 
     An unplayed fixture sees only results with a strictly earlier kickoff, and its ``delta`` is null.
     """
-    steps = _replay(fixtures, [settings]).select("*", F.col("steps")[0].alias("step")).select("*", "step.*")
-    return steps.withColumn("delta", settings.k * F.col("surprise")).drop("steps", "step", "surprise", "score")
+    step = F.col("steps")[0]
+    return _replay(fixtures, [settings]).select(
+        "match_id",
+        "league_id",
+        step["home_rating"].alias("home_rating"),
+        step["away_rating"].alias("away_rating"),
+        (step["home_rating"] + settings.home_advantage - step["away_rating"]).alias("elo_diff"),
+        (settings.k * step["surprise"]).alias("delta"),
+    )
 
 
 def current_ratings(results: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
     """Each team's ``rating`` after its last result."""
-    after = [
-        F.struct(F.col(f"{side}_team_id").alias("team_id"), (F.col(f"{side}_rating") + gain).alias("rating"))
-        for side, gain in (("home", F.col("delta")), ("away", -F.col("delta")))
-    ]
-    return (
-        pre_match_ratings(results, settings)
-        .select("league_id", "kickoff_utc", "match_id", F.inline(F.array(*after)))
-        .groupBy("league_id", "team_id")
-        .agg(F.max_by("rating", F.struct("kickoff_utc", "match_id")).alias("rating"))
-    )
+    closing = _closing_ratings(_replay(results, [settings]), ["league_id"], [settings])
+    return closing.select("league_id", "team_id", F.col("ratings")[0].alias("rating"))
 
 
 def search_settings(
@@ -78,47 +84,72 @@ def search_settings(
 
 
 def _replay(fixtures: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
-    matches = fixtures.select(
-        "league_id", "match_id", "kickoff_utc", *PAIRING, by_outcome(1.0, 0.5, 0.0).alias("score")
-    )
-    ordered = spread(matches, "league_id").sortWithinPartitions(
-        "league_id", "kickoff_utc", F.col("score").isNotNull(), "match_id"
-    )
-
-    def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ladders = [_Ladder(settings) for settings in grid]
-        for batch in batches:
-            rows = list(zip(*(batch[name].to_pylist() for name in ("league_id", *PAIRING, "score"))))
-            values = np.stack([ladder.play(rows) for ladder in ladders], axis=1).reshape(-1, len(_STEP))
-            steps = pa.StructArray.from_arrays([pa.array(field, from_pandas=True) for field in values.T], _STEP)
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(grid)
-            yield batch.append_column("steps", pa.ListArray.from_arrays(offsets, steps))
-
-    step_type = ", ".join(f"{name}: double" for name in _STEP)
-    schema = matches.withColumn("steps", F.lit(None).cast(f"array<struct<{step_type}>>")).schema
-    return ordered.mapInArrow(replay_partition, schema)
-
-
-class _Ladder:
-    """The ratings of the league being replayed, carried from one batch to the next."""
-
-    def __init__(self, settings: EloSettings):
-        self.settings = settings
-        self.league = None
-        self.ratings = {}
-
-    def play(self, matches: Sequence[tuple]) -> np.ndarray:
-        k, home_advantage, start = self.settings
-        ratings, steps = self.ratings, []
-        for league, home, away, score in matches:
-            if league != self.league:
-                self.league = league
-                ratings.clear()
+    """The matches with ``steps``: for each setting, both ratings before the match and actual less expected score."""
+    score = by_outcome(1.0, 0.5, 0.0).alias("score")
+    matches = fixtures.withColumn("played", is_played()).select("league_id", *_ORDER, *PAIRING, score)
+
+    def play_whole(leagues: DataFrame) -> DataFrame:
+        groups = spread(leagues, "league_id").groupBy("league_id")
+        return groups.applyInArrow(lambda rows: _play(rows, {}, grid), _with_steps(leagues).schema)
+
+    too_long = large_groups(matches, ["league_id"])
+    if too_long.isEmpty():
+        return play_whole(matches)
+    short, long = (matches.join(too_long, "league_id", how) for how in ("left_anti", "left_semi"))
+    return play_whole(short).unionByName(_play_in_blocks(long, grid))
+
+
+def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
+    block, team = ["league_id", "block"], ["league_id", "block", "team_id"]
+    block_no = quotient("position", max_group_rows(matches.sparkSession)).alias("block")
+    blocks = materialize(with_position(matches, ["league_id"], _ORDER, split=True).select(*matches.columns, block_no))
+    untouched = F.lit([float(settings.start) for settings in grid])
+    carried_over = F.lag("ratings").over(Window.partitionBy("league_id", "team_id").orderBy("block"))
+    moved = F.exists(F.zip_with("ratings", "before", lambda new, old: F.abs(new - old)), lambda gap: gap > _SETTLED)
+
+    def play_block(rows: pa.Table, teams: pa.Table) -> pa.Table:
+        return _play(rows, dict(zip(teams["team_id"].to_pylist(), teams["ratings"].to_pylist())), grid)
+
+    teams = blocks.select(*block, F.explode(F.array(*PAIRING)).alias("team_id")).distinct()
+    opening = materialize(teams.withColumn("ratings", untouched))
+    while True:
+        paired = blocks.groupBy(*block).cogroup(opening.toDF(*opening.columns).groupBy(*block))
+        played = materialize(paired.applyInArrow(play_block, _with_steps(blocks).schema))
+        previous = opening.withColumnRenamed("ratings", "before")
+        opening = materialize(_closing_ratings(played, block, grid).withColumn("ratings", F.coalesce(carried_over, untouched)))
+        if opening.join(previous, team).where(moved).isEmpty():
+            return played.drop("block")
+
+
+def _closing_ratings(played: DataFrame, keys: Sequence[str], grid: Sequence[EloSettings]) -> DataFrame:
+    """Each team's ``ratings`` after its last match in a group, one per setting."""
+
+    def after(side: str, sign: int) -> Column:
+        steps = [(F.col("steps")[index], sign * settings.k) for index, settings in enumerate(grid)]
+        ratings = [step[f"{side}_rating"] + k * F.coalesce(step["surprise"], F.lit(0.0)) for step, k in steps]
+        return F.struct(F.col(f"{side}_team_id").alias("team_id"), F.array(*ratings).alias("ratings"))
+
+    sides = played.select(*keys, *_ORDER, F.inline(F.array(after("home", 1), after("away", -1))))
+    return sides.groupBy(*keys, "team_id").agg(F.max_by("ratings", F.struct(*_ORDER)).alias("ratings"))
+
+
+def _with_steps(matches: DataFrame) -> DataFrame:
+    return matches.withColumn("steps", F.lit(None).cast(_STEPS_TYPE))
+
+
+def _play(matches: pa.Table, opening: Mapping[int, Sequence[float]], grid: Sequence[EloSettings]) -> pa.Table:
+    matches = matches.sort_by([(name, "ascending") for name in _ORDER])
+    rows = list(zip(*(matches[name].to_numpy().tolist() for name in (*PAIRING, "played", "score"))))
+    values = []
+    for index, (k, home_advantage, start) in enumerate(grid):
+        ratings = {team: by_setting[index] for team, by_setting in opening.items()}
+        for home, away, played, score in rows:
             home_rating, away_rating = ratings.setdefault(home, start), ratings.setdefault(away, start)
-            gap, surprise = home_rating + home_advantage - away_rating, np.nan
-            if score is not None:
-                surprise = score - 1 / (1 + 10 ** (-gap / 400))
+            surprise = score - 1 / (1 + 10 ** (-(home_rating + home_advantage - away_rating) / 400))
+            if played:
                 ratings[home] += k * surprise
                 ratings[away] -= k * surprise
-            steps += (home_rating, away_rating, gap, surprise)
-        return np.array(steps, dtype=float).reshape(-1, len(_STEP))
+            values += (home_rating, away_rating, surprise)
+    by_field = np.array(values, dtype=float).reshape(len(grid), len(rows), len(_STEP)).T
+    steps = pa.StructArray.from_arrays([pa.array(field.ravel(), from_pandas=True) for field in by_field], _STEP)
+    return matches.append_column("steps", pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(grid), steps))

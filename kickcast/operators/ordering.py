@@ -45,17 +45,6 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Names, how: str = "inner")
     return rows.join(values.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def with_group_values(
-    rows: DataFrame, keys: Names, aggregates: Mapping[str, Column], *, split: bool
-) -> DataFrame:
-    """Give every row the ``aggregates`` of its whole group."""
-    if not split:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup(rows, materialize(summary), keys)
-
-
 def with_running_totals(
     rows: DataFrame, keys: Names, order: Order, weights: Mapping[str, Column], *, split: bool
 ) -> DataFrame:
@@ -80,26 +69,14 @@ def with_position(rows: DataFrame, keys: Names, order: Order, *, split: bool) ->
     return counted.withColumnsRenamed({"_rows_before": "position", "_rows_total": "group_size"})
 
 
-def with_tied_totals(
-    rows: DataFrame, keys: Names, value: str, weights: Mapping[str, Column], *, split: bool
-) -> DataFrame:
-    """Running totals in the order of a ``value`` that may repeat, from which tied ranks follow.
+def with_tied_totals(rows: DataFrame, keys: Names, value: str, weights: Mapping[str, Column]) -> DataFrame:
+    """Running totals of large groups in the order of a ``value`` that may repeat, from which tied ranks follow.
 
     ``<name>_before`` covers smaller values, ``<name>_tied`` equal ones and ``<name>_total`` the group.
     """
-    if split:
-        tied = [F.sum(weight).alias(f"{name}_tied") for name, weight in weights.items()]
-        counts = {name: F.col(f"{name}_tied") for name in weights}
-        totals = with_running_totals(rows.groupBy(*keys, value).agg(*tied), keys, [value], counts, split=True)
-        return lookup(rows, totals, [*keys, value])
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    columns = {}
-    for name, weight in weights.items():
-        columns[f"{name}_before"] = F.sum(weight).over(ordered.rangeBetween(_START, _HERE))
-        columns[f"{name}_tied"] = F.sum(weight).over(ordered.rangeBetween(_HERE, _HERE))
-        columns[f"{name}_total"] = F.sum(weight).over(ordered.rangeBetween(_START, _END))
-    strictly_before = {f"{name}_before": F.col(f"{name}_before") - F.col(f"{name}_tied") for name in weights}
-    return rows.withColumns(columns).withColumns(strictly_before)
+    tied = rows.groupBy(*keys, value).agg(*(F.sum(weight).alias(f"{name}_tied") for name, weight in weights.items()))
+    totals = with_running_totals(tied, keys, [value], {name: F.col(f"{name}_tied") for name in weights}, split=True)
+    return lookup(rows, totals, [*keys, value])
 
 
 def with_trailing(
@@ -131,6 +108,7 @@ def with_trailing(
 
 def fill_forward(rows: DataFrame, keys: Names, order: Order, column: str, *, split: bool) -> DataFrame:
     """Replace each null in ``column`` by the group's last value before it, in ascending ``order``."""
+
     def last_value(name: str, partition: Names, by: Order, until: int) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(_START, until)
         return F.last(name, ignorenulls=True).over(frame)

@@ -3,8 +3,6 @@
 Probabilities are normalised within each sample and then averaged, so they carry parameter uncertainty.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +24,9 @@ SUMMARY_QUANTILES = {"q03": 0.03, "q50": 0.5, "q97": 0.97}
 _SKETCH_ACCURACY = 1000
 
 
-def mean_markets(
-    samples: DataFrame, pairings: DataFrame, keys: Sequence[str] = FIT, max_goals: int = MAX_GOALS
-) -> DataFrame:
+def mean_markets(samples: DataFrame, pairings: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
     """Each pairing's ``n_samples``, mean scoring rates and mean probability in every market."""
-    grids = scorelines.with_goal_masses(sample_rates(samples, pairings, keys), max_goals, TAU_FLOOR)
+    grids = scorelines.with_goal_masses(sample_rates(samples, pairings), max_goals, TAU_FLOOR)
     return grids.groupBy(*pairings.columns).agg(
         F.count("*").alias("n_samples"),
         *(F.avg(rate).alias(rate) for rate in RATES),
@@ -73,14 +69,14 @@ def coming_rates(traces: Traces, fixtures: DataFrame, teams: DataFrame) -> DataF
     return _per_match(matches, moments, "n_samples", *RATES, "sd_home", "sd_away")
 
 
-def strength_intervals(team_draws: DataFrame, keys: Sequence[str] = FIT, percent: int = HDI_PERCENT) -> DataFrame:
+def strength_intervals(team_draws: DataFrame, percent: int = HDI_PERCENT) -> DataFrame:
     """Each team's mean attack and defence with the narrowest interval that holds ``percent`` of its samples.
 
     A sorted value opens or closes at most one candidate interval, so the candidates are found by grouping.
     """
     if not 67 <= percent < 100:
         raise ValueError(f"the interval must hold from 67% to 99% of the samples, not {percent}%")
-    team, series = [*keys, "team_id"], [*keys, "team_id", "param"]
+    team, series = [*FIT, "team_id"], [*FIT, "team_id", "param"]
     values = team_draws.select(*team, *DRAW, F.posexplode(F.array(*TEAM_PARAMETERS)).alias("param", "value"))
     ranked = with_position(values, series, ["value", *DRAW], split=has_large_group(team_draws, team))
     span = quotient(F.col("group_size") * percent, 100)
@@ -106,9 +102,8 @@ def strength_intervals(team_draws: DataFrame, keys: Sequence[str] = FIT, percent
 
 def parameter_values(traces: Traces) -> DataFrame:
     """The traces in long form: one ``value`` per parameter and sample. League parameters have no team."""
-    league = traces.draws.withColumn("team_id", F.lit(None).cast("bigint"))
     identifiers = [*FIT, "team_id", *DRAW]
-    values = league.unpivot(identifiers, list(LEAGUE_PARAMETERS), "param", "value").unionByName(
+    values = traces.league_draws().unpivot(identifiers, list(LEAGUE_PARAMETERS), "param", "value").unionByName(
         traces.team_draws.unpivot(identifiers, list(TEAM_PARAMETERS), "param", "value")
     )
     return values.where(F.col("value").isNotNull())

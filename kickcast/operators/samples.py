@@ -3,7 +3,6 @@
 Rates depend only on who hosts whom, so callers reduce matches to pairings before they meet the samples.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +47,10 @@ class Traces:
         """The ``rows`` that belong to these fits."""
         return rows.join(self.fits.select(*FIT), list(FIT), "left_semi")
 
+    def league_draws(self) -> DataFrame:
+        """``draws`` in the shape of ``team_draws``, with a null ``team_id``."""
+        return self.draws.withColumn("team_id", F.lit(None).cast("bigint"))
+
     def samples(self) -> DataFrame:
         """One row per sample, with every team's attack and defence in the map ``strengths``."""
         entry = F.struct("team_id", F.struct("attack", "defence"))
@@ -93,15 +96,15 @@ def with_promotion(pairings: DataFrame, teams: DataFrame) -> DataFrame:
     return pairings.fillna(False, ["home_promoted", "away_promoted"])
 
 
-def sample_rates(samples: DataFrame, pairings: DataFrame, keys: Sequence[str] = FIT) -> DataFrame:
+def sample_rates(samples: DataFrame, pairings: DataFrame) -> DataFrame:
     """``lambda_home`` and ``lambda_away`` of each pairing under each sample of its fit that has both teams.
 
     A fit's samples are cut into slices of bounded size and its pairings are copied to each slice, so a long
     trace spreads over many tasks. Aggregate the result directly and it is never shuffled.
     """
-    slice_key = [*keys, "chain_no", "_slice"]
+    slice_key = [*FIT, "chain_no", "_slice"]
     sliced = samples.withColumn("_slice", quotient("draw_no", _DRAWS_PER_SLICE))
-    copies = pairings.join(sliced.select(*slice_key).distinct(), list(keys))
+    copies = pairings.join(sliced.select(*slice_key).distinct(), list(FIT))
     strengths = {f"_{side}": F.try_element_at("strengths", f"{side}_team_id") for side in SIDES}
     paired = (
         spread(sliced, *slice_key)

@@ -203,7 +203,5 @@ def _classifier_forecasts(
     features = materialize(features)
     training, held_out = features.where(~is_target), features.where(is_target)
     by_baseline = logistic.predict(logistic.fit_per_group(training, ["league_id"]), held_out, ["league_id"])
-    by_both = by_baseline.withColumn(BASELINE, F.struct(*PROBS))
-    if not features.isEmpty():
-        by_both = fit_trees(training).forecast(by_both.drop(*PROBS))
+    by_both = fit_trees(training).forecast(by_baseline.withColumn(BASELINE, F.struct(*PROBS)).drop(*PROBS))
     return materialize(by_both.select(*MATCH, "stage", "outcome", *ODDS, BASELINE, F.struct(*PROBS).alias(TREES)))

@@ -5,6 +5,7 @@ again after any stop: it publishes each run once and never in part.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from kickcast.models.calibration import CalibratedTrees
 from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings
 from kickcast.operators import blending, posterior
 from kickcast.operators.features import result_features, unplayed_features
+from kickcast.operators.folds import newest_seasons
 from kickcast.operators.forecasts import BAYES, BLEND, TREES, scored_forecasts
 from kickcast.operators.gate import GATED, OK, convergence_gate
 from kickcast.operators.monitoring import newest_ok_runs
-from kickcast.operators.ordering import latest
 from kickcast.operators.samples import Traces
 from kickcast.operators.scorecards import running_scores
 from kickcast.operators.scorelines import MARKETS
@@ -32,6 +33,7 @@ from kickcast.sources.store import Store
 from kickcast.sources.tables import Tables
 
 WEEKLY_VARIANTS = (BAYES, TREES, BLEND)
+WEEKLY_FIT = FitSettings(n_draws=1000, keep_samples=True)
 PRESEASON_FIT = FitSettings(n_draws=1000, promoted_offset=True)
 
 _RUN = ["run_id"]
@@ -43,7 +45,7 @@ def weekly_run(
     store_dir: str,
     git_sha: str | None = None,
     half_life_days: float = HALF_LIFE_DAYS,
-    fit_goals: GoalFitter = goal_model.fit,
+    fit_goals: GoalFitter = partial(goal_model.fit, settings=WEEKLY_FIT),
     fit_trees: TreeFitter = CalibratedTrees.fit,
 ) -> DataFrame:
     """Take in the results known at ``run_time``, refit, gate, blend and publish, for every league.
@@ -74,9 +76,9 @@ def weekly_run(
         )
         pairs = models.forecast(targets).join(by_trees, "match_id").join(runs.select("run_id", "blend_weight"), _RUN)
         outputs = {
-            TEAM_STRENGTHS: models.intervals(),
+            TEAM_STRENGTHS: models.strengths(),
             TRACES: models.samples(),
-            RUN_CALIBRATION: _calibration_so_far(tables.predictions, store, training).join(runs, "league_id"),
+            RUN_CALIBRATION: _calibration_so_far(tables.predictions, store, training, coming).join(runs, "league_id"),
         }
         serving.publish(store, runs, _variants(pairs).withColumn("created_at", cutoff), fixtures, outputs)
 
@@ -100,18 +102,13 @@ def preseason_run(
     Teams without an earlier result count as promoted. The forecast is stamped a day before that kickoff.
     Returns it with each league's ``status``; only those that are ``ok`` are published.
     """
-    starts = fixtures.groupBy(*SEASON).agg(F.min("kickoff_utc").alias("cutoff"))
-    newest = latest(starts, ["league_id"], ["cutoff", "season"]).withColumnRenamed("season", "target_season")
-    planned = newest.withColumns(
-        {
-            "run_id": _run_id("preseason"),
-            "half_life_days": F.lit(float(half_life_days)),
-            "run_started_at": F.col("cutoff") - F.expr("INTERVAL 24 HOURS"),
-            "git_sha": F.lit(git_sha).cast("string"),
-        }
-    )
-    first_results = fixtures.where(is_played()).groupBy("league_id").agg(F.min("kickoff_utc").alias("first_result"))
-    leagues = materialize(planned.join(first_results, "league_id").where(F.col("first_result") < F.col("cutoff")))
+    provenance = {
+        "run_id": _run_id("preseason"),
+        "half_life_days": F.lit(float(half_life_days)),
+        "run_started_at": F.col("cutoff") - F.expr("INTERVAL 24 HOURS"),
+        "git_sha": F.lit(git_sha).cast("string"),
+    }
+    leagues = materialize(newest_seasons(fixtures).withColumns(provenance))
     matches = fixtures.join(leagues, "league_id")
     training = matches.where(is_played() & (F.col("kickoff_utc") < F.col("cutoff")))
     targets = matches.where(F.col("season") == F.col("target_season")).select(
@@ -121,7 +118,7 @@ def preseason_run(
     models = goal_model.fit(training, _RUN, targets, settings)
     forecasts = materialize(models.forecast(targets)).withColumn("model_variant", F.lit(BAYES))
     runs = leagues.join(models.verdicts(), _RUN)
-    serving.publish(Store(fixtures.sparkSession, store_dir), runs, forecasts, fixtures, {TEAM_STRENGTHS: models.intervals()})
+    serving.publish(Store(fixtures.sparkSession, store_dir), runs, forecasts, fixtures, {TEAM_STRENGTHS: models.strengths()})
     return forecasts.join(runs.select("run_id", "status"), _RUN).select(
         "match_id", *SEASON, "home_promoted", "away_promoted", *RATES, *MARKETS, "status"
     )
@@ -168,11 +165,8 @@ def _carried_weights(model_runs: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def _tree_forecasts(training: DataFrame, coming: DataFrame, run_time: datetime, fit_trees: TreeFitter) -> DataFrame:
-    features = materialize(result_features(training, run_time))
-    if features.isEmpty():
-        forecasts = coming.withColumns(dict.fromkeys(PROBS, F.lit(None).cast("double")))
-    else:
-        forecasts = fit_trees(features).forecast(unplayed_features(training.union(coming)))
+    model = fit_trees(materialize(result_features(training, run_time)))
+    forecasts = model.forecast(unplayed_features(training.union(coming)))
     return materialize(forecasts.select("match_id", F.struct(*PROBS).alias(TREES)))
 
 
@@ -187,7 +181,10 @@ def _variants(pairs: DataFrame) -> DataFrame:
     return rows.select("run_id", "match_id", "model_variant", *named(fields("forecast")), *from_goals)
 
 
-def _calibration_so_far(predictions: DataFrame, store: Store, results: DataFrame) -> DataFrame:
-    """Running scores of all earlier forecasts, supplied or published here, against the results so far."""
+def _calibration_so_far(predictions: DataFrame, store: Store, results: DataFrame, coming: DataFrame) -> DataFrame:
+    """Running scores of all earlier forecasts, supplied or published here, for gameweeks with nothing to come."""
     published = store.read(FORECASTS).withColumn("prediction_id", F.col("run_id"))
-    return running_scores(scored_forecasts(predictions.unionByName(published, allowMissingColumns=True), results))
+    scored = scored_forecasts(predictions.unionByName(published, allowMissingColumns=True), results)
+    return running_scores(scored).join(
+        coming.withColumnRenamed("gameweek", "through_gameweek"), [*SEASON, "through_gameweek"], "left_anti"
+    )

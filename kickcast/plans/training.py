@@ -11,8 +11,10 @@ from kickcast.functions.matches import instant, is_played
 from kickcast.models import goal_model, logistic
 from kickcast.models.calibration import CalibratedTrees, calibration_effect
 from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings, GoalModels
+from kickcast.operators import model_checks
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
 from kickcast.operators.guards import day_after_last_kickoff
+from kickcast.operators.samples import SAMPLE, Traces
 from kickcast.session import materialize
 from kickcast.sources.serving import SAMPLE_DDL
 from kickcast.sources.store import Store, Table, save
@@ -29,7 +31,9 @@ TREE_RELIABILITY = Table(
     "stage string, outcome int, bin int, n bigint, mean_forecast double, observed_rate double, on_target boolean",
 )
 
-STRENGTH_FIT = FitSettings(n_draws=1000)
+STRENGTH_FIT = FitSettings(n_draws=1000, keep_samples=True)
+PRIOR_DRAWS = 200
+
 _LEAGUE = ["league_id"]
 
 
@@ -65,10 +69,7 @@ def fit_league_strengths(
     The cutoff defaults to a day after the league's last result. A result at or after it raises ``LeakageError``.
     """
     results = fixtures.where(is_played())
-    leagues = results.groupBy("league_id").agg(
-        (day_after_last_kickoff() if cutoff is None else instant(cutoff)).alias("cutoff"),
-        F.lit(float(half_life_days)).alias("half_life_days"),
-    )
+    leagues = _league_fits(results, cutoff, half_life_days)
     models = goal_model.fit(results.join(leagues, _LEAGUE), _LEAGUE, settings=settings)
     with Store(fixtures.sparkSession, model_dir).commit() as commit:
         commit.write(GOAL_FITS, leagues.join(models.verdicts(), _LEAGUE))
@@ -76,9 +77,57 @@ def fit_league_strengths(
     return models
 
 
+def check_goal_models(fixtures: DataFrame, teams: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Fit each league's goal model and put it through the checks that a supplied trace has to pass.
+
+    Gives the goals per match that the priors imply, the largest gap of the scoreline check and the defence sign.
+    """
+    results = fixtures.where(is_played())
+    leagues = materialize(_league_fits(results, None, half_life_days))
+    training = results.join(leagues, _LEAGUE)
+    fitted = goal_model.fit(training, _LEAGUE, settings=FitSettings(keep_samples=True))
+    untrained = goal_model.fit(training.limit(0), _LEAGUE, training, FitSettings(PRIOR_DRAWS, keep_samples=True))
+    posteriors, priors = _as_traces(fitted, leagues), _as_traces(untrained, leagues)
+    checks = [
+        model_checks.goal_rate_check(priors, fixtures, teams),
+        model_checks.largest_scoreline_gaps(posteriors, fixtures, teams),
+        model_checks.defence_sign_check(posteriors, fixtures),
+    ]
+    report = fitted.verdicts()
+    for check in checks:
+        report = report.join(check.withColumnRenamed("fit_id", "league_id"), _LEAGUE)
+    return report.select(
+        "league_id",
+        "status",
+        F.col("mean_goals_per_match").alias("prior_goals_per_match"),
+        F.col("plausible").alias("prior_ok"),
+        "max_scoreline_gap",
+        "scorelines_ok",
+        "spearman",
+        F.col("passed").alias("sign_ok"),
+    )
+
+
 def calibrated_holdout(fixtures: DataFrame, holdout_from: datetime, report_dir: str) -> DataFrame:
     """Train calibrated trees on the earlier results and forecast the later ones, reporting their reliability."""
     training, later = split_at(result_features(fixtures), holdout_from)
     forecasts = materialize(CalibratedTrees.fit(training).forecast(later))
     save(fixtures.sparkSession, report_dir, TREE_RELIABILITY, calibration_effect(forecasts))
     return forecasts
+
+
+def _league_fits(results: DataFrame, cutoff: datetime | None, half_life_days: float) -> DataFrame:
+    return results.groupBy("league_id").agg(
+        (day_after_last_kickoff() if cutoff is None else instant(cutoff)).alias("cutoff"),
+        F.lit(float(half_life_days)).alias("half_life_days"),
+    )
+
+
+def _as_traces(models: GoalModels, leagues: DataFrame) -> Traces:
+    samples = models.samples().withColumnRenamed("league_id", "fit_id")
+    teams = samples.select(*SAMPLE, F.explode("strengths").alias("team_id", "strength"))
+    return Traces(
+        leagues.withColumn("fit_id", F.col("league_id")),
+        samples.drop("strengths"),
+        teams.select(*SAMPLE, "team_id", "strength.*"),
+    )

@@ -23,8 +23,7 @@ def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' Elo ratings before each result, without home advantage."""
-    ratings = elo.pre_match_ratings(_results(spark, data_dir))
-    return ratings.select("match_id", "league_id", "home_rating", "away_rating", "elo_diff", "delta")
+    return elo.pre_match_ratings(_results(spark, data_dir))
 
 
 def search_elo_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,12 @@ def fold_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.fold_teams(_results(spark, data_dir))
 
 
+def promoted_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams of each newest season have no history, and whether the teams table flags them as promoted."""
+    tables = Tables(spark, data_dir)
+    return folds.promotion_audit(tables.fixtures, tables.teams)
+
+
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out season's features, filled and standardised by its training seasons alone."""
     training, held_out = folds.train_and_test(materialize(result_features(Tables(spark, data_dir).fixtures)))

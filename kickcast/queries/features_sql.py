@@ -53,8 +53,8 @@ form AS (
 )"""
 _FEATURES = f"""{RESULTS}, {FEATURE_ELO}, {_FORM},
 features AS (
-    SELECT match_id, p.league_id, season, outcome, elo_diff, form.* EXCLUDE (match_id), nullif(odds_home, 'NaN') AS odds_home,
-           nullif(odds_draw, 'NaN') AS odds_draw, nullif(odds_away, 'NaN') AS odds_away
+    SELECT match_id, p.league_id, season, outcome, elo_diff, form.* EXCLUDE (match_id), if(isnan(odds_home), NULL, odds_home) AS odds_home,
+           if(isnan(odds_draw), NULL, odds_draw) AS odds_draw, if(isnan(odds_away), NULL, odds_away) AS odds_away
     FROM played p JOIN elo USING (match_id) JOIN form USING (match_id)
 )"""
 _FOLDS = """
@@ -143,6 +143,19 @@ SELECT league_id, test_season, team_id,
        count(*) FILTER (role = 'train') AS n_train, count(*) FILTER (role = 'test') AS n_test, n_train = 0 AS promoted
 FROM {sides("splits")} GROUP BY league_id, test_season, team_id"""
 
+PROMOTED_TEAMS = f"""
+WITH {RESULTS},
+newest AS (
+    SELECT league_id, season, min(kickoff_utc) AS cutoff FROM fixtures GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY cutoff DESC, season DESC) = 1
+),
+earlier AS (SELECT league_id, team_id FROM {sides("played")} JOIN newest USING (league_id) WHERE kickoff_utc < cutoff)
+SELECT s.league_id, season AS target_season, team_id,
+       (SELECT count(*) FROM earlier e WHERE e.league_id = s.league_id AND e.team_id = s.team_id) AS n_earlier,
+       n_earlier = 0 AS promoted, is_promoted AS flagged, promoted IS NOT DISTINCT FROM flagged AS flag_agrees
+FROM (SELECT DISTINCT league_id, season, team_id FROM {sides("fixtures")} JOIN newest USING (league_id, season)) s
+LEFT JOIN teams USING (team_id) WHERE s.league_id IN (SELECT league_id FROM earlier)"""
+
 IMPUTE_AND_SCALE = f"""
 WITH RECURSIVE {_FEATURES}, {_FOLDS},
 long AS (

@@ -54,7 +54,14 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each league's goal model and report every team's attack and defence."""
-    return training.fit_league_strengths(Tables(spark, data_dir).fixtures, scratch_folder(spark, "models")).strengths()
+    models = training.fit_league_strengths(Tables(spark, data_dir).fixtures, scratch_folder(spark, "models"))
+    return models.strengths().drop("att_hdi_low", "att_hdi_high", "def_hdi_low", "def_hdi_high")
+
+
+def fitted_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each league's goal model and run both predictive checks and the defence sign check on it."""
+    tables = Tables(spark, data_dir)
+    return training.check_goal_models(tables.fixtures, tables.teams)
 
 
 def search_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +69,11 @@ def search_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.tune_half_life(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
 
 
+def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline against the market on the recent seasons that the fixtures table holds."""
+    return backtests.baseline_against_market(Tables(spark, data_dir).fixtures.where(is_played()))
+
+
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that the backtest can expose leakage: feeding it the result makes its RPS collapse."""
     return backtests.label_leak_check(Tables(spark, data_dir).fixtures.where(is_played()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.goals import RATES
 from kickcast.functions.matches import is_played
-from kickcast.functions.probabilities import has_mass
+from kickcast.functions.probabilities import PROBS, has_mass
 from kickcast.operators import blending, forecasts, market, scorecards, scorelines
 from kickcast.session import scratch_folder
 from kickcast.sources import season_files, serving
@@ -16,7 +16,7 @@ from kickcast.sources.tables import Tables
 def market_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's probabilities for every fixture, with the bookmaker's margin removed."""
     quotes = market.with_market_probs(Tables(spark, data_dir).fixtures)
-    return quotes.select("match_id", "quote_state", "overround", "p_home", "p_draw", "p_away")
+    return quotes.select("match_id", "quote_state", "overround", *PROBS)
 
 
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,13 @@ def scoreline_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorelines.scoreline_grid(rates, ["match_id"])
 
 
+def outcome_probs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home, draw and away probabilities that those grids add up to."""
+    tables = Tables(spark, data_dir)
+    rates = forecasts.final_rates(tables.predictions, tables.fixtures.where(~is_played()))
+    return scorelines.derived_markets(rates, ["match_id"]).select("match_id", *PROBS)
+
+
 def derived_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome and goal markets read off the scoreline grid of every stored goal-model forecast."""
     rates = forecasts.stored_rates(Tables(spark, data_dir).predictions)

@@ -158,6 +158,11 @@ WITH rates AS (
 )
 SELECT match_id, i AS home_goals, j AS away_goals, p FROM {grid("rates", "match_id", tau("i", "j"))}"""
 
+OUTCOME_PROBS = f"""
+SELECT match_id, sum(p) FILTER (home_goals > away_goals) AS p_home, sum(p) FILTER (home_goals = away_goals) AS p_draw,
+       sum(p) FILTER (home_goals < away_goals) AS p_away
+FROM ({SCORELINE_GRID}) GROUP BY 1"""
+
 DERIVED_MARKETS = f"""
 WITH rates AS (SELECT DISTINCT prediction_id, lambda_home AS lh, lambda_away AS la, rho FROM predictions WHERE {_HAS_RATES})
 SELECT prediction_id, {", ".join(f"sum(p) FILTER ({cells}) AS {name}" for name, cells in MARKET_CELLS.items())}
