@@ -149,12 +149,15 @@ newest AS (
     SELECT league_id, season, min(kickoff_utc) AS cutoff FROM fixtures GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY cutoff DESC, season DESC) = 1
 ),
-earlier AS (SELECT league_id, team_id FROM {sides("played")} JOIN newest USING (league_id) WHERE kickoff_utc < cutoff)
-SELECT s.league_id, season AS target_season, team_id,
-       (SELECT count(*) FROM earlier e WHERE e.league_id = s.league_id AND e.team_id = s.team_id) AS n_earlier,
-       n_earlier = 0 AS promoted, is_promoted AS flagged, promoted IS NOT DISTINCT FROM flagged AS flag_agrees
+earlier AS (
+    SELECT league_id, team_id, count(*) AS n FROM {sides("played")} JOIN newest USING (league_id)
+    WHERE kickoff_utc < cutoff GROUP BY ALL
+)
+SELECT s.league_id, season AS target_season, team_id, coalesce(n, 0) AS n_earlier, n IS NULL AS promoted,
+       is_promoted AS flagged, promoted IS NOT DISTINCT FROM flagged AS flag_agrees
 FROM (SELECT DISTINCT league_id, season, team_id FROM {sides("fixtures")} JOIN newest USING (league_id, season)) s
-LEFT JOIN teams USING (team_id) WHERE s.league_id IN (SELECT league_id FROM earlier)"""
+LEFT JOIN earlier USING (league_id, team_id) LEFT JOIN teams USING (team_id)
+WHERE s.league_id IN (SELECT league_id FROM earlier)"""
 
 IMPUTE_AND_SCALE = f"""
 WITH RECURSIVE {_FEATURES}, {_FOLDS},

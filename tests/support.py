@@ -1,16 +1,34 @@
-"""Comparing results as sets of rows, and running DuckDB over a folder of tables."""
+"""Comparing results as sets of rows, running DuckDB over a folder of tables, and stopping a job half-way."""
 
 import os
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from kickcast.sources import filesystem
 from kickcast.sources.tables import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole job."""
+
+
+def stop_before_commit() -> AbstractContextManager:
+    """Make jobs stop after writing their files and just before those would become visible."""
+    return mock.patch.object(filesystem, "create_marker", side_effect=Stopped)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """The sorted values of one column."""
+    return sorted(row[name] for row in rows.select(name).collect())
+
+
 def data_dir(scale: str) -> str:
     """The folder of the given tables at one scale, such as ``sf0.001``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -20,9 +38,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(name)
+            # Parquet statistics leave out NaN, and DuckDB would reason from them if it read the files itself.
+            connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
         return connection.sql(sql).to_arrow_table()
 
 
