@@ -100,7 +100,7 @@ def check_goal_models(fixtures: DataFrame, teams: DataFrame, half_life_days: flo
         "league_id",
         "status",
         F.col("mean_goals_per_match").alias("prior_goals_per_match"),
-        F.col("plausible").alias("prior_ok"),
+        F.col("p_six_plus").alias("prior_p_six_plus"),
         "max_scoreline_gap",
         "scorelines_ok",
         "spearman",
