@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.matches import PAIRING, by_outcome, is_played
 from kickcast.functions.numeric import quotient
 from kickcast.functions.probabilities import SCORE_TIE
-from kickcast.operators.ordering import large_groups, mark_best, with_position
+from kickcast.operators.ordering import by_group_size, find_large_groups, mark_best, with_sliced_totals
 from kickcast.session import materialize, max_group_rows, spread
 
 K_GRID = (10, 20, 30, 40)
@@ -92,17 +92,15 @@ def _replay(fixtures: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
         groups = spread(leagues, "league_id").groupBy("league_id")
         return groups.applyInArrow(lambda rows: _play(rows, {}, grid), _with_steps(leagues).schema)
 
-    too_long = large_groups(matches, ["league_id"])
-    if too_long.isEmpty():
-        return play_whole(matches)
-    short, long = (matches.join(too_long, "league_id", how) for how in ("left_anti", "left_semi"))
-    return play_whole(short).unionByName(_play_in_blocks(long, grid))
+    large = find_large_groups(matches, ["league_id"])
+    return by_group_size(matches, large, play_whole, lambda leagues: _play_in_blocks(leagues, grid))
 
 
 def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
     block, team = ["league_id", "block"], ["league_id", "block", "team_id"]
-    block_no = quotient("position", max_group_rows(matches.sparkSession)).alias("block")
-    blocks = materialize(with_position(matches, ["league_id"], _ORDER, split=True).select(*matches.columns, block_no))
+    numbered = with_sliced_totals(matches, ["league_id"], _ORDER, {"matches": F.lit(1)})
+    block_no = quotient("matches_before", max_group_rows(matches.sparkSession))
+    blocks = materialize(numbered.select(*matches.columns, block_no.alias("block")))
     untouched = F.lit([float(settings.start) for settings in grid])
     carried_over = F.lag("ratings").over(Window.partitionBy("league_id", "team_id").orderBy("block"))
     moved = F.exists(F.zip_with("ratings", "before", lambda new, old: F.abs(new - old)), lambda gap: gap > _SETTLED)

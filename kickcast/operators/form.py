@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickcast.functions.matches import SIDES, is_played, league_points
-from kickcast.operators.ordering import as_of_join, has_large_group, with_position, with_trailing
+from kickcast.operators.ordering import as_of_join, find_large_groups, with_position, with_trailing
 
 FORM_WINDOW = 5
 FORM = ("gf_roll", "ga_roll", "pts_roll")
@@ -40,7 +40,7 @@ def both_sides(
 def numbered_appearances(results: DataFrame) -> DataFrame:
     """Both sides of every result, with ``appearance_no`` counting each team's matches across seasons."""
     sides = both_sides(results, [*MATCH, "season", "kickoff_utc"])
-    numbered = with_position(sides, TEAM, _ORDER, split=_has_large_league(results))
+    numbered = with_position(sides, TEAM, _ORDER, large=_large_leagues(results))
     return numbered.select(
         "match_id", "side", "league_id", "season", "kickoff_utc", "team_id", "opponent_id", "gf", "ga", "pts",
         (F.col("position") + 1).cast("int").alias("appearance_no"),
@@ -49,22 +49,22 @@ def numbered_appearances(results: DataFrame) -> DataFrame:
 
 def form_before_results(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Both teams' mean goals and points over the ``window`` matches before each result, never itself."""
-    return _by_match(_rolling_means(results, window, until=-1, split=_has_large_league(results)))
+    return _by_match(_rolling_means(results, window, until=-1, large=_large_leagues(results)))
 
 
 def form_before_unplayed(fixtures: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """The same form for each unplayed fixture, from the results with a strictly earlier kickoff."""
-    split = _has_large_league(fixtures)
-    after_results = _rolling_means(fixtures.where(is_played()), window, Window.currentRow, split)
+    large = _large_leagues(fixtures)
+    after_results = _rolling_means(fixtures.where(is_played()), window, Window.currentRow, large)
     waiting = both_sides(fixtures.where(~is_played()), [*MATCH, "kickoff_utc"])
     events = after_results.withColumn("form", F.struct(*FORM))
-    known = as_of_join(waiting, events, TEAM, "kickoff_utc", "form", ties=_ORDER[1:], split=split)
+    known = as_of_join(waiting, events, TEAM, "kickoff_utc", "form", ties=_ORDER[1:], large=large)
     return _by_match(known.select(*MATCH, "is_away", "form.*"))
 
 
 def current_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Each team's ``n_played`` and its form after its last result."""
-    after_results = _rolling_means(results, window, Window.currentRow, _has_large_league(results))
+    after_results = _rolling_means(results, window, Window.currentRow, _large_leagues(results))
     last = F.max_by(F.struct(*FORM), F.struct(*_ORDER))
     teams = after_results.groupBy(*TEAM).agg(F.count("*").alias("n_played"), last.alias("form"))
     return teams.select(*TEAM, "n_played", "form.*")
@@ -87,11 +87,11 @@ def expected_goals_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFr
         }
 
     sides = both_sides(results, [*MATCH, "kickoff_utc"], {"xg": ("xg_for", "xg_against")})
-    rolled = with_trailing(sides, TEAM, _ORDER, window, means, split=_has_large_league(results))
+    rolled = with_trailing(sides, TEAM, _ORDER, window, means, large=_large_leagues(results))
     return rolled.select("match_id", "side", "team_id", "n_reported", "xg_for_roll", "xg_against_roll")
 
 
-def _rolling_means(results: DataFrame, window: int, until: int, split: bool) -> DataFrame:
+def _rolling_means(results: DataFrame, window: int, until: int, large: DataFrame | None) -> DataFrame:
     _require_window(window)
 
     def means(ordered: WindowSpec) -> dict[str, Column]:
@@ -99,7 +99,7 @@ def _rolling_means(results: DataFrame, window: int, until: int, split: bool) ->
         return {name: F.avg(name.removesuffix("_roll")).over(frame) for name in FORM}
 
     sides = both_sides(results, [*MATCH, "kickoff_utc"]).select(*TEAM, *_ORDER, "gf", "ga", "pts")
-    return with_trailing(sides, TEAM, _ORDER, window, means, split=split)
+    return with_trailing(sides, TEAM, _ORDER, window, means, large=large)
 
 
 def _by_match(sides: DataFrame) -> DataFrame:
@@ -111,8 +111,8 @@ def _by_match(sides: DataFrame) -> DataFrame:
     return sides.groupBy(*MATCH).agg(*columns)
 
 
-def _has_large_league(matches: DataFrame) -> bool:
-    return has_large_group(matches, ["league_id"])
+def _large_leagues(matches: DataFrame) -> DataFrame | None:
+    return find_large_groups(matches, ["league_id"])
 
 
 def _require_window(window: int) -> None:

@@ -3,6 +3,8 @@
 Probabilities are normalised within each sample and then averaged, so they carry parameter uncertainty.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from kickcast.functions.goals import MAX_GOALS, RATES, TAU_FLOOR
 from kickcast.functions.matches import PAIRING, SIDES
 from kickcast.functions.numeric import quotient
 from kickcast.operators import scorelines
-from kickcast.operators.ordering import has_large_group, with_position
+from kickcast.operators.ordering import find_large_groups, with_position
 from kickcast.operators.samples import DRAW, FIT, THIN_TO, Traces, sample_rates, with_promotion
 
 PARAMETER = (*FIT, "param", "team_id")
@@ -78,7 +80,7 @@ def strength_intervals(team_draws: DataFrame, percent: int = HDI_PERCENT) -> Dat
         raise ValueError(f"the interval must hold from 67% to 99% of the samples, not {percent}%")
     team, series = [*FIT, "team_id"], [*FIT, "team_id", "param"]
     values = team_draws.select(*team, *DRAW, F.posexplode(F.array(*TEAM_PARAMETERS)).alias("param", "value"))
-    ranked = with_position(values, series, ["value", *DRAW], split=has_large_group(team_draws, team))
+    ranked = with_position(values, series, ["value", *DRAW], large=find_large_groups(team_draws, team))
     span = quotient(F.col("group_size") * percent, 100)
     position = F.col("position")
     interval = F.when(position >= span, position - span).when(position + span < F.col("group_size"), position)
@@ -100,26 +102,28 @@ def strength_intervals(team_draws: DataFrame, percent: int = HDI_PERCENT) -> Dat
     return summaries.groupBy(*team, "n_samples").agg(*columns)
 
 
-def parameter_values(traces: Traces) -> DataFrame:
-    """The traces in long form: one ``value`` per parameter and sample. League parameters have no team."""
-    identifiers = [*FIT, "team_id", *DRAW]
-    values = traces.league_draws().unpivot(identifiers, list(LEAGUE_PARAMETERS), "param", "value").unionByName(
-        traces.team_draws.unpivot(identifiers, list(TEAM_PARAMETERS), "param", "value")
-    )
-    return values.where(F.col("value").isNotNull())
-
-
 def approximate_quantiles(traces: Traces) -> DataFrame:
     """Every parameter's exact mean with a sketched median and central 94% interval. Nothing is sorted."""
-    sketch = F.percentile_approx("value", list(SUMMARY_QUANTILES.values()), _SKETCH_ACCURACY)
-    summaries = parameter_values(traces).groupBy(*PARAMETER).agg(
-        F.count("*").alias("n_samples"),
-        F.avg("value").alias("mean"),
-        *(sketch[index].alias(name) for index, name in enumerate(SUMMARY_QUANTILES)),
-    )
+    leagues, teams = _sketches(traces.league_draws(), LEAGUE_PARAMETERS), _sketches(traces.team_draws, TEAM_PARAMETERS)
+    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(SUMMARY_QUANTILES)]
+    summaries = leagues.union(teams).where(F.col("n_samples") > 0).select(*PARAMETER, "n_samples", "mean", *quantiles)
     return traces.restrict(summaries)
 
 
+def _sketches(draws: DataFrame, parameters: Iterable[str]) -> DataFrame:
+    summaries = [
+        F.struct(
+            F.lit(name).alias("param"),
+            F.count(name).alias("n_samples"),
+            F.avg(name).alias("mean"),
+            F.percentile_approx(name, list(SUMMARY_QUANTILES.values()), _SKETCH_ACCURACY).alias("quantiles"),
+        )
+        for name in parameters
+    ]
+    owners = draws.groupBy(*FIT, "team_id").agg(F.array(*summaries).alias("summaries"))
+    return owners.select(*FIT, "team_id", F.inline("summaries"))
+
+
 def _coming(traces: Traces, fixtures: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     matches = traces.coming_matches(fixtures).select(*FIT, "match_id", *PAIRING)
     return matches, with_promotion(matches.select(*FIT, *PAIRING).distinct(), teams)

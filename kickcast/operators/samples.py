@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.matches import SIDES, is_played
 from kickcast.functions.numeric import quotient
-from kickcast.operators.ordering import has_large_group, with_position
+from kickcast.operators.ordering import find_large_groups, with_position
 from kickcast.session import spread
 
 FIT = ("fit_id",)
@@ -76,7 +76,7 @@ def thin(draws: DataFrame, keep: int = THIN_TO) -> DataFrame:
     """
     if keep < 1:
         raise ValueError(f"thinning must keep at least one sample, not {keep}")
-    numbered = with_position(draws, FIT, DRAW, split=has_large_group(draws, FIT))
+    numbered = with_position(draws, FIT, DRAW, large=find_large_groups(draws, FIT))
     last_sample = F.greatest(F.col("group_size") - 1, F.lit(1))
     last_kept = F.least(F.col("group_size"), F.lit(keep)) - 1
     first_at_or_after = quotient(F.col("position") * last_kept + last_sample - 1, last_sample)

@@ -7,7 +7,6 @@ from kickcast.functions.numeric import holds
 from kickcast.operators.forecasts import VARIANTS
 from kickcast.operators.gate import OK
 from kickcast.operators.guards import ACCEPTED, with_kickoff_verdict
-from kickcast.operators.ordering import lookup
 from kickcast.session import materialize
 from kickcast.sources.store import Store, Table
 from kickcast.sources.tables import SCHEMAS
@@ -39,14 +38,14 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
         F.min(F.when(F.col("fault").isNotNull(), F.col("prediction_id"))).alias("first_bad_id"),
     )
     spoiled = batches.where(F.col("n_bad") > 0).select("run_id")
-    refused = lookup(judged, spoiled, ["run_id"], "left_semi").withColumn(
+    refused = _join_batches(judged, spoiled, "left_semi").withColumn(
         "reason", F.coalesce("fault", F.lit("bad_row_in_batch"))
     )
     with store.commit() as commit:
-        commit.write(PREDICTIONS, _unseen(lookup(judged, spoiled, ["run_id"], "left_anti"), store, PREDICTIONS))
+        commit.write(PREDICTIONS, _unseen(_join_batches(judged, spoiled, "left_anti"), store, PREDICTIONS))
         commit.write(QUARANTINED_BATCHES, _unseen(refused, store, QUARANTINED_BATCHES))
     stored = store.read(PREDICTIONS).groupBy("run_id").agg(F.count("*").alias("n_stored"))
-    return lookup(batches, stored, ["run_id"], "left").fillna(0, ["n_stored"])
+    return _join_batches(batches, stored, "left").fillna(0, ["n_stored"])
 
 
 def append_rows(predictions: DataFrame, fixtures: DataFrame, store: Store) -> None:
@@ -68,6 +67,12 @@ def verdict_counts(store: Store) -> DataFrame:
     )
 
 
+def _join_batches(rows: DataFrame, per_batch: DataFrame, how: str) -> DataFrame:
+    """Join on the run, with the rows that have none forming a batch like any other."""
+    renamed = per_batch.withColumnRenamed("run_id", "batch")
+    return rows.join(renamed, F.col("run_id").eqNullSafe(F.col("batch")), how).drop("batch")
+
+
 def _unseen(rows: DataFrame, store: Store, *tables: Table) -> DataFrame:
     for table in tables:
         rows = rows.join(store.read(table), "prediction_id", "left_anti")
