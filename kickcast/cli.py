@@ -12,7 +12,11 @@ from kickcast.models.goal_model import HALF_LIFE_DAYS
 from kickcast.operators.folds import MIN_TRAIN_SEASONS
 from kickcast.operators.form import FORM_WINDOW
 from kickcast.operators.samples import Traces
-from kickcast.plans import backtests, forecast_runs, history
+from kickcast.plans import history
+from kickcast.plans.half_life import HALF_LIFE_GRID, tune
+from kickcast.plans.preseason import lock_forecast
+from kickcast.plans.publication import publish_traces
+from kickcast.plans.weekly import WeeklyRun
 from kickcast.queries import features, ingest, models, scoring, serving, standings, streams, traces
 from kickcast.session import build_session
 from kickcast.sources import prediction_log
@@ -55,7 +59,7 @@ OPTIONS = {
     "--min-train-seasons": {"type": int, "default": MIN_TRAIN_SEASONS, "help": "seasons before the first fold"},
     "--window": {"type": int, "default": FORM_WINDOW, "help": "matches in a team's form"},
     "--half-life": {"type": float, "default": HALF_LIFE_DAYS, "help": "days; inf for no decay"},
-    "--grid": {"type": float, "nargs": "+", "default": backtests.HALF_LIFE_GRID, "help": "half-lives to try"},
+    "--grid": {"type": float, "nargs": "+", "default": HALF_LIFE_GRID, "help": "half-lives to try"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the cutoff in UTC; default: now"},
     "--git-sha": {"help": "the code version to record with each run"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
@@ -80,31 +84,32 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score baseline, goal model, trees, blend and market on each league's last season."""
     folders = args.raw_dir, args.cache_dir, args.report_dir
-    return history.compare(spark, args.seasons, *folders, args.half_life, args.window, args.refresh).orderBy("league_id", "rps")
+    table = history.compare(spark, args.seasons, *folders, args.half_life, args.window, args.refresh)
+    return table.orderBy("league_id", "rps")
 
 
 def half_life(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search each league's time-decay half-life."""
-    search = history.tune_half_life(Tables(spark, args.data_dir).fixtures, args.report_dir, args.grid, args.min_train_seasons)
+    search = tune(Tables(spark, args.data_dir).fixtures, args.report_dir, args.grid, args.min_train_seasons)
     return search.orderBy("league_id", "half_life_days")
 
 
 def weekly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new results, refit, gate, blend and publish."""
     run_time = args.run_time or datetime.now(UTC)
-    return forecast_runs.weekly_run(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha, args.half_life)
+    return WeeklyRun(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha, args.half_life).run()
 
 
 def preseason(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a forecast of each league's newest season from before its first kickoff."""
-    return forecast_runs.preseason_run(Tables(spark, args.data_dir).fixtures, args.store_dir, args.git_sha, args.half_life)
+    return lock_forecast(Tables(spark, args.data_dir).fixtures, args.store_dir, args.git_sha, args.half_life)
 
 
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Gate supplied traces and publish the sound ones."""
     tables = Tables(spark, args.data_dir)
     supplied = Traces(tables.fits, tables.fit_draws, tables.team_draws)
-    return forecast_runs.publish_traces(supplied, tables.fixtures, tables.teams, args.store_dir)
+    return publish_traces(supplied, tables.fixtures, tables.teams, args.store_dir)
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -157,13 +162,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _stream_job(job: str, tables: Tables, store_dir: str) -> tuple[Callable[[DataFrame], None], Callable[[], DataFrame]]:
+def _stream_job(job: str, tables: Tables, store_dir: str) -> tuple[runner.BatchJob, Callable[[], DataFrame]]:
     """How the job takes in a batch, and how its result is read."""
     store = Store(tables.spark, store_dir)
     match job:
         case "season-files":
             cache = SeasonCache(tables.spark, store_dir)
-            return partial(cache.replace_seasons, only_newer=True), cache.summary
+            return cache.take_in, cache.summary
         case "predictions":
             append = partial(prediction_log.append_rows, fixtures=tables.fixtures, store=store)
             return append, partial(prediction_log.verdict_counts, store)

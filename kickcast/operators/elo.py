@@ -114,7 +114,8 @@ def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFram
         paired = blocks.groupBy(*block).cogroup(opening.toDF(*opening.columns).groupBy(*block))
         played = materialize(paired.applyInArrow(play_block, _with_steps(blocks).schema))
         previous = opening.withColumnRenamed("ratings", "before")
-        opening = materialize(_closing_ratings(played, block, grid).withColumn("ratings", F.coalesce(carried_over, untouched)))
+        closing = _closing_ratings(played, block, grid)
+        opening = materialize(closing.withColumn("ratings", F.coalesce(carried_over, untouched)))
         if opening.join(previous, team).where(moved).isEmpty():
             return played.drop("block")
 

@@ -18,6 +18,7 @@ Names = Sequence[str]
 Order = Sequence[Column | str]
 Operator = Callable[[DataFrame], DataFrame]
 
+# The keys of the large groups are broadcast only up to this many.
 _MAX_BROADCAST_KEYS = 100_000
 _START, _END, _HERE = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
 
@@ -161,7 +162,7 @@ def as_of_join(
     return filled.where(~F.col("_is_event")).select(*probes.columns, value)
 
 
-def mark_best(rows: DataFrame, keys: Names, score: str, preference: Order, tolerance: float) -> DataFrame:
+def mark_best(rows: DataFrame, keys: Names, score: str, preference: Order, tolerance: float = 0.0) -> DataFrame:
     """Add ``is_best``, true once in each small grid of candidates.
 
     Scores within ``tolerance`` of the lowest tie, and the first of those in ``preference`` order wins.

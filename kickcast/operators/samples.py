@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.matches import SIDES, is_played
 from kickcast.functions.numeric import quotient
+from kickcast.operators.joins import salted_join
 from kickcast.operators.ordering import find_large_groups, with_position
-from kickcast.session import spread
 
 FIT = ("fit_id",)
 DRAW = ("chain_no", "draw_no")
@@ -99,16 +99,11 @@ def with_promotion(pairings: DataFrame, teams: DataFrame) -> DataFrame:
 def sample_rates(samples: DataFrame, pairings: DataFrame) -> DataFrame:
     """``lambda_home`` and ``lambda_away`` of each pairing under each sample of its fit that has both teams.
 
-    A fit's samples are cut into slices of bounded size and its pairings are copied to each slice, so a long
-    trace spreads over many tasks. Aggregate the result directly and it is never shuffled.
+    A long trace is spread over many tasks. Aggregate the result directly and it is never shuffled.
     """
-    slice_key = [*FIT, "chain_no", "_slice"]
-    sliced = samples.withColumn("_slice", quotient("draw_no", _DRAWS_PER_SLICE))
-    copies = pairings.join(sliced.select(*slice_key).distinct(), list(FIT))
     strengths = {f"_{side}": F.try_element_at("strengths", f"{side}_team_id") for side in SIDES}
     paired = (
-        spread(sliced, *slice_key)
-        .join(spread(copies, *slice_key).hint("merge"), slice_key)
+        salted_join(samples, pairings, FIT, "chain_no", quotient("draw_no", _DRAWS_PER_SLICE))
         .withColumns(strengths)
         .where(F.col("_home").isNotNull() & F.col("_away").isNotNull())
     )

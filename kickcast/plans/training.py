@@ -14,28 +14,31 @@ from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings, GoalModels
 from kickcast.operators import model_checks
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
 from kickcast.operators.guards import day_after_last_kickoff
-from kickcast.operators.samples import SAMPLE, Traces
+from kickcast.operators.samples import DRAW, SAMPLE, Traces
 from kickcast.session import materialize
+from kickcast.sources.reports import TREE_RELIABILITY
 from kickcast.sources.serving import SAMPLE_DDL
 from kickcast.sources.store import Store, Table, save
 
+_LEAGUE = ["league_id"]
+_GOAL_FIT = ("league_id", "cutoff", "half_life_days")
+
 BASELINES = Table("baselines", f"league_id bigint, features array<string>, {logistic.MODEL_DDL}", key=("league_id",))
 GOAL_FITS = Table(
     "goal_fits",
     """league_id bigint, cutoff timestamp_ntz, half_life_days double, n_draws int, importance_ess double,
     status string, reasons string""",
+    key=_GOAL_FIT,
 )
-GOAL_SAMPLES = Table("goal_samples", f"league_id bigint, {SAMPLE_DDL}")
-TREE_RELIABILITY = Table(
-    "tree_reliability",
-    "stage string, outcome int, bin int, n bigint, mean_forecast double, observed_rate double, on_target boolean",
+GOAL_SAMPLES = Table(
+    "goal_samples",
+    f"league_id bigint, cutoff timestamp_ntz, half_life_days double, {SAMPLE_DDL}",
+    key=(*_GOAL_FIT, *DRAW),
 )
 
 STRENGTH_FIT = FitSettings(n_draws=1000, keep_samples=True)
 PRIOR_DRAWS = 200
 
-_LEAGUE = ["league_id"]
-
 
 def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows that kick off before ``moment`` and the others, computed once."""
@@ -69,11 +72,10 @@ def fit_league_strengths(
     The cutoff defaults to a day after the league's last result. A result at or after it raises ``LeakageError``.
     """
     results = fixtures.where(is_played())
-    leagues = _league_fits(results, cutoff, half_life_days)
-    models = goal_model.fit(results.join(leagues, _LEAGUE), _LEAGUE, settings=settings)
+    leagues = materialize(_league_fits(results, cutoff, half_life_days))
+    models = goal_model.fit(results.join(leagues, _LEAGUE), _GOAL_FIT, settings=settings)
     with Store(fixtures.sparkSession, model_dir).commit() as commit:
-        commit.write(GOAL_FITS, leagues.join(models.verdicts(), _LEAGUE))
-        commit.write(GOAL_SAMPLES, models.samples())
+        commit.write_all({GOAL_FITS: models.verdicts(), GOAL_SAMPLES: models.samples()})
     return models
 
 

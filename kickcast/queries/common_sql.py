@@ -65,7 +65,8 @@ MEAN_SCORES = "avg(rps) AS rps, avg(log_loss) AS log_loss, avg(brier) AS brier"
 
 def tau(home: str, away: str) -> str:
     """The unfloored low-score factor from ``lh``, ``la`` and ``rho``."""
-    return f"""(CASE WHEN {home} = 0 AND {away} = 0 THEN 1 - lh * la * rho WHEN {home} = 0 AND {away} = 1 THEN 1 + lh * rho
+    return f"""(CASE WHEN {home} = 0 AND {away} = 0 THEN 1 - lh * la * rho
+        WHEN {home} = 0 AND {away} = 1 THEN 1 + lh * rho
         WHEN {home} = 1 AND {away} = 0 THEN 1 + la * rho WHEN {home} = 1 AND {away} = 1 THEN 1 - rho ELSE 1 END)"""
 
 
@@ -73,7 +74,8 @@ def grid(rates: str, keys: str, factor: str) -> str:
     """A subquery with all 121 normalised cells ``(i, j, p)`` of each row of ``rates``."""
     return f"""(
     SELECT *, mass / nullif(sum(mass) OVER (PARTITION BY {keys}), 0) AS p FROM (
-        SELECT {keys}, i, j, exp(-lh) * pow(lh, i) / gamma(i + 1) * exp(-la) * pow(la, j) / gamma(j + 1) * {factor} AS mass
+        SELECT {keys}, i, j, exp(-lh) * pow(lh, i) / gamma(i + 1) * exp(-la) * pow(la, j) / gamma(j + 1) * {factor}
+            AS mass
         FROM (SELECT *, unnest(range(11))::INT AS j FROM (SELECT *, unnest(range(11))::INT AS i FROM {rates}))))"""
 
 

@@ -43,8 +43,8 @@ def upcoming_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xg_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's expected goals for and against over its five matches before each result."""
-    tables = Tables(spark, data_dir)
-    results = xg_reports.ingest(tables.optional("xg_reports"), tables.teams, tables.fixtures, scratch_folder(spark, "xg"))
+    tables, cache_dir = Tables(spark, data_dir), scratch_folder(spark, "xg")
+    results = xg_reports.ingest(tables.optional("xg_reports"), tables.teams, tables.fixtures, cache_dir)
     return form.expected_goals_form(results)
 
 
@@ -63,7 +63,8 @@ def season_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def expanding_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test matches of every walk-forward fold."""
     results = _results(spark, data_dir)
-    return folds.assign_to_folds(results, folds.season_folds(results)).select("test_season", "match_id", "league_id", "role")
+    assigned = folds.assign_to_folds(results, folds.season_folds(results))
+    return assigned.select("test_season", "match_id", "league_id", "role")
 
 
 def fold_teams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from kickcast.queries.ingest_sql import XG_RESULTS
 TEAM_ORDER = "PARTITION BY league_id, team_id ORDER BY kickoff_utc, side DESC, match_id"
 _FIVE_BEFORE = f"({TEAM_ORDER} ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
 _FORM_BY_SIDE = ", ".join(
-    f"avg({name}) FILTER (side = '{side}') AS {side}_{name}_roll" for side in ("home", "away") for name in ("gf", "ga", "pts")
+    f"avg({name}) FILTER (side = '{side}') AS {side}_{name}_roll"
+    for side in ("home", "away")
+    for name in ("gf", "ga", "pts")
 )
 
 
@@ -53,8 +55,9 @@ form AS (
 )"""
 _FEATURES = f"""{RESULTS}, {FEATURE_ELO}, {_FORM},
 features AS (
-    SELECT match_id, p.league_id, season, outcome, elo_diff, form.* EXCLUDE (match_id), if(isnan(odds_home), NULL, odds_home) AS odds_home,
-           if(isnan(odds_draw), NULL, odds_draw) AS odds_draw, if(isnan(odds_away), NULL, odds_away) AS odds_away
+    SELECT match_id, p.league_id, season, outcome, elo_diff, form.* EXCLUDE (match_id),
+           nullif(odds_home, 'NaN') AS odds_home,
+           nullif(odds_draw, 'NaN') AS odds_draw, nullif(odds_away, 'NaN') AS odds_away
     FROM played p JOIN elo USING (match_id) JOIN form USING (match_id)
 )"""
 _FOLDS = """
@@ -97,15 +100,18 @@ UPCOMING_FIXTURE_FEATURES = f"""
 WITH RECURSIVE {RESULTS}, {FEATURE_ELO}, {RATED_SIDES},
 recent AS (
     SELECT u.match_id, u.league_id, u.side, r.gf, r.ga, r.pts,
-           first(coalesce(rating, 1500)) OVER (PARTITION BY u.match_id, u.side ORDER BY r.kickoff_utc DESC, r.match_id DESC)
+           first(coalesce(rating, 1500))
+               OVER (PARTITION BY u.match_id, u.side ORDER BY r.kickoff_utc DESC, r.match_id DESC)
                AS last_rating
     FROM {sides("fixtures")} u LEFT JOIN rated_sides r
       ON r.league_id = u.league_id AND r.team_id = u.team_id AND r.kickoff_utc < u.kickoff_utc
     WHERE u.pts IS NULL
-    QUALIFY row_number() OVER (PARTITION BY u.match_id, u.side ORDER BY r.kickoff_utc DESC, r.side, r.match_id DESC) <= 5
+    QUALIFY row_number() OVER (PARTITION BY u.match_id, u.side ORDER BY r.kickoff_utc DESC, r.side,
+        r.match_id DESC) <= 5
 )
 SELECT match_id, league_id,
-       max(last_rating) FILTER (side = 'home') + 60 - max(last_rating) FILTER (side = 'away') AS elo_diff, {_FORM_BY_SIDE}
+       max(last_rating) FILTER (side = 'home') + 60 - max(last_rating) FILTER (side = 'away') AS elo_diff,
+       {_FORM_BY_SIDE}
 FROM recent GROUP BY ALL"""
 
 XG_FORM = f"""
@@ -129,9 +135,11 @@ FROM valued GROUP BY match_id"""
 SEASON_FOLDS = f"""
 WITH {RESULTS}, {_FOLDS}
 SELECT league_id, season, season_rank, cutoff, n_matches,
-       (sum(n_matches) OVER (league ORDER BY season_rank) - n_matches)::BIGINT AS n_train, season_rank >= 3 AS is_held_out,
+       (sum(n_matches) OVER (league ORDER BY season_rank) - n_matches)::BIGINT AS n_train,
+       season_rank >= 3 AS is_held_out,
        CASE WHEN count(*) OVER league >= 3 THEN
-           CASE count(*) OVER league - season_rank WHEN 1 THEN 'test' WHEN 2 THEN 'tune' ELSE 'train' END END AS nested_role
+           CASE count(*) OVER league - season_rank WHEN 1 THEN 'test'
+               WHEN 2 THEN 'tune' ELSE 'train' END END AS nested_role
 FROM seasons WINDOW league AS (PARTITION BY league_id)"""
 
 EXPANDING_SPLITS = f"WITH {RESULTS}, {_FOLDS} SELECT test_season, match_id, league_id, role FROM splits"
@@ -167,7 +175,8 @@ long AS (
     FROM splits s JOIN features USING (match_id)
 ),
 filled AS (
-    SELECT *, coalesce(value, median(value) FILTER (role = 'train') OVER (PARTITION BY league_id, test_season, feature), 0) AS x
+    SELECT *, coalesce(value, median(value) FILTER (role = 'train')
+        OVER (PARTITION BY league_id, test_season, feature), 0) AS x
     FROM long
 ),
 moments AS (

@@ -71,6 +71,6 @@ def merge_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_xg_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every played fixture with the expected goals of its last-fetched report."""
-    tables = Tables(spark, data_dir)
-    results = xg_reports.ingest(tables.optional("xg_reports"), tables.teams, tables.fixtures, scratch_folder(spark, "xg"))
+    tables, cache_dir = Tables(spark, data_dir), scratch_folder(spark, "xg")
+    results = xg_reports.ingest(tables.optional("xg_reports"), tables.teams, tables.fixtures, cache_dir)
     return results.select("match_id", "league_id", *PAIRING, "report_id", "home_xg", "away_xg")

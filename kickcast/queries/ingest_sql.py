@@ -61,7 +61,8 @@ match_lines AS (
 )"""
 
 XG_RESULTS = f"""{RESULTS},
-xg_names AS (SELECT league_id, lower(trim(xg_name)) AS name, min(team_id) AS id FROM teams GROUP BY ALL HAVING count(*) = 1),
+xg_names AS (SELECT league_id, lower(trim(xg_name)) AS name, min(team_id) AS id
+    FROM teams GROUP BY ALL HAVING count(*) = 1),
 xg_resolved AS (
     SELECT r.*, h.id AS home_id, a.id AS away_id FROM xg_reports r
     JOIN xg_names h ON h.league_id = r.league_id AND h.name = lower(trim(home_team))
@@ -70,13 +71,15 @@ xg_resolved AS (
 ),
 xg_results AS (
     SELECT p.*, report_id, home_xg, away_xg FROM played p LEFT JOIN xg_resolved r
-      ON r.league_id = p.league_id AND home_id = home_team_id AND away_id = away_team_id AND match_date = kickoff_utc::DATE
+      ON r.league_id = p.league_id AND home_id = home_team_id AND away_id = away_team_id
+          AND match_date = kickoff_utc::DATE
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, report_id DESC) = 1
 )"""
 
 LOAD_MATCH_HISTORY = f"""
 WITH {SEASON_LINES}
-SELECT league_id, row_number() OVER (PARTITION BY league_id ORDER BY match_date NULLS LAST, season, line_no) - 1 AS match_no,
+SELECT league_id, row_number() OVER (PARTITION BY league_id ORDER BY match_date NULLS LAST, season, line_no) - 1
+    AS match_no,
        season, match_date, home_team, away_team, home_goals, away_goals, result, odds_home, odds_draw, odds_away
 FROM match_lines WHERE is_chosen"""
 
@@ -128,7 +131,8 @@ SELECT * FROM (
                 WHEN match_date IS NULL THEN 'bad_date'
                 WHEN home_team IS NULL OR away_team IS NULL THEN 'no_team'
                 WHEN result <> true_result THEN 'wrong_result'
-                WHEN row_number() OVER (PARTITION BY file_id, line_text ORDER BY line_no) > 1 THEN 'repeated' END AS fault,
+                WHEN row_number() OVER (PARTITION BY file_id, line_text ORDER BY line_no) > 1 THEN 'repeated' END
+                    AS fault,
            line_text
     FROM typed_lines
 ) WHERE fault IS NOT NULL"""
@@ -150,7 +154,8 @@ GROUP BY ALL"""
 
 MERGE_LIVE_RESULTS = f"""
 WITH {DECIDING_MESSAGES},
-names AS (SELECT league_id, lower(trim(team_name)) AS name, min(team_id) AS id FROM teams GROUP BY ALL HAVING count(*) = 1)
+names AS (SELECT league_id, lower(trim(team_name)) AS name, min(team_id) AS id
+    FROM teams GROUP BY ALL HAVING count(*) = 1)
 SELECT match_id, league_id, season, gameweek, kickoff_utc, home_team_id, away_team_id, home_goals, away_goals, status,
        'unchanged' AS change
 FROM fixtures ANTI JOIN deciding USING (match_id)

@@ -10,7 +10,7 @@ from kickcast.functions.probabilities import PROBS
 from kickcast.models import boosting, calibration, logistic
 from kickcast.operators.features import result_features
 from kickcast.operators.forecasts import TREES, final_forecasts
-from kickcast.plans import backtests, forecast_runs, history, training
+from kickcast.plans import half_life, history, preseason, training, walk_forward, weekly
 from kickcast.session import scratch_folder
 from kickcast.sources import raw_folder
 from kickcast.sources.tables import Tables
@@ -33,8 +33,8 @@ def boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with three-fold isotonic calibration: the outcome model that enters the blend."""
-    forecasts = training.calibrated_holdout(Tables(spark, data_dir).fixtures, HOLDOUT_FROM, scratch_folder(spark, "report"))
-    return forecasts.select("match_id", "outcome", *PROBS)
+    fixtures, report_dir = Tables(spark, data_dir).fixtures, scratch_folder(spark, "report")
+    return training.calibrated_holdout(fixtures, HOLDOUT_FROM, report_dir).select("match_id", "outcome", *PROBS)
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each league's goal model and report every team's attack and defence."""
     models = training.fit_league_strengths(Tables(spark, data_dir).fixtures, scratch_folder(spark, "models"))
-    return models.strengths().drop("att_hdi_low", "att_hdi_high", "def_hdi_low", "def_hdi_high")
+    moments = ["att_mean", "att_sd", "def_mean", "def_sd"]
+    return models.strengths().select("league_id", "team_id", *moments, "mu", "home_adv", "rho")
 
 
 def fitted_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +67,17 @@ def fitted_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each league's half-life by refitting the goal model for every candidate and held-out season."""
-    return history.tune_half_life(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
+    return half_life.tune(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline against the market on the recent seasons that the fixtures table holds."""
-    return backtests.baseline_against_market(Tables(spark, data_dir).fixtures.where(is_played()))
+    return walk_forward.baseline_against_market(Tables(spark, data_dir).fixtures.where(is_played()))
 
 
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that the backtest can expose leakage: feeding it the result makes its RPS collapse."""
-    return backtests.label_leak_check(Tables(spark, data_dir).fixtures.where(is_played()))
+    return walk_forward.label_leak_check(Tables(spark, data_dir).fixtures.where(is_played()))
 
 
 def validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +92,12 @@ def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unattended weekly run: merge new results, refit, gate, blend and publish."""
-    return forecast_runs.weekly_run(Tables(spark, data_dir), WEEKLY_RUN_TIME, scratch_folder(spark, "store"))
+    return weekly.WeeklyRun(Tables(spark, data_dir), WEEKLY_RUN_TIME, scratch_folder(spark, "store")).run()
 
 
 def preseason_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lock a forecast of each league's newest season before its first kickoff."""
-    return forecast_runs.preseason_run(Tables(spark, data_dir).fixtures, scratch_folder(spark, "store")).drop("status")
+    return preseason.lock_forecast(Tables(spark, data_dir).fixtures, scratch_folder(spark, "store"))
 
 
 def _land_season_files(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:

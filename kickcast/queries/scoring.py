@@ -92,7 +92,8 @@ def blend_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between blended and goal-model forecasts per gameweek."""
     tables = Tables(spark, data_dir)
-    return blending.drift_by_gameweek(forecasts.final_pairs(tables.predictions, tables.fixtures, blending.DRIFT_VARIANTS))
+    pairs = forecasts.final_pairs(tables.predictions, tables.fixtures, blending.DRIFT_VARIANTS)
+    return blending.drift_by_gameweek(pairs)
 
 
 def scoreline_grid(spark: SparkSession, data_dir: str) -> DataFrame:

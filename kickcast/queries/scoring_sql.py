@@ -79,7 +79,8 @@ WITH cards AS (
                list_position(['bayes', 'xgb', 'blend', 'market'], model_variant)) AS place
     FROM ({MODEL_SCORECARD})
 )
-SELECT league_id, season, count(*) AS n_models, arg_min(model_variant, place) AS best_model, arg_min(rps, place) AS best_rps,
+SELECT league_id, season, count(*) AS n_models, arg_min(model_variant, place) AS best_model,
+       arg_min(rps, place) AS best_rps,
        CASE WHEN count(*) FILTER (model_variant <> 'market') = 3 THEN
            min(rps) FILTER (model_variant IN ('bayes', 'xgb')) - min(rps) FILTER (model_variant = 'blend') > 1e-12
        END AS blend_beats_both
@@ -95,7 +96,8 @@ FROM scored WHERE model_variant = 'blend' AND {IS_QUOTED} GROUP BY ROLLUP (leagu
 RELIABILITY_BINS = f"""
 WITH {_SCORED},
 single AS (
-    SELECT model_variant, outcome AS actual, unnest([0, 1, 2]) AS class, unnest([p_home, p_draw, p_away]) AS p FROM scored
+    SELECT model_variant, outcome AS actual, unnest([0, 1, 2]) AS class, unnest([p_home, p_draw, p_away]) AS p
+    FROM scored
 )
 SELECT model_variant, class AS outcome, least(floor(10 * p), 9)::INT AS bin, count(*) AS n, avg(p) AS mean_forecast,
        avg((actual = class)::INT) AS observed_rate,
@@ -108,13 +110,15 @@ weeks AS (SELECT DISTINCT league_id, season, model_variant, gameweek AS through_
 SELECT league_id, season, model_variant, through_gameweek, count(*) AS n_matches, {MEAN_SCORES},
        count(*) FILTER (recent) AS rolling_n, avg(rps) FILTER (recent) AS rolling_rps,
        avg(log_loss) FILTER (recent) AS rolling_log_loss, avg(brier) FILTER (recent) AS rolling_brier
-FROM (SELECT *, gameweek > through_gameweek - 5 AS recent FROM weeks JOIN scored USING (league_id, season, model_variant))
+FROM (SELECT *, gameweek > through_gameweek - 5 AS recent FROM weeks
+    JOIN scored USING (league_id, season, model_variant))
 WHERE gameweek <= through_gameweek GROUP BY ALL"""
 
 ACCURACY_TRIPWIRE = f"""
 WITH {_SCORED}
 SELECT league_id, model_variant, count(*) AS n,
-       count(*) FILTER (list_position([p_home, p_draw, p_away], greatest(p_home, p_draw, p_away)) = outcome + 1) AS n_correct,
+       count(*) FILTER (list_position([p_home, p_draw, p_away], greatest(p_home, p_draw, p_away)) = outcome + 1)
+           AS n_correct,
        n_correct / n AS accuracy, accuracy > 0.55 AS suspicious
 FROM scored GROUP BY 1, 2"""
 
@@ -164,6 +168,7 @@ SELECT match_id, sum(p) FILTER (home_goals > away_goals) AS p_home, sum(p) FILTE
 FROM ({SCORELINE_GRID}) GROUP BY 1"""
 
 DERIVED_MARKETS = f"""
-WITH rates AS (SELECT DISTINCT prediction_id, lambda_home AS lh, lambda_away AS la, rho FROM predictions WHERE {_HAS_RATES})
+WITH rates AS (SELECT DISTINCT prediction_id, lambda_home AS lh, lambda_away AS la, rho FROM predictions
+    WHERE {_HAS_RATES})
 SELECT prediction_id, {", ".join(f"sum(p) FILTER ({cells}) AS {name}" for name, cells in MARKET_CELLS.items())}
 FROM {grid("rates", "prediction_id", tau("i", "j"))} GROUP BY 1"""

@@ -39,7 +39,8 @@ INTEGRITY_REPORT = "\nUNION ALL ".join(
 VALIDATE_FORECASTS = f"""
 WITH {RESULTS},
 offered AS (
-    SELECT DISTINCT *, coalesce(NOT (isnan(p_home) OR isnan(p_draw) OR isnan(p_away)), false) AS complete FROM predictions
+    SELECT DISTINCT *, coalesce(NOT (isnan(p_home) OR isnan(p_draw) OR isnan(p_away)), false) AS complete
+    FROM predictions
 )
 SELECT model_variant, count(*) AS n_forecasts, count(*) FILTER (NOT complete) AS n_incomplete,
        count(*) FILTER (complete AND NOT ({IN_RANGE})) AS n_out_of_range,
@@ -77,7 +78,7 @@ FROM timed GROUP BY ALL"""
 RUN_HEALTH = """
 WITH runs AS (
     SELECT *, status = 'ok' AS ok, date_trunc('week', run_started_at) AS week,
-           if(isnan(r_hat_max), NULL, r_hat_max) AS r_hat, if(isnan(ess_bulk_min), NULL, ess_bulk_min) AS ess
+           nullif(r_hat_max, 'NaN') AS r_hat, nullif(ess_bulk_min, 'NaN') AS ess
     FROM model_runs
 )
 SELECT league_id, count(*) FILTER (ok) AS n_ok, count(*) FILTER (status = 'gated') AS n_gated,
@@ -94,6 +95,6 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY run_started_at DESC, run_id DESC) = 1
 )
 SELECT prediction_id, league_id, run_id, run_started_at AS computed_at, match_id, model_variant,
-       if(isnan(p_home), NULL, p_home) AS p_home, if(isnan(p_draw), NULL, p_draw) AS p_draw, if(isnan(p_away), NULL, p_away) AS p_away,
+       nullif(p_home, 'NaN') AS p_home, nullif(p_draw, 'NaN') AS p_draw, nullif(p_away, 'NaN') AS p_away,
        EXISTS (FROM played p WHERE p.league_id = newest.league_id AND kickoff_utc > run_started_at) AS is_stale
 FROM newest JOIN verdicts USING (run_id) WHERE verdict = 'accepted' AND {IS_VARIANT}"""

@@ -33,13 +33,15 @@ STANDINGS_BY_GAMEWEEK = f"""
 WITH {RESULTS},
 so_far AS (
     SELECT league_id, season, w.gameweek, team_id, gf, ga, CASE WHEN s.gameweek <= w.gameweek THEN pts END AS pts
-    FROM (SELECT DISTINCT league_id, season, gameweek FROM played) w JOIN {sides("fixtures")} s USING (league_id, season)
+    FROM (SELECT DISTINCT league_id, season, gameweek FROM played) w
+    JOIN {sides("fixtures")} s USING (league_id, season)
 )
 SELECT *, row_number() OVER (PARTITION BY league_id, season, gameweek {TABLE_ORDER})::INT AS position
 FROM (SELECT league_id, season, gameweek, team_id, {TOTALS} FROM so_far GROUP BY ALL)"""
 
 SCENARIO_STANDINGS = f"""
-WITH {_FINAL_TABLES} SELECT {_SET}, scenario_no, team_id, points, goals_for, goal_difference, position FROM final_tables"""
+WITH {_FINAL_TABLES} SELECT {_SET}, scenario_no, team_id, points, goals_for, goal_difference, position
+FROM final_tables"""
 
 SEASON_OUTLOOK = f"""
 WITH {RESULTS}, {_FINAL_TABLES}

@@ -1,7 +1,5 @@
 """The streaming jobs, each run over a replay of its recorded input and returning the table that it kept."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kickcast.functions.matches import SEASON
@@ -57,10 +55,10 @@ def stream_blend_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the match history current, replacing a season whenever a newer valid file lands."""
     cache = SeasonCache(spark, scratch_folder(spark, "history"))
-    _replay(Tables(spark, data_dir).season_files, "landed_at", lambda batch: cache.replace_seasons(batch, only_newer=True))
+    _replay(Tables(spark, data_dir).season_files, "landed_at", cache.take_in)
     return cache.summary().select(*SEASON, "file_id", "n_matches", "total_goals", "n_quoted", "first_date", "last_date")
 
 
-def _replay(recorded: DataFrame, arrival: str, apply_batch: Callable[[DataFrame], None]) -> None:
+def _replay(recorded: DataFrame, arrival: str, apply_batch: runner.BatchJob) -> None:
     folder = scratch_folder(recorded.sparkSession, "replay")
     runner.catch_up(runner.replay(recorded, arrival, f"{folder}/inbox"), apply_batch, f"{folder}/checkpoint")

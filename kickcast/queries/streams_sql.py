@@ -18,7 +18,8 @@ from kickcast.queries.standings_sql import TOTALS
 
 _REPORTED = f"""{DECIDING_MESSAGES},
 reported AS (
-    SELECT f.* REPLACE (d.home_goals AS home_goals, d.away_goals AS away_goals) FROM fixtures f JOIN deciding d USING (match_id)
+    SELECT f.* REPLACE (d.home_goals AS home_goals, d.away_goals AS away_goals) FROM fixtures f
+    JOIN deciding d USING (match_id)
 )"""
 _UPDATED_FIXTURES = "(FROM reported UNION ALL FROM fixtures ANTI JOIN deciding USING (match_id))"
 
@@ -35,8 +36,10 @@ FROM (SELECT league_id, season, team_id, {TOTALS} FROM {sides("played")} GROUP B
 STREAM_TEAM_RATINGS = f"""
 WITH RECURSIVE {_REPORTED}, {PLAYED.format(source=_UPDATED_FIXTURES)}, {FEATURE_ELO}, {RATED_SIDES}
 SELECT league_id, team_id, count(*) AS n_played, arg_max(rating, (kickoff_utc, match_id)) AS rating,
-       avg(gf) FILTER (age <= 5) AS gf_roll, avg(ga) FILTER (age <= 5) AS ga_roll, avg(pts) FILTER (age <= 5) AS pts_roll
-FROM (SELECT *, row_number() OVER (PARTITION BY league_id, team_id ORDER BY kickoff_utc DESC, side, match_id DESC) AS age
+       avg(gf) FILTER (age <= 5) AS gf_roll, avg(ga) FILTER (age <= 5) AS ga_roll,
+       avg(pts) FILTER (age <= 5) AS pts_roll
+FROM (SELECT *, row_number() OVER (PARTITION BY league_id, team_id ORDER BY kickoff_utc DESC, side, match_id DESC)
+    AS age
       FROM rated_sides)
 GROUP BY ALL"""
 
@@ -52,7 +55,8 @@ WITH sent AS (
 )
 SELECT run_id, count({DISTANCE}) AS n_pairs, count(*) - n_pairs AS n_unpaired,
        avg({DISTANCE}) AS mean_distance, max({DISTANCE}) AS max_distance
-FROM (FROM sent WHERE model_variant = 'blend') a FULL JOIN (FROM sent WHERE model_variant = 'bayes') b USING (run_id, match_id)
+FROM (FROM sent WHERE model_variant = 'blend') a
+FULL JOIN (FROM sent WHERE model_variant = 'bayes') b USING (run_id, match_id)
 GROUP BY run_id"""
 
 STREAM_SEASON_FILES = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickcast.functions.goals import RATES
 from kickcast.operators import diagnostics, gate, likelihood, model_checks, posterior, samples
 from kickcast.operators.samples import Traces
-from kickcast.plans.forecast_runs import publish_traces
+from kickcast.plans.publication import publish_traces
 from kickcast.session import scratch_folder
 from kickcast.sources.tables import Tables
 

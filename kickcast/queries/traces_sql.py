@@ -32,7 +32,8 @@ rates AS (
            exp(h.scoring + h.home_adv - a.defence) AS lh, exp(a.scoring - h.defence) AS la
     FROM fits JOIN fixtures USING (league_id)
     JOIN strengths h ON h.fit_id = fits.fit_id AND h.team_id = home_team_id
-    JOIN strengths a ON a.fit_id = h.fit_id AND a.chain_no = h.chain_no AND a.draw_no = h.draw_no AND a.team_id = away_team_id
+    JOIN strengths a ON a.fit_id = h.fit_id AND a.chain_no = h.chain_no AND a.draw_no = h.draw_no
+        AND a.team_id = away_team_id
     WHERE kind = '{kind}' AND {matches}
 )"""
 
@@ -60,7 +61,8 @@ SELECT fit_id, match_id, i AS home_goals, j AS away_goals, avg(p) AS p FROM {_GR
 LOW_SCORE_CORRECTION = f"""
 WITH {_rates("posterior", f"{_TRAINING} AND home_goals <= 1 AND away_goals <= 1")}
 SELECT fit_id, home_goals || '-' || away_goals AS scoreline, count(DISTINCT match_id) AS n_matches, count(*) AS n_pairs,
-       count(*) FILTER (tau < 1e-6) AS n_floored, avg(greatest(tau, 1e-6)) AS mean_tau, min(greatest(tau, 1e-6)) AS min_tau
+       count(*) FILTER (tau < 1e-6) AS n_floored, avg(greatest(tau, 1e-6)) AS mean_tau,
+       min(greatest(tau, 1e-6)) AS min_tau
 FROM (SELECT *, {tau("home_goals", "away_goals")} AS tau FROM rates) GROUP BY ALL"""
 
 WEIGHTED_LOGLIK = f"""
@@ -75,7 +77,8 @@ FROM fits JOIN fit_draws USING (fit_id) LEFT JOIN terms USING ({_SAMPLE}) WHERE
 
 STRENGTH_SUMMARY = f"""
 WITH sorted AS (
-    SELECT fit_id, team_id, param, list(value ORDER BY value) AS v, avg(value) AS mean, count(*) AS n, 94 * n // 100 AS m
+    SELECT fit_id, team_id, param, list(value ORDER BY value) AS v, avg(value) AS mean, count(*) AS n,
+           94 * n // 100 AS m
     FROM (SELECT *, unnest(['att', 'def']) AS param, unnest([attack, defence]) AS value FROM team_draws)
     JOIN fits USING (fit_id) WHERE kind = 'posterior' GROUP BY 1, 2, 3
 ),
@@ -129,6 +132,7 @@ FROM fits LEFT JOIN ranks USING (fit_id) WHERE kind = 'posterior' GROUP BY 1"""
 
 CHAIN_HEALTH = """
 SELECT fit_id, chain_no, count(*) AS n_draws, count(*) FILTER (diverging) AS n_divergent,
-       CASE WHEN count(energy) = count(*) AND count(DISTINCT energy) > 1 THEN avg(move * move) / var_samp(energy) END AS bfmi
+       CASE WHEN count(energy) = count(*) AND count(DISTINCT energy) > 1 THEN avg(move * move) / var_samp(energy) END
+           AS bfmi
 FROM (SELECT *, energy - lag(energy) OVER (PARTITION BY fit_id, chain_no ORDER BY draw_no) AS move FROM fit_draws)
 JOIN fits USING (fit_id) WHERE kind = 'posterior' GROUP BY ALL"""

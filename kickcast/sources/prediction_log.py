@@ -41,9 +41,9 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
     refused = _join_batches(judged, spoiled, "left_semi").withColumn(
         "reason", F.coalesce("fault", F.lit("bad_row_in_batch"))
     )
+    outputs = {PREDICTIONS: _join_batches(judged, spoiled, "left_anti"), QUARANTINED_BATCHES: refused}
     with store.commit() as commit:
-        commit.write(PREDICTIONS, _unseen(_join_batches(judged, spoiled, "left_anti"), store, PREDICTIONS))
-        commit.write(QUARANTINED_BATCHES, _unseen(refused, store, QUARANTINED_BATCHES))
+        commit.write_all({table: _unseen(rows, store, table) for table, rows in outputs.items()})
     stored = store.read(PREDICTIONS).groupBy("run_id").agg(F.count("*").alias("n_stored"))
     return _join_batches(batches, stored, "left").fillna(0, ["n_stored"])
 
@@ -52,9 +52,9 @@ def append_rows(predictions: DataFrame, fixtures: DataFrame, store: Store) -> No
     """Append each new prediction on its own merit: to the log if it predates kickoff, else to the rejects."""
     new = _unseen(predictions.distinct(), store, PREDICTIONS, REJECTED_PREDICTIONS)
     judged = materialize(with_kickoff_verdict(new, fixtures))
+    is_accepted = F.col("verdict") == ACCEPTED
     with store.commit() as commit:
-        commit.write(PREDICTIONS, judged.where(F.col("verdict") == ACCEPTED))
-        commit.write(REJECTED_PREDICTIONS, judged.where(F.col("verdict") != ACCEPTED))
+        commit.write_all({PREDICTIONS: judged.where(is_accepted), REJECTED_PREDICTIONS: judged.where(~is_accepted)})
 
 
 def verdict_counts(store: Store) -> DataFrame:

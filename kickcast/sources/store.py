@@ -7,16 +7,17 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickcast.operators.ordering import latest
+from kickcast.session import run_together
 from kickcast.sources import filesystem
 
 
@@ -93,6 +94,10 @@ class Commit(Store):
         rows.write.partitionBy(*table.partition_by).parquet(folder)
         return self.spark.read.schema(table.ddl).parquet(folder).select(*table.types)
 
+    def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Write several tables that do not depend on each other, at the same time."""
+        run_together(self.spark, [partial(self.write, table, rows) for table, rows in tables.items()])
+
     def _visible_commits(self) -> list[str]:
         return [*super()._visible_commits(), self.id]
 

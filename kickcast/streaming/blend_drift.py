@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kickcast.operators.blending import DRIFT_VARIANTS, drift_by_run
 from kickcast.operators.forecasts import run_pairs, usable
+from kickcast.operators.joins import join_summary
 from kickcast.sources.store import Store, Table
 
 ARRIVALS = Table(
@@ -28,7 +29,8 @@ class LiveDrift:
         """Take in one batch and recompute the runs that it touches."""
         with self.store.commit() as commit:
             arrived = commit.write(ARRIVALS, usable(predictions, DRIFT_VARIANTS))
-            affected = commit.read(ARRIVALS).join(arrived.select("run_id").distinct(), "run_id", "left_semi")
+            touched = arrived.select("run_id").distinct()
+            affected = join_summary(commit.read(ARRIVALS), touched, ["run_id"], "left_semi")
             commit.write(DRIFT, drift_by_run(run_pairs(affected, DRIFT_VARIANTS)))
 
     def read(self) -> DataFrame:

@@ -14,6 +14,7 @@ from kickcast.functions.matches import GOALS, PAIRING, SEASON
 from kickcast.operators.features import team_ratings
 from kickcast.operators.forecasts import final_forecasts
 from kickcast.operators.form import TEAM
+from kickcast.operators.joins import broadcast_if_small, join_summary
 from kickcast.operators.ordering import latest
 from kickcast.operators.scorecards import scorecard
 from kickcast.operators.standings import team_totals, with_table_position
@@ -22,7 +23,9 @@ from kickcast.sources.result_feed import MESSAGE_ORDER, deciding_messages
 from kickcast.sources.store import Store, Table
 
 DECISIONS = Table(
-    "decisions", "match_id bigint, updated_at timestamp_ntz, message_id bigint, home_goals int, away_goals int"
+    "decisions",
+    """match_id bigint, league_id bigint, season string, gameweek int, updated_at timestamp_ntz, message_id bigint,
+    home_goals int, away_goals int""",
 )
 
 
@@ -47,14 +50,14 @@ class LiveTable(ABC):
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of the feed."""
+        news = deciding_messages(messages).select("match_id", *MESSAGE_ORDER, *GOALS)
         with self.store.commit() as commit:
-            decided = commit.write(DECISIONS, deciding_messages(messages))
-            touched = self.fixtures.join(decided, "match_id", "left_semi").select(*self.scope).distinct()
-            affected = self.fixtures.join(touched, list(self.scope), "left_semi")
-            newest = latest(commit.read(DECISIONS), ["match_id"], MESSAGE_ORDER)
-            told = affected.join(newest.select("match_id", F.struct(*GOALS).alias("told")), "match_id", "left")
-            goals = {name: F.when(F.col("told").isNull(), F.col(name)).otherwise(F.col("told")[name]) for name in GOALS}
-            commit.write(self.table, self.compute(told.withColumns(goals).drop("told")))
+            decided = commit.write(DECISIONS, self.fixtures.drop(*GOALS).join(news, "match_id"))
+            touched = decided.select(*self.scope).distinct()
+            fixtures, decisions = (
+                join_summary(rows, touched, self.scope, "left_semi") for rows in (self.fixtures, commit.read(DECISIONS))
+            )
+            commit.write(self.table, self.compute(_with_decided_goals(fixtures, decisions)))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -78,7 +81,8 @@ class LiveScores(LiveTable):
         self.predictions = predictions
 
     def compute(self, fixtures: DataFrame) -> DataFrame:
-        return scorecard(final_forecasts(self.predictions, fixtures), self.table.key).withColumnRenamed("n", self.count)
+        forecasts = final_forecasts(self.predictions, broadcast_if_small(fixtures))
+        return scorecard(forecasts, self.table.key).withColumnRenamed("n", self.count)
 
 
 class LiveStandings(LiveTable):
@@ -125,5 +129,12 @@ class LiveRatings(LiveTable):
         return teams.join(team_ratings(fixtures), list(TEAM), "left").fillna(0, [self.count])
 
 
+def _with_decided_goals(fixtures: DataFrame, decisions: DataFrame) -> DataFrame:
+    newest = latest(decisions, ["match_id"], MESSAGE_ORDER).select("match_id", F.struct(*GOALS).alias("told"))
+    told = F.col("told")
+    goals = {name: F.when(told.isNull(), F.col(name)).otherwise(told[name]) for name in GOALS}
+    return fixtures.join(newest, "match_id", "left").withColumns(goals).drop(told)
+
+
 def _without_goals(fixtures: DataFrame) -> DataFrame:
     return fixtures.withColumns(dict.fromkeys(GOALS, F.lit(None).cast("int")))

@@ -15,6 +15,8 @@ from kickcast.session import task_count
 
 REPLAY_BATCHES = 3
 
+BatchJob = Callable[[DataFrame], None]
+
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a declared schema."""
@@ -28,15 +30,13 @@ def replay(recorded: DataFrame, arrival: str, folder: str, n_batches: int = REPL
     return read_folder(recorded.sparkSession, folder, recorded.schema, files_per_batch)
 
 
-def start(
-    stream: DataFrame, apply_batch: Callable[[DataFrame], None], checkpoint_dir: str, every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Apply each batch of ``stream``: at an interval such as ``"1 minute"``, or until it has caught up."""
     writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
-def catch_up(stream: DataFrame, apply_batch: Callable[[DataFrame], None], checkpoint_dir: str) -> None:
+def catch_up(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str) -> None:
     """Apply everything that has arrived since the checkpoint, then return."""
     start(stream, apply_batch, checkpoint_dir).awaitTermination()

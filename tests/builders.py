@@ -92,11 +92,11 @@ def season_file(file_id: int, content: bytes | None, **others) -> dict:
     return {"file_id": file_id, **defaults, "file_bytes": content, **others}
 
 
-def league(league_id: int, n_teams: int, n_seasons: int, spread: float = 0.5, flip_from: int | None = None) -> list[dict]:
+def league(league_id: int, n_teams: int, n_seasons: int, flip_from: int | None = None) -> list[dict]:
     """Seasons in which everyone hosts everyone. Lower team ids are stronger, until the season ``flip_from``."""
     rng, rows = np.random.default_rng(league_id), []
     for season in range(n_seasons):
-        strength = np.linspace(spread, -spread, n_teams) * (-1 if flip_from is not None and season >= flip_from else 1)
+        strength = np.linspace(0.5, -0.5, n_teams) * (-1 if flip_from is not None and season >= flip_from else 1)
         pairings = rng.permutation(list(permutations(range(n_teams), 2))).tolist()
         for number, (home, away) in enumerate(pairings):
             edge = strength[home] - strength[away]

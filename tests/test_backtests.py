@@ -10,8 +10,8 @@ from kickcast.functions.probabilities import ODDS, PROBS
 from kickcast.models.calibration import CalibratedTrees
 from kickcast.models.trees import BoostSettings
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
-from kickcast.plans import backtests, history, training
-from kickcast.sources import raw_folder
+from kickcast.plans import comparison, history, training, walk_forward
+from kickcast.sources import raw_folder, reports
 from kickcast.sources.store import Store
 from tests import brute_force
 from tests.builders import as_csv, day, fixture, frame, league, season_file
@@ -57,11 +57,11 @@ def test_the_validate_command_equals_a_loop_over_seasons(spark, tmp_path):
     assert (pooled.season, pooled.n_test, pooled.n_market) == ("pooled", 40, 15)
     assert (quoted.market_rps, pooled.market_rps) == pytest.approx([market_rps(features[60:75])] * 2)
     assert pooled.gap == pytest.approx((unquoted.baseline_rps + quoted.baseline_rps) / 2 - quoted.market_rps)
-    assert column(Store(spark, report).read(history.SET_ASIDE), "reason") == ["no_date"] * 4
+    assert column(Store(spark, report).read(reports.MATCHES_SET_ASIDE), "reason") == ["no_date"] * 4
 
 
 def test_a_leaked_result_collapses_the_score(spark):
-    (row,) = backtests.label_leak_check(frame(spark, "fixtures", [*league(1, 6, 5), *league(2, 4, 3)])).collect()
+    (row,) = walk_forward.label_leak_check(frame(spark, "fixtures", [*league(1, 6, 5), *league(2, 4, 3)])).collect()
     assert row.n_folds == 2 and row.leak_detected
     assert row.leaked_rps < 0.01 and 0.1 < row.honest_rps < 0.3
 
@@ -73,7 +73,7 @@ def test_the_five_way_table_and_its_reports(spark, tmp_path):
     table = history.compare(spark, None, raw, cache, report).toPandas().set_index(["league_id", "model"]).sort_index()
 
     first = table.loc[1]
-    assert len(table) == 10 and set(first.index) == set(backtests.COMPARED_MODELS)
+    assert len(table) == 10 and set(first.index) == set(comparison.MODELS)
     assert set(zip(first.tune_season, first.test_season, first.n)) == {("2022-23", "2023-24", 90)}
     tested = result_features(frame(spark, "fixtures", matches[270:360])).toPandas()
     assert first.rps["market"] == pytest.approx(market_rps(tested))
@@ -83,8 +83,8 @@ def test_the_five_way_table_and_its_reports(spark, tmp_path):
     assert table.n[2, "market"] == 0 and table.rps.isna().sum() == 1
 
     store = Store(spark, report)
-    assert store.read(history.SHORT_LEAGUES).collect() == [(3, 2, 3)]
-    verdict = store.read(history.BLEND_VERDICTS).where("league_id = 1").first()
+    assert store.read(reports.SHORT_LEAGUES).collect() == [(3, 2, 3)]
+    verdict = store.read(reports.BLEND_VERDICTS).where("league_id = 1").first()
     assert verdict.blend_beats_both == (first.rps["blend"] < first.rps[["bayes", "xgb"]].min() - 1e-12)
 
 
@@ -96,7 +96,7 @@ def test_tuning_never_sees_the_test_season_even_when_they_overlap(spark):
         seen.append(sorted(rows.select("match_id", *FEATURES).collect()))
         return CalibratedTrees.fit(rows, settings=BoostSettings(n_iterations=2))
 
-    backtests.compare_models(frame(spark, "fixtures", matches), fit_trees=spy)
+    comparison.compare_models(frame(spark, "fixtures", matches), fit_trees=spy)
     tuning, testing = sorted(seen, key=len)
     without_test_season = result_features(frame(spark, "fixtures", matches[:24])).where("season = '2020-21'")
     assert tuning == sorted(without_test_season.select("match_id", *FEATURES).collect())

@@ -88,9 +88,8 @@ def test_isotonic_maps_equal_the_max_min_formula(spark):
     table = pd.DataFrame(rng.dirichlet([3, 2, 3], 90), columns=PROBS).assign(match_id=range(90))
     table["outcome"] = [rng.choice(3, p=probs) for probs in table[list(PROBS)].values]
     scored, later = table[:60].round(1), table[60:]
-    mapped = np.column_stack(
-        [brute_force.isotonic(scored[name].values, scored.outcome.values == code, later[name]) for code, name in enumerate(PROBS)]
-    )
+    happened = np.eye(3)[scored.outcome].T
+    mapped = np.column_stack([brute_force.isotonic(scored[p].values, y, later[p]) for p, y in zip(PROBS, happened)])
     found = probabilities(recalibrate(to_spark(spark, scored), to_spark(spark, later)))
     np.testing.assert_allclose(found, mapped / mapped.sum(axis=1, keepdims=True), atol=1e-12)
 

@@ -38,8 +38,9 @@ def test_a_result_at_the_cutoff_is_refused(spark):
 def test_features_ignore_own_result_later_results_and_other_leagues(spark):
     matches = league(1, 4, 2)
     rewritten = [*matches[:10], *({**match, "home_goals": 7} for match in matches[10:]), *league(2, 4, 1)]
-    before, after = (
-        result_features(frame(spark, "fixtures", rows).repartition(3)).where("match_id <= 10010").select("match_id", *FEATURES)
-        for rows in (matches, rewritten)
-    )
-    assert_same_rows(before, after)
+
+    def features_up_to_the_change(rows):
+        features = result_features(frame(spark, "fixtures", rows).repartition(3))
+        return features.where("match_id <= 10010").select("match_id", *FEATURES)
+
+    assert_same_rows(features_up_to_the_change(matches), features_up_to_the_change(rewritten))

@@ -12,7 +12,8 @@ from kickcast.operators.scorelines import derived_markets, scoreline_grid
 
 
 def evaluate(spark, column, **inputs):
-    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in inputs.items())).select(column).first()[0]
+    row = spark.range(1).withColumns({name: F.lit(value) for name, value in inputs.items()})
+    return row.select(column).first()[0]
 
 
 def evaluate_each(spark, function, values):
@@ -38,7 +39,8 @@ def test_scores(spark, score, forecast, outcome, expected):
 
 
 @pytest.mark.parametrize(
-    ("home_odds", "expected"), [(2.0, [0.5, 0.25, 0.25]), *((bad, [None] * 3) for bad in (1.0, 0.0, math.nan, math.inf))]
+    ("home_odds", "expected"),
+    [(2.0, [0.5, 0.25, 0.25]), *((bad, [None] * 3) for bad in (1.0, 0.0, math.nan, math.inf))],
 )
 def test_implied_probabilities(spark, home_odds, expected):
     implied = F.array(*probabilities.implied())

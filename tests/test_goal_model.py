@@ -13,9 +13,8 @@ from kickcast.models import goal_model, laplace
 from kickcast.models.goal_model import FitSettings
 from kickcast.operators import posterior
 from kickcast.operators.samples import SAMPLE
-from kickcast.plans import history, training
-from kickcast.plans.forecast_runs import preseason_run
-from kickcast.sources import serving
+from kickcast.plans import half_life, preseason, training
+from kickcast.sources import reports, serving
 from kickcast.sources.store import Store
 from tests import brute_force
 from tests.builders import day, fixture, frame, league
@@ -62,11 +61,13 @@ def test_training_at_the_cutoff_is_refused(spark, tmp_path):
         training.fit_league_strengths(frame(spark, "fixtures", MATCHES), tmp_path, MATCHES[-1]["kickoff_utc"])
 
 
-def test_preseason_forecast_agrees_with_mcmc_for_a_promoted_team(spark, tmp_path):
+def test_preseason_forecast_agrees_with_mcmc_for_a_promoted_team_and_stays_locked(spark, tmp_path):
     pairings = {400: (106, 100), 401: (105, 106), 402: (101, 104)}
     newest = [fixture(match_id, *teams, (9, 0), season="2021-22") for match_id, teams in pairings.items()]
     no_history = fixture(500, 1, 2, (1, 0), league_id=2)
-    forecasts = preseason_run(frame(spark, "fixtures", [*MATCHES, *newest, no_history]), tmp_path).collect()
+    preseason.lock_forecast(frame(spark, "fixtures", [*MATCHES, *newest, no_history]), tmp_path)
+    rewritten = [{**match, "home_goals": 5} for match in MATCHES]
+    forecasts = preseason.lock_forecast(frame(spark, "fixtures", [*rewritten, *newest, no_history]), tmp_path).collect()
     exact = brute_force.goal_posterior(MATCHES, weights(day(400)), [*TEAM_IDS, 106], promoted=[106])
     assert len(forecasts) == len(pairings)
     for row in forecasts:
@@ -85,7 +86,8 @@ def test_preseason_forecast_agrees_with_mcmc_for_a_promoted_team(spark, tmp_path
 
 def test_kept_samples_reproduce_the_summaries_of_their_fit(spark):
     fit = {"fit_id": F.lit(1), "cutoff": instant(day(400)), "half_life_days": F.lit(90.0)}
-    targets = frame(spark, "fixtures", [fixture(1, 100, 7), fixture(2, 7, 103)]).withColumns(fit).select("fit_id", *PAIRING)
+    coming = frame(spark, "fixtures", [fixture(1, 100, 7), fixture(2, 7, 103)])
+    targets = coming.withColumns(fit).select("fit_id", *PAIRING)
     settings = FitSettings(keep_samples=True, promoted_offset=True)
     models = goal_model.fit(frame(spark, "fixtures", MATCHES).withColumns(fit), ["fit_id"], targets, settings)
 
@@ -99,13 +101,14 @@ def test_kept_samples_reproduce_the_summaries_of_their_fit(spark):
 
 def test_a_regime_shift_favours_a_short_half_life(spark, tmp_path):
     fixtures = frame(spark, "fixtures", [*league(1, 8, 4, flip_from=2), *league(2, 4, 3)])
-    short, endless = history.tune_half_life(fixtures, tmp_path, [inf, 60]).orderBy("half_life_days").collect()
+    short, endless = half_life.tune(fixtures, tmp_path, [inf, 60]).orderBy("half_life_days").collect()
     assert (short.is_best, endless.is_best, short.n_matches) == (True, False, 56)
     assert short.rps < endless.rps - 0.02
-    assert Store(spark, tmp_path).read(history.SHORT_LEAGUES).collect() == [(2, 3, 4)]
+    assert Store(spark, tmp_path).read(reports.SHORT_LEAGUES).collect() == [(2, 3, 4)]
 
 
 def test_a_fitted_model_passes_its_checks(spark):
-    (report,) = training.check_goal_models(frame(spark, "fixtures", league(1, 8, 4)), frame(spark, "teams", [])).collect()
+    fixtures, teams = frame(spark, "fixtures", league(1, 8, 4)), frame(spark, "teams", [])
+    (report,) = training.check_goal_models(fixtures, teams).collect()
     assert report.status == "ok" and report.scorelines_ok and report.spearman < -0.5
     assert 1.5 < report.prior_goals_per_match < 4.5

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from kickcast.sources import prediction_log, raw_folder, result_feed, season_cache, squad_values, xg_reports
+from kickcast.sources import prediction_log, raw_folder, result_feed, squad_values, xg_reports
 from kickcast.sources.season_cache import SeasonCache, load_history
 from kickcast.sources.store import Store, Table, save
 from kickcast.sources.tables import Tables
@@ -40,6 +40,7 @@ def test_cached_seasons_are_served_without_their_files(spark, tmp_path):
     assert column(cache.history(), "home_goals") == [1, 2]
     cache.load(raw, refresh=["2018-19"])
     assert column(cache.history(), "home_goals") == [2, 5]
+    cache.load(raw)
     assert column(cache.history(["2017/18"]), "home_goals") == [2]
 
 
@@ -50,9 +51,9 @@ def test_files_dropped_by_hand_load_and_their_junk_is_set_aside(spark, tmp_path)
     (tmp_path / "0102_E0.csv").write_bytes(season_csv(1))
     (match,) = load_history(spark, ["1999-00", "2000-01"], tmp_path, tmp_path / "cache").collect()
     assert (match.season, match.match_date, match.result) == ("1999-00", date(1999, 8, 14), "D")
-    store = Store(spark, tmp_path / "cache")
-    assert column(store.read(season_cache.QUARANTINED_LINES), "reason") == ["bad_goals", "too_many_fields"]
-    assert column(store.read(season_cache.INVALID_FILES), "season") == ["2000-01"]
+    cache = SeasonCache(spark, tmp_path / "cache")
+    assert column(cache.quarantined_lines(), "reason") == ["bad_goals", "too_many_fields"]
+    assert column(cache.invalid_files(), "season") == ["2000-01"]
 
 
 def test_a_stale_message_in_a_later_merge_undoes_nothing(spark, tmp_path):
@@ -89,12 +90,16 @@ def test_expected_goals_come_from_the_cache_during_an_outage(spark, tmp_path):
     teams = frame(spark, "teams", [team(1, "A"), team(2, "B")])
     fixtures = frame(spark, "fixtures", [fixture(1, 1, 2, (1, 0))])
     report = {"league_id": 1, "match_date": day(1).date(), "home_xg": 1.5, "away_xg": 0.5, "fetched_at": day(2)}
-    reports = [{**report, "report_id": n, "home_team": a, "away_team": b} for n, (a, b) in enumerate(["AB", "BA", "AC"])]
+    reports = [
+        {**report, "report_id": number, "home_team": home, "away_team": away}
+        for number, (home, away) in enumerate(["AB", "BA", "AC"])
+    ]
     missing = Tables(spark, tmp_path).optional("xg_reports")
     assert column(xg_reports.ingest(missing, teams, fixtures, tmp_path), "home_xg") == [None]
     xg_reports.ingest(frame(spark, "xg_reports", reports), teams, fixtures, tmp_path)
     assert column(xg_reports.ingest(missing, teams, fixtures, tmp_path), "home_xg") == [1.5]
-    assert column(Store(spark, tmp_path).read(xg_reports.REJECTED_REPORTS), "reason") == ["no_fixture", "unresolved_team"]
+    rejected = Store(spark, tmp_path).read(xg_reports.REJECTED_REPORTS)
+    assert column(rejected, "reason") == ["no_fixture", "unresolved_team"]
 
 
 def test_unknown_provider_codes_are_reported(spark, tmp_path):
