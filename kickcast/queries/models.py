@@ -32,7 +32,7 @@ def boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrated_boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with three-fold isotonic calibration: the outcome model that enters the blend."""
+    """Forecast the later results with trees calibrated in three folds: the outcome model of the blend."""
     fixtures, report_dir = Tables(spark, data_dir).fixtures, scratch_folder(spark, "report")
     return training.calibrated_holdout(fixtures, HOLDOUT_FROM, report_dir).select("match_id", "outcome", *PROBS)
 

@@ -104,7 +104,7 @@ def scoreline_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_probs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home, draw and away probabilities that those grids add up to."""
+    """The home, draw and away probabilities of every unplayed fixture, from its latest stored rates."""
     tables = Tables(spark, data_dir)
     rates = forecasts.final_rates(tables.predictions, tables.fixtures.where(~is_played()))
     return scorelines.derived_markets(rates, ["match_id"]).select("match_id", *PROBS)

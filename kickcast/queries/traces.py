@@ -35,7 +35,7 @@ def posterior_outcome_probs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posterior_scoreline_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full scoreline distribution of those fixtures, with parameter uncertainty included."""
+    """The full scoreline distribution of every fixture after a fit's cutoff, averaged over its samples."""
     tables = Tables(spark, data_dir)
     return posterior.coming_grids(_posteriors(tables), tables.fixtures, tables.teams)
 
