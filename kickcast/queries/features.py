@@ -81,8 +81,7 @@ def promoted_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out season's features, filled and standardised by its training seasons alone."""
     training, held_out = folds.train_and_test(materialize(result_features(Tables(spark, data_dir).fixtures)))
-    scalers = scaling.fit_scalers(training, folds.FOLD, FEATURES)
-    return held_out.join(scalers, list(folds.FOLD)).select("match_id", *SEASON, *scaling.standardised(FEATURES))
+    return scaling.scale_by_group(training, held_out, folds.FOLD, FEATURES).select("match_id", *SEASON, *FEATURES)
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
