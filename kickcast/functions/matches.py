@@ -9,10 +9,15 @@ from kickcast.functions.numeric import as_column, quotient
 
 HOME_WIN, DRAW, AWAY_WIN = OUTCOMES = (0, 1, 2)
 
+SIDES = ("home", "away")
 GOALS = ("home_goals", "away_goals")
 PAIRING = ("home_team_id", "away_team_id")
-SEASON = ("league_id", "season")
-SIDES = ("home", "away")
+LEAGUE = ("league_id",)
+SEASON = (*LEAGUE, "season")
+TEAM = (*LEAGUE, "team_id")
+MATCH = (*LEAGUE, "match_id")
+# The least that ratings and form need to know about a match.
+RESULT = (*MATCH, "kickoff_utc", *PAIRING, *GOALS)
 
 
 def is_played() -> Column:

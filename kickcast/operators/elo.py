@@ -7,6 +7,7 @@ where it started, so that takes a few passes, and never more than there are bloc
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -15,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import PAIRING, by_outcome, is_played
+from kickcast.functions.matches import LEAGUE, PAIRING, RESULT, TEAM, by_outcome, is_played
 from kickcast.functions.numeric import quotient
 from kickcast.functions.probabilities import SCORE_TIE
-from kickcast.operators.ordering import by_group_size, find_large_groups, mark_best, with_sliced_totals
-from kickcast.session import materialize, max_group_rows, spread
+from kickcast.operators.ordering import by_group_size, mark_best, with_position
+from kickcast.session import materialize, max_group_rows
 
 K_GRID = (10, 20, 30, 40)
 HOME_ADVANTAGE_GRID = (0, 30, 60, 90)
@@ -45,10 +46,15 @@ def pre_match_ratings(fixtures: DataFrame, settings: EloSettings = EloSettings()
 
     An unplayed fixture sees only results with a strictly earlier kickoff, and its ``delta`` is null.
     """
+    rated = by_group_size(fixtures.select(*RESULT), LEAGUE, partial(with_ratings, settings=settings))
+    return rated.select("match_id", "league_id", "home_rating", "away_rating", "elo_diff", "delta")
+
+
+def with_ratings(fixtures: DataFrame, settings: EloSettings, split: bool) -> DataFrame:
+    """Add the columns of :func:`pre_match_ratings` to fixtures."""
     step = F.col("steps")[0]
-    return _replay(fixtures, [settings]).select(
-        "match_id",
-        "league_id",
+    return _replay(fixtures, [settings], split).select(
+        *fixtures.columns,
         step["home_rating"].alias("home_rating"),
         step["away_rating"].alias("away_rating"),
         (step["home_rating"] + settings.home_advantage - step["away_rating"]).alias("elo_diff"),
@@ -56,10 +62,10 @@ def pre_match_ratings(fixtures: DataFrame, settings: EloSettings = EloSettings()
     )
 
 
-def current_ratings(results: DataFrame, settings: EloSettings = EloSettings()) -> DataFrame:
+def current_ratings(results: DataFrame, settings: EloSettings, split: bool) -> DataFrame:
     """Each team's ``rating`` after its last result."""
-    closing = _closing_ratings(_replay(results, [settings]), ["league_id"], [settings])
-    return closing.select("league_id", "team_id", F.col("ratings")[0].alias("rating"))
+    closing = _closing_ratings(_replay(results, [settings], split), LEAGUE, [settings])
+    return closing.select(*TEAM, F.col("ratings")[0].alias("rating"))
 
 
 def search_settings(
@@ -68,7 +74,7 @@ def search_settings(
     """Each league's mean squared error of the expected score under every setting, from one shuffle."""
     grid = [EloSettings(k, home_advantage) for k, home_advantage in product(k_grid, home_advantage_grid)]
     errors = (
-        _replay(results, grid)
+        by_group_size(results.select(*RESULT), LEAGUE, partial(_replay, grid=grid))
         .select("league_id", F.posexplode("steps.surprise").alias("setting", "surprise"))
         .groupBy("league_id", "setting")
         .agg(F.count("*").alias("n_matches"), F.avg(F.col("surprise") ** 2).alias("mse"))
@@ -83,26 +89,20 @@ def search_settings(
     return mark_best(errors, ["league_id"], "mse", ["k", "home_adv"], SCORE_TIE)
 
 
-def _replay(fixtures: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
-    """The matches with ``steps``: for each setting, both ratings before the match and actual less expected score."""
-    score = by_outcome(1.0, 0.5, 0.0).alias("score")
-    matches = fixtures.withColumn("played", is_played()).select("league_id", *_ORDER, *PAIRING, score)
-
-    def play_whole(leagues: DataFrame) -> DataFrame:
-        groups = spread(leagues, "league_id").groupBy("league_id")
-        return groups.applyInArrow(lambda rows: _play(rows, {}, grid), _with_steps(leagues).schema)
-
-    large = find_large_groups(matches, ["league_id"])
-    return by_group_size(matches, large, play_whole, lambda leagues: _play_in_blocks(leagues, grid))
+def _replay(fixtures: DataFrame, grid: Sequence[EloSettings], split: bool) -> DataFrame:
+    """Add ``steps``: for each setting, both ratings before the match and its actual less its expected score."""
+    matches = fixtures.withColumns({"played": is_played(), "score": by_outcome(1.0, 0.5, 0.0)})
+    if split:
+        return _play_in_blocks(matches, grid)
+    return matches.groupBy(*LEAGUE).applyInArrow(lambda rows: _play(rows, {}, grid), _with_steps(matches).schema)
 
 
 def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
-    block, team = ["league_id", "block"], ["league_id", "block", "team_id"]
-    numbered = with_sliced_totals(matches, ["league_id"], _ORDER, {"matches": F.lit(1)})
-    block_no = quotient("matches_before", max_group_rows(matches.sparkSession))
-    blocks = materialize(numbered.select(*matches.columns, block_no.alias("block")))
+    block, team = [*LEAGUE, "block"], [*TEAM, "block"]
+    block_no = quotient("position", max_group_rows(matches.sparkSession)).alias("block")
+    blocks = materialize(with_position(matches, LEAGUE, _ORDER, split=True).select(*matches.columns, block_no))
     untouched = F.lit([float(settings.start) for settings in grid])
-    carried_over = F.lag("ratings").over(Window.partitionBy("league_id", "team_id").orderBy("block"))
+    carried_over = F.lag("ratings").over(Window.partitionBy(*TEAM).orderBy("block"))
     moved = F.exists(F.zip_with("ratings", "before", lambda new, old: F.abs(new - old)), lambda gap: gap > _SETTLED)
 
     def play_block(rows: pa.Table, teams: pa.Table) -> pa.Table:

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import PAIRING, is_played, outcome
+from kickcast.functions.matches import LEAGUE, MATCH, PAIRING, RESULT, TEAM, is_played, outcome
 from kickcast.functions.numeric import nan_to_null
 from kickcast.functions.probabilities import ODDS
 from kickcast.operators import elo, form
-from kickcast.operators.form import FORM, FORM_FEATURES, FORM_WINDOW, MATCH, TEAM
+from kickcast.operators.form import FORM, FORM_FEATURES, FORM_WINDOW
 from kickcast.operators.guards import require_before
+from kickcast.operators.ordering import by_group_size
 
 FEATURES = ("elo_diff", *FORM_FEATURES)
 FEATURE_ELO = elo.EloSettings(k=20.0, home_advantage=60.0)
@@ -33,25 +34,31 @@ def result_features(
         (nan_to_null(name) if name in results.columns else F.lit(None).cast("double")).alias(name)
         for name in ODDS
     ]
-    return (
-        results.select(*MATCH, "season", "kickoff_utc", *PAIRING, outcome().alias("outcome"), *odds)
-        .join(elo.pre_match_ratings(results, settings).select(*MATCH, "elo_diff"), list(MATCH))
-        .join(form.form_before_results(results, window), list(MATCH))
-    )
+
+    def add_features(leagues: DataFrame, split: bool) -> DataFrame:
+        return elo.with_ratings(form.with_form_before(leagues, window, split), settings, split)
+
+    featured = by_group_size(results.select(*RESULT, "season", *odds), LEAGUE, add_features)
+    return featured.select(*MATCH, "season", "kickoff_utc", *PAIRING, outcome().alias("outcome"), *FEATURES, *ODDS)
 
 
 def unplayed_features(
     fixtures: DataFrame, window: int = FORM_WINDOW, settings: elo.EloSettings = FEATURE_ELO
 ) -> DataFrame:
     """The features of each unplayed fixture, from the results that kicked off strictly before it."""
-    ratings = elo.pre_match_ratings(fixtures, settings).where(F.col("delta").isNull())
-    return ratings.select(*MATCH, "elo_diff").join(form.form_before_unplayed(fixtures, window), list(MATCH))
 
+    def add_features(leagues: DataFrame, split: bool) -> DataFrame:
+        ratings = elo.with_ratings(leagues, settings, split).where(~is_played()).select(*MATCH, "elo_diff")
+        return form.with_form_if_unplayed(leagues, window, split).join(ratings, list(MATCH))
 
-def team_ratings(
-    fixtures: DataFrame, window: int = FORM_WINDOW, settings: elo.EloSettings = FEATURE_ELO
-) -> DataFrame:
+    return by_group_size(fixtures.select(*RESULT), LEAGUE, add_features).select(*MATCH, *FEATURES)
+
+
+def team_ratings(fixtures: DataFrame, window: int = FORM_WINDOW, settings: elo.EloSettings = FEATURE_ELO) -> DataFrame:
     """Where each team with a result stands now: matches played, Elo rating and form."""
-    results = fixtures.where(is_played())
-    teams = form.current_form(results, window).join(elo.current_ratings(results, settings), list(TEAM))
+
+    def rate(leagues: DataFrame, split: bool) -> DataFrame:
+        return form.current_form(leagues, window, split).join(elo.current_ratings(leagues, settings, split), list(TEAM))
+
+    teams = by_group_size(fixtures.where(is_played()).select(*RESULT), LEAGUE, rate)
     return teams.select(*TEAM, "n_played", "rating", *FORM)

@@ -1,19 +1,18 @@
 """Each team's matches in time order, and its form over the last few of them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import SIDES, is_played, league_points
-from kickcast.operators.ordering import as_of_join, find_large_groups, with_position, with_trailing
+from kickcast.functions.matches import LEAGUE, MATCH, RESULT, SIDES, TEAM, is_played, league_points
+from kickcast.operators.ordering import by_group_size, fill_forward, numbered, with_trailing
 
 FORM_WINDOW = 5
 FORM = ("gf_roll", "ga_roll", "pts_roll")
 FORM_FEATURES = tuple(f"{side}_{name}" for side in SIDES for name in FORM)
 
-TEAM = ("league_id", "team_id")
-MATCH = ("league_id", "match_id")
 # A team's order of play: by kickoff, then home before away, then by match.
 _ORDER = ("kickoff_utc", "is_away", "match_id")
 
@@ -39,34 +38,36 @@ def both_sides(
 
 def numbered_appearances(results: DataFrame) -> DataFrame:
     """Both sides of every result, with ``appearance_no`` counting each team's matches across seasons."""
-    sides = both_sides(results, [*MATCH, "season", "kickoff_utc"])
-    numbered = with_position(sides, TEAM, _ORDER, large=_large_leagues(results))
-    return numbered.select(
-        "match_id", "side", "league_id", "season", "kickoff_utc", "team_id", "opponent_id", "gf", "ga", "pts",
-        (F.col("position") + 1).cast("int").alias("appearance_no"),
-    )
+    sides = numbered(both_sides(results, [*MATCH, "season", "kickoff_utc"]), TEAM, _ORDER)
+    columns = ["match_id", "side", "league_id", "season", "kickoff_utc", "team_id", "opponent_id", "gf", "ga", "pts"]
+    return sides.select(*columns, (F.col("position") + 1).cast("int").alias("appearance_no"))
 
 
-def form_before_results(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+def rolling_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Both teams' mean goals and points over the ``window`` matches before each result, never itself."""
-    return _by_match(_rolling_means(results, window, until=-1, large=_large_leagues(results)))
+    with_form = by_group_size(results.select(*RESULT), LEAGUE, partial(with_form_before, window=window))
+    return with_form.select(*MATCH, *FORM_FEATURES)
 
 
-def form_before_unplayed(fixtures: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """The same form for each unplayed fixture, from the results with a strictly earlier kickoff."""
-    large = _large_leagues(fixtures)
-    after_results = _rolling_means(fixtures.where(is_played()), window, Window.currentRow, large)
-    waiting = both_sides(fixtures.where(~is_played()), [*MATCH, "kickoff_utc"])
-    events = after_results.withColumn("form", F.struct(*FORM))
-    known = as_of_join(waiting, events, TEAM, "kickoff_utc", "form", ties=_ORDER[1:], large=large)
-    return _by_match(known.select(*MATCH, "is_away", "form.*"))
+def with_form_before(results: DataFrame, window: int, split: bool) -> DataFrame:
+    """Add the columns of :func:`rolling_form` to results."""
+    return _by_match(_with_means(both_sides(results, results.columns), window, -1, split), results.columns)
 
 
-def current_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+def with_form_if_unplayed(fixtures: DataFrame, window: int, split: bool) -> DataFrame:
+    """The unplayed fixtures with the same columns, from the results that have a strictly earlier kickoff."""
+    sides = both_sides(fixtures, fixtures.columns).withColumn("played", is_played())
+    after = _with_means(sides, window, Window.currentRow, split, keys=[*TEAM, "played"])
+    events = after.withColumn("form", F.when(F.col("played"), F.struct(*FORM))).drop(*FORM)
+    known = fill_forward(events, TEAM, ["kickoff_utc", "played", *_ORDER[1:]], "form", split)
+    return _by_match(known.where(~F.col("played")).select("*", "form.*"), fixtures.columns)
+
+
+def current_form(results: DataFrame, window: int, split: bool) -> DataFrame:
     """Each team's ``n_played`` and its form after its last result."""
-    after_results = _rolling_means(results, window, Window.currentRow, _large_leagues(results))
+    after = _with_means(both_sides(results, [*MATCH, "kickoff_utc"]), window, Window.currentRow, split)
     last = F.max_by(F.struct(*FORM), F.struct(*_ORDER))
-    teams = after_results.groupBy(*TEAM).agg(F.count("*").alias("n_played"), last.alias("form"))
+    teams = after.groupBy(*TEAM).agg(F.count("*").alias("n_played"), last.alias("form"))
     return teams.select(*TEAM, "n_played", "form.*")
 
 
@@ -76,10 +77,9 @@ def expected_goals_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFr
     Matches without a report keep their place in the window, so a long outage fades the feature to null
     instead of freezing old values.
     """
-    _require_window(window)
 
     def means(ordered: WindowSpec) -> dict[str, Column]:
-        frame = ordered.rowsBetween(-window, -1)
+        frame = _last_matches(ordered, window, -1)
         return {
             "n_reported": F.count("xg_for").over(frame),
             "xg_for_roll": F.avg("xg_for").over(frame),
@@ -87,34 +87,28 @@ def expected_goals_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFr
         }
 
     sides = both_sides(results, [*MATCH, "kickoff_utc"], {"xg": ("xg_for", "xg_against")})
-    rolled = with_trailing(sides, TEAM, _ORDER, window, means, large=_large_leagues(results))
+    roll = partial(with_trailing, keys=TEAM, order=_ORDER, reach=window, columns=means)
+    rolled = by_group_size(sides, LEAGUE, roll, sized_by=results)
     return rolled.select("match_id", "side", "team_id", "n_reported", "xg_for_roll", "xg_against_roll")
 
 
-def _rolling_means(results: DataFrame, window: int, until: int, large: DataFrame | None) -> DataFrame:
-    _require_window(window)
-
+def _with_means(sides: DataFrame, window: int, until: int, split: bool, keys: Sequence[str] = TEAM) -> DataFrame:
     def means(ordered: WindowSpec) -> dict[str, Column]:
-        frame = ordered.rowsBetween(until - window + 1, until)
-        return {name: F.avg(name.removesuffix("_roll")).over(frame) for name in FORM}
+        return {name: F.avg(name.removesuffix("_roll")).over(_last_matches(ordered, window, until)) for name in FORM}
+
+    return with_trailing(sides, keys, _ORDER, window, means, split)
 
-    sides = both_sides(results, [*MATCH, "kickoff_utc"]).select(*TEAM, *_ORDER, "gf", "ga", "pts")
-    return with_trailing(sides, TEAM, _ORDER, window, means, large=large)
+
+def _last_matches(ordered: WindowSpec, window: int, until: int) -> WindowSpec:
+    if window < 1:
+        raise ValueError(f"the form window must cover at least one match, not {window}")
+    return ordered.rowsBetween(until - window + 1, until)
 
 
-def _by_match(sides: DataFrame) -> DataFrame:
-    columns = [
+def _by_match(sides: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+    form = [
         F.max(F.when(F.col("is_away") == (side == "away"), F.col(name))).alias(f"{side}_{name}")
         for side in SIDES
         for name in FORM
     ]
-    return sides.groupBy(*MATCH).agg(*columns)
-
-
-def _large_leagues(matches: DataFrame) -> DataFrame | None:
-    return find_large_groups(matches, ["league_id"])
-
-
-def _require_window(window: int) -> None:
-    if window < 1:
-        raise ValueError(f"the form window must cover at least one match, not {window}")
+    return sides.groupBy(*match_columns).agg(*form)

@@ -19,11 +19,12 @@ def day_after_last_kickoff() -> Column:
 def require_before(results: DataFrame, cutoff: datetime | None = None) -> None:
     """Fail on results that are undated or kick off at or after ``cutoff``, instead of dropping them.
 
-    The cutoff defaults to one day past the last result.
+    The cutoff defaults to one day past the last result, which only an undated one can miss.
     """
-    limit = results.agg(day_after_last_kickoff()).scalar() if cutoff is None else instant(cutoff)
-    leaking = results.where(F.col("kickoff_utc").isNull() | (F.col("kickoff_utc") >= limit))
-    refuse_rows(leaking, "results are undated or kick off at or after the cutoff", LeakageError)
+    leaks = F.col("kickoff_utc").isNull()
+    if cutoff is not None:
+        leaks |= F.col("kickoff_utc") >= instant(cutoff)
+    refuse_rows(results.where(leaks), "results are undated or kick off at or after the cutoff", LeakageError)
 
 
 def cutoff_report(fits: DataFrame, fixtures: DataFrame, strict: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kickcast.session import materialize, spread, task_count
 
+# Rows of a few short columns, so some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
 
 

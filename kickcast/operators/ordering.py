@@ -1,50 +1,42 @@
 """Ordered computations within groups that stay parallel when one group holds much of the data.
 
-A plain window sorts each group in one task. The operators here also take ``large``, the groups for which that
-is too much, as found by :func:`find_large_groups`. Those are range-partitioned, so that each lies in several
-consecutive slices; a slice is handled alone and only one summary row per slice crosses between them. All other
-groups get the plain window, and both ways give the same rows. Group keys must not be null.
+A plain window sorts each group in one task. The operators here take a flag ``split``. When it is set, the rows
+are range-partitioned, so that a large group lies in several consecutive slices; a slice is handled alone and
+only one summary row per slice crosses between them. Both ways give the same rows, and :func:`by_group_size`
+sends each group the way that suits it. Group keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickcast.functions.numeric import quotient
-from kickcast.session import materialize, max_group_rows, task_count
+from kickcast.operators.joins import broadcast_if_small
+from kickcast.session import materialize, max_group_rows, spread, task_count
 
 Names = Sequence[str]
 Order = Sequence[Column | str]
-Operator = Callable[[DataFrame], DataFrame]
 
-# The keys of the large groups are broadcast only up to this many.
-_MAX_BROADCAST_KEYS = 100_000
 _START, _END, _HERE = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
 
 
-def find_large_groups(rows: DataFrame, keys: Names) -> DataFrame | None:
-    """The keys of the groups with more rows than one task should take, or None if there is no such group.
+def by_group_size(
+    rows: DataFrame, keys: Names, operator: Callable[..., DataFrame], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``operator(rows, split=...)``, splitting only the groups that are too large for one task.
 
-    Runs one pre-aggregated count. The result also serves operators whose keys include these.
+    The other groups reach it partitioned by ``keys``, so all its windows and aggregates share that one shuffle.
+    Finding the large groups takes one pre-aggregated count, over ``sized_by`` if that is cheaper than ``rows``.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
-    found = large.limit(_MAX_BROADCAST_KEYS + 1).collect()
-    if not found:
-        return None
-    if len(found) > _MAX_BROADCAST_KEYS:
-        return materialize(large.select(*keys))
-    return F.broadcast(rows.sparkSession.createDataFrame(found, large.schema).select(*keys))
-
-
-def by_group_size(rows: DataFrame, large: DataFrame | None, if_small: Operator, if_large: Operator) -> DataFrame:
-    """Apply one operator to the rows of the ``large`` groups and another to the rest."""
-    if large is None:
-        return if_small(rows)
-    if not large.columns:
-        return if_large(rows)
-    small_rows, large_rows = (rows.join(large, large.columns, how) for how in ("left_anti", "left_semi"))
-    return if_small(small_rows).unionByName(if_large(large_rows))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
+    if large.isEmpty():
+        return operator(spread(rows, *keys), split=False)
+    large = broadcast_if_small(large)
+    small_rows, large_rows = (rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+    return operator(spread(small_rows, *keys), split=False).unionByName(operator(large_rows, split=True))
 
 
 def latest(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
@@ -54,35 +46,32 @@ def latest(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     return rows.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
 
 
+def numbered(rows: DataFrame, keys: Names, order: Order) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 0, and the ``group_size``, however large."""
+    return by_group_size(rows, keys, partial(with_position, keys=keys, order=order))
+
+
+def with_position(rows: DataFrame, keys: Names, order: Order, split: bool) -> DataFrame:
+    """The columns of :func:`numbered`, for rows whose groups are known to need splitting or not."""
+    counted = with_running_totals(rows, keys, order, {"_rows": F.lit(1)}, split)
+    return counted.withColumnsRenamed({"_rows_before": "position", "_rows_total": "group_size"})
+
+
 def with_running_totals(
-    rows: DataFrame, keys: Names, order: Order, weights: Mapping[str, Column], large: DataFrame | None
+    rows: DataFrame, keys: Names, order: Order, weights: Mapping[str, Column], split: bool
 ) -> DataFrame:
     """For each weight, add ``<name>_before`` over the group's earlier rows and ``<name>_total`` over all.
 
     ``order`` must tell the rows of a group apart.
     """
-    return by_group_size(
-        rows,
-        large,
-        lambda small: _by_group(small, keys).withColumns(_totals(keys, order, weights)),
-        lambda rest: with_sliced_totals(rest, keys, order, weights),
-    )
-
-
-def with_sliced_totals(rows: DataFrame, keys: Names, order: Order, weights: Mapping[str, Column]) -> DataFrame:
-    """The same totals for rows whose groups are all known to be large."""
+    if not split:
+        return rows.withColumns(_totals(keys, order, weights))
     sliced, piece = _sliced(rows, keys, order), [*keys, "_slice"]
     sums = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     offsets = sums.withColumns(_totals(keys, ["_slice"], {name: F.col(name) for name in weights})).drop(*weights)
     within = _totals(piece, order, weights)
     shifted = {f"{name}_before": F.col(f"{name}_before") + within[f"{name}_before"] for name in weights}
-    return _by_group(sliced, piece).join(offsets, piece).withColumns(shifted).drop("_slice")
-
-
-def with_position(rows: DataFrame, keys: Names, order: Order, large: DataFrame | None) -> DataFrame:
-    """Add each row's ``position`` in its group, counted from 0, and the ``group_size``."""
-    counted = with_running_totals(rows, keys, order, {"_rows": F.lit(1)}, large)
-    return counted.withColumnsRenamed({"_rows_before": "position", "_rows_total": "group_size"})
+    return sliced.join(offsets, piece).withColumns(shifted).drop("_slice")
 
 
 def with_tied_totals(rows: DataFrame, keys: Names, value: str, weights: Mapping[str, Column]) -> DataFrame:
@@ -91,8 +80,8 @@ def with_tied_totals(rows: DataFrame, keys: Names, value: str, weights: Mapping[
     ``<name>_before`` covers smaller values, ``<name>_tied`` equal ones and ``<name>_total`` the group.
     """
     tied = rows.groupBy(*keys, value).agg(*(F.sum(weight).alias(f"{name}_tied") for name, weight in weights.items()))
-    totals = with_sliced_totals(materialize(tied), keys, [value], {name: F.col(f"{name}_tied") for name in weights})
-    return rows.join(totals, [*keys, value])
+    counts = {name: F.col(f"{name}_tied") for name in weights}
+    return rows.join(with_running_totals(materialize(tied), keys, [value], counts, split=True), [*keys, value])
 
 
 def with_trailing(
@@ -101,64 +90,51 @@ def with_trailing(
     order: Order,
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    large: DataFrame | None,
+    split: bool,
 ) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` rows.
 
-    A large group is cut into blocks, and each block borrows the ``reach`` rows that come before it.
+    A split group is cut into blocks, and each block borrows the ``reach`` rows that come before it.
     """
-
-    def whole(small: DataFrame) -> DataFrame:
-        return _by_group(small, keys).withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-
-    def in_blocks(rest: DataFrame) -> DataFrame:
-        block_rows = max_group_rows(rows.sparkSession)
-        own_block = quotient("_rows_before", block_rows)
-        borrowing_block = quotient(F.col("_rows_before") + reach, block_rows)
-        return (
-            with_sliced_totals(rest, keys, order, {"_rows": F.lit(1)})
-            .withColumn("_block", F.explode(F.sequence(own_block, borrowing_block)))
-            .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_rows_before")))
-            .where(F.col("_block") == own_block)
-            .drop("_block", "_rows_before", "_rows_total")
-        )
-
-    return by_group_size(rows, large, whole, in_blocks)
+    if not split:
+        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+    block_rows = max_group_rows(rows.sparkSession)
+    own_block, borrowing_block = (quotient(F.col("position") + ahead, block_rows) for ahead in (0, reach))
+    return (
+        with_position(rows, keys, order, split)
+        .withColumn("_block", F.explode(F.sequence(own_block, borrowing_block)))
+        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("position")))
+        .where(F.col("_block") == own_block)
+        .drop("_block", "position", "group_size")
+    )
 
 
-def fill_forward(rows: DataFrame, keys: Names, order: Names, column: str, large: DataFrame | None) -> DataFrame:
+def fill_forward(rows: DataFrame, keys: Names, order: Names, column: str, split: bool) -> DataFrame:
     """Replace each null in ``column`` by the group's last value before it."""
 
     def last_value(name: str, partition: Names, by: Names, until: int) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(_START, until)
         return F.last(name, ignorenulls=True).over(frame)
 
-    def whole(small: DataFrame) -> DataFrame:
-        return _by_group(small, keys).withColumn(column, last_value(column, keys, order, _HERE))
-
-    def in_slices(rest: DataFrame) -> DataFrame:
-        sliced, piece = _sliced(rest, keys, order), [*keys, "_slice"]
-        place_if_set = F.when(F.col(column).isNotNull(), F.struct(*order))
-        ends = sliced.groupBy(*piece).agg(F.max_by(column, place_if_set).alias("_carried"))
-        carried = ends.withColumn("_carried", last_value("_carried", keys, ["_slice"], -1))
-        filled = F.coalesce(last_value(column, piece, order, _HERE), "_carried")
-        return _by_group(sliced, piece).join(carried, piece).withColumn(column, filled).drop("_slice", "_carried")
-
-    return by_group_size(rows, large, whole, in_slices)
+    if not split:
+        return rows.withColumn(column, last_value(column, keys, order, _HERE))
+    sliced, piece = _sliced(rows, keys, order), [*keys, "_slice"]
+    place_if_set = F.when(F.col(column).isNotNull(), F.struct(*order))
+    ends = sliced.groupBy(*piece).agg(F.max_by(column, place_if_set).alias("_carried"))
+    carried = ends.withColumn("_carried", last_value("_carried", keys, ["_slice"], -1))
+    filled = F.coalesce(last_value(column, piece, order, _HERE), "_carried")
+    return sliced.join(carried, piece).withColumn(column, filled).drop("_slice", "_carried")
 
 
-def as_of_join(
-    probes: DataFrame, events: DataFrame, keys: Names, time: str, value: str, large: DataFrame | None, ties: Names = ()
-) -> DataFrame:
+def as_of_join(probes: DataFrame, events: DataFrame, keys: Names, time: str, value: str) -> DataFrame:
     """Give each probe the ``value`` of its group's last event strictly before its ``time``, or null.
 
-    Events at the same time are ordered by the columns ``ties``. Probes and events are sorted together, so
-    no probe is ever paired with more than one event.
+    A group has one event per time. Probes and events are sorted together, so no pairs are ever formed.
     """
     timeline = probes.withColumn("_is_event", F.lit(False)).unionByName(
-        events.select(*keys, time, *ties, value, F.lit(True).alias("_is_event")), allowMissingColumns=True
+        events.select(*keys, time, value, F.lit(True).alias("_is_event")), allowMissingColumns=True
     )
-    filled = fill_forward(timeline, keys, [time, "_is_event", *ties], value, large)
+    filled = by_group_size(timeline, keys, partial(fill_forward, keys=keys, order=[time, "_is_event"], column=value))
     return filled.where(~F.col("_is_event")).select(*probes.columns, value)
 
 
@@ -174,11 +150,6 @@ def mark_best(rows: DataFrame, keys: Names, score: str, preference: Order, toler
     return marked.drop("_behind")
 
 
-def _by_group(rows: DataFrame, keys: Names) -> DataFrame:
-    # A window would settle for an earlier partitioning on part of its keys, and that part may be a hot one.
-    return rows.repartition(*keys)
-
-
 def _totals(keys: Names, order: Order, weights: Mapping[str, Column]) -> dict[str, Column]:
     ordered, columns = Window.partitionBy(*keys).orderBy(*order), {}
     for name, weight in weights.items():

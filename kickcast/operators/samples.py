@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickcast.functions.matches import SIDES, is_played
 from kickcast.functions.numeric import quotient
 from kickcast.operators.joins import salted_join
-from kickcast.operators.ordering import find_large_groups, with_position
+from kickcast.operators.ordering import numbered
 
 FIT = ("fit_id",)
 DRAW = ("chain_no", "draw_no")
@@ -76,12 +76,11 @@ def thin(draws: DataFrame, keep: int = THIN_TO) -> DataFrame:
     """
     if keep < 1:
         raise ValueError(f"thinning must keep at least one sample, not {keep}")
-    numbered = with_position(draws, FIT, DRAW, large=find_large_groups(draws, FIT))
     last_sample = F.greatest(F.col("group_size") - 1, F.lit(1))
     last_kept = F.least(F.col("group_size"), F.lit(keep)) - 1
     first_at_or_after = quotient(F.col("position") * last_kept + last_sample - 1, last_sample)
     lands_on = quotient(first_at_or_after * last_sample, F.greatest(last_kept, F.lit(1)))
-    return numbered.where(lands_on == F.col("position")).select(
+    return numbered(draws, FIT, DRAW).where(lands_on == F.col("position")).select(
         *draws.columns, first_at_or_after.cast("int").alias("thin_no"), F.col("position").alias("sample_no")
     )
 

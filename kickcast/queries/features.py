@@ -18,7 +18,7 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' form over their five matches before each result."""
-    return form.form_before_results(_results(spark, data_dir)).drop("league_id")
+    return form.rolling_form(_results(spark, data_dir)).drop("league_id")
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

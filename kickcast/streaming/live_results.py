@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import GOALS, PAIRING, SEASON
+from kickcast.functions.matches import GOALS, PAIRING, SEASON, TEAM
 from kickcast.operators.features import team_ratings
 from kickcast.operators.forecasts import final_forecasts
-from kickcast.operators.form import TEAM
 from kickcast.operators.joins import broadcast_if_small, join_summary
 from kickcast.operators.ordering import latest
 from kickcast.operators.scorecards import scorecard

@@ -24,7 +24,7 @@ def test_elo_in_blocks_equals_one_replay_when_teams_come_and_go(spark, limit_gro
 
 
 def test_form_leaves_out_the_match_itself(spark):
-    rows = form.form_before_results(frame(spark, "fixtures", THREE_WINS), window=2).orderBy("match_id").collect()
+    rows = form.rolling_form(frame(spark, "fixtures", THREE_WINS), window=2).orderBy("match_id").collect()
     assert [(row.home_gf_roll, row.away_pts_roll) for row in rows] == [(None, None), (1.0, 0.0), (1.5, 0.0)]
 
 

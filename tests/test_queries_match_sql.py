@@ -20,7 +20,7 @@ GROUP_LIMITS = {
     "search_elo_settings": 300,
     "upcoming_fixture_features": 300,
     "squad_value_delta": 20,
-    "impute_and_scale": 400,
+    "impute_and_scale": 300,
     "thin_draws": 20,
     "strength_summary": 20,
     "chain_health": 7,
