@@ -111,6 +111,7 @@ def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFram
     teams = blocks.select(*block, F.explode(F.array(*PAIRING)).alias("team_id")).distinct()
     opening = materialize(teams.withColumn("ratings", untouched))
     while True:
+        # Both sides descend from the same rows, and a cogroup needs their columns to be told apart.
         paired = blocks.groupBy(*block).cogroup(opening.toDF(*opening.columns).groupBy(*block))
         played = materialize(paired.applyInArrow(play_block, _with_steps(blocks).schema))
         previous = opening.withColumnRenamed("ratings", "before")
@@ -137,18 +138,26 @@ def _with_steps(matches: DataFrame) -> DataFrame:
 
 
 def _play(matches: pa.Table, opening: Mapping[int, Sequence[float]], grid: Sequence[EloSettings]) -> pa.Table:
+    """One league or block with its ``steps``, given each known team's ``opening`` rating per setting."""
     matches = matches.sort_by([(name, "ascending") for name in _ORDER])
     rows = list(zip(*(matches[name].to_numpy().tolist() for name in (*PAIRING, "played", "score"))))
+    by_setting = [
+        _steps(rows, {team: ratings[index] for team, ratings in opening.items()}, settings)
+        for index, settings in enumerate(grid)
+    ]
+    fields = [pa.array(field.ravel(), from_pandas=True) for field in np.stack(by_setting).T]
+    steps = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(grid), pa.StructArray.from_arrays(fields, _STEP))
+    return matches.append_column("steps", steps)
+
+
+def _steps(matches: Sequence[tuple], ratings: dict[int, float], settings: EloSettings) -> np.ndarray:
+    k, home_advantage, start = settings
     values = []
-    for index, (k, home_advantage, start) in enumerate(grid):
-        ratings = {team: by_setting[index] for team, by_setting in opening.items()}
-        for home, away, played, score in rows:
-            home_rating, away_rating = ratings.setdefault(home, start), ratings.setdefault(away, start)
-            surprise = score - 1 / (1 + 10 ** (-(home_rating + home_advantage - away_rating) / 400))
-            if played:
-                ratings[home] += k * surprise
-                ratings[away] -= k * surprise
-            values += (home_rating, away_rating, surprise)
-    by_field = np.array(values, dtype=float).reshape(len(grid), len(rows), len(_STEP)).T
-    steps = pa.StructArray.from_arrays([pa.array(field.ravel(), from_pandas=True) for field in by_field], _STEP)
-    return matches.append_column("steps", pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(grid), steps))
+    for home, away, played, score in matches:
+        home_rating, away_rating = ratings.setdefault(home, start), ratings.setdefault(away, start)
+        surprise = score - 1 / (1 + 10 ** (-(home_rating + home_advantage - away_rating) / 400))
+        if played:
+            ratings[home] += k * surprise
+            ratings[away] -= k * surprise
+        values += (home_rating, away_rating, surprise)
+    return np.array(values, dtype=float).reshape(-1, len(_STEP))

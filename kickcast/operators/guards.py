@@ -1,12 +1,14 @@
 """Leakage guards: nothing may be trained on, or forecast after, the moment that it is meant to predict."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.errors import LeakageError, refuse_rows
-from kickcast.functions.matches import instant, is_played, micros_between
+from kickcast.functions.matches import LEAGUE, instant, is_played, micros_between
+from kickcast.operators.ordering import by_group_size, with_running_totals
 
 ACCEPTED = "accepted"
 
@@ -30,26 +32,33 @@ def require_before(results: DataFrame, cutoff: datetime | None = None) -> None:
 def cutoff_report(fits: DataFrame, fixtures: DataFrame, strict: bool = False) -> DataFrame:
     """For each fit, how many of its league's results would leak past its cutoff, and a cutoff that is safe.
 
-    With ``strict``, any leak raises :class:`LeakageError` with the number of leaking matches.
+    Cutoffs are sorted in among the results, so no fit is paired with any match. With ``strict``, a leak raises
+    :class:`LeakageError` with the number of leaking matches.
     """
-    results = fixtures.where(is_played()).select("league_id", "match_id", "kickoff_utc")
-    fits = fits.select("fit_id", "league_id", "cutoff")
-    leaking = fits.join(results, "league_id").where(F.col("kickoff_utc") >= F.col("cutoff"))
+    results = fixtures.where(is_played()).select("league_id", "kickoff_utc", "match_id")
+    cutoffs = fits.select("league_id", F.col("cutoff").alias("kickoff_utc"), "fit_id")
+    is_result = F.col("match_id").isNotNull()
+    # A cutoff has no match id, so it sorts before the results that kick off at the same moment.
+    order, weights = ["kickoff_utc", "match_id", "fit_id"], {"results": is_result.cast("int")}
+    count_results = partial(with_running_totals, keys=LEAGUE, order=order, weights=weights)
+    timeline = by_group_size(results.unionByName(cutoffs, allowMissingColumns=True), LEAGUE, count_results)
+
+    place = ["league_id", "results_before"]
+    next_results = timeline.where(is_result).select(*place, F.col("match_id").alias("first_leak_id"))
+    safe_cutoffs = results.groupBy("league_id").agg(day_after_last_kickoff().alias("safe_cutoff"))
+    n_leaking = F.col("results_total") - F.col("results_before")
+    checked = timeline.where(~is_result)
     if strict:
-        refuse_rows(leaking.select("match_id").distinct(), "matches kick off at or after a cutoff", LeakageError)
-    leagues = results.groupBy("league_id").agg(
-        F.count("*").alias("n_matches"), day_after_last_kickoff().alias("safe_cutoff")
-    )
-    leaks = leaking.groupBy("fit_id").agg(
-        F.count("*").alias("n_leaking"),
-        F.min_by("match_id", F.struct("kickoff_utc", "match_id")).alias("first_leak_id"),
-    )
-    return (
-        fits.join(leagues, "league_id", "left")
-        .join(leaks, "fit_id", "left")
-        .fillna(0, ["n_matches", "n_leaking"])
-        .withColumn("passed", F.col("n_leaking") == 0)
-        .select("fit_id", "n_matches", "n_leaking", "first_leak_id", "passed", "safe_cutoff")
+        (n_leaks,) = checked.groupBy("league_id").agg(F.max(n_leaking).alias("n")).agg(F.sum("n")).first()
+        if n_leaks:
+            raise LeakageError(f"{n_leaks} matches kick off at or after a cutoff")
+    return checked.join(next_results, place, "left").join(safe_cutoffs, "league_id", "left").select(
+        "fit_id",
+        F.col("results_total").alias("n_matches"),
+        n_leaking.alias("n_leaking"),
+        "first_leak_id",
+        (n_leaking == 0).alias("passed"),
+        "safe_cutoff",
     )
 
 

@@ -12,6 +12,8 @@ from kickcast.session import materialize, spread, task_count
 
 # Rows of a few short columns, so some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000
+# Salts are hashed to tasks, so it takes many of them per task for the load to even out.
+_SALTS_PER_TASK = 32
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,7 +31,8 @@ def salted_join(rows: DataFrame, shared: DataFrame, keys: Sequence[str], *run: C
     Rows that agree on the ``run`` expressions stay together and different runs scatter. The shared rows are
     copied only to where their key has a run, so a small key is hardly copied and a hot one reaches every task.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*run), F.lit(4 * task_count(rows.sparkSession))))
+    n_salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*run), F.lit(n_salts)))
     place = [*keys, "_salt"]
     copies = shared.join(salted.select(*place).distinct(), list(keys))
     return spread(salted, *place).join(spread(copies, *place).hint("merge"), place).drop("_salt")

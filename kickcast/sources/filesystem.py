@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a path names. Nothing here deletes."""
 
+import uuid
+
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,15 @@ def task_filesystem(qualified_folder: str) -> pyarrow.fs.FileSystem:
     return pyarrow.fs.SubTreeFileSystem(root, system)
 
 
+def write_whole(folder: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
+    """Write a file under another name first, so that a lost or duplicated task never exposes part of it."""
+    draft = f"{path}.{uuid.uuid4().hex}.part"
+    folder.create_dir(path.rpartition("/")[0])
+    with folder.open_output_stream(draft) as target:
+        target.write(content)
+    folder.move(draft, path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

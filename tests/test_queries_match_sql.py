@@ -18,9 +18,11 @@ GROUP_LIMITS = {
     "team_appearances": 20,
     "rolling_form": 3,
     "search_elo_settings": 300,
+    "feature_matrix": 300,
     "upcoming_fixture_features": 300,
     "squad_value_delta": 20,
     "impute_and_scale": 300,
+    "cutoff_guard": 20,
     "thin_draws": 20,
     "strength_summary": 20,
     "chain_health": 7,
