@@ -73,12 +73,12 @@ def with_kickoff_verdict(forecasts: DataFrame, fixtures: DataFrame, strict: bool
         .when(F.col("created_at") >= F.col("kickoff_utc"), "late")
         .otherwise(ACCEPTED)
     )
-    judged = forecasts.join(fixtures.select("match_id", "kickoff_utc"), "match_id", "left").select(
+    checked = forecasts.join(fixtures.select("match_id", "kickoff_utc"), "match_id", "left").select(
         *forecasts.columns,
         verdict.alias("verdict"),
         micros_between("created_at", "kickoff_utc").alias("lead_micros"),
     )
     if strict:
-        refused = judged.where(F.col("verdict") != ACCEPTED)
+        refused = checked.where(F.col("verdict") != ACCEPTED)
         refuse_rows(refused, "forecasts were not created before a known kickoff", LeakageError)
-    return judged
+    return checked

@@ -51,13 +51,13 @@ GROUP BY model_variant"""
 
 APPEND_PREDICTIONS = f"""
 WITH {KICKOFF_VERDICTS},
-judged AS (
+checked AS (
     SELECT *, NOT coalesce(status = 'ok' AND verdict = 'accepted' AND {IS_VARIANT}, false) AS bad
     FROM verdicts LEFT JOIN model_runs USING (run_id)
 )
 SELECT run_id, count(*) AS n_offered, count(*) FILTER (bad) AS n_bad, min(prediction_id) FILTER (bad) AS first_bad_id,
        if(n_bad = 0, n_offered, 0) AS n_stored
-FROM judged GROUP BY run_id"""
+FROM checked GROUP BY run_id"""
 
 FORECAST_COVERAGE = f"""
 WITH sound AS (

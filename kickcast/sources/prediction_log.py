@@ -27,21 +27,21 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
         .when(~holds(F.col("model_variant").isin(*VARIANTS)), "unknown_variant")
         .when(F.col("verdict") != ACCEPTED, F.col("verdict"))
     )
-    judged = materialize(
+    checked = materialize(
         with_kickoff_verdict(predictions.distinct(), fixtures)
         .join(runs.select("run_id", "status"), "run_id", "left")
         .select(*predictions.columns, fault.alias("fault"))
     )
-    batches = judged.groupBy("run_id").agg(
+    batches = checked.groupBy("run_id").agg(
         F.count("*").alias("n_offered"),
         F.count("fault").alias("n_bad"),
         F.min(F.when(F.col("fault").isNotNull(), F.col("prediction_id"))).alias("first_bad_id"),
     )
     spoiled = batches.where(F.col("n_bad") > 0).select("run_id")
-    refused = _join_batches(judged, spoiled, "left_semi").withColumn(
+    refused = _join_batches(checked, spoiled, "left_semi").withColumn(
         "reason", F.coalesce("fault", F.lit("bad_row_in_batch"))
     )
-    outputs = {PREDICTIONS: _join_batches(judged, spoiled, "left_anti"), QUARANTINED_BATCHES: refused}
+    outputs = {PREDICTIONS: _join_batches(checked, spoiled, "left_anti"), QUARANTINED_BATCHES: refused}
     with store.commit() as commit:
         commit.write_all({table: _unseen(rows, store, table) for table, rows in outputs.items()})
     stored = store.read(PREDICTIONS).groupBy("run_id").agg(F.count("*").alias("n_stored"))
@@ -51,10 +51,10 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
 def append_rows(predictions: DataFrame, fixtures: DataFrame, store: Store) -> None:
     """Append each new prediction on its own merit: to the log if it predates kickoff, else to the rejects."""
     new = _unseen(predictions.distinct(), store, PREDICTIONS, REJECTED_PREDICTIONS)
-    judged = materialize(with_kickoff_verdict(new, fixtures))
+    checked = materialize(with_kickoff_verdict(new, fixtures))
     is_accepted = F.col("verdict") == ACCEPTED
     with store.commit() as commit:
-        commit.write_all({PREDICTIONS: judged.where(is_accepted), REJECTED_PREDICTIONS: judged.where(~is_accepted)})
+        commit.write_all({PREDICTIONS: checked.where(is_accepted), REJECTED_PREDICTIONS: checked.where(~is_accepted)})
 
 
 def verdict_counts(store: Store) -> DataFrame:

@@ -83,6 +83,6 @@ def merge(messages: DataFrame, fixtures: DataFrame, teams: DataFrame, store_dir:
         outcome = materialize(apply_messages(before, deciding_messages(commit.read(MESSAGES)), teams))
         after = outcome.where(F.col("reason").isNull())
         commit.write(FIXTURES, after.where((F.col("change") != "unchanged") | F.col("is_seed")))
-        judged = [REJECTED_MESSAGES.conform(rows) for rows in (fetched.withColumn("reason", why_unusable()), outcome)]
-        commit.write(REJECTED_MESSAGES, DataFrame.unionByName(*judged).where(F.col("reason").isNotNull()))
+        checked = [REJECTED_MESSAGES.conform(rows) for rows in (fetched.withColumn("reason", why_unusable()), outcome)]
+        commit.write(REJECTED_MESSAGES, DataFrame.unionByName(*checked).where(F.col("reason").isNotNull()))
     return after.select(*FIXTURES.types, "change")

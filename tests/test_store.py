@@ -44,13 +44,14 @@ def test_cached_seasons_are_served_without_their_files(spark, tmp_path):
     assert column(cache.history(["2017/18"]), "home_goals") == [2]
 
 
-def test_files_dropped_by_hand_load_and_their_junk_is_set_aside(spark, tmp_path):
+def test_files_dropped_by_hand_load_and_their_junk_is_set_aside(spark, tmp_path, caplog):
     # The corrupted lines and the error page are made up for the test.
     (tmp_path / "9900_E0.csv").write_text(HEADER + "E0,14/08/99,A,B,2,2\nE0,15/08/99,A,B,P,P\nE0,,A,B,1,1,9\n")
     (tmp_path / "0001_E0.csv").write_text("<html>blocked</html>")
     (tmp_path / "0102_E0.csv").write_bytes(season_csv(1))
     (match,) = load_history(spark, ["1999-00", "2000-01"], tmp_path, tmp_path / "cache").collect()
-    assert (match.season, match.match_date, match.result) == ("1999-00", date(1999, 8, 14), "D")
+    assert (match.league_id, match.season, match.match_date, match.result) == (-504, "1999-00", date(1999, 8, 14), "D")
+    assert "no league has a valid file for 2000-01" in caplog.text
     cache = SeasonCache(spark, tmp_path / "cache")
     assert column(cache.quarantined_lines(), "reason") == ["bad_goals", "too_many_fields"]
     assert column(cache.invalid_files(), "season") == ["2000-01"]
