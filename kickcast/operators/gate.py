@@ -1,5 +1,7 @@
 """The convergence gate: a trace is published only if every diagnostic is both defined and good."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ def convergence_gate(traces: Traces) -> DataFrame:
     return with_verdict(worst.fillna(0, ["divergences"]), checks)
 
 
-def with_verdict(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def with_verdict(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """Add ``status`` and the comma-separated ``reasons``. A check that is null has failed."""
     reasons = F.concat_ws(",", *(F.when(~holds(passed), name) for name, passed in checks.items()))
     return rows.withColumns({"status": F.when(reasons == "", OK).otherwise(GATED), "reasons": reasons})
 
 
-def _if_all_defined(extreme, column: str) -> Column:
+def _if_all_defined(extreme: Callable[[str], Column], column: str) -> Column:
     return F.when(F.count(column) == F.count("*"), extreme(column))

@@ -1,5 +1,6 @@
 """Getting data in: season files, the live feed, expected goals and team spellings."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +25,25 @@ def load_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(spark, None, f"{folder}/raw", f"{folder}/cache")
 
 
-def refresh_season_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_season_cache(
+    spark: SparkSession,
+    data_dir: str,
+    first_load_at: datetime = FIRST_LOAD_AT,
+    refresh: Sequence[str] = REFRESHED_SEASONS,
+) -> DataFrame:
     """Load the earlier downloads, then all of them with one season refreshed, and report the cache."""
     files, folder = Tables(spark, data_dir).season_files, scratch_folder(spark, "history")
     raw_dir, cache = f"{folder}/raw", SeasonCache(spark, f"{folder}/cache")
-    raw_folder.land(files.where(F.col("landed_at") < instant(FIRST_LOAD_AT)), raw_dir)
+    raw_folder.land(files.where(F.col("landed_at") < instant(first_load_at)), raw_dir)
     cache.load(raw_dir)
     raw_folder.land(files, raw_dir)
-    report = cache.load_and_report(raw_dir, refresh=REFRESHED_SEASONS)
+    report = cache.load_and_report(raw_dir, refresh=refresh)
     return report.select(*SEASON, "file_id", "n_matches", "total_goals", "origin")
 
 
-def season_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_manifest(spark: SparkSession, data_dir: str, seasons: Sequence[str] = NEEDED_SEASONS) -> DataFrame:
     """The season files that each league needs, their names, and which of them are missing."""
-    return raw_folder.manifest(Tables(spark, data_dir).season_files, NEEDED_SEASONS)
+    return raw_folder.manifest(Tables(spark, data_dir).season_files, seasons)
 
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

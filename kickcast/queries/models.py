@@ -19,28 +19,28 @@ HOLDOUT_FROM = datetime(2025, 7, 1)
 WEEKLY_RUN_TIME = datetime(2026, 3, 9, 6)
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_baseline(spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Train one logistic baseline on all leagues' earlier results and forecast the later ones."""
-    earlier, later = training.split_at(result_features(Tables(spark, data_dir).fixtures), HOLDOUT_FROM)
+    earlier, later = training.split_at(result_features(Tables(spark, data_dir).fixtures), holdout_from)
     return logistic.forecast_pooled(earlier, later).select("match_id", "outcome", *PROBS)
 
 
-def boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_outcome(spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Train boosted trees on all leagues' earlier results and give raw probabilities for the later ones."""
-    earlier, later = training.split_at(result_features(Tables(spark, data_dir).fixtures), HOLDOUT_FROM)
+    earlier, later = training.split_at(result_features(Tables(spark, data_dir).fixtures), holdout_from)
     return boosting.fit(earlier).forecast(later).select("match_id", "outcome", *PROBS)
 
 
-def calibrated_boosted_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_boosted_outcome(spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Forecast the later results with trees calibrated in three folds: the outcome model of the blend."""
     fixtures, report_dir = Tables(spark, data_dir).fixtures, scratch_folder(spark, "report")
-    return training.calibrated_holdout(fixtures, HOLDOUT_FROM, report_dir).select("match_id", "outcome", *PROBS)
+    return training.calibrated_holdout(fixtures, holdout_from, report_dir).select("match_id", "outcome", *PROBS)
 
 
-def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_calibration(spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Learn a monotone correction from the trees' earlier stored forecasts and apply it to their later ones."""
     tables = Tables(spark, data_dir)
-    earlier, later = training.split_at(final_forecasts(tables.predictions, tables.fixtures, [TREES]), HOLDOUT_FROM)
+    earlier, later = training.split_at(final_forecasts(tables.predictions, tables.fixtures, [TREES]), holdout_from)
     corrected = calibration.recalibrate(earlier.where(F.col("outcome").isNotNull()), later)
     return corrected.select("match_id", "prediction_id", *PROBS)
 
@@ -90,9 +90,9 @@ def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.compare(spark, None, *_land_season_files(spark, data_dir))
 
 
-def weekly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime = WEEKLY_RUN_TIME) -> DataFrame:
     """The unattended weekly run: merge new results, refit, gate, blend and publish."""
-    return weekly.WeeklyRun(Tables(spark, data_dir), WEEKLY_RUN_TIME, scratch_folder(spark, "store")).run()
+    return weekly.WeeklyRun(Tables(spark, data_dir), run_time, scratch_folder(spark, "store")).run()
 
 
 def preseason_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

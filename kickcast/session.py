@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 MAX_GROUP_ROWS_SETTING = "spark.kickcast.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 # Most lookups here feed an aggregate on the join key. Adaptive execution splits a hot key in such a join
 # only when it may add a shuffle after it.

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickcast.errors import LeakageError
+from kickcast.functions.goals import LOW_SCORES
 from kickcast.functions.matches import PAIRING, instant
 from kickcast.models import goal_model, laplace
 from kickcast.models.goal_model import FitSettings
 from kickcast.operators import posterior
+from kickcast.operators.gate import ESS_FLOOR
 from kickcast.operators.samples import SAMPLE
 from kickcast.plans import half_life, preseason, training
 from kickcast.sources import reports, serving
@@ -39,6 +41,17 @@ def test_the_expansion_has_the_likelihoods_derivatives():
     np.testing.assert_allclose(curvature, np.array(changes) / 2e-5, atol=1e-6)
 
 
+def test_the_sampler_converges_in_a_league_of_a_hundred_teams():
+    rng, n_teams, n_matches = np.random.default_rng(0), 100, 1500
+    home = rng.integers(n_teams, size=n_matches)
+    away, strength = (home + rng.integers(1, n_teams, n_matches)) % n_teams, rng.normal(0, 0.3, n_teams)
+    goals = rng.poisson(np.exp(0.25 + np.outer(strength[home] - strength[away], [1, -1])))
+    sums = np.column_stack([np.ones(n_matches), goals, *((goals == score).all(axis=1) for score in LOW_SCORES)])
+    drawn = laplace.sample(laplace.GoalLikelihood(home, away, np.zeros(n_teams), sums), 500, ESS_FLOOR, seed=1)
+    assert drawn.mode_found and drawn.importance_ess > ESS_FLOOR
+    assert np.corrcoef(drawn.attack.mean(axis=0), strength)[0, 1] > 0.8
+
+
 def test_strengths_agree_with_mcmc_and_the_fit_is_saved(spark, tmp_path):
     # The second league has one absurd result and must neither fail nor affect the first.
     fixtures = frame(spark, "fixtures", [*MATCHES, fixture(1, 1, 2, (12, 0), league_id=2), fixture(2, 100, 999)])

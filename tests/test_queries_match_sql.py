@@ -1,5 +1,7 @@
 """Every query that SQL can state equals that SQL, on the given tables with odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kickcast.cli import QUERIES
@@ -29,11 +31,19 @@ GROUP_LIMITS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The outcome of each selected query. They run side by side, since each alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, odd_dir).toArrow(), QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, odd_dir, name):
+def test_query_equals_its_sql(results, odd_dir, name):
     expected = run_sql(STATEMENTS[name], odd_dir)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", GROUP_LIMITS)
