@@ -2,6 +2,7 @@
 
 import os
 from contextlib import AbstractContextManager
+from itertools import chain, repeat
 from pathlib import Path
 from unittest import mock
 
@@ -19,9 +20,10 @@ class Stopped(Exception):
     """Stands for the loss of the whole job."""
 
 
-def stop_before_commit() -> AbstractContextManager:
-    """Make jobs stop after writing their files and just before those would become visible."""
-    return mock.patch.object(filesystem, "create_marker", side_effect=Stopped)
+def stop_before_commit(after: int = 0) -> AbstractContextManager:
+    """Let ``after`` commits through, then stop the job just before the files of the next would become visible."""
+    effects = chain([mock.DEFAULT] * after, repeat(Stopped))
+    return mock.patch.object(filesystem, "create_marker", wraps=filesystem.create_marker, side_effect=effects)
 
 
 def column(rows: DataFrame, name: str) -> list:

@@ -7,7 +7,7 @@ import pytest
 
 from kickcast.functions.probabilities import PROBS
 from kickcast.models import boosting, logistic
-from kickcast.models.calibration import CalibratedTrees, recalibrate
+from kickcast.models.calibration import CalibratedTrees, calibration_effect, recalibrate
 from kickcast.models.trees import BoostSettings
 from kickcast.queries import models as model_queries
 from tests import brute_force
@@ -113,6 +113,17 @@ def test_calibrated_trees_survive_a_single_training_match(spark, rows):
     np.testing.assert_allclose(probabilities(model.forecast(to_spark(spark, rows[1:2]))), np.eye(3)[rows.outcome[:1]])
 
 
+def test_calibration_mends_timid_trees_and_reports_both(spark):
+    rng, n = np.random.default_rng(3), 12_000
+    signal = rng.normal(0, 200, n)
+    table = pd.DataFrame({"match_id": range(n), "league_id": 0, "kickoff_utc": range(n), "signal": signal})
+    table["outcome"] = np.digitize(rng.normal(0, 200, n) - signal, [-90, 90])
+    model = CalibratedTrees.fit(to_spark(spark, table[: n // 2]), {"signal": 32}, BoostSettings(n_iterations=10))
+    bins = calibration_effect(model.forecast(to_spark(spark, table[n // 2 :]))).toPandas()
+    misses = (bins.n * (bins.mean_forecast - bins.observed_rate).abs()).groupby(bins.stage).sum() / (3 * n // 2)
+    assert misses["calibrated"] < 0.02 and misses["raw"] > 0.05
+
+
 def test_trees_keep_up_with_the_baseline_on_held_out_matches(spark):
     def score(query):
         forecasts = query(spark, data_dir("sf0.01")).toPandas()

@@ -1,5 +1,6 @@
 """The goal model against MCMC on its exact posterior, and the jobs that fit it."""
 
+from dataclasses import replace
 from datetime import timedelta
 from math import inf
 
@@ -97,6 +98,18 @@ def test_preseason_forecast_agrees_with_mcmc_for_a_promoted_team_and_stays_locke
     assert store.read(serving.TEAM_STRENGTHS).where("att_mean BETWEEN att_hdi_low AND att_hdi_high").count() == 7
 
 
+def test_a_preseason_fit_that_failed_stores_only_its_run(spark, tmp_path, caplog):
+    def unconverged(*arguments):
+        models = goal_model.fit(*arguments)
+        return replace(models, fits=models.fits.withColumn("importance_ess", F.lit(3.0)))
+
+    fixtures = frame(spark, "fixtures", [*MATCHES, fixture(400, 100, 101, season="2021-22")])
+    assert column(preseason.lock_forecast(fixtures, tmp_path, fit_goals=unconverged), "p_home") == [None]
+    store = Store(spark, tmp_path)
+    assert column(store.read(serving.RUNS), "reasons") == ["importance_ess"] and "1 runs were gated" in caplog.text
+    assert store.read(serving.FORECASTS).isEmpty() and store.read(serving.TEAM_STRENGTHS).isEmpty()
+
+
 def test_kept_samples_reproduce_the_summaries_of_their_fit(spark):
     fit = {"fit_id": F.lit(1), "cutoff": instant(day(400)), "half_life_days": F.lit(90.0)}
     coming = frame(spark, "fixtures", [fixture(1, 100, 7), fixture(2, 7, 103)])
@@ -112,6 +125,16 @@ def test_kept_samples_reproduce_the_summaries_of_their_fit(spark):
     assert_same_rows(models.strengths().select(intervals.columns), intervals)
 
 
+def test_the_half_life_search_scores_like_the_exact_posterior(spark):
+    held_out = league(1, 6, 2)[len(MATCHES) :]
+    (row,) = half_life.search(frame(spark, "fixtures", [*MATCHES, *held_out]), [365], min_train_seasons=1).collect()
+    exact = brute_force.goal_posterior(MATCHES, weights(held_out[0]["kickoff_utc"]), TEAM_IDS)
+    pairings = [[TEAM_IDS.index(match[side]) for side in PAIRING] for match in held_out]
+    forecasts = [brute_force.outcome_probabilities(exact, *pairing) for pairing in pairings]
+    outcomes = [1 - np.sign(match["home_goals"] - match["away_goals"]) for match in held_out]
+    assert row.rps == pytest.approx(brute_force.rps(forecasts, outcomes), abs=0.003)
+
+
 def test_a_regime_shift_favours_a_short_half_life(spark, tmp_path):
     fixtures = frame(spark, "fixtures", [*league(1, 8, 4, flip_from=2), *league(2, 4, 3)])
     short, endless = half_life.tune(fixtures, tmp_path, [inf, 60]).orderBy("half_life_days").collect()
