@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.errors import refuse_rows
-from kickcast.functions.matches import instant, is_played
+from kickcast.functions.matches import LEAGUE, instant, is_played
 from kickcast.models import goal_model, logistic
 from kickcast.models.calibration import CalibratedTrees, calibration_effect
 from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings, GoalModels
@@ -20,7 +20,6 @@ from kickcast.sources.reports import TREE_RELIABILITY
 from kickcast.sources.serving import SAMPLE_DDL
 from kickcast.sources.store import Store, Table, save
 
-_LEAGUE = ["league_id"]
 _GOAL_FIT = ("league_id", "cutoff", "half_life_days")
 
 BASELINES = Table("baselines", f"league_id bigint, features array<string>, {logistic.MODEL_DDL}", key=("league_id",))
@@ -48,7 +47,7 @@ def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
 
 def train_baselines(fixtures: DataFrame, model_dir: str, features: Sequence[str] = FEATURES) -> None:
     """Fit one logistic baseline per league on all its results, and save it with its scaler and outcomes."""
-    models = logistic.fit_per_group(materialize(result_features(fixtures)), _LEAGUE, features)
+    models = logistic.fit_per_group(materialize(result_features(fixtures)), LEAGUE, features)
     save(fixtures.sparkSession, model_dir, BASELINES, models.withColumn("features", F.lit(list(features))))
 
 
@@ -56,8 +55,8 @@ def score_with_baselines(fixtures: DataFrame, model_dir: str, features: Sequence
     """Forecast every unplayed fixture with its league's saved baseline. Nothing is trained."""
     models = Store(fixtures.sparkSession, model_dir).read(BASELINES)
     refuse_rows(models.where(F.col("features") != F.lit(list(features))), "saved models expect other features")
-    rows = unplayed_features(fixtures).join(models.select("league_id", "n_train"), _LEAGUE)
-    return logistic.predict(models.drop("n_train"), rows, _LEAGUE, features)
+    rows = unplayed_features(fixtures).join(models.select("league_id", "n_train"), "league_id")
+    return logistic.predict(models.drop("n_train"), rows, LEAGUE, features)
 
 
 def fit_league_strengths(
@@ -73,7 +72,7 @@ def fit_league_strengths(
     """
     results = fixtures.where(is_played())
     leagues = materialize(_league_fits(results, cutoff, half_life_days))
-    models = goal_model.fit(results.join(leagues, _LEAGUE), _GOAL_FIT, settings=settings)
+    models = goal_model.fit(results.join(leagues, "league_id"), _GOAL_FIT, settings=settings)
     with Store(fixtures.sparkSession, model_dir).commit() as commit:
         commit.write_all({GOAL_FITS: models.verdicts(), GOAL_SAMPLES: models.samples()})
     return models
@@ -86,9 +85,10 @@ def check_goal_models(fixtures: DataFrame, teams: DataFrame, half_life_days: flo
     """
     results = fixtures.where(is_played())
     leagues = materialize(_league_fits(results, None, half_life_days))
-    training = results.join(leagues, _LEAGUE)
-    fitted = goal_model.fit(training, _LEAGUE, settings=FitSettings(keep_samples=True))
-    untrained = goal_model.fit(training.limit(0), _LEAGUE, training, FitSettings(PRIOR_DRAWS, keep_samples=True))
+    training = results.join(leagues, "league_id")
+    fitted = goal_model.fit(training, LEAGUE, settings=FitSettings(keep_samples=True))
+    # A fit that knows the teams but has no training match draws from the priors.
+    untrained = goal_model.fit(training.limit(0), LEAGUE, training, FitSettings(PRIOR_DRAWS, keep_samples=True))
     posteriors, priors = _as_traces(fitted, leagues), _as_traces(untrained, leagues)
     checks = [
         model_checks.goal_rate_check(priors, fixtures, teams),
@@ -97,7 +97,7 @@ def check_goal_models(fixtures: DataFrame, teams: DataFrame, half_life_days: flo
     ]
     report = fitted.verdicts()
     for check in checks:
-        report = report.join(check.withColumnRenamed("fit_id", "league_id"), _LEAGUE)
+        report = report.join(check.withColumnRenamed("fit_id", "league_id"), "league_id")
     return report.select(
         "league_id",
         "status",

@@ -60,8 +60,9 @@ def test_each_groups_baseline_is_its_penalised_optimum(spark, rows, limit_groups
     assert not found[rows.league_id == 1, 1].any() and (found[rows.league_id == 2, 0] == 1).all()
 
 
-def test_the_pooled_baseline_is_the_same_optimum(spark, rows):
-    forecasts = logistic.forecast_pooled(to_spark(spark, rows[:100]), to_spark(spark, rows[100:]), COLUMNS)
+def test_the_pooled_baseline_is_the_same_optimum_and_reads_nan_as_missing(spark, rows):
+    earlier, later = (to_spark(spark, part).fillna(np.nan, ["gappy"]) for part in (rows[:100], rows[100:]))
+    forecasts = logistic.forecast_pooled(earlier, later, COLUMNS)
     np.testing.assert_allclose(probabilities(forecasts), slow_baseline(rows[:100], rows[100:]), atol=1e-8)
 
 
