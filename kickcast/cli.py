@@ -61,6 +61,8 @@ OPTIONS = {
     "--half-life": {"type": float, "default": HALF_LIFE_DAYS, "help": "days; inf for no decay"},
     "--grid": {"type": float, "nargs": "+", "default": HALF_LIFE_GRID, "help": "half-lives to try"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the cutoff in UTC; default: now"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "refuse matches from then on; default: a day after the last"},
+    "--strict": {"action": "store_true", "help": "fail on bad rows instead of reporting them"},
     "--git-sha": {"help": "the code version to record with each run"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most files that one batch takes"},
@@ -77,8 +79,8 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Walk the logistic baseline forward through the seasons and hold it against the market."""
     folders = args.raw_dir, args.cache_dir, args.report_dir
-    report = history.validate(spark, args.seasons, *folders, args.min_train_seasons, args.window, args.refresh)
-    return report.orderBy("league_id", "season")
+    options = args.min_train_seasons, args.window, args.refresh, args.cutoff
+    return history.validate(spark, args.seasons, *folders, *options).orderBy("league_id", "season")
 
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -122,21 +124,26 @@ def follow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries."""
-    return QUERIES[args.name](spark, args.data_dir)
+    run = QUERIES[args.name]
+    if not args.strict:
+        return run(spark, args.data_dir)
+    if "strict" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} has no strict mode")
+    return run(spark, args.data_dir, strict=True)
 
 
 _HISTORY = ("--seasons", "--raw-dir", "--cache-dir", "--refresh")
 _RUN = ("--data-dir", "--store-dir", "--git-sha", "--half-life")
 COMMANDS = {
     load: _HISTORY,
-    validate: (*_HISTORY, "--report-dir", "--min-train-seasons", "--window"),
+    validate: (*_HISTORY, "--report-dir", "--min-train-seasons", "--window", "--cutoff"),
     compare: (*_HISTORY, "--report-dir", "--half-life", "--window"),
     half_life: ("--data-dir", "--report-dir", "--grid", "--min-train-seasons"),
     weekly: (*_RUN, "--run-time"),
     preseason: _RUN,
     publish: ("--data-dir", "--store-dir"),
     follow: ("job", "--inbox", "--data-dir", "--store-dir", "--every", "--files-per-batch"),
-    query: ("name", "--data-dir"),
+    query: ("name", "--data-dir", "--strict"),
 }
 
 

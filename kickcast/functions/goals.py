@@ -24,15 +24,11 @@ def low_score_factor(
 
     It is 1 beyond 1-1. An extreme ``rho`` can make it negative, which ``floor`` prevents.
     """
-    home, away = F.lit(home_goals), F.lit(away_goals)
     rate_home, rate_away, rho = F.col("lambda_home"), F.col("lambda_away"), F.col("rho")
-    tau = (
-        F.when((home > 1) | (away > 1), 1.0)
-        .when((home == 0) & (away == 0), 1 - rate_home * rate_away * rho)
-        .when((home == 0) & (away == 1), 1 + rate_home * rho)
-        .when((home == 1) & (away == 0), 1 + rate_away * rho)
-        .when((home == 1) & (away == 1), 1 - rho)
-    )
+    slopes = {(0, 0): -rate_home * rate_away, (0, 1): rate_home, (1, 0): rate_away, (1, 1): -1}
+    tau = F.when(F.lit((home_goals > 1) | (away_goals > 1)), 1.0)
+    for (home, away), slope in slopes.items():
+        tau = tau.when(F.lit((home_goals == home) & (away_goals == away)), 1 + slope * rho)
     return tau if floor is None else F.when(tau < floor, floor).otherwise(tau)
 
 

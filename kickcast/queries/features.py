@@ -1,5 +1,7 @@
 """Leak-free features and the folds that models are tested on."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickcast.functions.matches import SEASON, is_played
@@ -31,9 +33,10 @@ def search_elo_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.search_settings(_results(spark, data_dir))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, cutoff: datetime | None = None) -> DataFrame:
     """The training matrix: outcome, the seven features and the closing odds of every result."""
-    return result_features(Tables(spark, data_dir).fixtures).select("match_id", *SEASON, "outcome", *FEATURES, *ODDS)
+    features = result_features(Tables(spark, data_dir).fixtures, cutoff)
+    return features.select("match_id", *SEASON, "outcome", *FEATURES, *ODDS)
 
 
 def upcoming_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,11 @@ def refresh_season_cache(
     return report.select(*SEASON, "file_id", "n_matches", "total_goals", "origin")
 
 
-def season_manifest(spark: SparkSession, data_dir: str, seasons: Sequence[str] = NEEDED_SEASONS) -> DataFrame:
+def season_manifest(
+    spark: SparkSession, data_dir: str, seasons: Sequence[str] = NEEDED_SEASONS, strict: bool = False
+) -> DataFrame:
     """The season files that each league needs, their names, and which of them are missing."""
-    return raw_folder.manifest(Tables(spark, data_dir).season_files, seasons)
+    return raw_folder.manifest(Tables(spark, data_dir).season_files, seasons, strict)
 
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

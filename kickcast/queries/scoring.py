@@ -13,9 +13,9 @@ from kickcast.sources.store import save
 from kickcast.sources.tables import Tables
 
 
-def market_probs(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_probs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The market's probabilities for every fixture, with the bookmaker's margin removed."""
-    quotes = market.with_market_probs(Tables(spark, data_dir).fixtures)
+    quotes = market.with_market_probs(Tables(spark, data_dir).fixtures, strict)
     return quotes.select("match_id", "quote_state", "overround", *PROBS)
 
 
@@ -72,11 +72,11 @@ def accuracy_tripwire(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.accuracy_tripwire(_scored(spark, data_dir))
 
 
-def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_forecasts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each run's goal-model and tree forecasts, blended with that run's weight."""
     tables = Tables(spark, data_dir)
     pairs = forecasts.run_pairs(tables.predictions.where(has_mass()), blending.COMPONENTS)
-    return blending.blend_runs(pairs, tables.model_runs)
+    return blending.blend_runs(pairs, tables.model_runs, strict)
 
 
 def select_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:

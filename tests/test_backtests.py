@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from kickcast import cli
-from kickcast.errors import DataError
+from kickcast.errors import DataError, LeakageError
 from kickcast.functions.probabilities import ODDS, PROBS
 from kickcast.models.calibration import CalibratedTrees
 from kickcast.models.trees import BoostSettings
@@ -60,6 +60,11 @@ def test_the_validate_command_equals_a_loop_over_seasons(spark, tmp_path):
     assert column(Store(spark, report).read(reports.MATCHES_SET_ASIDE), "reason") == ["no_date"] * 4
 
 
+def test_the_backtest_refuses_matches_from_its_cutoff_on(spark):
+    with pytest.raises(LeakageError, match="^12 results"):
+        walk_forward.baseline_against_market(frame(spark, "fixtures", league(1, 4, 2)), cutoff=day(365))
+
+
 def test_a_leaked_result_collapses_the_score(spark):
     (row,) = walk_forward.label_leak_check(frame(spark, "fixtures", [*league(1, 6, 5), *league(2, 4, 3)])).collect()
     assert row.n_folds == 2 and row.leak_detected

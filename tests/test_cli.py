@@ -3,6 +3,7 @@
 import pytest
 
 from kickcast import cli
+from kickcast.errors import DataError
 from tests.builders import fixture, write_tables
 from tests.support import column
 
@@ -17,6 +18,14 @@ def test_an_unknown_query_is_refused():
         cli.parse("query nothing --data-dir d".split())
 
 
+def test_strict_mode_reaches_the_queries_that_have_one(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", fixtures=[fixture(1, 1, 2, odds_home=1.0)])
+    for name, error in (("market_probs", DataError), ("standings", SystemExit)):
+        args = cli.parse(["query", name, "--data-dir", folder, "--strict"])
+        with pytest.raises(error):
+            args.run(spark, args)
+
+
 def test_a_query_is_printed_or_written(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     command = ["query", "standings", "--data-dir", write_tables(tmp_path / "in", fixtures=[fixture(1, 1, 2, (1, 0))])]
