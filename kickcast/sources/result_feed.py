@@ -77,12 +77,21 @@ def merge(messages: DataFrame, fixtures: DataFrame, teams: DataFrame, store_dir:
     store = Store(messages.sparkSession, store_dir)
     with store.commit() as commit:
         fetched = commit.write(MESSAGES, messages.distinct().join(store.read(MESSAGES), "message_id", "left_anti"))
-        stored = store.read(FIXTURES)
-        seeds = FIXTURES.conform(FIXTURES.pad(fixtures)).join(stored, "match_id", "left_anti")
-        before = stored.withColumn("is_seed", F.lit(False)).unionByName(seeds.withColumn("is_seed", F.lit(True)))
-        outcome = materialize(apply_messages(before, deciding_messages(commit.read(MESSAGES)), teams))
-        after = outcome.where(F.col("reason").isNull())
-        commit.write(FIXTURES, after.where((F.col("change") != "unchanged") | F.col("is_seed")))
-        checked = [REJECTED_MESSAGES.conform(rows) for rows in (fetched.withColumn("reason", why_unusable()), outcome)]
-        commit.write(REJECTED_MESSAGES, DataFrame.unionByName(*checked).where(F.col("reason").isNotNull()))
-    return after.select(*FIXTURES.types, "change")
+        decisions = deciding_messages(commit.read(MESSAGES))
+        outcome = materialize(apply_messages(_stored_or_seeded(store, fixtures), decisions, teams))
+        merged = outcome.where(F.col("reason").isNull())
+        changed = merged.where((F.col("change") != "unchanged") | F.col("is_seed"))
+        commit.write_all({FIXTURES: changed, REJECTED_MESSAGES: _rejections(fetched, outcome)})
+    return merged.select(*FIXTURES.types, "change")
+
+
+def _stored_or_seeded(store: Store, fixtures: DataFrame) -> DataFrame:
+    stored = store.read(FIXTURES)
+    seeds = FIXTURES.conform(FIXTURES.pad(fixtures)).join(stored, "match_id", "left_anti")
+    return stored.withColumn("is_seed", F.lit(False)).unionByName(seeds.withColumn("is_seed", F.lit(True)))
+
+
+def _rejections(messages: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The unusable messages and the refused announcements."""
+    unusable = REJECTED_MESSAGES.conform(messages.withColumn("reason", why_unusable()))
+    return unusable.union(REJECTED_MESSAGES.conform(outcome)).where(F.col("reason").isNotNull())

@@ -1,7 +1,8 @@
 """Tables that follow the live result feed: forecast scores, league tables and team ratings.
 
 A batch logs its deciding messages and then recomputes only the groups that they touch, from all that is known
-about those groups. Corrections, annulments and late arrivals therefore need no special case.
+about those groups. Corrections, annulments and late arrivals therefore need no special case. The fixtures are
+taken as static: a message about a match that they lack is ignored.
 """
 
 from abc import ABC, abstractmethod
