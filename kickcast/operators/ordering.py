@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickcast.functions.numeric import quotient
-from kickcast.operators.joins import broadcast_if_small
+from kickcast.operators.joins import MAX_BROADCAST_ROWS
 from kickcast.session import materialize, max_group_rows, spread, task_count
 
 Names = Sequence[str]
@@ -32,9 +32,11 @@ def by_group_size(
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
-    if large.isEmpty():
+    found = large.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not found.num_rows:
         return operator(spread(rows, *keys), split=False)
-    large = broadcast_if_small(large)
+    found_all = found.num_rows <= MAX_BROADCAST_ROWS
+    large = F.broadcast(rows.sparkSession.createDataFrame(found, large.schema)) if found_all else materialize(large)
     small_rows, large_rows = (rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
     return operator(spread(small_rows, *keys), split=False).unionByName(operator(large_rows, split=True))
 
