@@ -1,6 +1,8 @@
 """Small file operations on whichever file system a path names. Nothing here deletes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -35,7 +37,7 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def task_filesystem(qualified_folder: str) -> pyarrow.fs.FileSystem:
+def task_filesystem(qualified_folder: str) -> pyarrow.fs.SubTreeFileSystem:
     """A file system rooted at a folder, for use inside tasks, which cannot reach Hadoop's."""
     scheme, _, rest = qualified_folder.partition(":")
     if scheme == "file":
@@ -44,15 +46,22 @@ def task_filesystem(qualified_folder: str) -> pyarrow.fs.FileSystem:
     return pyarrow.fs.SubTreeFileSystem(root, system)
 
 
-def write_whole(folder: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
+@contextmanager
+def open_whole(folder: pyarrow.fs.SubTreeFileSystem, path: str) -> Iterator[pyarrow.NativeFile]:
     """Write a file under another name first, so that a lost or duplicated task never exposes part of it."""
     draft = f"{path}.{uuid.uuid4().hex}.part"
-    folder.create_dir(path.rpartition("/")[0])
-    with folder.open_output_stream(draft) as target:
-        target.write(content)
+    folder.base_fs.create_dir(f"{folder.base_path}{path}".rpartition("/")[0])
+    with folder.open_output_stream(draft, buffer_size=1 << 20) as target:
+        yield target
     folder.move(draft, path)
 
 
+def write_whole(folder: pyarrow.fs.SubTreeFileSystem, path: str, content: bytes) -> None:
+    """Write ``content`` through :func:`open_whole`."""
+    with open_whole(folder, path) as target:
+        target.write(content)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
