@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickcast.functions.hashing import mix
 from kickcast.llm.arrays import binary_column, flat_bytes, run_offsets, runs
 from kickcast.llm.corpus import part_count
-from kickcast.llm.words import mix
 
 Fields = Mapping[str, np.ndarray]
 

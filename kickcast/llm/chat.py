@@ -116,7 +116,7 @@ def text_under_loss(template: ChatTemplate = ChatTemplate()) -> Column:
 
 
 def _in_parts(conversations: DataFrame) -> DataFrame:
-    """Add ``first_target``. A long conversation becomes several rows, each cut after its last target, and is dealt out."""
+    """Add ``first_target``. A long conversation is dealt out as several rows, each cut after its last target."""
     is_long = F.col("n_all") > TURNS_PER_TASK
     parts = (
         conversations.where(is_long)

@@ -40,7 +40,7 @@ def find_overlaps(
     seed_words: int = SEED_WORDS,
     seed_share: float = SEED_SHARE,
 ) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that match, with the ``similarity``, ``start`` and ``stop`` of the best alignment.
+    """Each ``doc_id`` and ``item_id`` that match, with their best alignment's ``similarity``, ``start`` and ``stop``.
 
     The similarity is the alignment's score over that of an exact copy; ties go to the earliest passage. Words are
     runs of letters and digits in lower case, counted from 0, and texts of any length are read whole. Texts with
@@ -105,7 +105,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, seed_share:
     counts = counted.groupBy("word").agg(F.sum("count").alias("count"))
     item = Window.partitionBy("item_id")
     # A word counts once more for the item itself, which also keeps the logarithm finite.
-    commonness = F.sum(F.log1p(F.coalesce("count", F.lit(0)))).over(item.orderBy("offset").rowsBetween(0, seed_words - 1))
+    log_count = F.log1p(F.coalesce("count", F.lit(0)))
+    commonness = F.sum(log_count).over(item.orderBy("offset").rowsBetween(0, seed_words - 1))
     return (
         places.join(counts.hint("rebalance"), "word", "left")
         .withColumn("commonness", commonness)

@@ -145,5 +145,6 @@ def _index(spark: SparkSession, templates: Sequence[Template], idf: Mapping[str,
         total = sum(idf[words[offset]] for offset in dict(entries))
         about = {"template": number, "label": template.label, "n_phrases": len(phrases)}
         for offset, phrase in entries:
-            postings.append({"word": words[offset], "offset": offset, "share": idf[words[offset]] / total} | about | phrase)
+            place = {"word": words[offset], "offset": offset, "share": idf[words[offset]] / total}
+            postings.append(place | about | phrase)
     return spark.range(1, numPartitions=1).select(F.inline(literal(postings, _POSTING)))

@@ -17,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.hashing import mix
 from kickcast.llm.arrays import flat_values, list_column, offsets_of, ranges, run_offsets, runs
 from kickcast.llm.buckets import Fields, Layout, bucket_count, bucket_of_id, visit
 from kickcast.llm.corpus import one_row_per_id
 from kickcast.llm.forest import Forest
-from kickcast.llm.words import mix
 from kickcast.session import spread
 
 _RESULT = "query_id long, rank int, vec_id long, score double"

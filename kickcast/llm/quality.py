@@ -40,7 +40,7 @@ def score_quality(
     max_training_rows: int = MAX_TRAINING_ROWS,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Give each ``doc_id`` its posteriors ``p_low_quality`` and ``p_toxic``, and ``keep`` if both are below ``threshold``.
+    """Each ``doc_id`` with ``p_low_quality`` and ``p_toxic``, and ``keep`` if both are below ``threshold``.
 
     ``max_training_rows`` bounds the labelled sample of :func:`text_classifier.train`; all else covers every
     document. A null text is empty, and texts may have any length. A null host or path is a site of its own. Null

@@ -181,8 +181,9 @@ def _describe(candidates: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in by_size(batches, "text"):
         shapes, (rows, found) = _shapes(batch["text"]), _find_terms(batch["text"], candidates)
         each = np.arange(len(batch) + 1)
-        described = batch.drop_columns("text").append_column("shape", list_column(shapes.ravel(), each * shapes.shape[1]))
-        yield described.append_column("terms", list_column(*words.distinct_per_row(found, rows.searchsorted(each))))
+        shape = list_column(shapes.ravel(), each * shapes.shape[1])
+        terms = list_column(*words.distinct_per_row(found, rows.searchsorted(each)))
+        yield batch.drop_columns("text").append_column("shape", shape).append_column("terms", terms)
 
 
 def _fit(examples: pa.Table, fault: str, candidates: np.ndarray) -> FaultModel:

@@ -170,7 +170,8 @@ def _as_warc(capture: dict, record: Record, warc_file: str, original: dict | Non
     if capture["record_type"] == "warcinfo":
         version, _, origin = [*record.block.partition(b"\n")[0].strip().split(b" ", 2), b"", b""][:3]
         about = b"format: WARC File Format 1.1\r\narc-version: %b\r\narc-origin: %b\r\n" % (version, origin)
-        return fields | {"WARC-Filename": warc_file.rpartition("/")[2], "Content-Type": "application/warc-fields"}, about
+        fields |= {"WARC-Filename": warc_file.rpartition("/")[2], "Content-Type": "application/warc-fields"}
+        return fields, about
     declared = record.fields["content_type"] if "/" in record.fields["content_type"] else "application/octet-stream"
     fields |= {
         "WARC-Target-URI": capture["url"],

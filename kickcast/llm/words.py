@@ -8,14 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from kickcast.functions.hashing import GOLDEN, mix
 from kickcast.llm.arrays import flat_bytes, ranges
 
 # Which byte values belong to a word.
 NOT_WHITE_SPACE = bytes(value not in b" \t\n\v\f\r" for value in range(256))
 ALPHANUMERIC = bytes(value >= 128 or chr(value).isalnum() for value in range(256))
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_A, _MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
 
@@ -53,22 +52,12 @@ def normalized(texts: pa.Array) -> Words:
     return split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " "), ALPHANUMERIC)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one."""
-    values = values ^ (values >> np.uint64(30))
-    values *= _MIX_A
-    values ^= values >> np.uint64(27)
-    values *= _MIX_B
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, which are read eight at a time."""
     padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(words.data), "<u8", padded, strides=(1,))
     lengths = words.stops - words.starts
-    result = mix(lengths.astype(np.uint64) * _GOLDEN ^ eights[words.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    result = mix(lengths.astype(np.uint64) * GOLDEN ^ eights[words.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         left = lengths[longer] - done
@@ -85,7 +74,7 @@ def rolling(word_hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     while covered < width:
         step = min(covered, width - covered)
         covered += step
-        result = mix(result[:-step] * _GOLDEN + result[step:] + np.uint64(covered))
+        result = mix(result[:-step] * GOLDEN + result[step:] + np.uint64(covered))
     return result
 
 
