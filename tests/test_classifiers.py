@@ -14,7 +14,6 @@ from tests import brute_force
 from tests.support import assert_same_rows, data_dir
 
 COLUMNS = ["signal", "gappy", "constant", "empty"]
-BINS = dict.fromkeys(COLUMNS, 100)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +48,7 @@ def slow_baseline(training, rows):
     return brute_force.logistic_probabilities(training[COLUMNS].values, training.outcome.values, rows[COLUMNS].values)
 
 
-@pytest.mark.parametrize("group_limit", [1000, 50], ids=["in tasks", "largest across tasks"])
+@pytest.mark.parametrize("group_limit", [1000, 50, 4], ids=["in tasks", "largest across tasks", "three across tasks"])
 def test_each_groups_baseline_is_its_penalised_optimum(spark, rows, limit_groups, group_limit):
     limit_groups(group_limit)
     training = to_spark(spark, rows)
@@ -67,23 +66,63 @@ def test_the_pooled_baseline_is_the_same_optimum_and_reads_nan_as_missing(spark,
 
 
 @pytest.mark.parametrize(
-    ("group_limit", "n_iterations", "depth"), [(1000, 20, 3), (20, 11, 2)], ids=["in one task", "across tasks"]
+    ("group_limit", "n_iterations", "depth"), [(1000, 22, 3), (20, 11, 2)], ids=["a block per core", "small blocks"]
 )
 def test_trees_equal_exact_greedy_boosting(spark, rows, limit_groups, group_limit, n_iterations, depth):
     limit_groups(group_limit)
     training = to_spark(spark, rows)
-    model = boosting.fit(training, BINS, BoostSettings(n_iterations, depth, row_share=1.0, feature_share=1.0))
+    model = boosting.fit(training, COLUMNS, BoostSettings(n_iterations, depth, row_share=1.0, feature_share=1.0))
     expected = brute_force.boosted_probabilities(rows[COLUMNS].values, rows.outcome.values, n_iterations, depth)
     np.testing.assert_allclose(probabilities(model.forecast(training)), expected, atol=1e-9)
 
 
-def test_trees_ignore_partitioning_and_give_unseen_outcomes_nothing(spark, rows):
-    training = to_spark(spark, rows[rows.outcome != 1])
-    first, second = (boosting.fit(part, BINS).forecast(training) for part in (training, training.repartition(7)))
-    assert_same_rows(first, second, tolerance=0)
+def test_sampled_trees_ignore_partitioning_and_give_unseen_outcomes_nothing(spark, rows, limit_groups):
+    training, width = to_spark(spark, rows[rows.outcome != 1]), spark.conf.get("spark.sql.shuffle.partitions")
+
+    def forecasts(part, **settings):
+        return boosting.fit(part, COLUMNS, BoostSettings(n_iterations=8, **settings)).forecast(training)
+
+    first = forecasts(training)
+    assert not np.allclose(probabilities(first), probabilities(forecasts(training, row_share=1.0)))
+    limit_groups(12)
+    spark.conf.set("spark.sql.shuffle.partitions", 6)
+    try:
+        assert_same_rows(first, forecasts(training.repartition(7)), tolerance=0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
     assert not probabilities(first)[:, 1].any()
 
 
+def test_features_get_up_to_256_bins_and_rare_values_their_own(spark):
+    rows = spark.range(5000).selectExpr("id AS match_id", "0 AS league_id", "0 AS outcome", "least(id, 199) AS skewed")
+    cuts = boosting.fit(rows, ["match_id", "skewed"], BoostSettings(n_iterations=1)).cuts[0]
+    assert [len(edges) + 1 for edges in cuts] == [256, 200]
+
+
+def test_calibration_folds_are_thirds_of_each_outcome_in_time_order(spark, rows, monkeypatch):
+    held_out, fit = {}, boosting.fit
+
+    def spy(training, features, settings, models):
+        for match_id, trained in training.select("match_id", models).collect():
+            (held_out[match_id],) = {0, 1, 2} - set(trained)
+        return fit(training, features, settings, models)
+
+    monkeypatch.setattr(boosting, "fit", spy)
+    table = rows[:10].assign(outcome=[0, 0, 0, 2, 0, 0, 2, 0, 0, 2], kickoff_utc=range(10, 0, -1))
+    CalibratedTrees.fit(to_spark(spark, table), COLUMNS, BoostSettings(n_iterations=1))
+    assert [held_out[match_id] for match_id in range(10)] == [2, 2, 1, 2, 1, 0, 1, 0, 0, 0]
+
+
+def test_cohorts_trained_together_equal_those_trained_alone(spark, rows):
+    def forecasts(training, later):
+        model = CalibratedTrees.fit(to_spark(spark, training), COLUMNS, BoostSettings(n_iterations=3))
+        return probabilities(model.forecast(to_spark(spark, later)))
+
+    together = forecasts(rows.assign(cohort=np.where(rows.index < 90, 2, 0)), rows.assign(cohort=[1] + [2] * 125))
+    np.testing.assert_allclose(together[1:], forecasts(rows[:90], rows[1:]), atol=1e-9)
+    np.testing.assert_allclose(together[0], 1 / 3)
+
+
 def test_isotonic_maps_equal_the_max_min_formula(spark):
     rng = np.random.default_rng(2)
     table = pd.DataFrame(rng.dirichlet([3, 2, 3], 90), columns=PROBS).assign(match_id=range(90))
@@ -105,12 +144,12 @@ def test_models_without_training_rows_give_no_forecasts(spark, rows):
     later = to_spark(spark, rows)
     nothing = later.where("match_id < 0")
     assert logistic.forecast_pooled(nothing, later, COLUMNS).isEmpty()
-    assert boosting.fit(nothing, BINS).forecast(later).isEmpty()
-    assert CalibratedTrees.fit(nothing, BINS).forecast(later).isEmpty()
+    assert boosting.fit(nothing, COLUMNS).forecast(later).isEmpty()
+    assert CalibratedTrees.fit(nothing, COLUMNS).forecast(later).isEmpty()
 
 
 def test_calibrated_trees_survive_a_single_training_match(spark, rows):
-    model = CalibratedTrees.fit(to_spark(spark, rows[:1]), BINS, BoostSettings(n_iterations=2))
+    model = CalibratedTrees.fit(to_spark(spark, rows[:1]), COLUMNS, BoostSettings(n_iterations=2))
     np.testing.assert_allclose(probabilities(model.forecast(to_spark(spark, rows[1:2]))), np.eye(3)[rows.outcome[:1]])
 
 
@@ -119,7 +158,7 @@ def test_calibration_mends_timid_trees_and_reports_both(spark):
     signal = rng.normal(0, 200, n)
     table = pd.DataFrame({"match_id": range(n), "league_id": 0, "kickoff_utc": range(n), "signal": signal})
     table["outcome"] = np.digitize(rng.normal(0, 200, n) - signal, [-90, 90])
-    model = CalibratedTrees.fit(to_spark(spark, table[: n // 2]), {"signal": 32}, BoostSettings(n_iterations=10))
+    model = CalibratedTrees.fit(to_spark(spark, table[: n // 2]), ["signal"], BoostSettings(n_iterations=10))
     bins = calibration_effect(model.forecast(to_spark(spark, table[n // 2 :]))).toPandas()
     misses = (bins.n * (bins.mean_forecast - bins.observed_rate).abs()).groupby(bins.stage).sum() / (3 * n // 2)
     assert misses["calibrated"] < 0.02 and misses["raw"] > 0.05
