@@ -12,13 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickcast.functions.numeric import quotient
+from kickcast.functions.numeric import all_of, quotient
 from kickcast.operators.joins import MAX_BROADCAST_ROWS
 from kickcast.session import materialize, max_group_rows, spread, task_count
 
 Names = Sequence[str]
 Order = Sequence[Column | str]
 
+_MAX_LISTED_KEYS = 500
 _START, _END, _HERE = Window.unboundedPreceding, Window.unboundedFollowing, Window.currentRow
 
 
@@ -48,6 +49,23 @@ def latest(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     return rows.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
 
 
+def clustered(rows: DataFrame, columns: Names) -> DataFrame:
+    """``rows`` in evenly sized partitions that each hold a range of the ``columns``, if there are any."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows.hint("rebalance")
+
+
+def near(rows: DataFrame, columns: Names) -> Column:
+    """A filter that all ``rows`` with a value in each of the ``columns`` pass, and that a scan can push down.
+
+    It lists their values while they are few, and else gives their ranges.
+    """
+    found = rows.select(*columns).dropna().distinct().limit(_MAX_LISTED_KEYS + 1).collect()
+    if len(found) <= _MAX_LISTED_KEYS:
+        return all_of(F.col(name).isin(sorted({row[name] for row in found})) for name in columns)
+    ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return all_of(F.col(name).between(*ends) for name, ends in zip(columns, ranges))
+
+
 def numbered(rows: DataFrame, keys: Names, order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 0, and the ``group_size``, however large."""
     return by_group_size(rows, keys, partial(with_position, keys=keys, order=order))

@@ -9,6 +9,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kickcast.sources import filesystem
+
+SHARED_MOUNT_SETTING = "spark.kickcast.sharedMount"
 MAX_GROUP_ROWS_SETTING = "spark.kickcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
@@ -40,13 +43,21 @@ def enable_skew_joins(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    A cluster refuses a folder on the local file system, unless ``spark.kickcast.sharedMount`` says that all its
+    machines mount it.
+    """
     context = spark.sparkContext
+    mode = context.master.partition("[")[0]
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if mode != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kickcast-")
+    shares_disk = mode in ("local", "local-cluster") or spark.conf.get(SHARED_MOUNT_SETTING, "false") == "true"
+    if not shares_disk and filesystem.qualified(spark, folder).startswith("file:"):
+        raise RuntimeError(f"{folder} is on each machine's own disk; if they all mount it, set {SHARED_MOUNT_SETTING}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -23,18 +23,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. It appears whole or not at all."""
+    (system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}.part")
+    with closing(system.create(draft, False)) as target:
+        target.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"another writer has created {path}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
 
 
 def task_filesystem(qualified_folder: str) -> pyarrow.fs.SubTreeFileSystem:

@@ -7,13 +7,16 @@ from kickcast.functions.numeric import holds
 from kickcast.operators.forecasts import VARIANTS
 from kickcast.operators.gate import OK
 from kickcast.operators.guards import ACCEPTED, with_kickoff_verdict
+from kickcast.operators.ordering import near
 from kickcast.session import materialize
 from kickcast.sources.store import Store, Table
 from kickcast.sources.tables import SCHEMAS
 
-PREDICTIONS = Table("predictions", SCHEMAS["predictions"])
-REJECTED_PREDICTIONS = Table("rejected_predictions", f"{SCHEMAS['predictions']}, verdict string")
-QUARANTINED_BATCHES = Table("quarantined_batches", f"{SCHEMAS['predictions']}, reason string")
+_DDL, _BY_ID = SCHEMAS["predictions"], ("prediction_id",)
+
+PREDICTIONS = Table("predictions", _DDL, cluster_by=_BY_ID)
+REJECTED_PREDICTIONS = Table("rejected_predictions", f"{_DDL}, verdict string", cluster_by=_BY_ID)
+QUARANTINED_BATCHES = Table("quarantined_batches", f"{_DDL}, reason string", cluster_by=_BY_ID)
 
 
 def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame, store_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
 def append_rows(predictions: DataFrame, fixtures: DataFrame, store: Store) -> None:
     """Append each new prediction on its own merit: to the log if it predates kickoff, else to the rejects."""
     new = _unseen(predictions.distinct(), store, PREDICTIONS, REJECTED_PREDICTIONS)
-    checked = materialize(with_kickoff_verdict(new, fixtures))
+    checked = materialize(with_kickoff_verdict(new, fixtures.where(near(predictions, ["match_id"]))))
     is_accepted = F.col("verdict") == ACCEPTED
     with store.commit() as commit:
         commit.write_all({PREDICTIONS: checked.where(is_accepted), REJECTED_PREDICTIONS: checked.where(~is_accepted)})
@@ -74,6 +77,7 @@ def _join_batches(rows: DataFrame, per_batch: DataFrame, how: str) -> DataFrame:
 
 
 def _unseen(rows: DataFrame, store: Store, *tables: Table) -> DataFrame:
+    is_near = near(rows, _BY_ID)
     for table in tables:
-        rows = rows.join(store.read(table), "prediction_id", "left_anti")
+        rows = rows.join(store.read(table).where(is_near), "prediction_id", "left_anti")
     return rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.matches import GOALS, PAIRING, SIDES
 from kickcast.functions.numeric import any_of, holds
+from kickcast.operators.joins import join_summary
 from kickcast.operators.ordering import latest
 from kickcast.operators.team_names import with_team_ids
 from kickcast.session import materialize
@@ -17,8 +18,13 @@ from kickcast.sources.tables import SCHEMAS
 SCHEDULED, FINISHED = "scheduled", "finished"
 MESSAGE_ORDER = ("updated_at", "message_id")
 
-MESSAGES = Table("feed_messages", SCHEMAS["result_feed"])
-REJECTED_MESSAGES = Table("feed_rejected", "message_id bigint, match_id bigint, reason string", key=("message_id",))
+_FAULT_DDL = "message_id bigint, match_id bigint, reason string"
+
+MESSAGES = Table("feed_messages", SCHEMAS["result_feed"], cluster_by=("message_id",))
+UNUSABLE_MESSAGES = Table("feed_unusable", _FAULT_DDL)
+# Announcements that the last merge refused. A later one may accept them, once their teams are known.
+REJECTED_MESSAGES = Table("feed_rejected", _FAULT_DDL, rebuilt=True)
+DECIDING_MESSAGES = Table("feed_deciding", SCHEMAS["result_feed"], key=("match_id",))
 FIXTURES = Table("fixtures", SCHEMAS["fixtures"], key=("match_id",))
 
 # What a message may change on a known fixture, and what it must supply to announce a new one.
@@ -71,17 +77,22 @@ def apply_messages(fixtures: DataFrame, decisions: DataFrame, teams: DataFrame)
 def merge(messages: DataFrame, fixtures: DataFrame, teams: DataFrame, store_dir: str) -> DataFrame:
     """Cache ``messages``, upsert them into the stored fixtures and return those with each one's ``change``.
 
-    ``fixtures`` seeds the matches that the store does not hold yet. Every cached message takes part in the
-    decision, so a stale one that arrives in a later run cannot undo a correction. Only changes are written.
+    ``fixtures`` seeds the matches that the store does not hold yet. New messages compete with the one that has
+    decided so far, so a stale one that arrives in a later run cannot undo a correction. Only changes are written.
     """
     store = Store(messages.sparkSession, store_dir)
     with store.commit() as commit:
-        fetched = commit.write(MESSAGES, messages.distinct().join(store.read(MESSAGES), "message_id", "left_anti"))
-        decisions = deciding_messages(commit.read(MESSAGES))
+        unseen = messages.distinct().join(store.read_near(MESSAGES, messages), "message_id", "left_anti")
+        fetched = commit.write(MESSAGES, unseen)
+        usable = fetched.where(why_unusable().isNull())
+        rivals = join_summary(store.read(DECIDING_MESSAGES), usable.select("match_id").distinct(), ["match_id"])
+        commit.write(DECIDING_MESSAGES, latest(usable.unionByName(rivals), ["match_id"], MESSAGE_ORDER))
+        decisions = deciding_messages(commit.read(DECIDING_MESSAGES))
         outcome = materialize(apply_messages(_stored_or_seeded(store, fixtures), decisions, teams))
         merged = outcome.where(F.col("reason").isNull())
         changed = merged.where((F.col("change") != "unchanged") | F.col("is_seed"))
-        commit.write_all({FIXTURES: changed, REJECTED_MESSAGES: _rejections(fetched, outcome)})
+        faults = {UNUSABLE_MESSAGES: fetched.withColumn("reason", why_unusable()), REJECTED_MESSAGES: outcome}
+        commit.write_all({FIXTURES: changed, **{table: rows.dropna(subset="reason") for table, rows in faults.items()}})
     return merged.select(*FIXTURES.types, "change")
 
 
@@ -89,9 +100,3 @@ def _stored_or_seeded(store: Store, fixtures: DataFrame) -> DataFrame:
     stored = store.read(FIXTURES)
     seeds = FIXTURES.conform(FIXTURES.pad(fixtures)).join(stored, "match_id", "left_anti")
     return stored.withColumn("is_seed", F.lit(False)).unionByName(seeds.withColumn("is_seed", F.lit(True)))
-
-
-def _rejections(messages: DataFrame, outcome: DataFrame) -> DataFrame:
-    """The unusable messages and the refused announcements."""
-    unusable = REJECTED_MESSAGES.conform(messages.withColumn("reason", why_unusable()))
-    return unusable.union(REJECTED_MESSAGES.conform(outcome)).where(F.col("reason").isNotNull())

@@ -1,12 +1,15 @@
 """Parquet tables that change together or not at all.
 
-A job writes each table into a new folder, ``<store>/<table>/commit=<id>``, and then creates the empty
-marker ``<store>/_commits/<id>``. Readers open only folders that have a marker, so a job that stops half-way
-changes nothing and can simply be started again. No file is ever rewritten or deleted. A store takes one
-writer at a time.
+A job writes each table into a new folder and then creates the marker ``<store>/_commits/<number>``, which names the
+folders that now make up every table. Readers open only those, so a job that stops half-way changes nothing and can
+simply be started again. Small folders are merged into larger ones as they pile up, so that a table's number of
+folders grows only with the logarithm of its commits. No file is ever changed or deleted. A store takes one writer
+at a time.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,19 +19,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kickcast.operators.ordering import latest
+from kickcast.operators.ordering import clustered, latest, near
 from kickcast.session import run_together
 from kickcast.sources import filesystem
 
+# So many folders that each stand for equally many commits are merged into one.
+MERGE_FAN_IN = 5
+
+# Each table's folders, oldest first, with the number of commits that each stands for.
+Manifest = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, a later commit replaces rows; without one, commits only append."""
+    """A stored table. Commits append to it, replace its rows by ``key``, or, if it is ``rebuilt``, replace it whole.
+
+    Its files are sorted by ``cluster_by``, so that :meth:`Store.read_near` can skip most of them.
+    """
 
     name: str
     ddl: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    rebuilt: bool = False
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -56,50 +70,82 @@ class Store:
         """The table's current rows; none if it was never written."""
         return self.read_with_commit(table).drop("commit")
 
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the cluster columns, and perhaps some others."""
+        stored = self.read(table)
+        return stored.where(near(rows, table.cluster_by)) if table.name in self._manifest() else stored
+
     def read_with_commit(self, table: Table) -> DataFrame:
         """The current rows, each with the ``commit`` that wrote it. Later commits sort higher."""
-        visible = {f"commit={commit_id}" for commit_id in self._visible_commits()}
-        root = f"{self.folder}/{table.name}"
-        folders = [f"{root}/{name}" for name in filesystem.list_names(self.spark, root) if name in visible]
-        if not folders:
-            return table.conform(table.pad(self.spark.range(0))).withColumn("commit", F.lit("")).limit(0)
-        rows = self.spark.read.schema(f"{table.ddl}, commit string").option("basePath", root).parquet(*folders)
-        rows = rows.select(*table.types, "commit")
-        return latest(rows, table.key, ["commit"]) if table.key and len(folders) > 1 else rows
+        return self._read_folders(table, list(self._manifest().get(table.name, ())))
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect writes that become visible together when the block ends without an error."""
-        commit = Commit(self, f"{len(self._visible_commits()):010d}-{uuid.uuid4().hex}")
+        number = self._commit_count()
+        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex}", self._manifest())
         yield commit
-        filesystem.create_marker(self.spark, f"{self.folder}/_commits/{commit.id}")
+        filesystem.create_marker(self.spark, self._marker(number), json.dumps(commit.manifest))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}"
+
+    def _commit_count(self) -> int:
+        """Markers are numbered without gaps, so a binary search finds the last without listing them."""
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._marker(number))
 
-    def _visible_commits(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.folder}/_commits")
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_unused)
+
+    def _manifest(self) -> Manifest:
+        count = self._commit_count()
+        return json.loads(filesystem.read_marker(self.spark, self._marker(count - 1))) if count else {}
+
+    def _read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return table.conform(table.pad(self.spark.range(0))).withColumn("commit", F.lit("")).limit(0)
+        root = f"{self.folder}/{table.name}"
+        reader = self.spark.read.schema(f"{table.ddl}, commit string, folder string").option("basePath", root)
+        rows = reader.parquet(*(f"{root}/folder={name}" for name in names)).select(*table.types, "commit")
+        return latest(rows, table.key, ["commit"]) if table.key and len(names) > 1 else rows
 
 
 class Commit(Store):
     """A store as its writer sees it: what is committed, plus the writer's own pending tables."""
 
-    def __init__(self, store: Store, commit_id: str):
+    def __init__(self, store: Store, commit_id: str, manifest: Manifest):
         super().__init__(store.spark, store.folder)
-        self.id = commit_id
+        self.id, self.manifest = commit_id, manifest
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as read back, which cuts their lineage."""
-        folder = f"{self.folder}/{table.name}/commit={self.id}"
-        rows = table.conform(rows)
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(folder)
-        return self.spark.read.schema(table.ddl).parquet(folder).select(*table.types)
+        self._write_folder(table, self.id, table.conform(rows).withColumn("commit", F.lit(self.id)))
+        folders = [*({} if table.rebuilt else self.manifest.get(table.name, {})).items(), (self.id, 1)]
+        while len(folders) >= MERGE_FAN_IN and folders[-MERGE_FAN_IN][1] == folders[-1][1]:
+            names, counts = zip(*folders[-MERGE_FAN_IN:])
+            merged, name = self._read_folders(table, names), f"{self.id}-{sum(counts)}"
+            self._write_folder(table, name, clustered(merged, table.cluster_by))
+            folders[-MERGE_FAN_IN:] = [(name, sum(counts))]
+        self.manifest[table.name] = dict(folders)
+        return self._read_folders(table, [self.id]).drop("commit")
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several tables that do not depend on each other, at the same time."""
         run_together(self.spark, [partial(self.write, table, rows) for table, rows in tables.items()])
 
-    def _visible_commits(self) -> list[str]:
-        return [*super()._visible_commits(), self.id]
+    def _manifest(self) -> Manifest:
+        return self.manifest
+
+    def _write_folder(self, table: Table, name: str, rows: DataFrame) -> None:
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by)
+        elif table.cluster_by:
+            rows = rows.sortWithinPartitions(*table.cluster_by)
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self.folder}/{table.name}/folder={name}")
 
 
 def save(spark: SparkSession, folder: str, table: Table, rows: DataFrame) -> DataFrame:

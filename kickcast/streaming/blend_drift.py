@@ -11,6 +11,7 @@ ARRIVALS = Table(
     "drift_arrivals",
     """prediction_id bigint, run_id bigint, match_id bigint, model_variant string,
     p_home double, p_draw double, p_away double""",
+    cluster_by=("run_id",),
 )
 DRIFT = Table(
     "run_drift",
@@ -30,7 +31,7 @@ class LiveDrift:
         with self.store.commit() as commit:
             arrived = commit.write(ARRIVALS, usable(predictions, DRIFT_VARIANTS))
             touched = arrived.select("run_id").distinct()
-            affected = join_summary(commit.read(ARRIVALS), touched, ["run_id"], "left_semi")
+            affected = join_summary(commit.read_near(ARRIVALS, touched), touched, ["run_id"], "left_semi")
             commit.write(DRIFT, drift_by_run(run_pairs(affected, DRIFT_VARIANTS)))
 
     def read(self) -> DataFrame:

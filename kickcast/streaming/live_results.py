@@ -2,30 +2,36 @@
 
 A batch logs its deciding messages and then recomputes only the groups that they touch, from all that is known
 about those groups. Corrections, annulments and late arrivals therefore need no special case. The fixtures are
-taken as static: a message about a match that they lack is ignored.
+taken as static: a message about a match that they lack is ignored. Every scan gets a filter on the batch's keys, and
+the stored tables are sorted by them, so a batch reads little more than it touches.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import GOALS, PAIRING, SEASON, TEAM
+from kickcast.functions.matches import GOALS, PAIRING, SEASON, TEAM, outcome
+from kickcast.functions.probabilities import PROBS
 from kickcast.operators.features import team_ratings
 from kickcast.operators.forecasts import final_forecasts
-from kickcast.operators.joins import broadcast_if_small, join_summary
-from kickcast.operators.ordering import latest
+from kickcast.operators.joins import join_summary
+from kickcast.operators.ordering import clustered, latest, near
 from kickcast.operators.scorecards import scorecard
 from kickcast.operators.standings import team_totals, with_table_position
-from kickcast.session import materialize
+from kickcast.session import materialize, scratch_folder
 from kickcast.sources.result_feed import MESSAGE_ORDER, deciding_messages
 from kickcast.sources.store import Store, Table
 
+_WEEK_FIRST = ("season", "gameweek", "league_id")
+
 DECISIONS = Table(
     "decisions",
     """match_id bigint, league_id bigint, season string, gameweek int, updated_at timestamp_ntz, message_id bigint,
     home_goals int, away_goals int""",
+    cluster_by=_WEEK_FIRST,
 )
 
 
@@ -45,19 +51,24 @@ class LiveTable(ABC):
         self.store = Store(fixtures.sparkSession, store_dir)
 
     @abstractmethod
-    def compute(self, fixtures: DataFrame) -> DataFrame:
-        """The table's rows for whole groups of ``fixtures``, whose goals are as the feed last decided."""
+    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
+        """The table's rows for whole groups of ``fixtures``, whose goals are as the feed last decided.
+
+        ``is_near`` is a filter that these groups pass, for any other table that has to be read.
+        """
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of the feed."""
         news = deciding_messages(messages).select("match_id", *MESSAGE_ORDER, *GOALS)
+        mentioned = self.fixtures.where(near(messages, ["match_id"])).drop(*GOALS)
         with self.store.commit() as commit:
-            decided = commit.write(DECISIONS, self.fixtures.drop(*GOALS).join(news, "match_id"))
-            touched = decided.select(*self.scope).distinct()
+            touched = commit.write(DECISIONS, mentioned.join(news, "match_id")).select(*self.scope).distinct()
+            is_near = near(touched, self.scope)
             fixtures, decisions = (
-                join_summary(rows, touched, self.scope, "left_semi") for rows in (self.fixtures, commit.read(DECISIONS))
+                join_summary(rows.where(is_near), touched, self.scope, "left_semi")
+                for rows in (self.fixtures, commit.read(DECISIONS))
             )
-            commit.write(self.table, self.compute(_with_decided_goals(fixtures, decisions)))
+            commit.write(self.table, self.compute(_with_decided_goals(fixtures, decisions), is_near))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -80,9 +91,17 @@ class LiveScores(LiveTable):
         super().__init__(_without_goals(fixtures), store_dir)
         self.predictions = predictions
 
-    def compute(self, fixtures: DataFrame) -> DataFrame:
-        forecasts = final_forecasts(self.predictions, broadcast_if_small(fixtures))
-        return scorecard(forecasts, self.table.key).withColumnRenamed("n", self.count)
+    @cached_property
+    def forecasts(self) -> DataFrame:
+        """The final forecasts. No result can change them, so they are worked out once and kept in order."""
+        finals = final_forecasts(self.predictions, self.fixtures).select("match_id", *self.table.key, *PROBS)
+        folder = scratch_folder(self.store.spark, "final-forecasts")
+        clustered(materialize(finals), _WEEK_FIRST).write.parquet(folder)
+        return self.store.spark.read.schema(finals.schema).parquet(folder)
+
+    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
+        scored = self.forecasts.where(is_near).join(fixtures.select("match_id", outcome().alias("outcome")), "match_id")
+        return scorecard(scored, self.table.key).withColumnRenamed("n", self.count)
 
 
 class LiveStandings(LiveTable):
@@ -100,7 +119,7 @@ class LiveStandings(LiveTable):
     def __init__(self, fixtures: DataFrame, store_dir: str):
         super().__init__(_without_goals(fixtures), store_dir)
 
-    def compute(self, fixtures: DataFrame) -> DataFrame:
+    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
         totals = team_totals(fixtures, SEASON).withColumn("is_listed", F.col("played") > 0)
         return with_table_position(totals, [*SEASON, "is_listed"])
 
@@ -121,9 +140,9 @@ class LiveRatings(LiveTable):
         """Rate the leagues that the table lacks from their fixtures, since the feed may never mention them."""
         unrated = self.fixtures.join(self.store.read(self.table), "league_id", "left_anti")
         with self.store.commit() as commit:
-            commit.write(self.table, self.compute(unrated))
+            commit.write(self.table, self.compute(unrated, F.lit(True)))
 
-    def compute(self, fixtures: DataFrame) -> DataFrame:
+    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
         fixtures = materialize(fixtures)
         teams = fixtures.select("league_id", F.explode(F.array(*PAIRING)).alias("team_id")).distinct()
         return teams.join(team_ratings(fixtures), list(TEAM), "left").fillna(0, [self.count])

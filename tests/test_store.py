@@ -6,7 +6,7 @@ import pytest
 
 from kickcast.sources import prediction_log, raw_folder, result_feed, squad_values, xg_reports
 from kickcast.sources.season_cache import SeasonCache, load_history
-from kickcast.sources.store import Store, Table, save
+from kickcast.sources.store import MERGE_FAN_IN, Store, Table, save
 from kickcast.sources.tables import Tables
 from tests.builders import day, fixture, frame, message, prediction, season_file, team
 from tests.support import Stopped, column, stop_before_commit
@@ -28,6 +28,28 @@ def test_keyed_tables_are_replaced_and_others_appended(spark, tmp_path):
     assert column(Store(spark, tmp_path).read(state), "value") == [10, 21]
 
 
+def test_merging_folders_keeps_rows_and_their_order_of_commits(spark, tmp_path):
+    state = Table("state", "id int, value int", key=("id",), partition_by=("id",))
+    report = Table("report", state.ddl, rebuilt=True)
+    for number in range(MERGE_FAN_IN + 1):
+        with Store(spark, tmp_path).commit() as commit:
+            commit.write_all(dict.fromkeys([state, report], spark.sql(f"SELECT {number % 3} AS id, {number} AS value")))
+    assert column(Store(spark, tmp_path).read(state), "value") == [MERGE_FAN_IN - 2, MERGE_FAN_IN - 1, MERGE_FAN_IN]
+    assert column(Store(spark, tmp_path).read(report), "value") == [MERGE_FAN_IN]
+
+
+def test_a_load_opens_each_raw_file_once(spark, tmp_path, monkeypatch):
+    opened, with_contents = spark.sparkContext.accumulator(0), raw_folder.with_contents
+
+    def counting(files, raw_dir):
+        read = with_contents(files, raw_dir)
+        return read.mapInArrow(lambda batches: (opened.add(len(batch)) or batch for batch in batches), read.schema)
+
+    monkeypatch.setattr(raw_folder, "with_contents", counting)
+    raw_folder.land(frame(spark, "season_files", [season_file(n, season_csv(n)) for n in range(3)]), tmp_path)
+    assert column(load_history(spark, None, tmp_path, tmp_path / "cache"), "home_goals") == [2] and opened.value == 3
+
+
 def test_cached_seasons_are_served_without_their_files(spark, tmp_path):
     raw, cache = tmp_path / "raw files", SeasonCache(spark, tmp_path / "cache")
     files = [season_file(1, season_csv(1)), season_file(2, season_csv(2), season="2017/18")]
@@ -101,6 +123,9 @@ def test_expected_goals_come_from_the_cache_during_an_outage(spark, tmp_path):
     assert column(xg_reports.ingest(missing, teams, fixtures, tmp_path), "home_xg") == [1.5]
     rejected = Store(spark, tmp_path).read(xg_reports.REJECTED_REPORTS)
     assert column(rejected, "reason") == ["no_fixture", "unresolved_team"]
+    announced = fixtures.union(frame(spark, "fixtures", [fixture(2, 2, 1, kickoff_utc=day(1))]))
+    xg_reports.ingest(frame(spark, "xg_reports", reports), teams, announced, tmp_path)
+    assert column(Store(spark, tmp_path).read(xg_reports.REJECTED_REPORTS), "reason") == ["unresolved_team"]
 
 
 def test_unknown_provider_codes_are_reported(spark, tmp_path):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kickcast import cli
+from kickcast.sources.store import MERGE_FAN_IN, Store
 from kickcast.streaming import runner
+from kickcast.streaming.blend_drift import ARRIVALS, LiveDrift
 from tests.builders import arrow_table, day, fixture, frame, message, prediction, season_file, write_tables
-from tests.support import stop_before_commit
+from tests.support import column, stop_before_commit
 
 
 @pytest.fixture
@@ -74,6 +76,18 @@ def test_the_halves_of_a_drift_pair_meet_across_batches(follow):
     assert follow("drift", superseded, blend) == [(1, 1, 0, 0.5, 0.5)]
 
 
+def test_a_batch_reads_few_files_however_many_came_before(spark, tmp_path):
+    store, n_files = Store(spark, tmp_path), []
+    for run_id in range(32):
+        batch = frame(spark, "predictions", [prediction(run_id, 1, run_id=run_id)])
+        LiveDrift(store).apply(batch)
+        touched = store.read_near(ARRIVALS, batch)
+        n_files.append(len(touched.inputFiles()))
+    assert max(n_files) <= 2 * (MERGE_FAN_IN - 1) and n_files[-1] == 4
+    assert "EqualTo(run_id,31)" in touched._jdf.queryExecution().executedPlan().toString()
+    assert column(LiveDrift(store).read(), "run_id") == column(store.read(ARRIVALS), "run_id") == list(range(32))
+
+
 def test_only_a_newer_valid_file_replaces_a_season(follow):
     two_matches = b"Div,FTHG,FTAG\nX1,1,0\nX1,2,0"
     follow("season-files", season_file(2, two_matches))
