@@ -5,6 +5,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,6 +95,13 @@ def normal_quantile(probability: Column | str) -> Column:
     )
 
 
-def _rational(polynomials: Sequence[Sequence[float]], x: Column) -> Column:
+def normal_quantiles(probabilities: np.ndarray) -> np.ndarray:
+    """:func:`normal_quantile` for an array inside a task."""
+    offset, depth = probabilities - 0.5, np.sqrt(-np.log(np.minimum(probabilities, 1 - probabilities)))
+    tails = np.sign(offset) * np.where(depth <= 5, _rational(_TAIL, depth - 1.6), _rational(_FAR_TAIL, depth - 5))
+    return np.where(np.abs(offset) <= 0.425, offset * _rational(_CENTRE, 0.180625 - offset * offset), tails)
+
+
+def _rational(polynomials: Sequence[Sequence[float]], x: Column | np.ndarray) -> Column | np.ndarray:
     above, below = (reduce(lambda value, term: value * x + term, terms) for terms in polynomials)
     return above / below

@@ -105,10 +105,10 @@ def strength_intervals(team_draws: DataFrame, percent: int = HDI_PERCENT) -> Dat
 
 def approximate_quantiles(traces: Traces) -> DataFrame:
     """Every parameter's exact mean with a sketched median and central 94% interval. Nothing is sorted."""
+    traces = traces.only(traces.fits)
     leagues, teams = _sketches(traces.league_draws(), LEAGUE_PARAMETERS), _sketches(traces.team_draws, TEAM_PARAMETERS)
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(SUMMARY_QUANTILES)]
-    summaries = leagues.union(teams).where(F.col("n_samples") > 0).select(*PARAMETER, "n_samples", "mean", *quantiles)
-    return traces.restrict(summaries)
+    return leagues.union(teams).where(F.col("n_samples") > 0).select(*PARAMETER, "n_samples", "mean", *quantiles)
 
 
 def _sketches(draws: DataFrame, parameters: Iterable[str]) -> DataFrame:

@@ -8,10 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.goals import RATES
 from kickcast.functions.matches import SIDES, is_played
 from kickcast.functions.numeric import quotient
-from kickcast.operators.joins import salted_join
+from kickcast.operators.joins import broadcast_if_small, salted_join
 from kickcast.operators.ordering import numbered
+from kickcast.session import materialize
 
 FIT = ("fit_id",)
 DRAW = ("chain_no", "draw_no")
@@ -40,8 +42,10 @@ class Traces:
         return Traces(fits, chosen.restrict(self.draws), chosen.restrict(self.team_draws))
 
     def thinned(self, keep: int = THIN_TO) -> "Traces":
-        """At most ``keep`` evenly spaced samples of each fit."""
-        return replace(self, draws=thin(self.draws, keep).select(*self.draws.columns))
+        """At most ``keep`` evenly spaced samples of each fit. The others' team rows go before any shuffle."""
+        draws = materialize(thin(self.restrict(self.draws), keep).select(*self.draws.columns))
+        kept = broadcast_if_small(draws.select(*SAMPLE))
+        return Traces(self.fits, draws, self.team_draws.join(kept, list(SAMPLE), "left_semi"))
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that belong to these fits."""
@@ -100,17 +104,16 @@ def sample_rates(samples: DataFrame, pairings: DataFrame) -> DataFrame:
 
     A long trace is spread over many tasks. Aggregate the result directly and it is never shuffled.
     """
+    paired = salted_join(samples, pairings, FIT, "chain_no", quotient("draw_no", _DRAWS_PER_SLICE))
+    rates = with_rates(paired).where(F.col("_home").isNotNull() & F.col("_away").isNotNull())
+    return rates.select(*pairings.columns, *DRAW, *RATES, "rho")
+
+
+def with_rates(paired: DataFrame) -> DataFrame:
+    """Add both scoring rates to rows that hold a sample and a pairing; null if the sample lacks a team."""
     strengths = {f"_{side}": F.try_element_at("strengths", f"{side}_team_id") for side in SIDES}
-    paired = (
-        salted_join(samples, pairings, FIT, "chain_no", quotient("draw_no", _DRAWS_PER_SLICE))
-        .withColumns(strengths)
-        .where(F.col("_home").isNotNull() & F.col("_away").isNotNull())
-    )
-    rates = {
-        "lambda_home": F.exp(F.col("home_adv") + _log_rate("home", "away")),
-        "lambda_away": F.exp(_log_rate("away", "home")),
-    }
-    return paired.withColumns(rates).select(*pairings.columns, *DRAW, *rates, "rho")
+    log_rates = F.col("home_adv") + _log_rate("home", "away"), _log_rate("away", "home")
+    return paired.withColumns(strengths).withColumns(dict(zip(RATES, map(F.exp, log_rates))))
 
 
 def _log_rate(side: str, opponent: str) -> Column:
