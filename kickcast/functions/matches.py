@@ -59,6 +59,6 @@ def age_in_days() -> Column:
     return quotient(F.col("cutoff") - F.col("kickoff_utc"), F.expr("INTERVAL 1 DAY")).cast("int")
 
 
-def decay_weight() -> Column:
+def decay_weight(half_life_days: Column | str = "half_life_days") -> Column:
     """A match's weight, halving every ``half_life_days`` before ``cutoff``. Infinity means no decay."""
-    return F.pow(0.5, age_in_days() / F.col("half_life_days"))
+    return F.pow(0.5, age_in_days() / as_column(half_life_days))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.functions.probabilities import PROBS
-from kickcast.session import spread
 
 
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
@@ -24,14 +23,17 @@ def no_forecasts(rows: DataFrame) -> DataFrame:
 def fit_each_group(
     rows: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], Mapping[str, Sequence]], model_ddl: str
 ) -> DataFrame:
-    """One row per group: its ``keys`` and the one-value columns that ``fit`` makes of its bounded rows."""
+    """One row per group: its ``keys`` and the one-value columns that ``fit`` makes of its bounded rows.
+
+    Few bytes cause much work here, so the caller should :func:`spread` the rows first.
+    """
 
     def fit_group(group: pa.Table) -> pa.Table:
         return pa.table({**{name: group[name][:1] for name in keys}, **fit(group)})
 
     types = dict(rows.dtypes)
     key_ddl = ", ".join(f"{name} {types[name]}" for name in keys)
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(fit_group, f"{key_ddl}, {model_ddl}")
+    return rows.groupBy(*keys).applyInArrow(fit_group, f"{key_ddl}, {model_ddl}")
 
 
 def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
