@@ -45,19 +45,19 @@ def normalised(triple: Triple) -> list[Column]:
     return [F.try_divide(p, mass) for p in triple]
 
 
-def is_quoted(odds: Triple = ODDS) -> Column:
-    """True for three finite decimal odds above 1."""
-    return all_of((as_column(price) > 1) & is_finite(price) for price in odds)
+def is_quoted(odds: Triple = ODDS, finite: bool = True) -> Column:
+    """True for three decimal odds above 1. Unless they must be ``finite``, an infinite one stands for no chance."""
+    return all_of((as_column(price) > 1) & (is_finite(price) if finite else ~F.isnan(price)) for price in odds)
 
 
-def overround(odds: Triple = ODDS) -> Column:
+def overround(odds: Triple = ODDS, finite: bool = True) -> Column:
     """The sum of the inverse odds, which is 1 plus the bookmaker's margin; null without a full quote."""
-    return F.when(is_quoted(odds), total(F.try_divide(F.lit(1.0), price) for price in odds))
+    return F.when(is_quoted(odds, finite), total(F.try_divide(F.lit(1.0), price) for price in odds))
 
 
-def implied(odds: Triple = ODDS) -> list[Column]:
+def implied(odds: Triple = ODDS, finite: bool = True) -> list[Column]:
     """The market's probabilities with the margin taken out proportionally; null without a full quote."""
-    margin = overround(odds)
+    margin = overround(odds, finite)
     return [F.try_divide(F.try_divide(F.lit(1.0), price), margin) for price in odds]
 
 

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickcast.errors import refuse_rows
-from kickcast.functions.matches import LEAGUE, instant, is_played
+from kickcast.functions.matches import LEAGUE, SIDES, instant, is_played
 from kickcast.models import goal_model, logistic
 from kickcast.models.calibration import CalibratedTrees, calibration_effect
 from kickcast.models.goal_model import HALF_LIFE_DAYS, FitSettings, GoalModels
+from kickcast.models.laplace import PRIORS
 from kickcast.operators import model_checks
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
 from kickcast.operators.guards import day_after_last_kickoff
-from kickcast.operators.samples import DRAW, SAMPLE, Traces
+from kickcast.operators.samples import DRAW, SAMPLE, Traces, with_promotion
 from kickcast.session import materialize
 from kickcast.sources.reports import TREE_RELIABILITY
 from kickcast.sources.serving import SAMPLE_DDL
@@ -36,7 +37,6 @@ GOAL_SAMPLES = Table(
 )
 
 STRENGTH_FIT = FitSettings(n_draws=1000, keep_samples=True)
-PRIOR_DRAWS = 200
 
 
 def split_at(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -65,44 +65,58 @@ def fit_league_strengths(
     cutoff: datetime | None = None,
     half_life_days: float = HALF_LIFE_DAYS,
     settings: FitSettings = STRENGTH_FIT,
+    promoted: DataFrame | None = None,
 ) -> GoalModels:
     """Fit each league's goal model on all its results, and save its samples and convergence verdict.
 
     The cutoff defaults to a day after the league's last result. A result at or after it raises ``LeakageError``.
+    The teams whose ``team_id`` is in ``promoted`` share a scoring penalty in their league.
     """
     results = fixtures.where(is_played())
     leagues = materialize(_league_fits(results, cutoff, half_life_days))
-    models = goal_model.fit(results.join(leagues, "league_id"), _GOAL_FIT, settings=settings)
+    models = goal_model.fit(results.join(leagues, "league_id"), _GOAL_FIT, settings=settings, promoted=promoted)
     with Store(fixtures.sparkSession, model_dir).commit() as commit:
         commit.write_all({GOAL_FITS: models.verdicts(), GOAL_SAMPLES: models.samples()})
     return models
 
 
+def learn_promoted_penalty(fixtures: DataFrame, promoted: DataFrame, model_dir: str) -> DataFrame:
+    """Per league, what the results say about the penalty of the ``promoted`` teams, and on how many they rest.
+
+    Where none of them has played, the penalty keeps its prior.
+    """
+    promoted = promoted.select("team_id", F.lit(True).alias("is_promoted")).distinct()
+    flagged = with_promotion(fixtures.where(is_played()), promoted)
+    teams = F.array_compact(F.array(*(F.when(F.col(f"{side}_promoted"), F.col(f"{side}_team_id")) for side in SIDES)))
+    counts = flagged.select("league_id", F.posexplode(teams).alias("place", "team_id")).groupBy("league_id").agg(
+        F.count_distinct("team_id").alias("n_promoted"), F.count_if(F.col("place") == 0).alias("n_matches")
+    )
+    prior = dict(zip(("penalty_mean", "penalty_sd"), PRIORS["promoted_penalty"]))
+    fits = fit_league_strengths(fixtures, model_dir, promoted=promoted).league_parameters()
+    return fits.join(counts, "league_id", "left").select(*counts.columns, *prior).fillna(prior).fillna(0)
+
+
 def check_goal_models(fixtures: DataFrame, teams: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Fit each league's goal model and put it through the checks that a supplied trace has to pass.
 
-    Gives the goals per match that the priors imply, the largest gap of the scoreline check and the defence sign.
+    Gives the exact goals per match that the priors imply for a league of its size, the largest gap of the
+    scoreline check and the defence sign, each with its verdict.
     """
     results = fixtures.where(is_played())
     leagues = materialize(_league_fits(results, None, half_life_days))
-    training = results.join(leagues, "league_id")
-    fitted = goal_model.fit(training, LEAGUE, settings=FitSettings(keep_samples=True))
-    # A fit that knows the teams but has no training match draws from the priors.
-    untrained = goal_model.fit(training.limit(0), LEAGUE, training, FitSettings(PRIOR_DRAWS, keep_samples=True))
-    posteriors, priors = _as_traces(fitted, leagues), _as_traces(untrained, leagues)
-    checks = [
-        model_checks.goal_rate_check(priors, fixtures, teams),
+    fitted = goal_model.fit(results.join(leagues, "league_id"), LEAGUE, settings=FitSettings(keep_samples=True))
+    posteriors, report = _as_traces(fitted, leagues), fitted.verdicts()
+    for check in (
         model_checks.largest_scoreline_gaps(posteriors, fixtures, teams),
         model_checks.defence_sign_check(posteriors, fixtures),
-    ]
-    report = fitted.verdicts()
-    for check in checks:
+    ):
         report = report.join(check.withColumnRenamed("fit_id", "league_id"), "league_id")
+    prior_goals = goal_model.prior_goals_per_match(F.col("n_teams"))
     return report.select(
         "league_id",
         "status",
-        F.col("mean_goals_per_match").alias("prior_goals_per_match"),
-        F.col("p_six_plus").alias("prior_p_six_plus"),
+        prior_goals.alias("prior_goals_per_match"),
+        prior_goals.between(*model_checks.PLAUSIBLE_GOALS).alias("prior_ok"),
         "max_scoreline_gap",
         "scorelines_ok",
         "spearman",

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import AbstractContextManager
+from dataclasses import replace
 from itertools import chain, repeat
 from pathlib import Path
 from unittest import mock
@@ -11,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kickcast.models import goal_model
 from kickcast.sources import filesystem
 from kickcast.sources.tables import SCHEMAS
 
@@ -26,6 +29,12 @@ def stop_before_commit(after: int = 0) -> AbstractContextManager:
     return mock.patch.object(filesystem, "create_marker", wraps=filesystem.create_marker, side_effect=effects)
 
 
+def unconverged_fit(*arguments, **options) -> goal_model.GoalModels:
+    """A goal fitter whose weights are always worth too few draws."""
+    models = goal_model.fit(*arguments, **options)
+    return replace(models, fits=models.fits.withColumn("importance_ess", F.lit(3.0)))
+
+
 def column(rows: DataFrame, name: str) -> list:
     """The sorted values of one column."""
     return sorted(row[name] for row in rows.select(name).collect())
@@ -33,6 +42,8 @@ def column(rows: DataFrame, name: str) -> list:
 
 def data_dir(scale: str) -> str:
     """The folder of the given tables at one scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

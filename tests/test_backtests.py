@@ -1,5 +1,7 @@
 """The backtests, from season files to their reports."""
 
+import math
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -15,7 +17,9 @@ from kickcast.sources import raw_folder, reports
 from kickcast.sources.store import Store
 from tests import brute_force
 from tests.builders import as_csv, day, fixture, frame, league, season_file
-from tests.support import column
+from tests.support import column, unconverged_fit
+
+FEW_TREES = partial(CalibratedTrees.fit, settings=BoostSettings(n_iterations=2))
 
 
 def land(spark, folder, matches, extra_line=b""):
@@ -30,9 +34,9 @@ def land(spark, folder, matches, extra_line=b""):
     return [str(folder / name) for name in ("raw", "cache", "report")]
 
 
-def slow_baseline(earlier, rows):
+def slow_baseline(earlier, rows, features=FEATURES):
     return brute_force.logistic_probabilities(
-        earlier[list(FEATURES)].to_numpy(), earlier.outcome.to_numpy(), rows[list(FEATURES)].to_numpy(float)
+        earlier[list(features)].to_numpy(float), earlier.outcome.to_numpy(), rows[list(features)].to_numpy(float)
     )
 
 
@@ -98,14 +102,44 @@ def test_tuning_never_sees_the_test_season_even_when_they_overlap(spark):
     matches[11]["kickoff_utc"] = day(2000)
 
     def spy(rows):
-        seen.append(sorted(rows.select("match_id", *FEATURES).collect()))
-        return CalibratedTrees.fit(rows, settings=BoostSettings(n_iterations=2))
+        for cohort in (0, 1):
+            seen.append(sorted(rows.where(f"cohort = {cohort}").select("match_id", *FEATURES).collect()))
+        return FEW_TREES(rows)
 
     comparison.compare_models(frame(spark, "fixtures", matches), fit_trees=spy)
-    tuning, testing = sorted(seen, key=len)
+    tuning, testing = seen
     without_test_season = result_features(frame(spark, "fixtures", matches[:24])).where("season = '2020-21'")
-    assert tuning == sorted(without_test_season.select("match_id", *FEATURES).collect())
-    assert [row.match_id for row in testing] == [match["match_id"] for match in matches[:24]]
+    assert tuning == sorted(without_test_season.select("match_id", *FEATURES).collect())[:11]
+    assert [row.match_id for row in testing] == [match["match_id"] for match in matches[:11] + matches[12:24]]
+
+
+def test_pooled_trees_see_nothing_from_a_leagues_cutoff_on_and_fits_are_reported(spark, tmp_path, caplog):
+    later = [{**match, "kickoff_utc": match["kickoff_utc"] + timedelta(days=1100)} for match in league(2, 4, 3)]
+    later[-1]["odds_home"], sizes = "inf", []
+
+    def spy(rows):
+        sizes.extend(rows.groupBy("cohort", "league_id").count().collect())
+        return FEW_TREES(rows)
+
+    raw, cache, report = land(spark, tmp_path, [*league(1, 4, 3), *later])
+    table = history.compare(spark, None, raw, cache, report, fit_goals=unconverged_fit, fit_trees=spy)
+    assert sorted(sizes) == [(0, 1, 12), (1, 1, 12), (1, 2, 12), (2, 1, 24), (3, 1, 24), (3, 2, 24)]
+    assert column(table, "n") == [12] * 10
+    assert column(Store(spark, report).read(reports.COMPARISON_FITS), "reasons") == ["importance_ess"] * 4
+    assert "4 fits did not converge" in caplog.text
+    with pytest.raises(DataError, match="no season can be held out"):
+        history.compare(spark, ["2020-21"], raw, cache, report, strict=True)
+
+
+def test_an_infinite_price_counts_and_the_caller_may_choose_the_features(spark):
+    matches = league(1, 4, 2)
+    matches[-1]["odds_away"] = math.inf
+    results = frame(spark, "fixtures", matches)
+    row = walk_forward.baseline_against_market(results, 1, feature_columns=["elo_diff"]).first()
+    earlier, tested = (part for _, part in result_features(results).toPandas().groupby("season"))
+    expected = slow_baseline(earlier, tested, ["elo_diff"])
+    assert (row.n_market, row.market_rps) == (12, pytest.approx(market_rps(tested)))
+    assert row.baseline_rps == pytest.approx(brute_force.rps(expected, tested.outcome))
 
 
 def test_saved_baselines_score_like_fresh_ones(spark, tmp_path):

@@ -1,6 +1,5 @@
 """The goal model against MCMC on its exact posterior, and the jobs that fit it."""
 
-from dataclasses import replace
 from datetime import timedelta
 from math import inf
 
@@ -8,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kickcast.errors import LeakageError
+from kickcast.errors import DataError, LeakageError
 from kickcast.functions.goals import LOW_SCORES
 from kickcast.functions.matches import PAIRING, instant
 from kickcast.models import goal_model, laplace
@@ -17,11 +16,12 @@ from kickcast.operators import posterior
 from kickcast.operators.gate import ESS_FLOOR
 from kickcast.operators.samples import SAMPLE
 from kickcast.plans import half_life, preseason, training
+from kickcast.plans.fit_checks import sign_checked
 from kickcast.sources import reports, serving
 from kickcast.sources.store import Store
 from tests import brute_force
 from tests.builders import day, fixture, frame, league
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, unconverged_fit
 
 MATCHES = league(1, 6, 1)
 TEAM_IDS = list(range(100, 106))
@@ -67,7 +67,8 @@ def test_strengths_agree_with_mcmc_and_the_fit_is_saved(spark, tmp_path):
         np.testing.assert_allclose(found[name], exact[name].mean(), atol=0.015)
     store = Store(spark, tmp_path)
     assert column(store.read(training.GOAL_FITS), "status") == ["ok", "ok"]
-    assert store.read(training.GOAL_SAMPLES).count() == 2 * training.STRENGTH_FIT.n_draws
+    spreads = column(store.read(training.GOAL_SAMPLES), "sigma_att")
+    assert len(spreads) == 2 * training.STRENGTH_FIT.n_draws and len(set(spreads)) > 0.8 * len(spreads)
 
 
 def test_training_at_the_cutoff_is_refused(spark, tmp_path):
@@ -99,12 +100,9 @@ def test_preseason_forecast_agrees_with_mcmc_for_a_promoted_team_and_stays_locke
 
 
 def test_a_preseason_fit_that_failed_stores_only_its_run(spark, tmp_path, caplog):
-    def unconverged(*arguments):
-        models = goal_model.fit(*arguments)
-        return replace(models, fits=models.fits.withColumn("importance_ess", F.lit(3.0)))
-
-    fixtures = frame(spark, "fixtures", [*MATCHES, fixture(400, 100, 101, season="2021-22")])
-    assert column(preseason.lock_forecast(fixtures, tmp_path, fit_goals=unconverged), "p_home") == [None]
+    fixtures = frame(spark, "fixtures", [*MATCHES, fixture(400, 100, 106, season="2021-22")])
+    (row,) = preseason.lock_forecast(fixtures, tmp_path, fit_goals=unconverged_fit).collect()
+    assert (row.p_home, row.home_promoted, row.away_promoted) == (None, False, True)
     store = Store(spark, tmp_path)
     assert column(store.read(serving.RUNS), "reasons") == ["importance_ess"] and "1 runs were gated" in caplog.text
     assert store.read(serving.FORECASTS).isEmpty() and store.read(serving.TEAM_STRENGTHS).isEmpty()
@@ -147,4 +145,38 @@ def test_a_fitted_model_passes_its_checks(spark):
     fixtures, teams = frame(spark, "fixtures", league(1, 8, 4)), frame(spark, "teams", [])
     (report,) = training.check_goal_models(fixtures, teams).collect()
     assert report.status == "ok" and report.scorelines_ok and report.spearman < -0.5
-    assert 1.5 < report.prior_goals_per_match < 4.5
+    # exp(0.3 + 0.25 ** 2 / 2) * (1 + exp(0.2 + 0.15 ** 2 / 2)) / (1 - 0.25 * 7 / 8)
+    assert report.prior_goals_per_match == pytest.approx(3.9847, abs=1e-4) and report.prior_ok
+
+
+def test_a_search_reports_failed_fits_and_replaces_its_earlier_report(spark, tmp_path, caplog):
+    with pytest.raises(DataError, match="no season can be held out"):
+        half_life.tune(frame(spark, "fixtures", league(1, 4, 3)), tmp_path, strict=True)
+    store = Store(spark, tmp_path)
+    assert column(store.read(reports.SHORT_LEAGUES), "league_id") == [1]
+    longer = frame(spark, "fixtures", league(1, 4, 4))
+    half_life.tune(longer, tmp_path, [60, inf], strict=True, fit_goals=unconverged_fit)
+    assert store.read(reports.SHORT_LEAGUES).isEmpty() and "2 fits did not converge" in caplog.text
+    assert column(store.read(reports.HALF_LIFE_FITS).where("status = 'gated'"), "half_life_days") == [60, inf]
+
+
+def test_a_fit_with_the_wrong_defence_sign_stops_publication(spark, tmp_path):
+    def inverted(matches, *arguments):
+        swapped = {"home_goals": F.col("away_goals"), "away_goals": F.col("home_goals")}
+        return goal_model.fit(matches.withColumns(swapped), *arguments)
+
+    fixtures = frame(spark, "fixtures", [*MATCHES, fixture(400, 100, 101, season="2021-22")])
+    with pytest.raises(DataError, match="^1 fits"):
+        preseason.lock_forecast(fixtures, tmp_path, fit_goals=sign_checked(inverted))
+    assert Store(spark, tmp_path).read(serving.RUNS).isEmpty()
+    assert preseason.lock_forecast(fixtures, tmp_path, fit_goals=sign_checked(goal_model.fit)).first().p_home > 0
+
+
+def test_the_promoted_penalty_is_learnt_from_results_like_by_mcmc(spark, tmp_path):
+    fixtures = frame(spark, "fixtures", [*MATCHES, fixture(1, 1, 2, (1, 0), league_id=2)])
+    flagged = spark.createDataFrame([(100,), (100,), (101,), (999,)], "team_id long")
+    learnt, unflagged = sorted(training.learn_promoted_penalty(fixtures, flagged, tmp_path).collect())
+    cutoff = MATCHES[-1]["kickoff_utc"] + timedelta(days=1)
+    exact = brute_force.goal_posterior(MATCHES, weights(cutoff), TEAM_IDS, promoted=[100, 101])["offset"][:, 0]
+    assert learnt == (1, 2, 18, pytest.approx(exact.mean(), abs=0.015), pytest.approx(exact.std(), rel=0.1))
+    assert learnt.penalty_mean > -0.18 and unflagged == (2, 0, 0, -0.2, 0.15)
