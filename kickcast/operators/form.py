@@ -12,6 +12,8 @@ from kickcast.operators.ordering import by_group_size, fill_forward, numbered, w
 FORM_WINDOW = 5
 FORM = ("gf_roll", "ga_roll", "pts_roll")
 FORM_FEATURES = tuple(f"{side}_{name}" for side in SIDES for name in FORM)
+XG_FORM = ("xg_for_roll", "xg_against_roll")
+XG_FEATURES = tuple(f"{side}_{name}" for side in SIDES for name in XG_FORM)
 
 # A team's order of play: by kickoff, then home before away, then by match.
 _ORDER = ("kickoff_utc", "is_away", "match_id")
@@ -92,9 +94,36 @@ def expected_goals_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFr
     return rolled.select("match_id", "side", "team_id", "n_reported", "xg_for_roll", "xg_against_roll")
 
 
+def expected_goals_features(fixtures: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """The means of :func:`expected_goals_form` side by side for each ``match_id``, played or not.
+
+    An unplayed fixture gets those after the last result that kicked off strictly before it.
+    """
+
+    def means(ordered: WindowSpec) -> dict[str, Column]:
+        frames = {"before": _last_matches(ordered, window, -1), "after": _last_matches(ordered, window, 0)}
+        return {
+            moment: F.when(F.col("played"), F.struct(*(_mean(name, frame).alias(name) for name in XG_FORM)))
+            for moment, frame in frames.items()
+        }
+
+    def roll(sides: DataFrame, split: bool) -> DataFrame:
+        rolled = with_trailing(sides, [*TEAM, "played"], _ORDER, window, means, split)
+        known = fill_forward(rolled, TEAM, ["kickoff_utc", "played", *_ORDER[1:]], "after", split)
+        return _by_match(known.withColumn("form", F.coalesce("before", "after")).select("*", "form.*"), MATCH, XG_FORM)
+
+    marked = fixtures.withColumn("played", is_played())
+    sides = both_sides(marked, [*MATCH, "kickoff_utc", "played"], {"xg": ("xg_for", "xg_against")})
+    return by_group_size(sides, LEAGUE, roll, sized_by=fixtures).drop("league_id")
+
+
+def _mean(name: str, frame: WindowSpec) -> Column:
+    return F.avg(name.removesuffix("_roll")).over(frame)
+
+
 def _with_means(sides: DataFrame, window: int, until: int, split: bool, keys: Sequence[str] = TEAM) -> DataFrame:
     def means(ordered: WindowSpec) -> dict[str, Column]:
-        return {name: F.avg(name.removesuffix("_roll")).over(_last_matches(ordered, window, until)) for name in FORM}
+        return {name: _mean(name, _last_matches(ordered, window, until)) for name in FORM}
 
     return with_trailing(sides, keys, _ORDER, window, means, split)
 
@@ -105,10 +134,10 @@ def _last_matches(ordered: WindowSpec, window: int, until: int) -> WindowSpec:
     return ordered.rowsBetween(until - window + 1, until)
 
 
-def _by_match(sides: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+def _by_match(sides: DataFrame, match_columns: Sequence[str], names: Sequence[str] = FORM) -> DataFrame:
     form = [
         F.max(F.when(F.col("is_away") == (side == "away"), F.col(name))).alias(f"{side}_{name}")
         for side in SIDES
-        for name in FORM
+        for name in names
     ]
     return sides.groupBy(*match_columns).agg(*form)
