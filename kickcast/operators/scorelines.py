@@ -27,40 +27,40 @@ def with_goal_masses(rates: DataFrame, max_goals: int, tau_floor: float | None)
     """
     if max_goals < 2:
         raise ValueError(f"the grid must reach at least two goals, not {max_goals}")
-    marginals = {
+    masses = {
         f"_{side}_{goals}": mass
         for side in SIDES
         for goals, mass in enumerate(poisson_masses(f"lambda_{side}", max_goals))
     }
-    home, away = _marginals(max_goals)
+    home, away = marginals(max_goals)
     shifts = {f"_shift_{i}_{j}": home[i] * away[j] * (low_score_factor(i, j, tau_floor) - 1) for i, j in LOW_SCORES}
     mass = total(home) * total(away) + total(map(F.col, shifts))
-    return rates.withColumns(marginals).withColumns(shifts).withColumn("_mass", mass)
+    return rates.withColumns(masses).withColumns(shifts).withColumn("_mass", mass)
 
 
 def cell(home_goals: int, away_goals: int) -> Column:
     """The probability of one scoreline; null if the grid has no mass."""
     mass = F.col(f"_home_{home_goals}") * F.col(f"_away_{away_goals}")
     if (home_goals, away_goals) in LOW_SCORES:
-        mass += _shift(home_goals, away_goals)
+        mass += shift(home_goals, away_goals)
     return F.try_divide(mass, "_mass")
 
 
 def markets(max_goals: int = MAX_GOALS) -> dict[str, Column]:
     """Win, draw, over 2.5 goals, both teams to score and each side's clean sheet, by column name."""
-    home, away = _marginals(max_goals)
+    home, away = marginals(max_goals)
 
     def outscores(winner: Sequence[Column], loser: Sequence[Column]) -> Column:
         return total(mass * fewer for mass, fewer in zip(winner[1:], accumulate(loser)))
 
     masses = (
-        outscores(home, away) + _shift(1, 0),
-        total(h * a for h, a in zip(home, away)) + _shift(0, 0) + _shift(1, 1),
-        outscores(away, home) + _shift(0, 1),
+        outscores(home, away) + shift(1, 0),
+        total(h * a for h, a in zip(home, away)) + shift(0, 0) + shift(1, 1),
+        outscores(away, home) + shift(0, 1),
         total(home[goals] * total(away[3 - goals :]) for goals in range(3)) + total(home[3:]) * total(away),
-        total(home[1:]) * total(away[1:]) + _shift(1, 1),
-        total(home) * away[0] + _shift(0, 0) + _shift(1, 0),
-        total(away) * home[0] + _shift(0, 0) + _shift(0, 1),
+        total(home[1:]) * total(away[1:]) + shift(1, 1),
+        total(home) * away[0] + shift(0, 0) + shift(1, 0),
+        total(away) * home[0] + shift(0, 0) + shift(0, 1),
     )
     return {name: F.try_divide(mass, "_mass") for name, mass in zip(MARKETS, masses, strict=True)}
 
@@ -83,7 +83,7 @@ def scoreline_grid(
 
 def grid_lines(rates: DataFrame, keys: Sequence[str], max_goals: int, tau_floor: float | None) -> DataFrame:
     """The grid as one row per ``home_goals``, with the cells in :func:`line_columns`: cheap to average."""
-    home, away = _marginals(max_goals)
+    home, away = marginals(max_goals)
     lines = with_goal_masses(rates, max_goals, tau_floor).select(
         "*", F.posexplode(F.array(*home)).alias("home_goals", "_home")
     )
@@ -106,10 +106,12 @@ def line_cells(lines: DataFrame, keys: Sequence[str], max_goals: int) -> DataFra
     return lines.select(*keys, "home_goals", cells)
 
 
-def _marginals(max_goals: int) -> tuple[list[Column], list[Column]]:
+def marginals(max_goals: int) -> tuple[list[Column], list[Column]]:
+    """The working columns with the home and with the away side's goal probabilities."""
     home, away = ([F.col(f"_{side}_{goals}") for goals in range(max_goals + 1)] for side in SIDES)
     return home, away
 
 
-def _shift(home_goals: int, away_goals: int) -> Column:
+def shift(home_goals: int, away_goals: int) -> Column:
+    """The working column with the mass that the correction moves into a low score."""
     return F.col(f"_shift_{home_goals}_{away_goals}")
