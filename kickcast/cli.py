@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kickcast.models.goal_model import HALF_LIFE_DAYS
 from kickcast.operators.folds import MIN_TRAIN_SEASONS
 from kickcast.operators.form import FORM_WINDOW
+from kickcast.operators.playouts import N_SEASONS
 from kickcast.operators.samples import Traces
-from kickcast.plans import history
+from kickcast.plans import covariates, history, training_history
+from kickcast.plans.fit_checks import sign_checked
 from kickcast.plans.half_life import HALF_LIFE_GRID, tune
-from kickcast.plans.preseason import lock_forecast
-from kickcast.plans.publication import publish_traces
+from kickcast.plans.preseason import fit_with_newcomers, lock_forecast
+from kickcast.plans.publication import publish_season_outlooks, publish_traces
+from kickcast.plans.replay import replay_season
 from kickcast.plans.weekly import WeeklyRun
 from kickcast.queries import features, ingest, models, scoring, serving, standings, streams, traces
 from kickcast.session import build_session
@@ -62,7 +66,11 @@ OPTIONS = {
     "--grid": {"type": float, "nargs": "+", "default": HALF_LIFE_GRID, "help": "half-lives to try"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the cutoff in UTC; default: now"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "refuse matches from then on; default: a day after the last"},
-    "--strict": {"action": "store_true", "help": "fail on bad rows instead of reporting them"},
+    "--strict": {"action": "store_true", "help": "fail on bad rows, bad fits or too few seasons"},
+    "--set": {"action": "append", "nargs": "+", "help": "a name and its features; the first set is the base"},
+    "--season": {"help": "a label such as 2024-25; default: each league's last"},
+    "--n-seasons": {"type": int, "default": N_SEASONS, "help": "seasons to play out per trace and setting"},
+    "--seed": {"type": int, "default": 42},
     "--git-sha": {"help": "the code version to record with each run"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: stop when caught up"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most files that one batch takes"},
@@ -86,32 +94,63 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score baseline, goal model, trees, blend and market on each league's last season."""
     folders = args.raw_dir, args.cache_dir, args.report_dir
-    table = history.compare(spark, args.seasons, *folders, args.half_life, args.window, args.refresh)
+    table = history.compare(spark, args.seasons, *folders, args.half_life, args.window, args.refresh, args.strict)
     return table.orderBy("league_id", "rps")
 
 
 def half_life(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search each league's time-decay half-life."""
-    search = tune(Tables(spark, args.data_dir).fixtures, args.report_dir, args.grid, args.min_train_seasons)
+    fixtures = Tables(spark, args.data_dir).fixtures
+    search = tune(fixtures, args.report_dir, args.grid, args.min_train_seasons, args.strict)
     return search.orderBy("league_id", "half_life_days")
 
 
+def feature_sets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Backtest sets of features against each other and against the market."""
+    named = {name: columns for name, *columns in args.set} if args.set else covariates.FEATURE_SETS
+    rows = covariates.result_rows(Tables(spark, args.data_dir), args.cache_dir)
+    table = covariates.backtest_feature_sets(rows, args.report_dir, named, args.min_train_seasons, args.strict)
+    return table.orderBy("league_id", "season", "rps")
+
+
+def replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replay a season with a goal fit every Monday."""
+    return replay_season(Tables(spark, args.data_dir).fixtures, args.report_dir, args.season, args.half_life)
+
+
+def build_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Join season files, fixtures and live results into one training history."""
+    return training_history.build(Tables(spark, args.data_dir), args.raw_dir, args.cache_dir, args.store_dir)
+
+
 def weekly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new results, refit, gate, blend and publish."""
     run_time = args.run_time or datetime.now(UTC)
-    return WeeklyRun(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha, args.half_life).run()
+    job = WeeklyRun(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha, args.half_life)
+    return (replace(job, fit_goals=sign_checked(job.fit_goals)) if args.strict else job).run()
+
+
+def covariate_run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish tree forecasts that also use expected goals, squad values and the schedule."""
+    run_time = args.run_time or datetime.now(UTC)
+    return covariates.forecast_run(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha)
 
 
 def preseason(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a forecast of each league's newest season from before its first kickoff."""
-    return lock_forecast(Tables(spark, args.data_dir).fixtures, args.store_dir, args.git_sha, args.half_life)
+    fit_goals = sign_checked(fit_with_newcomers) if args.strict else fit_with_newcomers
+    return lock_forecast(Tables(spark, args.data_dir).fixtures, args.store_dir, args.git_sha, args.half_life, fit_goals)
 
 
 def publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Gate supplied traces and publish the sound ones."""
-    tables = Tables(spark, args.data_dir)
-    supplied = Traces(tables.fits, tables.fit_draws, tables.team_draws)
-    return publish_traces(supplied, tables.fixtures, tables.teams, args.store_dir)
+    return publish_traces(*_traces_and_tables(Tables(spark, args.data_dir)), args.store_dir)
+
+
+def outlook(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Play out the seasons of supplied traces and publish the outlooks of the sound ones."""
+    inputs = _traces_and_tables(Tables(spark, args.data_dir))
+    return publish_season_outlooks(*inputs, args.store_dir, args.n_seasons, args.seed)
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -137,11 +176,16 @@ _RUN = ("--data-dir", "--store-dir", "--git-sha", "--half-life")
 COMMANDS = {
     load: _HISTORY,
     validate: (*_HISTORY, "--report-dir", "--min-train-seasons", "--window", "--cutoff"),
-    compare: (*_HISTORY, "--report-dir", "--half-life", "--window"),
-    half_life: ("--data-dir", "--report-dir", "--grid", "--min-train-seasons"),
-    weekly: (*_RUN, "--run-time"),
-    preseason: _RUN,
+    compare: (*_HISTORY, "--report-dir", "--half-life", "--window", "--strict"),
+    half_life: ("--data-dir", "--report-dir", "--grid", "--min-train-seasons", "--strict"),
+    feature_sets: ("--data-dir", "--cache-dir", "--report-dir", "--set", "--min-train-seasons", "--strict"),
+    replay: ("--data-dir", "--report-dir", "--season", "--half-life"),
+    build_history: ("--data-dir", "--raw-dir", "--cache-dir", "--store-dir"),
+    weekly: (*_RUN, "--run-time", "--strict"),
+    covariate_run: ("--data-dir", "--store-dir", "--git-sha", "--run-time"),
+    preseason: (*_RUN, "--strict"),
     publish: ("--data-dir", "--store-dir"),
+    outlook: ("--data-dir", "--store-dir", "--n-seasons", "--seed"),
     follow: ("job", "--inbox", "--data-dir", "--store-dir", "--every", "--files-per-batch"),
     query: ("name", "--data-dir", "--strict"),
 }
@@ -169,6 +213,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _traces_and_tables(tables: Tables) -> tuple[Traces, DataFrame, DataFrame]:
+    return Traces(tables.fits, tables.fit_draws, tables.team_draws), tables.fixtures, tables.teams
+
+
 def _stream_job(job: str, tables: Tables, store_dir: str) -> tuple[runner.BatchJob, Callable[[], DataFrame]]:
     """How the job takes in a batch, and how its result is read."""
     store = Store(tables.spark, store_dir)

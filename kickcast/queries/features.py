@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickcast.functions.matches import SEASON, is_played
 from kickcast.functions.probabilities import ODDS
-from kickcast.operators import elo, folds, form, scaling
+from kickcast.operators import elo, folds, form, scaling, schedule
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
 from kickcast.session import materialize, scratch_folder
 from kickcast.sources import squad_values, xg_reports
@@ -58,6 +58,11 @@ def squad_value_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return squad_values.value_deltas(tables.fixtures, valuations)
 
 
+def rest_and_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' days of rest before each fixture, and their kickoffs in the two weeks before it."""
+    return schedule.rest_and_congestion(Tables(spark, data_dir).fixtures)
+
+
 def season_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's seasons in time order, with their cutoffs and their roles in the backtests."""
     return folds.season_folds(_results(spark, data_dir))

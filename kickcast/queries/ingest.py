@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kickcast.functions.matches import GOALS, PAIRING, SEASON, instant
 from kickcast.operators.team_names import reconcile
+from kickcast.plans import training_history
 from kickcast.session import scratch_folder, spread
 from kickcast.sources import raw_folder, result_feed, season_files, xg_reports
 from kickcast.sources.season_cache import SeasonCache, load_history
@@ -41,6 +42,13 @@ def refresh_season_cache(
     return report.select(*SEASON, "file_id", "n_matches", "total_goals", "origin")
 
 
+def build_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the season files, the fixtures and the live results into one history under team ids."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "history")
+    raw_folder.land(tables.season_files, f"{folder}/raw")
+    return training_history.build(tables, f"{folder}/raw", f"{folder}/cache", f"{folder}/output")
+
+
 def season_manifest(
     spark: SparkSession, data_dir: str, seasons: Sequence[str] = NEEDED_SEASONS, strict: bool = False
 ) -> DataFrame:

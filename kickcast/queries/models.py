@@ -10,13 +10,15 @@ from kickcast.functions.probabilities import PROBS
 from kickcast.models import boosting, calibration, logistic
 from kickcast.operators.features import result_features
 from kickcast.operators.forecasts import TREES, final_forecasts
-from kickcast.plans import half_life, history, preseason, training, walk_forward, weekly
+from kickcast.operators.form import XG_FEATURES
+from kickcast.plans import covariates, half_life, history, preseason, replay, training, walk_forward, weekly
 from kickcast.session import scratch_folder
 from kickcast.sources import raw_folder
 from kickcast.sources.tables import Tables
 
 HOLDOUT_FROM = datetime(2025, 7, 1)
 WEEKLY_RUN_TIME = datetime(2026, 3, 9, 6)
+COVARIATE_RUN_TIME = datetime(2026, 1, 5, 6)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
@@ -59,15 +61,26 @@ def fit_team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.strengths().select("league_id", "team_id", *moments, "mu", "home_adv", "rho")
 
 
+def learn_promoted_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from each league's results how much less its teams that are flagged as promoted score."""
+    tables, model_dir = Tables(spark, data_dir), scratch_folder(spark, "models")
+    return training.learn_promoted_penalty(tables.fixtures, tables.teams.where("is_promoted"), model_dir)
+
+
+def replay_weekly_refits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each league's last season with a goal fit every Monday, and score it against the closing odds."""
+    return replay.replay_season(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
+
+
 def fitted_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each league's goal model and run both predictive checks and the defence sign check on it."""
     tables = Tables(spark, data_dir)
     return training.check_goal_models(tables.fixtures, tables.teams)
 
 
-def search_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_half_life(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Choose each league's half-life by refitting the goal model for every candidate and held-out season."""
-    return half_life.tune(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
+    return half_life.tune(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"), strict=strict)
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +88,19 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward.baseline_against_market(Tables(spark, data_dir).fixtures.where(is_played()))
 
 
+def feature_set_backtest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether expected goals, squad values and the schedule improve the baseline, season by season."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "feature-sets")
+    rows = covariates.result_rows(tables, f"{folder}/cache")
+    return covariates.backtest_feature_sets(rows, f"{folder}/report", strict=strict)
+
+
+def covariate_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime = COVARIATE_RUN_TIME) -> DataFrame:
+    """Forecast all remaining fixtures with trees that also know expected goals, squad values and the schedule."""
+    forecasts = covariates.forecast_run(Tables(spark, data_dir), run_time, scratch_folder(spark, "store"))
+    return forecasts.select("match_id", "league_id", "elo_diff", *XG_FEATURES, "value_delta", *PROBS)
+
+
 def label_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that the backtest can expose leakage: feeding it the result makes its RPS collapse."""
     return walk_forward.label_leak_check(Tables(spark, data_dir).fixtures.where(is_played()))

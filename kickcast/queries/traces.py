@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickcast.functions.goals import RATES
 from kickcast.operators import diagnostics, gate, likelihood, model_checks, posterior, samples
 from kickcast.operators.samples import Traces
-from kickcast.plans.publication import publish_traces
+from kickcast.plans.publication import publish_season_outlooks, publish_traces
 from kickcast.session import scratch_folder
 from kickcast.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def weighted_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
 def strength_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's attack and defence as posterior mean and 94% highest-density interval."""
     traces = _posteriors(Tables(spark, data_dir))
-    return traces.restrict(posterior.strength_intervals(traces.team_draws))
+    return posterior.strength_intervals(traces.restrict(traces.team_draws))
 
 
 def posterior_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,10 @@ def goal_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.goal_rate_check(_traces(tables).of_kind("prior"), tables.fixtures, tables.teams)
 
 
-def defence_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def defence_sign_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether a higher fitted defence goes with fewer goals conceded, as it must."""
     tables = Tables(spark, data_dir)
-    return model_checks.defence_sign_check(_posteriors(tables), tables.fixtures)
+    return model_checks.defence_sign_check(_posteriors(tables), tables.fixtures, strict)
 
 
 def rhat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +119,16 @@ def publish_gated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.withColumnRenamed("run_id", "fit_id")
 
 
+def posterior_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play out the rest of each trace's season, with and without parameter uncertainty, and publish the sound ones."""
+    tables = Tables(spark, data_dir)
+    outlooks = publish_season_outlooks(_traces(tables), tables.fixtures, tables.teams, scratch_folder(spark, "store"))
+    return outlooks.select(
+        "fit_id", "with_param_uncertainty", "team_id", "league_id", "season", "published", "p_title", "p_top4",
+        "p_top6", "p_relegation", "exp_points", "points_sd", "points_p10", "points_p90", "exp_position",
+    )
+
+
 def _traces(tables: Tables) -> Traces:
     return Traces(tables.fits, tables.fit_draws, tables.team_draws)
 
