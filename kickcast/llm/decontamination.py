@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kickcast.llm import words
 from kickcast.llm.arrays import by_size, flat_values, list_column, offsets_of, ranges, runs
 from kickcast.llm.corpus import one_row_per_id, saved, texts_of
+from kickcast.operators.joins import broadcast_if_small
 from kickcast.session import spread
 
 SEED_WORDS = 3
@@ -60,7 +61,8 @@ def find_overlaps(
     band = F.floor((F.col("place") - F.col("offset")) / step) * step
     passage = F.struct("item_id", (band - step).alias("start"), (band + 4 * step).alias("stop"))
     proposed = saved(hits.groupBy("doc_id").agg(F.collect_set(passage).alias("passages")), "passages")
-    passages = texts.join(proposed, "doc_id").mapInArrow(
+    suspects = texts.join(broadcast_if_small(proposed.select("doc_id")), "doc_id", "left_semi")
+    passages = suspects.join(proposed.hint("merge"), "doc_id").mapInArrow(
         _cut_passages, "doc_id long, item_id long, start long, passage array<long>"
     )
     aligned = spread(passages.join(items.drop("grams"), "item_id"), "doc_id", "start").mapInArrow(
@@ -93,7 +95,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The rows of ``docs`` in which :func:`find_overlaps` finds no item."""
     docs = one_row_per_id(docs)
     contaminated = find_overlaps(docs, benchmark, **settings).select("doc_id").distinct()
-    return docs.join(saved(contaminated, "contaminated"), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(contaminated), "doc_id", "left_anti")
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, seed_share: float) -> DataFrame:

@@ -23,7 +23,7 @@ from kickcast.llm.arrays import by_size, flat_values, list_column, offsets_of, r
 from kickcast.llm.buckets import Fields, Layout, bucket_count, bucket_of, bucket_of_id, visit
 from kickcast.llm.components import smallest_reachable
 from kickcast.llm.corpus import one_row_per_id, saved, texts_of
-from kickcast.operators.joins import join_summary
+from kickcast.operators.joins import broadcast_if_small, join_summary
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -179,8 +179,8 @@ class JaccardJoin:
 def keep_one_per_component(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their component under :class:`JaccardJoin`."""
     docs = one_row_per_id(docs)
-    kept = JaccardJoin(docs, **settings).components().where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    copies = JaccardJoin(docs, **settings).components().where("doc_id != component_id")
+    return docs.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
 
 def _distinct_pairs(paired: DataFrame) -> DataFrame:

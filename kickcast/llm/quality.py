@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kickcast.llm import text_classifier
 from kickcast.llm.corpus import one_row_per_id, saved
 from kickcast.llm.text_classifier import FAULTS, MAX_TRAINING_ROWS
-from kickcast.operators.joins import join_summary
+from kickcast.operators.joins import broadcast_if_small, join_summary
 
 # The fewest and the most imaginary documents that a prior can weigh.
 _PRIOR_WEIGHT_RANGE = (2.0, 1e6)
@@ -59,8 +59,8 @@ def score_quality(
 def keep_good(docs: DataFrame, labels: DataFrame, host: Column, path: Column, **settings) -> DataFrame:
     """The rows of ``docs`` that :func:`score_quality` keeps."""
     docs = one_row_per_id(docs)
-    kept = score_quality(docs, labels, host, path, **settings).where("keep")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rejected = score_quality(docs, labels, host, path, **settings).where("not keep")
+    return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "left_anti")
 
 
 def with_site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> DataFrame:
