@@ -184,7 +184,10 @@ def keep_one_per_component(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _distinct_pairs(paired: DataFrame) -> DataFrame:
-    return paired.select("a.doc_id", F.col("b.doc_id").alias("other_id")).distinct()
+    """Each pair once, even if different lists proposed it in opposite directions."""
+    ends = F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id")
+    pairs = paired.groupBy(*ends).agg(F.min("a.doc_id").alias("doc_id"), F.max("b.doc_id").alias("other_id"))
+    return pairs.select("doc_id", "other_id")
 
 
 def _labelled(rows: DataFrame, node: str, parents: DataFrame, label: str) -> DataFrame:
