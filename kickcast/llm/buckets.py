@@ -3,6 +3,7 @@
 A record per word of the corpus costs several times its own size as a Spark row. So a task packs its records of
 one bucket into one row of binary columns, Spark groups these rows, and the receiving task reads each column as one
 NumPy array. Callers choose the number of buckets from the size of the corpus, which keeps a bucket's size constant.
+Once the buckets are so many that a task has few records for each, records travel in two hops so that rows stay full.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,6 +21,8 @@ from kickcast.llm.corpus import part_count
 Fields = Mapping[str, np.ndarray]
 
 RECORDS_PER_BUCKET = 2_000_000
+# The most rows that a batch of records is packed into.
+FAN_OUT = 2048
 # Buckets are hashed to tasks, so it takes several per task for the load to even out.
 _BUCKETS_PER_TASK = 3
 
@@ -29,30 +32,53 @@ class Layout:
 
     def __init__(self, **types: type):
         self.types = types
-        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in types)])
+        self.schema = ", ".join(["bucket int", "onward binary", *(f"{name} binary" for name in types)])
 
     def pack(self, buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-        """One row for each bucket that has records."""
+        """Rows for records and their buckets. Buckets beyond ``FAN_OUT`` share rows, which list them as ``onward``."""
+        if len(buckets) and int(buckets.max()) >= FAN_OUT:
+            return self._rows(buckets % FAN_OUT, fields | {"onward": buckets})
+        return self._rows(buckets, fields)
+
+    def reduce(
+        self, packed: DataFrame, n_buckets: int, reducer: Callable[[Fields], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Apply ``reducer`` to the fields of each bucket of ``packed`` rows."""
+
+        def unpack_and_reduce(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([reducer(self._fields(pa.concat_batches(rows.to_batches())))])
+
+        n_tasks = _task_count(n_buckets)
+        if n_buckets > FAN_OUT:
+            lane = F.pmod(F.xxhash64(*self.types), F.lit(-(-n_buckets // FAN_OUT)))
+            first_hop = packed.repartition(n_tasks, "bucket", lane)
+            packed = first_hop.sortWithinPartitions("bucket", *map(F.isnull, self.types))
+            packed = packed.mapInArrow(self._forward, self.schema)
+        return packed.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(unpack_and_reduce, schema)
+
+    def _rows(self, buckets: np.ndarray, fields: Fields) -> pa.RecordBatch:
         order = np.argsort(buckets, kind="stable")
         offsets = run_offsets(buckets[order])
         columns = {"bucket": buckets[order[offsets[:-1]]].astype(np.int32)}
-        for name, kind in self.types.items():
+        for name, kind in ({"onward": np.uint32} | self.types).items():
             if name in fields:
                 columns[name] = binary_column(fields[name].astype(kind, copy=False)[order], offsets)
             else:
                 columns[name] = pa.nulls(len(offsets) - 1, pa.binary())
         return pa.record_batch(columns)
 
-    def reduce(
-        self, packed: DataFrame, n_buckets: int, reducer: Callable[[Fields], pa.RecordBatch], schema: str
-    ) -> DataFrame:
-        """Apply ``reducer`` to the fields of each bucket of ``packed`` rows."""
-
-        def unpack_and_reduce(rows: pa.Table) -> pa.Table:
-            fields = {name: flat_bytes(rows[name].combine_chunks())[0].view(kind) for name, kind in self.types.items()}
-            return pa.Table.from_batches([reducer(fields)])
+    def _fields(self, rows: pa.RecordBatch) -> Fields:
+        return {name: flat_bytes(rows[name])[0].view(kind) for name, kind in self.types.items()}
 
-        return _dealt(packed, n_buckets).groupBy("bucket").applyInArrow(unpack_and_reduce, schema)
+    def _forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repack the records that made their first hop together by their own buckets."""
+        for batch in batches:
+            for rows in runs(batch, *(column.is_null() for column in batch.columns)):
+                if rows["onward"].null_count:
+                    yield rows
+                else:
+                    used = {name: values for name, values in self._fields(rows).items() if len(values)}
+                    yield self._rows(flat_bytes(rows["onward"])[0].view(np.uint32), used)
 
 
 def bucket_count(spark: SparkSession, n_records: int) -> int:
@@ -95,8 +121,9 @@ def visit(
     both = residents.withColumn("_visitor", F.lit(0)).unionByName(
         visitors.withColumn("_visitor", F.lit(1)), allowMissingColumns=True
     )
-    return _dealt(both, n_buckets).sortWithinPartitions("bucket", "_visitor").mapInArrow(meet_all, schema)
+    dealt = both.repartition(_task_count(n_buckets), "bucket")
+    return dealt.sortWithinPartitions("bucket", "_visitor").mapInArrow(meet_all, schema)
 
 
-def _dealt(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.repartition(max(1, n_buckets // _BUCKETS_PER_TASK), "bucket")
+def _task_count(n_buckets: int) -> int:
+    return max(1, n_buckets // _BUCKETS_PER_TASK)

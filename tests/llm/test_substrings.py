@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kickcast.llm import buckets
 from kickcast.llm.substrings import remove_repeats
 from tests.llm import brute_force
 from tests.llm.texts import prose, table
@@ -32,8 +33,9 @@ def test_repeats_are_found_at_every_alignment_to_the_blocks(spark):
     assert_matches_brute_force(spark, dict(enumerate(random.Random(0).sample(texts, len(texts)), -20)), 35)
 
 
-@pytest.mark.parametrize("width", [1, 8])
-def test_other_window_lengths(spark, width):
+@pytest.mark.parametrize(("width", "fan_out"), [(1, buckets.FAN_OUT), (8, 5)], ids=["one word", "in two hops"])
+def test_other_window_lengths(spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(buckets, "FAN_OUT", fan_out)
     rng = random.Random(width)
     texts = {key: " ".join([*rng.choices("aAb", k=rng.randint(0, 60)), f"own{key}"]) for key in range(60)}
     assert_matches_brute_force(spark, texts, width)
