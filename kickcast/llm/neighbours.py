@@ -22,6 +22,7 @@ from kickcast.llm.arrays import flat_values, list_column, offsets_of, ranges, ru
 from kickcast.llm.buckets import Fields, Layout, bucket_count, bucket_of_id, visit
 from kickcast.llm.corpus import one_row_per_id
 from kickcast.llm.forest import Forest
+from kickcast.llm.sampling import sample_by_id
 from kickcast.session import spread
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -116,9 +117,8 @@ def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of at most ``size`` rows. The ids are chosen first, so no task sends more vectors than needed."""
-    chosen = rows.select("vec_id").orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size)
-    table = rows.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
+    """Ids and vectors of at most ``size`` rows."""
+    table = rows.join(sample_by_id(rows.select("vec_id"), "vec_id", size, seed), "vec_id").toArrow().sort_by("vec_id")
     return table["vec_id"].to_numpy(), _matrix(table["embedding"].combine_chunks(), width)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kickcast.llm import words
 from kickcast.llm.arrays import by_size, flat_bytes, flat_values, list_column, offsets_of
 from kickcast.llm.corpus import saved, texts_of
+from kickcast.llm.sampling import sample_by_id
 from kickcast.session import spread
 
 FAULTS = ("low_quality", "toxic")
@@ -68,8 +69,8 @@ def train(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAIN
         (F.min("quality") == 0).cast("int").alias("low_quality"), (F.max("toxic") != 0).cast("int").alias("toxic")
     )
     present = flags.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
-    examples = saved(spread(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "doc_id"), "training-sample")
+    chosen = sample_by_id(present, "doc_id", max_training_rows)
+    examples = saved(spread(texts_of(docs).join(chosen, "doc_id"), "doc_id"), "training-sample")
     candidates = _candidate_terms(examples)
     schema = "doc_id long, low_quality int, toxic int, shape array<double>, terms array<int>"
     rows = examples.mapInArrow(partial(_describe, candidates), schema).toArrow().sort_by("doc_id")
