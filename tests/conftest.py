@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.python.unix.domain.socket.dir": "/tmp",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in one that has summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
