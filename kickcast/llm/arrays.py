@@ -68,3 +68,5 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BY
     """The same rows in batches that hold about ``size`` bytes of ``column``. No row is cut."""
     for batch in batches:
         yield from runs(batch, offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // size)
+    # Workers outlive their task, and Arrow's allocator would keep what this one needed.
+    pa.default_memory_pool().release_unused()

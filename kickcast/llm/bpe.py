@@ -38,6 +38,7 @@ _PLACE_SHIFT = 2 * _ID_BITS
 _RANK_SHIFT = _PLACE_SHIFT + (MAX_FOLDED_BYTES - 1).bit_length()
 _NONE = (1 << _ID_BITS) - 1
 _MAP_SLOTS = 16381
+_BATCH_BYTES = 1 << 20
 
 # A row is a new word, with its bytes or its finished ids, or a text, with the numbers of its words.
 _WORDS_AND_TEXTS = pa.schema(
@@ -192,10 +193,13 @@ def _number_words(
         columns = [given.get(field.name, pa.nulls(size, field.type)) for field in _WORDS_AND_TEXTS]
         return pa.record_batch(columns, _WORDS_AND_TEXTS)
 
-    generation, memo = 0, None
-    for batch in by_size(batches, "text", lexicon.BATCH_BYTES):
-        if memo is None or memo.size > memory_bytes:
-            generation, memo = generation + 1, SegmentMemo(partial(split, Lexicon()))
+    generation, known, memo = 0, Lexicon(), None
+    for batch in by_size(batches, "text", _BATCH_BYTES):
+        if known.size > memory_bytes:
+            generation, known, memo = generation + 1, Lexicon(), None
+        # Splitting a segment again costs far less than folding a word again, so segments are forgotten sooner.
+        if memo is None or memo.lexicon.size > memory_bytes // 4:
+            memo = SegmentMemo(partial(split, known))
         numbers = binary_column(*memo(batch["text"]))
         unseen = new_words.pop()
         yield rows(len(unseen), **_bytes_or_ids(unseen, ranks, unmerged))
@@ -216,7 +220,7 @@ def _bytes_or_ids(words: pa.Array, ranks: Broadcast, unmerged: list[bytes]) -> d
 def _spell_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows arrive in the order in which :func:`_number_words` made them."""
     generation = None
-    for batch in by_size(batches, "numbers"):
+    for batch in by_size(batches, "numbers", _BATCH_BYTES):
         for run in runs(batch, batch["generation"], batch["numbers"].is_valid()):
             if run["generation"][0].as_py() != generation:
                 generation, spellings = run["generation"][0].as_py(), Spellings()

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickcast.llm.arrays import BATCH_BYTES
 from kickcast.session import enable_skew_joins, scratch_folder
 
 SCHEMAS = {
@@ -18,12 +19,20 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def tune_for_text(spark: SparkSession) -> None:
+    """Split hot join keys and hand texts to Python in small batches, unless the session's owner decided otherwise."""
+    enable_skew_joins(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder. It has the columns in ``SCHEMAS`` and may have more."""
-    enable_skew_joins(spark)
+    tune_for_text(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 

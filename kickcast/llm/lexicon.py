@@ -4,17 +4,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from kickcast.llm import words
 from kickcast.llm.arrays import flat_bytes, offsets_of, ranges, run_offsets
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
-# Each batch rehashes all known words, so batches are larger here than elsewhere.
-BATCH_BYTES = 4 << 20
 # New words get rarer as a task goes on, so a task should have about this much text.
 TASK_BYTES = 160 << 20
 # A task forgets its words and starts anew when they take this many bytes.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 24 << 20
 
 _ASCII_SPACE = bytes(value in b" \t\n\v\f\r" for value in range(256))
 # In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
@@ -22,17 +22,33 @@ _WIDE_SPACE_LEADS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 class Lexicon:
-    """Numbers byte strings in the order of their first appearance."""
+    """Numbers byte strings in the order of their first appearance. They are found by hash and then compared."""
 
     def __init__(self):
-        self.known = pa.array([], pa.large_binary())
+        self.known = pa.array([], pa.binary())
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    @property
+    def size(self) -> int:
+        """Bytes of remembered strings."""
+        return self.known.nbytes
 
     def number(self, values: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The number of each value, and the values that are new."""
-        n_known = len(self.known)
-        coded = pa.concat_arrays([self.known, values.cast(pa.large_binary())]).dictionary_encode()
-        self.known = coded.dictionary
-        return coded.indices.to_numpy()[n_known:], self.known[n_known:]
+        """The number of each value, and the values that are new. No value may be empty."""
+        coded = values.cast(pa.binary()).dictionary_encode()
+        data, offsets = flat_bytes(coded.dictionary)
+        hashes = words.hashes(words.Words(data, offsets[:-1], offsets[1:], offsets))
+        numbers, new = np.zeros(len(hashes), np.int32), np.arange(len(hashes))
+        if len(self.known):
+            numbers = self.numbers.take(self.hashes.searchsorted(hashes), mode="clip")
+            new = np.flatnonzero(pc.not_equal(self.known.take(numbers), coded.dictionary))
+        numbers[new], unseen = len(self.known) + np.arange(len(new)), coded.dictionary.take(new)
+        by_hash = new[np.argsort(hashes[new])]
+        places = self.hashes.searchsorted(hashes[by_hash])
+        self.hashes = np.insert(self.hashes, places, hashes[by_hash])
+        self.numbers = np.insert(self.numbers, places, numbers[by_hash])
+        self.known = pa.concat_arrays([self.known, unseen], pa.system_memory_pool())
+        return numbers[coded.indices.to_numpy()], unseen
 
 
 class Spellings:
@@ -63,11 +79,6 @@ class SegmentMemo:
     def __init__(self, translate: Callable[[pa.Array], Ragged]):
         self.translate, self.lexicon, self.spellings = translate, Lexicon(), Spellings()
 
-    @property
-    def size(self) -> int:
-        """Bytes of remembered segments."""
-        return self.lexicon.known.nbytes
-
     def __call__(self, texts: pa.Array) -> Ragged:
         data, text_offsets = flat_bytes(texts)
         cuts = np.sort(np.concatenate([segment_starts(data), text_offsets]))

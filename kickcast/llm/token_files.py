@@ -114,8 +114,8 @@ def _tokenize(
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     token_bytes, memo = _token_bytes(tokenizer), None
-    for batch in by_size(batches, "text", lexicon.BATCH_BYTES):
-        if token_bytes is not None and (memo is None or memo.size > lexicon.MEMORY_BYTES):
+    for batch in by_size(batches, "text"):
+        if token_bytes is not None and (memo is None or memo.lexicon.size > lexicon.MEMORY_BYTES):
             memo = SegmentMemo(partial(_encode_segments, encode_each, token_bytes))
         ids, offsets = (memo or encode_each)(batch["text"])
         ended = list_column(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
@@ -156,8 +156,8 @@ def _write_shards(
         for batch in batches:
             held.append(batch)
             if sum(len(part["token_ids"].values) for part in held) >= shard_tokens:
-                yield pa.concat_batches(held)
-                held = []
+                held = [pa.concat_batches(held)]
+                yield held.pop()
         if held:
             yield pa.concat_batches(held)
 
@@ -165,7 +165,9 @@ def _write_shards(
     for docs in shards():
         part, (ids, offsets) = docs["part"][0].as_py(), flat_values(docs["token_ids"])
         name = f"shards/{part:06d}-{n_blocks:06d}-{uuid.uuid4().hex}.rans"
-        table = FrequencyTable.from_counts(np.bincount(ids))
+        counts = np.zeros(ids.max() + 1, np.int64)
+        np.add.at(counts, ids, 1)
+        table = FrequencyTable.from_counts(counts)
         frames, rows = [MAGIC, _frame(table.symbols.astype("<u4"), table.frequencies.astype("<u4"))], []
         for block in runs(docs, offsets[:-1] // block_tokens):
             place = {"part": np.int32(part), "block": n_blocks, "shard": name, "offset": sum(map(len, frames))}
