@@ -47,7 +47,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     anchors = texts.mapInArrow(partial(_index_and_probe, block_words, n_buckets), _ANCHORS.schema)
     window_starts = saved(_spans_around_repeats(_ANCHORS, anchors, n_buckets, 1 - block_words, 1), "anchor-hits")
     extend = partial(_extend_hits, window_words, n_buckets)
-    extended = texts.join(window_starts, "doc_id").mapInArrow(extend, _WINDOWS.schema)
+    extended = _with_spans(texts, window_starts, "inner").mapInArrow(extend, _WINDOWS.schema)
     return saved(_spans_around_repeats(_WINDOWS, extended, n_buckets, 0, window_words), "repeats")
 
 
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     docs = one_row_per_id(docs.drop("n_words", "n_removed", "spans", "_cut"))
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
     return (
-        docs.join(repeated_spans(docs, window_words), "doc_id", "left")
+        _with_spans(docs, repeated_spans(docs, window_words), "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("_cut", cut("text", "spans"))
         .withColumns({name: F.col("_cut")[name] for name in ("text", "n_words", "n_removed")})
@@ -69,6 +69,11 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     )
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Spans grow with the corpus and compress so well that Spark would misjudge them, so they are never broadcast."""
+    return docs.join(spans.hint("merge"), "doc_id", how)
+
+
 def _spans_around_repeats(layout: Layout, records: DataFrame, n_buckets: int, start: int, stop: int) -> DataFrame:
     """Merge, per document, the ranges from ``start`` to ``stop`` around each place whose key occurs again."""
     repeats = layout.reduce(records, n_buckets, partial(_find_repeats, n_buckets), _PLACES.schema)
