@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from kickcast.llm.arrays import BATCH_BYTES
 from kickcast.session import enable_skew_joins, scratch_folder
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,7 +22,7 @@ def tune_for_text(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder. It has the columns in ``SCHEMAS`` and may have more."""
+    """The table ``<name>.parquet`` of a folder."""
     tune_for_text(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
@@ -58,7 +49,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with a null text read as empty."""
+    """Just ``doc_id`` and ``text``, with a null text read as empty, in a session that is tuned for them."""
+    tune_for_text(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -13,7 +13,6 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,12 @@ from kickcast.llm.sampling import sample_by_id
 from kickcast.session import spread
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
+_PLACED = "leaves array<int>, bucket long"
 _SCORED = Layout(query=np.int64, neighbour=np.int64, score=np.float64)
 _QUERY_BLOCK_ROWS = 1024
 _LEAST_SAMPLE_ROWS_PER_LEAF = 8
+# About the most scores, or probes, that a task holds at once.
+_VALUES_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,15 +76,13 @@ def nearest_neighbours(
     tuning = _sample(queries, settings.tuning_queries, width, settings.seed + 1)
     n_probes = _probes_for_recall(forest, sample, tuning, k, settings.target_recall)
 
-    shared_forest = spark.sparkContext.broadcast(forest)
-    indexed = vectors.mapInArrow(partial(_index, shared_forest, width), f"{vectors.schema.toDDL()}, leaves array<int>")
+    indexed = vectors.mapInArrow(partial(_index, forest, width), f"{vectors.schema.toDDL()}, leaves array<int>")
     leaf_counts = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
     leaf_sizes = np.bincount(leaf_counts["leaf"], leaf_counts["count"], forest.n_leaves).astype(np.int64)
     cells = _Cells(leaf_sizes, forest.depth, settings.cell_rows)
-    shared_cells, placed = spark.sparkContext.broadcast(cells), f"{indexed.schema.toDDL()}, bucket long"
-    residents = indexed.mapInArrow(partial(_place, shared_cells), placed)
-    search = partial(_search, shared_forest, shared_cells, width, n_probes, k)
-    visitors = spread(queries, "vec_id").mapInArrow(search, placed)
+    residents = indexed.mapInArrow(partial(_place, cells), f"{vectors.schema.toDDL()}, {_PLACED}")
+    search = partial(_search, forest, cells, width, n_probes, k)
+    visitors = spread(queries, "vec_id").mapInArrow(search, f"{queries.schema.toDDL()}, {_PLACED}")
 
     cells_per_query = min(cells.count, n_probes * math.ceil(cells.count / forest.n_leaves))
     n_buckets = bucket_count(spark, n_queries * cells_per_query * k)
@@ -140,9 +140,9 @@ def _probes_for_recall(forest: Forest, sample: tuple, queries: tuple, k: int, re
     return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
 
-def _index(forest: Broadcast, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index(forest: Forest, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        leaves = forest.value.leaves_of(_matrix(batch["embedding"], width))
+        leaves = forest.leaves_of(_matrix(batch["embedding"], width))
         yield batch.append_column("leaves", list_column(leaves.ravel(), np.arange(len(batch) + 1) * leaves.shape[1]))
 
 
@@ -155,37 +155,38 @@ def _copies(batch: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray, cells:
     return copies.append_column("leaves", list_column(leaves[order], offsets)).append_column("bucket", cells[firsts])
 
 
-def _place(cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         leaves, offsets = flat_values(batch["leaves"])
         rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
         salts = mix(batch["vec_id"].to_numpy().astype(np.uint64)).astype(np.int64)[rows]
-        yield _copies(batch, rows, leaves, cells.value.first[leaves] + salts % cells.value.parts[leaves])
+        yield _copies(batch, rows, leaves, cells.first[leaves] + salts % cells.parts[leaves])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], values_per_query: int) -> Iterator[pa.RecordBatch]:
+    block_rows = min(_QUERY_BLOCK_ROWS, 1 + _VALUES_PER_STEP // values_per_query)
     for batch in batches:
-        yield from runs(batch, np.arange(len(batch)) // _QUERY_BLOCK_ROWS)
+        yield from runs(batch, np.arange(len(batch)) // block_rows)
 
 
 def _search(
-    forest: Broadcast, cells: Broadcast, width: int, n_probes: int, k: int, batches: Iterator[pa.RecordBatch]
+    forest: Forest, cells: _Cells, width: int, n_probes: int, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sizes = cells.value.leaf_sizes
+    sizes = cells.leaf_sizes
 
     def probed(query: np.ndarray) -> list[int]:
         """The first leaves of the search, and more until they are sure to hold k other rows."""
-        queue = forest.value.search(query)
+        queue = forest.search(query)
         leaves = list(islice(queue, n_probes))
-        while sizes[leaves].sum() <= k * forest.value.n_trees and len(leaves) < len(sizes):
+        while sizes[leaves].sum() <= k * forest.n_trees and len(leaves) < len(sizes):
             leaves.append(next(queue))
         return leaves
 
-    for block in _blocks(batches):
+    for block in _blocks(batches, np.sort(cells.parts)[-n_probes:].sum()):
         found = list(map(probed, _matrix(block["embedding"], width)))
         leaves, rows = np.concatenate(found, dtype=np.int32), np.repeat(np.arange(len(block)), list(map(len, found)))
-        parts = cells.value.parts[leaves]
-        yield _copies(block, rows.repeat(parts), leaves.repeat(parts), ranges(cells.value.first[leaves], parts))
+        parts = cells.parts[leaves]
+        yield _copies(block, rows.repeat(parts), leaves.repeat(parts), ranges(cells.first[leaves], parts))
 
 
 def _rows_by_leaf(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
@@ -200,7 +201,7 @@ def _rerank(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best in the leaves that it probes in one cell."""
     ids, vectors, members = cell["vec_id"].to_numpy(), _matrix(cell["embedding"], width), _rows_by_leaf(cell)
-    for block in _blocks(visitors):
+    for block in _blocks(visitors, max(map(len, members.values()))):
         query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"], width)
         probes, best_scores, found = _rows_by_leaf(block), np.full((len(block), k), -np.inf), []
         for leaf in probes.keys() & members.keys():
