@@ -24,14 +24,20 @@ _START, _END, _HERE = Window.unboundedPreceding, Window.unboundedFollowing, Wind
 
 
 def by_group_size(
-    rows: DataFrame, keys: Names, operator: Callable[..., DataFrame], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Names,
+    operator: Callable[..., DataFrame],
+    sized_by: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``operator(rows, split=...)``, splitting only the groups that are too large for one task.
 
     The other groups reach it partitioned by ``keys``, so all its windows and aggregates share that one shuffle.
-    Finding the large groups takes one pre-aggregated count, over ``sized_by`` if that is cheaper than ``rows``.
+    Finding the large groups takes one pre-aggregated count, over ``sized_by`` if that is cheaper than ``rows``,
+    unless the caller already has each group's ``count`` in ``sizes``.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    if sizes is None:
+        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
     large = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
     found = large.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if not found.num_rows:

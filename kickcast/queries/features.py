@@ -88,7 +88,8 @@ def promoted_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out season's features, filled and standardised by its training seasons alone."""
-    training, held_out = folds.train_and_test(materialize(result_features(Tables(spark, data_dir).fixtures)))
+    rows = materialize(result_features(Tables(spark, data_dir).fixtures))
+    training, held_out = folds.train_and_test(rows, folds.season_folds(rows))
     return scaling.scale_by_group(training, held_out, folds.FOLD, FEATURES).select("match_id", *SEASON, *FEATURES)
 
 
