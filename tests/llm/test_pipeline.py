@@ -3,14 +3,25 @@
 import hashlib
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from kickcast.llm import bpe, queries
 from kickcast.llm.corpus import read_table, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.test_bpe import expected_ids
+from tests.llm.texts import table
 from tests.support import data_dir
 
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "en", "a", 0),
+    *[(3, "hello", "en", None, None)] * 2,
+    (4, "HELLO", None, "a", 5),
+    (5, "again " * 200_000, "en", "a", 0),
+    (None, "no id", "en", "a", 5),
+]
+
 
 def read_texts(name):
     rows = pq.read_table(f"{data_dir('sf0.01')}/{name}.parquet")
@@ -38,6 +49,19 @@ def test_every_stage_acts_on_what_its_predecessor_kept(spark, monkeypatch):
     assert tokens == [(key, own, len(own)) for key, own in zip(sorted(clean), ids)]
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
+def test_every_stage_takes_odd_input(spark, tmp_path, rows):
+    tables = {
+        "documents": (rows, "doc_id long, text string, lang string, source string, n_chars long"),
+        "labels": ([(None, None, None)], "doc_id long, quality int, toxic int"),
+        "benchmark": ([(1, None)], "item_id long, text string"),
+    }
+    for name, content in tables.items():
+        table(spark, *content).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [(1, [], 0), (2, [], 0), (3, [31373], 1)] if rows else []
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == expected
+
+
 def test_the_digest_of_the_kept_words(spark):
     kept = brute_force.words_outside_repeats(read_texts("documents"))
     digests = dict(queries.substring_dedup(spark, data_dir("sf0.01")).select("doc_id", "kept_sha256").collect())
