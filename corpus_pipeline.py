@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
-return the columns of ``docs``.
+return the columns of ``docs``, extra ones included. They leave out rows without an id and keep one row per id. A null
+or empty text is no copy of anything and ends with no token ids. Texts are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
