@@ -1,5 +1,7 @@
 """The logistic baseline, the trees and their calibration, against brute force and on held-out matches."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +12,7 @@ from kickcast.models import boosting, logistic
 from kickcast.models.calibration import CalibratedTrees, calibration_effect, recalibrate
 from kickcast.models.trees import BoostSettings
 from kickcast.queries import models as model_queries
+from kickcast.session import run_together
 from tests import brute_force
 from tests.support import assert_same_rows, data_dir
 
@@ -170,7 +173,8 @@ def test_trees_keep_up_with_the_baseline_on_held_out_matches(spark):
         np.testing.assert_allclose(forecasts[list(PROBS)].sum(axis=1), 1)
         return brute_force.rps(forecasts[list(PROBS)], forecasts.outcome)
 
-    baseline = score(model_queries.logistic_baseline)
+    queries = model_queries.logistic_baseline, model_queries.boosted_outcome, model_queries.calibrated_boosted_outcome
+    baseline, boosted, calibrated = run_together(spark, [partial(score, query) for query in queries])
     assert baseline < 0.22
-    assert score(model_queries.boosted_outcome) <= baseline + 0.005
-    assert score(model_queries.calibrated_boosted_outcome) <= baseline + 0.005
+    assert boosted <= baseline + 0.005
+    assert calibrated <= baseline + 0.005
