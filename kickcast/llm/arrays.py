@@ -1,6 +1,7 @@
 """Moving between Arrow columns and flat NumPy arrays inside a task."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -64,9 +65,16 @@ def runs(batch: pa.RecordBatch, *keys: np.ndarray | pa.Array) -> Iterator[pa.Rec
     return (batch.slice(first, last - first) for first, last in pairwise(cuts))
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Let Arrow and NumPy share one allocator, and hand back what they freed, since a worker outlives its task."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``. No row is cut."""
-    for batch in batches:
-        yield from runs(batch, offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // size)
-    # Workers outlive their task, and Arrow's allocator would keep what this one needed.
-    pa.default_memory_pool().release_unused()
+    with lean_memory():
+        for batch in batches:
+            yield from runs(batch, offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // size)

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.functions.hashing import mix
-from kickcast.llm.arrays import binary_column, flat_bytes, run_offsets, runs
+from kickcast.llm.arrays import binary_column, flat_bytes, lean_memory, run_offsets, runs
 from kickcast.llm.corpus import part_count
 
 Fields = Mapping[str, np.ndarray]
 
-RECORDS_PER_BUCKET = 2_000_000
+RECORDS_PER_BUCKET = 1_000_000
 # The most rows that a batch of records is packed into.
 FAN_OUT = 2048
 # Buckets are hashed to tasks, so it takes several per task for the load to even out.
@@ -46,7 +46,8 @@ class Layout:
         """Apply ``reducer`` to the fields of each bucket of ``packed`` rows."""
 
         def unpack_and_reduce(rows: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([reducer(self._fields(pa.concat_batches(rows.to_batches())))])
+            with lean_memory():
+                return pa.Table.from_batches([reducer(self._fields(pa.concat_batches(rows.to_batches())))])
 
         n_tasks = _task_count(n_buckets)
         if n_buckets > FAN_OUT:

@@ -235,10 +235,10 @@ def _pack_shingles(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 def _rank_shared(n_buckets: int, fields: Fields) -> pa.RecordBatch:
     """Turn shingles of several documents into tokens that sort by rarity, and send them back to their documents."""
     shingles = fields["shingle"]
-    numbers = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    counts = np.bincount(numbers)[numbers]
-    shared = np.flatnonzero(counts > 1)
-    rarity = np.minimum(_RARITY_STEPS_PER_DOUBLING * np.log2(counts[shared]), 255).astype(np.uint64)
+    distinct, counts = np.unique(shingles, return_counts=True)
+    places = pc.index_in(shingles, pa.array(distinct[counts > 1]))
+    shared, counts = np.flatnonzero(places.is_valid()), counts[counts > 1][places.drop_null()]
+    rarity = np.minimum(_RARITY_STEPS_PER_DOUBLING * np.log2(counts), 255).astype(np.uint64)
     tokens = rarity << np.uint64(_HASH_BITS) | shingles[shared] & np.uint64((1 << _HASH_BITS) - 1)
     docs = fields["doc"][shared]
     return _SHARED.pack(bucket_of_id(docs, n_buckets), token=tokens, doc=docs)
