@@ -11,6 +11,7 @@ A block needs only the table, so any task can decode any block.
 """
 
 import json
+import os
 import struct
 import uuid
 import zlib
@@ -104,10 +105,7 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
 def _tokenize(
     definition: Broadcast, match_special_tokens: bool, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = not match_special_tokens
+    tokenizer = _load_tokenizer(definition.value, match_special_tokens)
 
     def encode_each(texts: pa.Array) -> Ragged:
         ids = [found.ids for found in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
@@ -122,6 +120,19 @@ def _tokenize(
         yield batch.drop_columns("text").append_column("token_ids", ended)
 
 
+def _load_tokenizer(definition: str, match_special_tokens: bool) -> Tokenizer:
+    """A tokenizer for one task, which has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = not match_special_tokens
+    # The library never frees a model's word cache, so a worker would grow with every task that it runs.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """How many bytes each id stands for, if the tokenizer is of the kind that never joins across segments."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
