@@ -71,6 +71,18 @@ class JaccardJoin:
         links, ends = self._verified(saved(self._across_components(alone), "candidates")), ("doc_id", "other_id")
         return links.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"), "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the number of other documents that it links with.
+
+        Equal sets are counted through their representative, so this costs no more than :meth:`pairs`.
+        """
+        copies = self.members.groupBy("representative").agg(F.count("*").alias("n_links"))
+        ends = self.pairs().selectExpr("stack(2, doc_id, other_id, other_id, doc_id) as (partner, representative)")
+        near = join_summary(ends, copies, ["representative"]).select("partner", "n_links")
+        equal = copies.withColumn("n_links", F.col("n_links") - 1)
+        totals = equal.union(near).groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+        return join_summary(self.members, totals, ["representative"]).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 

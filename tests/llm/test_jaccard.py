@@ -1,6 +1,7 @@
 """The Jaccard join and connected components against brute force."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -38,6 +39,12 @@ def test_components_and_pairs_equal_brute_force(spark, texts):
     assert sorted(join.pairs().collect()) == sorted(between)
 
 
+def test_link_counts_include_equal_and_near_copies(spark, texts):
+    links = Counter(key for pair in brute_force.jaccard_links(texts) for key in pair)
+    counted = JaccardJoin(table(spark, texts.items())).link_counts()
+    assert sorted(counted.collect()) == [(key, links[key]) for key in sorted(texts)]
+
+
 def test_other_shingle_widths_and_thresholds(spark):
     rng = random.Random(1)
     texts = {key: " ".join(rng.choices("abcdefg", k=rng.randint(1, 14))) for key in range(150)}
@@ -67,7 +74,8 @@ def test_repeated_and_null_ids_and_other_columns(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert JaccardJoin(table(spark, [])).components().collect() == []
+    join = JaccardJoin(table(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
 
 
 def test_the_suffix_filter_never_rejects_a_link():
