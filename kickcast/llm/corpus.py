@@ -71,12 +71,16 @@ def literal(value: list, data_type: str) -> Column:
 
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read it back.
+    """``rows`` as :func:`written` to a new table in the shared folder."""
+    return written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new table and read it back.
 
     Later steps then survive the loss of any executor, so the shuffle files behind the table are released at once.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
