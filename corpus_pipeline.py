@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.llm import bpe, decontamination, jaccard, quality, substrings
-from kickcast.llm.corpus import read_table, saved, tokenizer_file
+from kickcast.llm.corpus import read_table, tokenizer_file
 from kickcast.llm.queries import RANKS_FILE
+from kickcast.llm.stages import run_stages
+from kickcast.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet to ``work_dir`` and read again.
+
+    By default that is a new place in the shared folder. Given the ``work_dir`` of a run that stopped, it goes on
+    after the last stage that was finished there.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir or scratch_folder(spark, "pipeline"))
