@@ -28,10 +28,10 @@ def read_texts(name):
     return dict(zip(rows[0].to_pylist(), rows["text"].to_pylist()))
 
 
-def test_every_stage_acts_on_what_its_predecessor_kept(spark, monkeypatch):
-    outputs, save, folder = [], corpus_pipeline.saved, data_dir("sf0.01")
-    monkeypatch.setattr(corpus_pipeline, "saved", lambda rows, name: outputs.append(save(rows, name)) or outputs[-1])
-    tokens = sorted(corpus_pipeline.run(spark, folder).collect())
+def test_every_stage_acts_on_what_its_predecessor_kept(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    tokens = sorted(corpus_pipeline.run(spark, folder, str(tmp_path)).collect())
+    outputs = [spark.read.parquet(f"{tmp_path}/{name}-*") for name, _ in corpus_pipeline.STAGES]
     assert all(rows.dtypes == read_table(spark, folder, "documents").dtypes for rows in outputs[:-1])
     good, distinct, cut, clean = (dict(rows.select("doc_id", "text").collect()) for rows in outputs[:-1])
 
