@@ -15,12 +15,12 @@ from kickcast.operators.form import FORM_WINDOW
 from kickcast.operators.playouts import N_SEASONS
 from kickcast.operators.samples import Traces
 from kickcast.plans import covariates, history, training_history
-from kickcast.plans.fit_checks import sign_checked
+from kickcast.plans.fit_checks import strictly_checked
 from kickcast.plans.half_life import HALF_LIFE_GRID, tune
-from kickcast.plans.preseason import fit_with_newcomers, lock_forecast
+from kickcast.plans.preseason import PRESEASON_FIT, fit_with_newcomers, lock_forecast
 from kickcast.plans.publication import publish_season_outlooks, publish_traces
 from kickcast.plans.replay import replay_season
-from kickcast.plans.weekly import WeeklyRun
+from kickcast.plans.weekly import GOAL_FIT, WeeklyRun
 from kickcast.queries import features, ingest, models, scoring, serving, standings, streams, traces
 from kickcast.session import build_session
 from kickcast.sources import prediction_log
@@ -127,7 +127,7 @@ def weekly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge new results, refit, gate, blend and publish."""
     run_time = args.run_time or datetime.now(UTC)
     job = WeeklyRun(Tables(spark, args.data_dir), run_time, args.store_dir, args.git_sha, args.half_life)
-    return (replace(job, fit_goals=sign_checked(job.fit_goals)) if args.strict else job).run()
+    return (replace(job, fit_goals=strictly_checked(job.fit_goals, GOAL_FIT)) if args.strict else job).run()
 
 
 def covariate_run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,7 +138,7 @@ def covariate_run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def preseason(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish a forecast of each league's newest season from before its first kickoff."""
-    fit_goals = sign_checked(fit_with_newcomers) if args.strict else fit_with_newcomers
+    fit_goals = strictly_checked(fit_with_newcomers, PRESEASON_FIT) if args.strict else fit_with_newcomers
     return lock_forecast(Tables(spark, args.data_dir).fixtures, args.store_dir, args.git_sha, args.half_life, fit_goals)
 
 

@@ -23,13 +23,15 @@ def no_forecasts(rows: DataFrame) -> DataFrame:
 def fit_each_group(
     rows: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], Mapping[str, Sequence]], model_ddl: str
 ) -> DataFrame:
-    """One row per group: its ``keys`` and the one-value columns that ``fit`` makes of its bounded rows.
+    """For each group, its ``keys`` beside the columns that ``fit`` makes of its bounded rows.
 
     Few bytes cause much work here, so the caller should :func:`spread` the rows first.
     """
 
     def fit_group(group: pa.Table) -> pa.Table:
-        return pa.table({**{name: group[name][:1] for name in keys}, **fit(group)})
+        model = fit(group)
+        first = np.zeros(max(map(len, model.values())), np.int64)
+        return pa.table({**{name: group[name].take(first) for name in keys}, **model})
 
     types = dict(rows.dtypes)
     key_ddl = ", ".join(f"{name} {types[name]}" for name in keys)

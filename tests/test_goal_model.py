@@ -16,7 +16,7 @@ from kickcast.operators import posterior
 from kickcast.operators.gate import ESS_FLOOR
 from kickcast.operators.samples import SAMPLE
 from kickcast.plans import half_life, preseason, training
-from kickcast.plans.fit_checks import sign_checked
+from kickcast.plans.fit_checks import sign_checked, strictly_checked
 from kickcast.sources import reports, serving
 from kickcast.sources.store import Store
 from tests import brute_force
@@ -172,6 +172,33 @@ def test_a_fit_with_the_wrong_defence_sign_stops_publication(spark, tmp_path):
     assert preseason.lock_forecast(fixtures, tmp_path, fit_goals=sign_checked(goal_model.fit)).first().p_home > 0
 
 
+def test_a_fit_that_misses_the_common_scorelines_stops_publication(spark, tmp_path):
+    results = league(1, 10, 3)
+    fixtures = frame(spark, "fixtures", [*results, fixture(9000, 100, 101, season="2030-31", kickoff_utc=day(4000))])
+    # No Poisson model gives 2-1 in a third of all matches.
+    is_rigged = (F.col("match_id") % 3 == 1) & F.col("home_goals").isNotNull()
+    score = {"home_goals": 2, "away_goals": 1}
+    rigged = fixtures.withColumns({name: F.when(is_rigged, n).otherwise(F.col(name)) for name, n in score.items()})
+    fit_goals = strictly_checked(goal_model.fit, preseason.PRESEASON_FIT)
+    with pytest.raises(DataError, match="^1 fits do not reproduce"):
+        preseason.lock_forecast(rigged, tmp_path, fit_goals=fit_goals)
+    assert Store(spark, tmp_path).read(serving.RUNS).isEmpty()
+    assert preseason.lock_forecast(fixtures, tmp_path, fit_goals=fit_goals).first().p_home > 0
+
+
+def test_a_fit_is_the_same_however_many_rows_carry_it(spark, monkeypatch):
+    dated = {"cutoff": instant(day(400)), "half_life_days": F.lit(365.0)}
+    matches = frame(spark, "fixtures", MATCHES).withColumns(dated)
+    targets, settings = matches.select("league_id", "match_id", *PAIRING), FitSettings(50, keep_samples=True)
+    whole = goal_model.fit(matches, ["league_id"], targets, settings)
+    monkeypatch.setattr(goal_model, "VALUES_PER_PART", 40)
+    split = goal_model.fit(matches, ["league_id"], targets, settings)
+    assert whole.parts.count() == split.verdicts().count() == 1 and split.parts.count() > len(MATCHES)
+    assert_same_rows(split.forecast(targets), whole.forecast(targets))
+    assert_same_rows(split.strengths(), whole.strengths())
+    assert split.samples().orderBy("draw_no").collect() == whole.samples().orderBy("draw_no").collect()
+
+
 def test_the_promoted_penalty_is_learnt_from_results_like_by_mcmc(spark, tmp_path):
     fixtures = frame(spark, "fixtures", [*MATCHES, fixture(1, 1, 2, (1, 0), league_id=2)])
     flagged = spark.createDataFrame([(100,), (100,), (101,), (999,)], "team_id long")
