@@ -1,7 +1,5 @@
 """The record syntax of web archives: reading ARC versions 1 and 2, and reading and writing WARC."""
 
-import base64
-import gzip
 import hashlib
 import io
 import re
@@ -9,6 +7,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import product
+from string import ascii_uppercase
 from typing import BinaryIO, NamedTuple
 
 import pyarrow.fs
@@ -23,7 +23,13 @@ _ARC_LINES = {
 }
 _MAX_LINE_BYTES = 1 << 20
 _READ_BYTES = 1 << 20
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+# Whatever follows a gzip member in one read is copied, so reads are hardly larger than a usual member.
+_INFLATE_BYTES = 1 << 13
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_UNSAFE_IN_URL = re.compile(r"[^!-~]")
+_SHA1_DIGEST = re.compile("sha1:[A-Z2-7]{32}")
+_BASE32_PAIRS = list(map("".join, product(ascii_uppercase + "234567", repeat=2)))
 
 
 class Record(NamedTuple):
@@ -34,11 +40,41 @@ class Record(NamedTuple):
     fault: str | None = None
 
 
+class _GzipMembers(io.RawIOBase):
+    """The contents of a series of gzip members, without the work that ``gzip.GzipFile`` does in Python for each."""
+
+    def __init__(self, source: BinaryIO):
+        self.source, self.member, self.pending = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        content = b""
+        while not content:
+            compressed = self.pending or self.source.read(_INFLATE_BYTES)
+            if self.member is None:
+                if not compressed:
+                    return 0
+                # Members may be padded with zeros.
+                if not (compressed := compressed.lstrip(b"\0")):
+                    self.pending = b""
+                    continue
+                self.member = zlib.decompressobj(_GZIP_FORMAT)
+            content, self.pending = self.member.decompress(compressed, len(target)), self.member.unconsumed_tail
+            if self.member.eof:
+                self.member, self.pending = None, self.member.unused_data
+            elif not compressed and not content:
+                raise EOFError("the file ends within a gzip member")
+        target[: len(content)] = content
+        return len(content)
+
+
 @contextmanager
 def open_archive(files: pyarrow.fs.FileSystem, name: str) -> Iterator[BinaryIO]:
     """The bytes of a file, which may be plain or a series of gzip members."""
     with io.BufferedReader(files.open_input_stream(name, compression=None), _READ_BYTES) as raw:
-        yield gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
+        yield io.BufferedReader(_GzipMembers(raw), _READ_BYTES) if raw.peek(2).startswith(b"\x1f\x8b") else raw
 
 
 def read_arc(stream: BinaryIO) -> Iterator[Record]:
@@ -63,7 +99,7 @@ def read_arc(stream: BinaryIO) -> Iterator[Record]:
             elif in_step and line.strip():
                 in_step = False
                 yield Record({}, fault="malformed header line")
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield Record({}, fault="damaged compression")
 
 
@@ -74,16 +110,12 @@ def read_warc(stream: BinaryIO) -> Iterator[Record]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a WARC record cannot start with {line[:40]!r}")
-        lines = []
-        while (line := stream.readline()).strip():
-            lines.append(lines.pop() + b" " + line.strip() if lines and line[:1].isspace() else line.strip())
-        pairs = (line.decode(errors="replace").partition(":") for line in lines)
-        fields = {name.lower(): value.strip() for name, _, value in pairs}
+        fields = _warc_fields(stream)
         block = _read_up_to(stream, int(fields["content-length"]))
         if len(block) < int(fields["content-length"]):
             raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
         promised = fields.get("warc-block-digest", "")
-        if re.fullmatch("sha1:[A-Z2-7]{32}", promised) and promised != digest(block):
+        if _SHA1_DIGEST.fullmatch(promised) and promised != digest(block):
             raise ValueError(f"record {fields.get('warc-record-id')} does not match its digest")
         yield Record(fields, block)
 
@@ -91,13 +123,14 @@ def read_warc(stream: BinaryIO) -> Iterator[Record]:
 def warc_member(fields: Mapping[str, str | None], block: bytes, compression_level: int) -> bytes:
     """One WARC record as a gzip member of its own. Fields without a value are left out."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
-    head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return zlib.compress(b"".join([b"WARC/1.1\r\n", head.encode(), b"\r\n", block, b"\r\n\r\n"]), compression_level, 31)
+    head = "".join([f"{name}: {value}\r\n" for name, value in fields.items() if value is not None])
+    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block), compression_level, _GZIP_FORMAT)
 
 
 def digest(content: bytes) -> str:
     """SHA-1 in the labelled base32 form that WARC tools use."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    bits = int.from_bytes(hashlib.sha1(content).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -108,6 +141,19 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+def _warc_fields(stream: BinaryIO) -> dict[str, str]:
+    """The header fields up to the next blank line. A line that starts with white space continues the one before."""
+    fields, name = {}, ""
+    while line := stream.readline().decode(errors="replace").rstrip():
+        if name and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.lstrip()}".lstrip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.lower()
+            fields[name] = value.lstrip()
+    return fields
+
+
 def _arc_fields(syntax: re.Pattern, line: bytes) -> dict[str, str] | None:
     """The fields of a header line, with the date in WARC's form and the URL made safe for a header."""
     if not (match := syntax.fullmatch(line)):
@@ -118,7 +164,7 @@ def _arc_fields(syntax: re.Pattern, line: bytes) -> dict[str, str] | None:
         date = datetime.fromisoformat(f"{stamp[:8]}T{stamp[8:14]}")
     except ValueError:
         return None
-    url = re.sub(r"[^!-~]", lambda odd: f"%{ord(odd[0]):02X}", fields["url"])
+    url = _UNSAFE_IN_URL.sub(lambda odd: f"%{ord(odd[0]):02X}", fields["url"])
     return fields | {"url": url, "date": f"{date.isoformat()}Z"}
 
 

@@ -5,7 +5,7 @@ digests, Spark decides across all files which are revisits, and the second pass
 """
 
 import hashlib
-import ipaddress
+import socket
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -27,6 +27,7 @@ from kickcast.sources import filesystem
 MIN_REVISIT_BYTES = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_URL_NAMESPACE = uuid.NAMESPACE_URL.bytes
 _TASK_BYTES = 128 << 20
 _BATCH_BYTES = 8 << 20
 _BYTES_PER_ROW = 1000
@@ -128,10 +129,9 @@ def _capture(file: str, record_no: int, record: Record) -> dict:
         return place
     (head, payload), url, date = records.split_http(record.block), record.fields["url"], record.fields["date"]
     payload_digest = records.digest(payload)
-    identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{url} {date} {payload_digest} {file} {record_no}")
     return place | {
         "record_type": "warcinfo" if record_no == 0 else "response" if head else "resource",
-        "record_id": f"<{identity.urn}>",
+        "record_id": _record_id(f"{url} {date} {payload_digest} {file} {record_no}"),
         "url": url,
         "date": date,
         "http_head": head.decode("latin-1"),
@@ -140,6 +140,13 @@ def _capture(file: str, record_no: int, record: Record) -> dict:
     }
 
 
+def _record_id(name: str) -> str:
+    """The name's UUID of version 5 as a URN, without the cost of a ``uuid.UUID`` for every record."""
+    digits = hashlib.sha1(_URL_NAMESPACE + name.encode()).hexdigest()
+    variant = "89ab"[int(digits[16], 16) % 4]
+    return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-5{digits[13:16]}-{variant}{digits[17:20]}-{digits[20:32]}>"
+
+
 def _index_file(source: pyarrow.fs.FileSystem, file: str) -> Iterator[dict]:
     with records.open_archive(source, file) as stream:
         for record_no, record in enumerate(records.read_arc(stream)):
@@ -195,8 +202,8 @@ def _as_warc(capture: dict, record: Record, warc_file: str, original: dict | Non
 def _known_address(text: str) -> str | None:
     """ARC writes ``0.0.0.0`` or a dash for an unknown address, where WARC omits the field."""
     try:
-        return None if ipaddress.ip_address(text).is_unspecified else text
-    except ValueError:
+        return text if any(socket.inet_pton(socket.AF_INET6 if ":" in text else socket.AF_INET, text)) else None
+    except (OSError, ValueError):
         return None
 
 

@@ -1,9 +1,13 @@
 """Converting hand-written ARC files. All captures here, the damaged ones too, are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import io
+import random
+import uuid
 
+import pyarrow.fs
 import pytest
 
 from kickcast.llm import archive_records, warc
@@ -98,3 +102,30 @@ def test_a_changed_warc_block_fails_its_digest():
     record = gzip.decompress(archive_records.warc_member({"WARC-Type": "resource"}, b"payload", 1))
     with pytest.raises(ValueError, match="digest"):
         list(archive_records.read_warc(io.BytesIO(record.replace(b"payload", b"pAyload"))))
+
+
+@pytest.mark.parametrize(
+    ("ending", "last_fault"),
+    [(b"", None), (bytes(20_000), None), (b"no gzip", "damaged compression"), (b"\x1f\x8b\x08", "damaged compression")],
+    ids=["whole", "padded", "followed by other bytes", "cut short"],
+)
+def test_gzip_members_are_read_up_to_any_damage(tmp_path, ending, last_fault):
+    blocks = [b"", random.Random(0).randbytes(100_000), b"x" * 3_000_000, LARGE]
+    members = [version_block(1), b"", *(arc_record(1, b"http://a.example/", block) for block in blocks)]
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(map(gzip.compress, members)) + ending)
+    with archive_records.open_archive(pyarrow.fs.LocalFileSystem(), f"{tmp_path}/a.arc.gz") as stream:
+        _, *found = archive_records.read_arc(stream)
+    assert [record.block for record in found if record.fields] == blocks and found[-1].fault == last_fault
+
+
+def test_a_folded_warc_field_is_joined():
+    record = b"WARC/1.0\r\nNote: one\r\n\t two \r\nContent-Length:  2\r\n\r\nok\r\n\r\n"
+    expected = {"note": "one two", "content-length": "2"}, b"ok", None
+    assert list(archive_records.read_warc(io.BytesIO(record))) == [expected]
+
+
+def test_digests_and_identifiers_equal_those_of_the_standard_library():
+    for name in map(str, range(200)):
+        assert warc._record_id(name) == f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+        stated = archive_records.digest(name.encode()).removeprefix("sha1:")
+        assert base64.b32decode(stated) == hashlib.sha1(name.encode()).digest()
