@@ -5,6 +5,9 @@ template's rarer words with their offsets. A document's occurrences of those wor
 votes for the place where its template would begin. A template is found where enough of its weight agrees on the
 place, within a slack for added and dropped words, and all its key phrases stand there word for word.
 
+The corpus is read once. That pass counts the words and sets aside the texts that have every word of some template's
+key phrases, which are the only ones that can hold a template.
+
 A word is a run of digits, letters A to Z in either case, and characters beyond ASCII. Words count from 0.
 """
 
@@ -16,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickcast.llm.corpus import literal, texts_of
+from kickcast.llm.corpus import literal, saved, texts_of
 from kickcast.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -39,36 +42,7 @@ def find_licenses(
     ``template`` is an index into ``templates``, ``word_no`` the start of its first key phrase, and ``score`` the
     share of its indexed weight that is there. ``text_hash`` tells apart rows that share an id.
     """
-    texts = texts_of(docs)
-    is_ascii = F.octet_length("text") == F.length("text")
-    lowered = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", ascii_uppercase, ascii_lowercase))
-    split = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(lowered).alias("words"))
-    index = _index(docs.sparkSession, templates, _inverse_document_frequencies(split, templates))
-
-    # The outer form keeps the optimizer from splitting each text again just to test that it has words.
-    occurrences = split.select("*", F.posexplode_outer("words").alias("place", "word"))
-    phrase_start = F.col("place") - F.col("phrase_offset")
-    stands = F.when(phrase_start >= 0, F.slice("words", phrase_start + 1, F.array_size("phrase")) == F.col("phrase"))
-    votes = occurrences.join(F.broadcast(index), "word").select(
-        *_ROW,
-        "template",
-        "label",
-        "n_phrases",
-        (F.col("place") - F.col("offset")).alias("begin"),
-        F.struct("offset", "share").alias("posting"),
-        F.when(stands, F.col("phrase_no")).alias("verified"),
-        phrase_start.cast("long").alias("word_no"),
-    )
-    near = Window.partitionBy(*_ROW, "template").orderBy("begin").rangeBetween(-slack_words, slack_words)
-    agreeing = votes.distinct().withColumns(
-        {"postings": F.collect_set("posting").over(near), "phrases": F.collect_set("verified").over(near)}
-    )
-    score = F.aggregate(F.sort_array("postings"), F.lit(0.0), lambda total, posting: total + posting["share"])
-    return (
-        agreeing.where((F.col("verified") == 0) & (F.size("phrases") == F.col("n_phrases")))
-        .select(*_ROW, "template", "label", "word_no", F.round(score, 9).alias("score"))
-        .where(F.col("score") >= min_score)
-    )
+    return _places(_screened(docs, templates), templates, min_score, slack_words)
 
 
 def scan_licenses(
@@ -89,7 +63,9 @@ def scan_licenses(
     def listed(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    places = find_licenses(docs, [*base, *others], **settings)
+    templates = [*base, *others]
+    screened = _screened(docs, templates)
+    places = _places(screened, templates, **settings)
     found = places.groupBy(F.struct(*_ROW).alias("row")).agg(
         F.count(of_base("word_no")).alias("n_base"),
         F.min(of_base("word_no")).alias("first_word"),
@@ -98,31 +74,79 @@ def scan_licenses(
         listed(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    rows = texts_of(docs).select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"),
-        "doc_id",
-        F.size(_words(F.col("text"))).cast("long").alias("n_words"),
-    )
+    rows = screened.select(F.struct(*_ROW).alias("row"), "doc_id", "n_words")
     joined = rows.join(found.hint("rebalance"), "row", "left").drop("row")
     return joined.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def _screened(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each row's ``n_words``, the template words ``present`` in it, and its ``text`` if that may hold a template."""
+    listed = [word for template in templates for word in _template_words(template.text)]
+    if len(listed) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
+    mandatory = [_template_words(" ".join(template.key_phrases) or template.text) for template in templates]
+    present = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(set(listed)))))
+    may_hold = F.exists(
+        literal(mandatory, "array<array<string>>"),
+        lambda words: F.forall(words, lambda word: F.array_contains("present", word)),
+    )
+    split = texts_of(docs).withColumn("words", _words(F.col("text"))).withColumn("present", present)
+    described = split.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.size("words").cast("long").alias("n_words"),
+        "present",
+        F.when(may_hold, F.col("text")).alias("text"),
+    )
+    return saved(described, "licence-candidates")
+
+
+def _places(
+    screened: DataFrame, templates: Sequence[Template], min_score: float = MIN_SCORE, slack_words: int = SLACK_WORDS
+) -> DataFrame:
+    index = _index(screened.sparkSession, templates, _inverse_document_frequencies(screened, templates))
+    split = screened.where(F.col("text").isNotNull()).select(*_ROW, _words(F.col("text")).alias("words"))
+    # The outer form keeps the optimizer from splitting each text again just to test that it has words.
+    occurrences = split.select("*", F.posexplode_outer("words").alias("place", "word"))
+    phrase_start = F.col("place") - F.col("phrase_offset")
+    stands = F.when(phrase_start >= 0, F.slice("words", phrase_start + 1, F.array_size("phrase")) == F.col("phrase"))
+    votes = occurrences.join(F.broadcast(index), "word").select(
+        *_ROW,
+        "template",
+        "label",
+        "n_phrases",
+        (F.col("place") - F.col("offset")).alias("begin"),
+        F.struct("offset", "share").alias("posting"),
+        F.when(stands, F.col("phrase_no")).alias("verified"),
+        phrase_start.cast("long").alias("word_no"),
+    )
+    near = Window.partitionBy(*_ROW, "template").orderBy("begin").rangeBetween(-slack_words, slack_words)
+    agreeing = votes.distinct().withColumns(
+        {"postings": F.collect_set("posting").over(near), "phrases": F.collect_set("verified").over(near)}
+    )
+    score = F.aggregate(F.sort_array("postings"), F.lit(0.0), lambda total, posting: total + posting["share"])
+    return (
+        agreeing.where((F.col("verified") == 0) & (F.size("phrases") == F.col("n_phrases")))
+        .select(*_ROW, "template", "label", "word_no", F.round(score, 9).alias("score"))
+        .where(F.col("score") >= min_score)
+    )
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
 def _template_words(text: str) -> list[str]:
     return re.findall(WORD_PATTERN, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
 
-def _inverse_document_frequencies(split: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
-    listed = [word for template in templates for word in _template_words(template.text)]
-    if len(listed) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
-    vocabulary = sorted(set(listed))
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
+def _inverse_document_frequencies(screened: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+    vocabulary = {word for template in templates for word in _template_words(template.text)}
     # Every document also counts once under the empty word.
-    counts = dict(split.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+    mentions = screened.select(F.explode(F.array_append("present", "")).alias("word"))
+    counts = dict(mentions.groupBy("word").count().collect())
     return {word: 1 + math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
