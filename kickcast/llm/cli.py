@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickcast.llm import bpe, chat, decontamination, jaccard, licenses, quality, substrings, token_files, warc
+from kickcast.llm import bpe, chat, decontamination, jaccard, licenses, pii, quality, substrings, token_files, warc
+from kickcast.llm.collocations import PER_LANGUAGE, mine_collocations
+from kickcast.llm.frequent_phrases import MiningSettings
 from kickcast.llm.neighbours import nearest_neighbours
+from kickcast.llm.whitening import N_COMPONENTS, whiten
 from kickcast.session import build_session
 
 OPTIONS = {
@@ -32,6 +35,11 @@ OPTIONS = {
     "--min-similarity": {"type": float, "default": decontamination.MIN_SIMILARITY},
     "--end-id": {"type": int, "required": True, "help": "token id that ends each document"},
     "--count": {"type": int, "default": 20, "help": "neighbours per query"},
+    "--min-probability": {"type": float, "default": pii.THRESHOLD, "help": "from which a proposed span is redacted"},
+    "--min-count": {"type": int, "default": MiningSettings().min_count, "help": "least occurrences of a phrase"},
+    "--max-words": {"type": int, "default": MiningSettings().max_words, "help": "longest phrase"},
+    "--per-language": {"type": int, "default": PER_LANGUAGE, "help": "phrases to list for each language"},
+    "--components": {"type": int, "default": N_COMPONENTS, "help": "dimensions to keep"},
 }
 
 
@@ -89,6 +97,22 @@ def neighbours(spark: SparkSession, args: Arguments) -> DataFrame:
     return nearest_neighbours(*map(spark.read.parquet, (args.vectors, args.queries)), args.count)
 
 
+def redact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace personal data in the texts by tags."""
+    return pii.redact(spark.read.parquet(args.documents), threshold=args.min_probability)
+
+
+def collocations(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List each language's most strongly bound frequent phrases."""
+    settings = MiningSettings(args.min_count, args.max_words)
+    return mine_collocations(spark.read.parquet(args.documents), args.per_language, settings)
+
+
+def whiten_vectors(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Project vectors on their leading components, each scaled to unit variance."""
+    return whiten(spark.read.parquet(args.vectors), args.components)
+
+
 COMMANDS = {
     filter_quality: ("documents", "labels", "--host", "--path"),
     drop_copies: ("documents", "--shingle-words", "--threshold"),
@@ -100,6 +124,9 @@ COMMANDS = {
     format_chats: ("conversations",),
     convert_arc: ("arc_dir", "warc_dir"),
     neighbours: ("vectors", "queries", "--count"),
+    redact: ("documents", "--min-probability"),
+    collocations: ("documents", "--min-count", "--max-words", "--per-language"),
+    whiten_vectors: ("vectors", "--components"),
 }
 
 

@@ -1,11 +1,13 @@
 """Each operator applied to a folder of corpus tables. Every public function takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickcast.llm import bpe, decontamination, licenses, neighbours, quality, substrings, token_files
-from kickcast.llm.corpus import read_table, tokenizer_file
+from kickcast.llm import bpe, decontamination, licenses, neighbours, pii, quality, substrings, token_files, whitening
+from kickcast.llm.collocations import mine_collocations
+from kickcast.llm.corpus import literal, read_table, tokenizer_file
 from kickcast.llm.jaccard import JaccardJoin
+from kickcast.llm.pii_rules import BASE_RULES
 from kickcast.session import scratch_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -65,3 +67,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold a copy of a benchmark item, exact or edited."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination_report(docs, benchmark)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of base spans by kind, a digest of them, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return pii.find_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, BASE_RULES),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with their count ``a``, that of both parts and that of all words."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_total": "n"}
+    best = mine_collocations(read_table(spark, data_dir, "documents"))
+    return best.withColumnsRenamed(short_names).select("lang", "rank", "phrase", *short_names.values(), "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 32 leading whitened coordinates, on a grid of 64ths, with how white they turn out together.
+
+    From some tens of millions of rows on, a ``deviation`` passes 64 bits and is null; ``wide_deviation`` still has it.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors, grid=whitening.Grid(scale=64, offset=1_000_000))
+    rows = model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        literal(model.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )

@@ -60,3 +60,35 @@ SELECT doc_id, n_words, count(place) AS n_base, min(place) AS first_word, max(pl
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN places USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS listed
+    FROM documents
+),
+windows AS (SELECT lang, unnest([listed[place:place + 4] FOR place IN range(1, len(listed) + 1)]) AS run FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([run[:size] FOR size IN range(1, len(run) + 1)]) AS words FROM windows)
+    GROUP BY ALL HAVING f >= 100
+),
+totals AS (SELECT lang, count(*) AS n FROM windows GROUP BY lang),
+phrases AS (SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM phrases p
+    WHERE NOT EXISTS (
+        FROM phrases longer
+        WHERE longer.lang = p.lang AND len(longer.words) > len(p.words) AND longer.a >= p.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || p.phrase || ' ')
+    )
+),
+scored AS (
+    SELECT c.lang, phrase, a, head.f AS l, tail.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000"""

@@ -79,3 +79,55 @@ def local_alignment_score(item, passage, match: int, mismatch: int, gap: int) ->
             diagonal = cells[row - 1, column - 1] + (match if word == other else mismatch)
             cells[row, column] = max(0, diagonal, cells[row - 1, column] + gap, cells[row, column - 1] + gap)
     return int(cells.max())
+
+
+def phrase_counts(rows, max_words: int = 5) -> dict[str, Counter]:
+    """For each language, how often every run of words occurs within a piece. The empty run counts the words."""
+    counts = defaultdict(Counter)
+    for text, lang in rows:
+        own = counts["und" if lang is None else lang]
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for at in range(len(words)):
+                own.update(words[at : at + size] for size in range(min(max_words, len(words) - at) + 1))
+    return counts
+
+
+def collocations(rows, min_count: int, max_words: int, limit: int, percent: int) -> list[tuple]:
+    """Language, rank, phrase, its count, those of the parts at its weakest cut, all words, and score."""
+    result = []
+    for lang, f in phrase_counts(rows, max_words).items():
+        candidates, scored = {" ".join(run): run for run in f if len(run) > 1 and f[run] >= min_count}, []
+        for phrase, run in candidates.items():
+            holders = (other for text, other in candidates.items() if other != run and f" {phrase} " in f" {text} ")
+            if all(100 * f[other] < percent * f[run] for other in holders):
+                score, k = min((1000 * f[run] * f[()] // (f[run[:k]] * f[run[k:]]), k) for k in range(1, len(run)))
+                scored.append((phrase, f[run], f[run[:k]], f[run[k:]], f[()], score))
+        scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[:limit], 1)]
+    return sorted(result)
+
+
+def passes_luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(reversed(digits))) % 10 == 0
+
+
+def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+    """Kind, start and end of every e-mail address, IP address, card number and international phone number."""
+
+    def digits(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(float, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])

@@ -19,6 +19,9 @@ COMMAND_LINES = {
     "format-chats {conversations}": "formatted",
     "convert-arc {work}/arc {work}/warc": "n_records",
     "neighbours {embeddings} {embeddings} --count 2": "score",
+    "redact {documents} --min-probability 0.8": "text",
+    "collocations {documents} --min-count 20 --max-words 3": "phrase",
+    "whiten-vectors {embeddings} --components 4": "whitened",
 }
 # Made up for the test.
 ARC_FILE = b"filedesc://one.arc 192.0.2.1 20080101000000 text/plain 9\n1 0 test\n\n"

@@ -18,8 +18,9 @@ ODD_TEXTS = [None, "", " \v\n", "One two", "one\tTWO ", "É", "é", "echo " * 36
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
         (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
         (queries.license_scan, queries_sql.LICENSE_BASE_PHRASES),
+        (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["near duplicates", "substrings", "licences"],
+    ids=["near duplicates", "substrings", "licences", "collocations"],
 )
 def test_a_query_equals_its_sql(spark, tmp_path, query, sql):
     given = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet")
