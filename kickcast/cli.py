@@ -2,10 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +14,25 @@ from kickcast.operators.form import FORM_WINDOW
 from kickcast.operators.playouts import N_SEASONS
 from kickcast.operators.samples import Traces
 from kickcast.plans import covariates, history, training_history
+from kickcast.plans.dashboard import Dashboard
 from kickcast.plans.fit_checks import strictly_checked
 from kickcast.plans.half_life import HALF_LIFE_GRID, tune
 from kickcast.plans.preseason import PRESEASON_FIT, fit_with_newcomers, lock_forecast
+from kickcast.plans.production import run_cycle
 from kickcast.plans.publication import publish_season_outlooks, publish_traces
 from kickcast.plans.replay import replay_season
+from kickcast.plans.season_backtest import backtest_seasons
+from kickcast.plans.store_import import import_tables
 from kickcast.plans.weekly import GOAL_FIT, WeeklyRun
 from kickcast.queries import features, ingest, models, scoring, serving, standings, streams, traces
 from kickcast.session import build_session
-from kickcast.sources import prediction_log
+from kickcast.sources.prediction_log import GuardedLog
 from kickcast.sources.season_cache import SeasonCache, load_history
 from kickcast.sources.store import Store
 from kickcast.sources.tables import SCHEMAS, Tables
 from kickcast.streaming import runner
 from kickcast.streaming.blend_drift import LiveDrift
-from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings
+from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings, LiveTable
 
 Arguments = argparse.Namespace
 
@@ -48,10 +51,13 @@ STREAM_INPUTS = {
     "drift": "predictions",
     "season-files": "season_files",
 }
+DASHBOARD_PAGES = ("tables", "forecasts", "team", "gameweek", "match_forecasts", "outlooks", "calibration")
 
 OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": STREAM_INPUTS},
+    "page": {"choices": DASHBOARD_PAGES},
+    "keys": {"nargs": "*", "help": "what the page looks up, such as a slug, or a match id and a variant"},
     "--data-dir": {"required": True, "help": "folder of the input tables"},
     "--raw-dir": {"required": True, "help": "folder of the season files"},
     "--cache-dir": {"required": True, "help": "folder of the season cache"},
@@ -65,6 +71,10 @@ OPTIONS = {
     "--half-life": {"type": float, "default": HALF_LIFE_DAYS, "help": "days; inf for no decay"},
     "--grid": {"type": float, "nargs": "+", "default": HALF_LIFE_GRID, "help": "half-lives to try"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the cutoff in UTC; default: now"},
+    "--run-times": {"type": datetime.fromisoformat, "nargs": "+", "help": "the cutoffs in UTC; default: now"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "stands in for missing creation times; default: now"},
+    "--version": {"type": int, "help": "read the store as it was after so many commits"},
+    "--keep-days": {"type": float, "default": 7.0, "help": "how long a replaced version stays readable"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "refuse matches from then on; default: a day after the last"},
     "--strict": {"action": "store_true", "help": "fail on bad rows, bad fits or too few seasons"},
     "--set": {"action": "append", "nargs": "+", "help": "a name and its features; the first set is the base"},
@@ -130,6 +140,39 @@ def weekly(spark: SparkSession, args: Arguments) -> DataFrame:
     return (replace(job, fit_goals=strictly_checked(job.fit_goals, GOAL_FIT)) if args.strict else job).run()
 
 
+def cycle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the whole Monday workflow, with covariates, market odds and season outlooks, for one week or several."""
+    options = {"git_sha": args.git_sha, "half_life_days": args.half_life, "n_seasons": args.n_seasons}
+    return run_cycle(Tables(spark, args.data_dir), args.run_times or [datetime.now(UTC)], args.store_dir, **options)
+
+
+def season_backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hold pre-season forecasts of past seasons against their real tables."""
+    fixtures = Tables(spark, args.data_dir).fixtures
+    return backtest_seasons(fixtures, args.report_dir, args.min_train_seasons, args.n_seasons, args.seed)
+
+
+def import_store(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load teams, fixtures, runs and predictions into a serving store under its constraints."""
+    load_time = args.load_time or datetime.now(UTC)
+    return import_tables(Tables(spark, args.data_dir), load_time, args.store_dir, args.report_dir)
+
+
+def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read one page of the dashboard from a serving store."""
+    page = getattr(Dashboard(spark, args.store_dir, args.version), args.page)
+    wanted = inspect.signature(page).parameters
+    if len(args.keys) != len(wanted):
+        raise SystemExit(f"{args.page} takes these keys: {', '.join(wanted) or 'none'}")
+    return page(*(parameter.annotation(key) for parameter, key in zip(wanted.values(), args.keys)))
+
+
+def expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give up a store's old versions, and list the folders that can now be deleted."""
+    retired = Store(spark, args.store_dir).expire(timedelta(days=args.keep_days))
+    return spark.createDataFrame([(folder,) for folder in retired], "folder string")
+
+
 def covariate_run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish tree forecasts that also use expected goals, squad values and the schedule."""
     run_time = args.run_time or datetime.now(UTC)
@@ -155,8 +198,12 @@ def outlook(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on the files that arrive in a folder, resuming where it last stopped."""
-    apply_batch, read = _stream_job(args.job, Tables(spark, args.data_dir), args.store_dir)
+    job = _stream_job(args.job, Tables(spark, args.data_dir), args.store_dir)
     stream = runner.read_folder(spark, args.inbox, SCHEMAS[STREAM_INPUTS[args.job]], args.files_per_batch)
+    if isinstance(job, LiveTable):
+        job.follow(stream, args.every).awaitTermination()
+        return job.read()
+    apply_batch, read = (job.take_in, job.summary) if isinstance(job, SeasonCache) else (job.apply, job.read)
     runner.start(stream, apply_batch, f"{args.store_dir}/_stream-{args.job}", args.every).awaitTermination()
     return read()
 
@@ -182,6 +229,11 @@ COMMANDS = {
     replay: ("--data-dir", "--report-dir", "--season", "--half-life"),
     build_history: ("--data-dir", "--raw-dir", "--cache-dir", "--store-dir"),
     weekly: (*_RUN, "--run-time", "--strict"),
+    cycle: (*_RUN, "--run-times", "--n-seasons"),
+    season_backtest: ("--data-dir", "--report-dir", "--min-train-seasons", "--n-seasons", "--seed"),
+    import_store: ("--data-dir", "--store-dir", "--report-dir", "--load-time"),
+    dashboard: ("page", "keys", "--store-dir", "--version"),
+    expire: ("--store-dir", "--keep-days"),
     covariate_run: ("--data-dir", "--store-dir", "--git-sha", "--run-time"),
     preseason: (*_RUN, "--strict"),
     publish: ("--data-dir", "--store-dir"),
@@ -217,23 +269,17 @@ def _traces_and_tables(tables: Tables) -> tuple[Traces, DataFrame, DataFrame]:
     return Traces(tables.fits, tables.fit_draws, tables.team_draws), tables.fixtures, tables.teams
 
 
-def _stream_job(job: str, tables: Tables, store_dir: str) -> tuple[runner.BatchJob, Callable[[], DataFrame]]:
-    """How the job takes in a batch, and how its result is read."""
-    store = Store(tables.spark, store_dir)
+def _stream_job(job: str, tables: Tables, store_dir: str) -> SeasonCache | GuardedLog | LiveDrift | LiveTable:
     match job:
         case "season-files":
-            cache = SeasonCache(tables.spark, store_dir)
-            return cache.take_in, cache.summary
+            return SeasonCache(tables.spark, store_dir)
         case "predictions":
-            append = partial(prediction_log.append_rows, fixtures=tables.fixtures, store=store)
-            return append, partial(prediction_log.verdict_counts, store)
+            return GuardedLog(tables.fixtures, Store(tables.spark, store_dir))
         case "drift":
-            live = LiveDrift(store)
+            return LiveDrift(Store(tables.spark, store_dir))
         case "scores":
-            live = LiveScores(tables.predictions, tables.fixtures, store_dir)
+            return LiveScores(tables.predictions, tables.fixtures, store_dir)
         case "standings":
-            live = LiveStandings(tables.fixtures, store_dir)
+            return LiveStandings(tables.fixtures, store_dir)
         case _:
-            live = LiveRatings(tables.fixtures, store_dir)
-            live.seed()
-    return live.apply, live.read
+            return LiveRatings(tables.fixtures, store_dir)

@@ -1,4 +1,4 @@
-"""The errors that strict modes and leakage guards raise."""
+"""The errors that strict modes, leakage guards and stores raise."""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,14 @@ class LeakageError(DataError):
     """Information from a cutoff or kickoff onwards was about to be used before it."""
 
 
+class ConstraintError(DataError):
+    """A commit would have stored rows that break their table's constraints."""
+
+
+class ConflictError(RuntimeError):
+    """Another writer changed what a commit relied on. Doing its work again may succeed."""
+
+
 def refuse_rows(offenders: DataFrame, what: str, error: type[DataError] = DataError) -> None:
     """Raise ``error`` with the number of ``offenders``, if there are any."""
     count = offenders.count()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import LEAGUE, PAIRING, RESULT, TEAM, by_outcome, is_played
+from kickcast.functions.matches import LEAGUE, PAIRING, RESULT, SIDES, TEAM, by_outcome, is_played
 from kickcast.functions.numeric import quotient
 from kickcast.functions.probabilities import SCORE_TIE
 from kickcast.operators.ordering import by_group_size, mark_best, with_position
@@ -51,7 +51,10 @@ def pre_match_ratings(fixtures: DataFrame, settings: EloSettings = EloSettings()
 
 
 def with_ratings(fixtures: DataFrame, settings: EloSettings, split: bool) -> DataFrame:
-    """Add the columns of :func:`pre_match_ratings` to fixtures."""
+    """Add the columns of :func:`pre_match_ratings` to fixtures.
+
+    They may carry ``home_opening`` and ``away_opening``: the ratings that their teams had before the first of them.
+    """
     step = F.col("steps")[0]
     return _replay(fixtures, [settings], split).select(
         *fixtures.columns,
@@ -94,30 +97,44 @@ def _replay(fixtures: DataFrame, grid: Sequence[EloSettings], split: bool) -> Da
     matches = fixtures.withColumns({"played": is_played(), "score": by_outcome(1.0, 0.5, 0.0)})
     if split:
         return _play_in_blocks(matches, grid)
-    return matches.groupBy(*LEAGUE).applyInArrow(lambda rows: _play(rows, {}, grid), _with_steps(matches).schema)
+
+    def play_league(rows: pa.Table) -> pa.Table:
+        opening = {
+            team: [rating] * len(grid)
+            for side in SIDES
+            if f"{side}_opening" in rows.column_names
+            for team, rating in zip(rows[f"{side}_team_id"].to_pylist(), rows[f"{side}_opening"].to_pylist())
+            if rating is not None
+        }
+        return _play(rows, opening, grid)
+
+    return matches.groupBy(*LEAGUE).applyInArrow(play_league, _with_steps(matches).schema)
 
 
 def _play_in_blocks(matches: DataFrame, grid: Sequence[EloSettings]) -> DataFrame:
     block, team = [*LEAGUE, "block"], [*TEAM, "block"]
     block_no = quotient("position", max_group_rows(matches.sparkSession)).alias("block")
     blocks = materialize(with_position(matches, LEAGUE, _ORDER, split=True).select(*matches.columns, block_no))
-    untouched = F.lit([float(settings.start) for settings in grid])
     carried_over = F.lag("ratings").over(Window.partitionBy(*TEAM).orderBy("block"))
     moved = F.exists(F.zip_with("ratings", "before", lambda new, old: F.abs(new - old)), lambda gap: gap > _SETTLED)
 
     def play_block(rows: pa.Table, teams: pa.Table) -> pa.Table:
         return _play(rows, dict(zip(teams["team_id"].to_pylist(), teams["ratings"].to_pylist())), grid)
 
-    teams = blocks.select(*block, F.explode(F.array(*PAIRING)).alias("team_id")).distinct()
-    opening = materialize(teams.withColumn("ratings", untouched))
+    def untouched(side: str) -> Column:
+        given = F.col(f"{side}_opening") if f"{side}_opening" in matches.columns else F.lit(None)
+        ratings = F.array(*(F.coalesce(given, F.lit(float(settings.start))) for settings in grid))
+        return F.struct(F.col(f"{side}_team_id").alias("team_id"), ratings.alias("ratings"))
+
+    opening = materialize(blocks.select(*block, F.inline(F.array(*map(untouched, SIDES)))).distinct())
     while True:
         # Both sides descend from the same rows, and a cogroup needs their columns to be told apart.
         paired = blocks.groupBy(*block).cogroup(opening.toDF(*opening.columns).groupBy(*block))
         played = materialize(paired.applyInArrow(play_block, _with_steps(blocks).schema))
-        previous = opening.withColumnRenamed("ratings", "before")
-        closing = _closing_ratings(played, block, grid)
-        opening = materialize(closing.withColumn("ratings", F.coalesce(carried_over, untouched)))
-        if opening.join(previous, team).where(moved).isEmpty():
+        previous = opening.select(*team, F.col("ratings").alias("before"))
+        closing = _closing_ratings(played, block, grid).join(previous, team)
+        opening = materialize(closing.withColumn("ratings", F.coalesce(carried_over, "before")))
+        if opening.where(moved).isEmpty():
             return played.drop("block")
 
 

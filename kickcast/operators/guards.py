@@ -10,7 +10,7 @@ from kickcast.errors import LeakageError, refuse_rows
 from kickcast.functions.matches import LEAGUE, instant, is_played, micros_between
 from kickcast.operators.ordering import by_group_size, with_running_totals
 
-ACCEPTED = "accepted"
+ACCEPTED, LATE = "accepted", "late"
 
 
 def day_after_last_kickoff() -> Column:
@@ -70,7 +70,7 @@ def with_kickoff_verdict(forecasts: DataFrame, fixtures: DataFrame, strict: bool
     verdict = (
         F.when(F.col("kickoff_utc").isNull(), "unknown_match")
         .when(F.col("created_at").isNull(), "no_time")
-        .when(F.col("created_at") >= F.col("kickoff_utc"), "late")
+        .when(F.col("created_at") >= F.col("kickoff_utc"), LATE)
         .otherwise(ACCEPTED)
     )
     checked = forecasts.join(fixtures.select("match_id", "kickoff_utc"), "match_id", "left").select(

@@ -1,23 +1,41 @@
 """The serving schema's constraints, checked by query because Parquet enforces none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.numeric import holds
 from kickcast.operators.forecasts import VARIANTS
+from kickcast.operators.joins import join_summary
+
+
+class Deadline(NamedTuple):
+    """A ``rule`` that a time lie strictly before a ``column`` of the row that the reference ``via`` leads to."""
+
+    rule: str
+    via: str
+    column: str
 
 
 @dataclass(frozen=True)
 class Constraints:
-    """One table's rules. ``references`` maps a column to the ``table.column`` that must hold its values."""
+    """One table's rules. ``references`` maps a column to the ``table.column`` that must hold its values.
+
+    Each ``unique`` column is so among the rows that agree in the ``scope`` columns. A store fills nulls with the
+    ``defaults``, which are given the time of the commit, and also enforces the ``deadlines``.
+    """
 
     unique: Sequence[str] = ()
     references: Mapping[str, str] = field(default_factory=dict)
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     required: Sequence[str] = ()
+    scope: Sequence[str] = ()
+    deadlines: Mapping[str, Deadline] = field(default_factory=dict)
+    defaults: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
 
 SERVING_CONSTRAINTS = {
@@ -48,6 +66,46 @@ def violations(
     return reduce(DataFrame.unionByName, reports)
 
 
+def with_faults(
+    rows: DataFrame,
+    rules: Constraints,
+    earlier: Callable[[Sequence[str]], DataFrame],
+    stored: Callable[[str, Mapping[str, str]], DataFrame],
+    offered: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Add to new ``rows`` their ``faults``: the ``column_name`` and ``rule`` of each constraint that they break.
+
+    ``earlier(columns)`` gives the table's rows that they may clash with, and all rows that share a unique value
+    break that rule. ``stored(table, types)`` gives some columns of a table that they refer to, key first. A reference
+    may also lead to an ``offered`` row of the same ``_unit``.
+    """
+    checked, types = rows, dict(rows.dtypes)
+    broken = {(column, "not_null"): F.isnull(column) for column in rules.required}
+    broken |= {(column, "enum"): ~F.col(column).isin(*values) for column, values in rules.allowed.items()}
+    for column in rules.unique:
+        key = [*rules.scope, column]
+        uses = rows.select(*key).union(earlier(key).select(*key)).groupBy(*key).agg(F.count("*").alias(f"_n_{column}"))
+        broken[column, "unique"] = F.col(f"_n_{column}") > 1
+        checked = join_summary(checked, uses.where(broken[column, "unique"]), key, "left")
+    for column, target in rules.references.items():
+        (table, key), found = target.split("."), F.col(f"_to_{column}")
+        deadlines = {name: deadline for name, deadline in rules.deadlines.items() if deadline.via == column}
+        wanted = {key: types[column], **{deadline.column: types[name] for name, deadline in deadlines.items()}}
+        targets, is_found = stored(table, wanted).withColumn("_is_stored", F.lit(True)), found["_is_stored"]
+        if table in offered:
+            targets = targets.unionByName(offered[table].select(*wanted, "_unit"), allowMissingColumns=True)
+            is_found |= found["_unit"] == F.col("_unit")
+        facts = F.struct(*(F.max(name).alias(name) for name in targets.columns if name != key)).alias(f"_to_{column}")
+        checked = join_summary(checked, targets.groupBy(F.col(key).alias(column)).agg(facts), [column], "left")
+        broken[column, "reference"] = F.isnotnull(column) & ~holds(is_found)
+        broken |= {(name, rule): F.col(name) >= found[limit] for name, (rule, _, limit) in deadlines.items()}
+    faults = (
+        F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        for (column, rule), condition in broken.items()
+    )
+    return checked.select(*rows.columns, F.array_compact(F.array(*faults)).alias("faults"))
+
+
 def _table_report(name: str, rules: Constraints, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = tables[name]
     row_wise = {
@@ -56,7 +114,7 @@ def _table_report(name: str, rules: Constraints, tables: Mapping[str, DataFrame]
     }
     counted = rows.agg(F.count("*").alias("n_rows"), *(n.alias("_".join(check)) for check, n in row_wise.items()))
     checks = {
-        **{(column, "unique"): _repeats(rows, column) for column in rules.unique},
+        **{(column, "unique"): _repeats(rows, column, rules.scope) for column in rules.unique},
         **{(column, "reference"): _orphans(rows, column, to, tables) for column, to in rules.references.items()},
         **{check: F.col("_".join(check)) for check in row_wise},
     }
@@ -68,8 +126,9 @@ def _table_report(name: str, rules: Constraints, tables: Mapping[str, DataFrame]
     return report.select(F.lit(name).alias("table_name"), "column_name", "rule", "n_rows", "n_violations")
 
 
-def _repeats(rows: DataFrame, column: str) -> Column:
-    return rows.agg(F.count(column) - F.count_distinct(column)).scalar()
+def _repeats(rows: DataFrame, column: str, scope: Sequence[str]) -> Column:
+    values = rows.select(column, *scope).dropna()
+    return values.agg(F.count(column) - F.count_distinct(column, *scope)).scalar()
 
 
 def _orphans(rows: DataFrame, column: str, target: str, tables: Mapping[str, DataFrame]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickcast.functions.matches import SEASON, is_played
 from kickcast.functions.probabilities import ODDS
-from kickcast.operators import elo, folds, form, scaling, schedule
+from kickcast.operators import elo, folds, form, rating_snapshots, scaling, schedule
 from kickcast.operators.features import FEATURES, result_features, unplayed_features
 from kickcast.session import materialize, scratch_folder
 from kickcast.sources import squad_values, xg_reports
@@ -28,6 +28,11 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.pre_match_ratings(_results(spark, data_dir))
 
 
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's Elo rating and form every four weeks: the snapshots from which a corrected result is replayed."""
+    return rating_snapshots.history(Tables(spark, data_dir).fixtures)
+
+
 def search_elo_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's error under sixteen pairs of Elo update rate and home advantage, and the best pair."""
     return elo.search_settings(_results(spark, data_dir))

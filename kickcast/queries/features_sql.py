@@ -186,3 +186,19 @@ moments AS (
 SELECT match_id, league_id, test_season AS season,
        {", ".join(f"max((x - centre) / spread) FILTER (feature = '{name}') AS {name}" for name in FEATURES)}
 FROM filled JOIN moments USING (league_id, test_season, feature) WHERE role = 'test' GROUP BY ALL"""
+
+RATING_HISTORY = f"""
+WITH RECURSIVE {RESULTS}, {FEATURE_ELO}, {RATED_SIDES},
+mondays AS (
+    SELECT DISTINCT league_id, time_bucket(INTERVAL 28 DAYS, kickoff_utc::DATE, DATE '1970-01-05') + 28 AS as_of
+    FROM played
+),
+aged AS (
+    SELECT *, row_number() OVER (PARTITION BY league_id, team_id, as_of ORDER BY kickoff_utc DESC, side, match_id DESC)
+              AS age
+    FROM rated_sides JOIN mondays USING (league_id) WHERE kickoff_utc < as_of
+)
+SELECT league_id, team_id, as_of, count(*) AS n_played, arg_max(rating, (kickoff_utc, match_id)) AS rating,
+       avg(gf) FILTER (age <= 5) AS gf_roll, avg(ga) FILTER (age <= 5) AS ga_roll,
+       avg(pts) FILTER (age <= 5) AS pts_roll
+FROM aged GROUP BY ALL"""

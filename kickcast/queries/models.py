@@ -1,5 +1,6 @@
 """Training, backtesting and running the models."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ from kickcast.operators.features import result_features
 from kickcast.operators.forecasts import TREES, final_forecasts
 from kickcast.operators.form import XG_FEATURES
 from kickcast.plans import covariates, half_life, history, preseason, replay, training, walk_forward, weekly
+from kickcast.plans.production import run_cycle
+from kickcast.plans.season_backtest import backtest_seasons
 from kickcast.session import scratch_folder
 from kickcast.sources import raw_folder
 from kickcast.sources.tables import Tables
 
 HOLDOUT_FROM = datetime(2025, 7, 1)
 WEEKLY_RUN_TIME = datetime(2026, 3, 9, 6)
+CYCLE_RUN_TIMES = (datetime(2026, 3, 2, 6), WEEKLY_RUN_TIME)
 COVARIATE_RUN_TIME = datetime(2026, 1, 5, 6)
 
 
@@ -121,6 +125,21 @@ def weekly_forecast_run(spark: SparkSession, data_dir: str, run_time: datetime =
     return weekly.WeeklyRun(Tables(spark, data_dir), run_time, scratch_folder(spark, "store")).run()
 
 
+def weekly_production_cycle(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = CYCLE_RUN_TIMES
+) -> DataFrame:
+    """Run the whole Monday workflow for several weeks into one store, and score its own earlier forecasts."""
+    return run_cycle(Tables(spark, data_dir), run_times, scratch_folder(spark, "store")).select(
+        "cutoff", "match_id", "model_variant", "league_id", "status", "blend_weight",
+        "home_xg_for_roll", "away_xg_for_roll", *PROBS, "rps",
+    )
+
+
+def season_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold pre-season title, relegation and points forecasts of past seasons against their real tables."""
+    return backtest_seasons(Tables(spark, data_dir).fixtures, scratch_folder(spark, "report"))
+
+
 def preseason_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lock a forecast of each league's newest season before its first kickoff."""
     return preseason.lock_forecast(Tables(spark, data_dir).fixtures, scratch_folder(spark, "store"))

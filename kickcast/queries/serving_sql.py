@@ -98,3 +98,60 @@ SELECT prediction_id, league_id, run_id, run_started_at AS computed_at, match_id
        nullif(p_home, 'NaN') AS p_home, nullif(p_draw, 'NaN') AS p_draw, nullif(p_away, 'NaN') AS p_away,
        EXISTS (FROM played p WHERE p.league_id = newest.league_id AND kickoff_utc > run_started_at) AS is_stale
 FROM newest JOIN verdicts USING (run_id) WHERE verdict = 'accepted' AND {IS_VARIANT}"""
+
+_IMPORT = f"""
+team_rows AS (
+    SELECT *, [CASE WHEN team_name IS NULL OR slug IS NULL THEN 'not_null' END,
+               CASE WHEN count(slug) OVER (PARTITION BY slug) > 1 OR count(team_id) OVER (PARTITION BY team_id) > 1
+                    THEN 'unique' END] AS rules
+    FROM (SELECT DISTINCT * FROM teams)
+),
+stored_teams AS (FROM team_rows QUALIFY max(list_count(rules)) OVER (PARTITION BY league_id) = 0),
+fixture_rows AS (
+    SELECT *, [CASE WHEN status NOT IN ('scheduled', 'finished') THEN 'enum' END,
+               CASE WHEN season IS NULL OR gameweek IS NULL OR kickoff_utc IS NULL THEN 'not_null' END,
+               CASE WHEN home_team_id NOT IN (SELECT team_id FROM stored_teams)
+                      OR away_team_id NOT IN (SELECT team_id FROM stored_teams) THEN 'reference' END] AS rules
+    FROM (SELECT DISTINCT * FROM fixtures)
+),
+stored_fixtures AS (FROM fixture_rows QUALIFY max(list_count(rules)) OVER (PARTITION BY league_id) = 0),
+run_rows AS (
+    SELECT run_id, [CASE WHEN status IS NULL THEN 'not_null'
+                         WHEN status NOT IN ('ok', 'gated', 'failed') THEN 'enum' END] AS rules
+    FROM model_runs
+    UNION ALL
+    SELECT run_id, [CASE WHEN NOT {IS_VARIANT} THEN 'enum' END,
+                    CASE WHEN run_id IS NULL OR match_id IS NULL OR model_variant IS NULL THEN 'not_null' END,
+                    CASE WHEN run_id IS NOT NULL AND run_id NOT IN (SELECT run_id FROM model_runs)
+                           OR match_id IS NOT NULL AND kickoff_utc IS NULL THEN 'reference' END,
+                    CASE WHEN coalesce(created_at, '2026-03-02 12:00:00') >= kickoff_utc THEN 'kickoff' END]
+    FROM (SELECT DISTINCT * FROM predictions) LEFT JOIN stored_fixtures USING (match_id)
+),
+transactions AS (
+    SELECT stage, unit_id, count(*) AS n_offered, count(*) FILTER (list_count(rules) > 0) AS n_bad,
+           coalesce(array_to_string(list_sort(list_distinct(flatten(list(rules)))), ','), '') AS reasons,
+           CASE WHEN n_bad = 0 THEN n_offered ELSE 0 END AS n_stored
+    FROM (
+        SELECT 'teams' AS stage, league_id AS unit_id, rules FROM team_rows
+        UNION ALL SELECT 'fixtures', league_id, rules FROM fixture_rows
+        UNION ALL SELECT 'run', run_id, rules FROM run_rows
+    )
+    GROUP BY stage, unit_id
+)"""
+
+IMPORT_SERVING_STORE = f"WITH {_IMPORT} SELECT * FROM transactions"
+
+SERVE_IMPORTED_FORECASTS = f"""
+WITH {_IMPORT},
+newest AS (
+    FROM model_runs
+    WHERE status = 'ok' AND run_id IN (SELECT unit_id FROM transactions WHERE stage = 'run' AND n_bad = 0)
+    QUALIFY row_number() OVER (PARTITION BY league_id ORDER BY run_started_at DESC, run_id DESC) = 1
+)
+SELECT DISTINCT prediction_id, league_id, run_id, run_started_at AS computed_at, match_id, model_variant,
+       nullif(p_home, 'NaN') AS p_home, nullif(p_draw, 'NaN') AS p_draw, nullif(p_away, 'NaN') AS p_away,
+       EXISTS (
+           FROM stored_fixtures f
+           WHERE f.league_id = newest.league_id AND kickoff_utc > run_started_at AND home_goals + away_goals IS NOT NULL
+       ) AS is_stale
+FROM newest JOIN predictions USING (run_id)"""

@@ -4,45 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickcast.functions.matches import SEASON
 from kickcast.session import scratch_folder
-from kickcast.sources import prediction_log
+from kickcast.sources.prediction_log import GuardedLog
 from kickcast.sources.season_cache import SeasonCache
 from kickcast.sources.store import Store
 from kickcast.sources.tables import Tables
 from kickcast.streaming import runner
 from kickcast.streaming.blend_drift import LiveDrift
-from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings
+from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings, LiveTable
 
 
 def stream_score_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored forecasts as live results arrive, per model and gameweek."""
     tables = Tables(spark, data_dir)
-    scores = LiveScores(tables.predictions, tables.fixtures, scratch_folder(spark, "store"))
-    _replay(tables.result_feed, "received_at", scores.apply)
-    return scores.read()
+    return _follow_feed(LiveScores(tables.predictions, tables.fixtures, scratch_folder(spark, "store")), tables)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep league tables current from the feed, undoing results that are corrected or annulled."""
     tables = Tables(spark, data_dir)
-    standings = LiveStandings(tables.fixtures, scratch_folder(spark, "store"))
-    _replay(tables.result_feed, "received_at", standings.apply)
-    return standings.read()
+    return _follow_feed(LiveStandings(tables.fixtures, scratch_folder(spark, "store")), tables)
 
 
 def stream_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every team's Elo rating and form current, with late results taking their place in time."""
     tables = Tables(spark, data_dir)
-    ratings = LiveRatings(tables.fixtures, scratch_folder(spark, "store"))
-    _replay(tables.result_feed, "received_at", ratings.apply)
-    ratings.seed()
-    return ratings.read()
+    return _follow_feed(LiveRatings(tables.fixtures, scratch_folder(spark, "store")), tables)
 
 
 def stream_guarded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving predictions that predate kickoff, divert the others, and count both per run."""
-    tables, store = Tables(spark, data_dir), Store(spark, scratch_folder(spark, "store"))
-    _replay(tables.predictions, "created_at", lambda batch: prediction_log.append_rows(batch, tables.fixtures, store))
-    return prediction_log.verdict_counts(store)
+    tables = Tables(spark, data_dir)
+    log = GuardedLog(tables.fixtures, Store(spark, scratch_folder(spark, "store")))
+    _replay(tables.predictions, "created_at", log.apply)
+    return log.read()
 
 
 def stream_blend_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +53,12 @@ def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.summary().select(*SEASON, "file_id", "n_matches", "total_goals", "n_quoted", "first_date", "last_date")
 
 
+def _follow_feed(live: LiveTable, tables: Tables) -> DataFrame:
+    inbox = scratch_folder(tables.spark, "inbox")
+    live.follow(runner.replay(tables.result_feed, "received_at", inbox)).awaitTermination()
+    return live.read()
+
+
 def _replay(recorded: DataFrame, arrival: str, apply_batch: runner.BatchJob) -> None:
     folder = scratch_folder(recorded.sparkSession, "replay")
     runner.catch_up(runner.replay(recorded, arrival, f"{folder}/inbox"), apply_batch, f"{folder}/checkpoint")

@@ -1,5 +1,6 @@
-"""Small file operations on whichever file system a path names. Nothing here deletes."""
+"""Small file operations on whichever file system a path names. Nothing here deletes but its own drafts."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -17,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder; none if it is not there."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority spelled out, so that it means the same on every machine."""
     system, location = _locate(spark, path)
@@ -24,12 +38,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def create_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that must not exist yet. It appears whole or not at all."""
+    """Create a small file that must not exist yet. It appears whole or not at all, and of rivals only one succeeds."""
     (system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}.part")
     with closing(system.create(draft, False)) as target:
         target.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"another writer has created {path}")
+    try:
+        if system.getUri().getScheme() == "file":
+            # A local rename would replace a rival's file, whereas a link fails.
+            os.link(*(system.makeQualified(place).toUri().getPath() for place in (draft, location)))
+        elif system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(f"another writer has created {path}")
+    finally:
+        system.delete(draft, False)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -64,6 +84,15 @@ def write_whole(folder: pyarrow.fs.SubTreeFileSystem, path: str, content: bytes)
         target.write(content)
 
 
+def read_whole(folder: pyarrow.fs.SubTreeFileSystem, path: str) -> bytes | None:
+    """A file's content, or None if it is not there."""
+    try:
+        with folder.open_input_file(path) as source:
+            return source.read()
+    except FileNotFoundError:
+        return None
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

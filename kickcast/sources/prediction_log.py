@@ -7,16 +7,55 @@ from kickcast.functions.numeric import holds
 from kickcast.operators.forecasts import VARIANTS
 from kickcast.operators.gate import OK
 from kickcast.operators.guards import ACCEPTED, with_kickoff_verdict
-from kickcast.operators.ordering import near
 from kickcast.session import materialize
-from kickcast.sources.store import Store, Table
+from kickcast.sources.store import Commit, Store, Table
 from kickcast.sources.tables import SCHEMAS
 
-_DDL, _BY_ID = SCHEMAS["predictions"], ("prediction_id",)
+_DDL, _BY_ID = SCHEMAS["predictions"], dict.fromkeys(("cluster_by", "indexed_by"), ("prediction_id",))
 
-PREDICTIONS = Table("predictions", _DDL, cluster_by=_BY_ID)
-REJECTED_PREDICTIONS = Table("rejected_predictions", f"{_DDL}, verdict string", cluster_by=_BY_ID)
-QUARANTINED_BATCHES = Table("quarantined_batches", f"{_DDL}, reason string", cluster_by=_BY_ID)
+PREDICTIONS = Table("predictions", _DDL, **_BY_ID)
+REJECTED_PREDICTIONS = Table("rejected_predictions", f"{_DDL}, verdict string", **_BY_ID)
+QUARANTINED_BATCHES = Table("quarantined_batches", f"{_DDL}, reason string", **_BY_ID)
+# The matches that are being forecast kick off at about the same time, so they share a few files whatever their ids.
+KICKOFFS = Table(
+    "kickoffs",
+    "match_id bigint, kickoff_utc timestamp_ntz",
+    cluster_by=("kickoff_utc", "match_id"),
+    indexed_by=("match_id",),
+)
+
+
+class GuardedLog:
+    """Takes predictions one by one: into the log if they predate kickoff, else into the rejects, and each only once.
+
+    A batch asks the indexes about its own ids and matches, so it costs the same however long the log has grown.
+    """
+
+    def __init__(self, fixtures: DataFrame, store: Store):
+        self.store = store
+        store.transact(lambda commit: commit.mirror(KICKOFFS, fixtures))
+
+    def apply(self, predictions: DataFrame) -> None:
+        """Take in one batch. Taking it again changes nothing."""
+        arrived, is_accepted = materialize(predictions.distinct()), F.col("verdict") == ACCEPTED
+
+        def append(commit: Commit) -> None:
+            new = arrived
+            for table in filter(commit.has, (PREDICTIONS, REJECTED_PREDICTIONS)):
+                new = materialize(commit.unseen(table, new))
+            rows = materialize(with_kickoff_verdict(new, commit.lookup(KICKOFFS, new)))
+            commit.write_all({PREDICTIONS: rows.where(is_accepted), REJECTED_PREDICTIONS: rows.where(~is_accepted)})
+
+        self.store.transact(append)
+
+    def read(self) -> DataFrame:
+        """Per run and verdict, how many predictions the log and the rejects hold, and their range of ids."""
+        accepted, rejected = map(self.store.snapshot().read, (PREDICTIONS, REJECTED_PREDICTIONS))
+        return accepted.withColumn("verdict", F.lit(ACCEPTED)).unionByName(rejected).groupBy("run_id", "verdict").agg(
+            F.count("*").alias("n_predictions"),
+            F.min("prediction_id").alias("first_id"),
+            F.max("prediction_id").alias("last_id"),
+        )
 
 
 def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame, store_dir: str) -> DataFrame:
@@ -45,39 +84,12 @@ def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame,
         "reason", F.coalesce("fault", F.lit("bad_row_in_batch"))
     )
     outputs = {PREDICTIONS: _join_batches(checked, spoiled, "left_anti"), QUARANTINED_BATCHES: refused}
-    with store.commit() as commit:
-        commit.write_all({table: _unseen(rows, store, table) for table, rows in outputs.items()})
+    store.transact(lambda commit: commit.write_all({table: commit.unseen(table, outputs[table]) for table in outputs}))
     stored = store.read(PREDICTIONS).groupBy("run_id").agg(F.count("*").alias("n_stored"))
     return _join_batches(batches, stored, "left").fillna(0, ["n_stored"])
 
 
-def append_rows(predictions: DataFrame, fixtures: DataFrame, store: Store) -> None:
-    """Append each new prediction on its own merit: to the log if it predates kickoff, else to the rejects."""
-    new = _unseen(predictions.distinct(), store, PREDICTIONS, REJECTED_PREDICTIONS)
-    checked = materialize(with_kickoff_verdict(new, fixtures.where(near(predictions, ["match_id"]))))
-    is_accepted = F.col("verdict") == ACCEPTED
-    with store.commit() as commit:
-        commit.write_all({PREDICTIONS: checked.where(is_accepted), REJECTED_PREDICTIONS: checked.where(~is_accepted)})
-
-
-def verdict_counts(store: Store) -> DataFrame:
-    """Per run and verdict, how many predictions the log and the rejects hold, and their range of ids."""
-    rows = store.read(PREDICTIONS).withColumn("verdict", F.lit(ACCEPTED)).unionByName(store.read(REJECTED_PREDICTIONS))
-    return rows.groupBy("run_id", "verdict").agg(
-        F.count("*").alias("n_predictions"),
-        F.min("prediction_id").alias("first_id"),
-        F.max("prediction_id").alias("last_id"),
-    )
-
-
 def _join_batches(rows: DataFrame, per_batch: DataFrame, how: str) -> DataFrame:
     """Join on the run, with the rows that have none forming a batch like any other."""
     renamed = per_batch.withColumnRenamed("run_id", "batch")
     return rows.join(renamed, F.col("run_id").eqNullSafe(F.col("batch")), how).drop("batch")
-
-
-def _unseen(rows: DataFrame, store: Store, *tables: Table) -> DataFrame:
-    is_near = near(rows, _BY_ID)
-    for table in tables:
-        rows = rows.join(store.read(table).where(is_near), "prediction_id", "left_anti")
-    return rows

@@ -6,13 +6,13 @@ The provider's own ``updated_at`` orders them, so the outcome never depends on t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickcast.functions.matches import GOALS, PAIRING, SIDES
+from kickcast.functions.matches import GOALS, PAIRING, SEASON, SIDES
 from kickcast.functions.numeric import any_of, holds
 from kickcast.operators.joins import join_summary
-from kickcast.operators.ordering import latest
+from kickcast.operators.ordering import clustered, latest
 from kickcast.operators.team_names import with_team_ids
 from kickcast.session import materialize
-from kickcast.sources.store import Store, Table
+from kickcast.sources.store import Commit, Store, Table
 from kickcast.sources.tables import SCHEMAS
 
 SCHEDULED, FINISHED = "scheduled", "finished"
@@ -25,7 +25,7 @@ UNUSABLE_MESSAGES = Table("feed_unusable", _FAULT_DDL)
 # Announcements that the last merge refused. A later one may accept them, once their teams are known.
 REJECTED_MESSAGES = Table("feed_rejected", _FAULT_DDL, rebuilt=True)
 DECIDING_MESSAGES = Table("feed_deciding", SCHEMAS["result_feed"], key=("match_id",))
-FIXTURES = Table("fixtures", SCHEMAS["fixtures"], key=("match_id",))
+FIXTURES = Table("fixtures", SCHEMAS["fixtures"], key=("match_id",), cluster_by=(*SEASON, "gameweek"))
 
 # What a message may change on a known fixture, and what it must supply to announce a new one.
 _MUTABLE = ("status", *GOALS, "kickoff_utc")
@@ -43,12 +43,16 @@ def why_unusable() -> Column:
     )
 
 
-def deciding_messages(messages: DataFrame) -> DataFrame:
-    """Each match's last usable message, with lower-case ``status`` and goals that are null unless finished."""
+def usable_messages(messages: DataFrame) -> DataFrame:
+    """The messages that say something final, with lower-case ``status`` and goals that are null unless finished."""
     status = F.lower("status")
     goals = {f"{side}_goals": F.when(status == FINISHED, F.col("score")[side]) for side in SIDES}
-    usable = messages.where(why_unusable().isNull()).withColumns({**goals, "status": status})
-    return latest(usable.drop("score", "received_at"), ["match_id"], MESSAGE_ORDER)
+    return messages.where(why_unusable().isNull()).withColumns({**goals, "status": status}).drop("score", "received_at")
+
+
+def deciding_messages(messages: DataFrame) -> DataFrame:
+    """Each match's last usable message."""
+    return latest(usable_messages(messages), ["match_id"], MESSAGE_ORDER)
 
 
 def apply_messages(fixtures: DataFrame, decisions: DataFrame, teams: DataFrame) -> DataFrame:
@@ -80,20 +84,22 @@ def merge(messages: DataFrame, fixtures: DataFrame, teams: DataFrame, store_dir:
     ``fixtures`` seeds the matches that the store does not hold yet. New messages compete with the one that has
     decided so far, so a stale one that arrives in a later run cannot undo a correction. Only changes are written.
     """
-    store = Store(messages.sparkSession, store_dir)
-    with store.commit() as commit:
-        unseen = messages.distinct().join(store.read_near(MESSAGES, messages), "message_id", "left_anti")
+
+    def upsert(commit: Commit) -> DataFrame:
+        unseen = messages.distinct().join(commit.read_near(MESSAGES, messages), "message_id", "left_anti")
         fetched = commit.write(MESSAGES, unseen)
         usable = fetched.where(why_unusable().isNull())
-        rivals = join_summary(store.read(DECIDING_MESSAGES), usable.select("match_id").distinct(), ["match_id"])
+        rivals = join_summary(commit.read(DECIDING_MESSAGES), usable.select("match_id").distinct(), ["match_id"])
         commit.write(DECIDING_MESSAGES, latest(usable.unionByName(rivals), ["match_id"], MESSAGE_ORDER))
         decisions = deciding_messages(commit.read(DECIDING_MESSAGES))
-        outcome = materialize(apply_messages(_stored_or_seeded(store, fixtures), decisions, teams))
+        outcome = materialize(apply_messages(_stored_or_seeded(commit, fixtures), decisions, teams))
         merged = outcome.where(F.col("reason").isNull())
-        changed = merged.where((F.col("change") != "unchanged") | F.col("is_seed"))
+        changed = clustered(merged.where((F.col("change") != "unchanged") | F.col("is_seed")), FIXTURES.cluster_by)
         faults = {UNUSABLE_MESSAGES: fetched.withColumn("reason", why_unusable()), REJECTED_MESSAGES: outcome}
         commit.write_all({FIXTURES: changed, **{table: rows.dropna(subset="reason") for table, rows in faults.items()}})
-    return merged.select(*FIXTURES.types, "change")
+        return merged.select(*FIXTURES.types, "change")
+
+    return Store(messages.sparkSession, store_dir).transact(upsert)
 
 
 def _stored_or_seeded(store: Store, fixtures: DataFrame) -> DataFrame:

@@ -1,40 +1,63 @@
-"""Parquet tables that change together or not at all.
+"""Parquet tables that change together or not at all, under constraints, for any number of readers and writers.
 
-A job writes each table into a new folder and then creates the marker ``<store>/_commits/<number>``, which names the
-folders that now make up every table. Readers open only those, so a job that stops half-way changes nothing and can
-simply be started again. Small folders are merged into larger ones as they pile up, so that a table's number of
-folders grows only with the logarithm of its commits. No file is ever changed or deleted. A store takes one writer
-at a time.
+A job writes each table into a new folder and then creates the marker ``<store>/_commits/<number>``, whose manifest
+names the folders that now make up every table. Readers open only those, so a job that stops half-way changes nothing
+and can simply be started again. Small folders are merged into larger ones as they pile up, so that a table's number
+of folders grows only with the logarithm of its commits. No stored file is ever changed or deleted.
+
+Writers take no lock. Only one can create a given marker; the other looks at what has landed since it began. If none
+of it touches a table that it read or wrote, it takes the next number. Otherwise its work is done again.
 """
 
 import json
+import random
+import time
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, partial, reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kickcast.errors import ConflictError, ConstraintError
+from kickcast.functions.matches import instant
+from kickcast.functions.numeric import all_of, holds
+from kickcast.operators import integrity
+from kickcast.operators.integrity import Constraints
+from kickcast.operators.joins import join_summary
 from kickcast.operators.ordering import clustered, latest, near
-from kickcast.session import run_together
-from kickcast.sources import filesystem
+from kickcast.session import Result, materialize, run_together
+from kickcast.sources import filesystem, key_index
 
 # So many folders that each stand for equally many commits are merged into one.
 MERGE_FAN_IN = 5
+# An index leads to whole files, so an indexed table's files are kept to this size.
+INDEXED_FILE_ROWS = 250_000
+# A smaller folder is read faster than an index of it.
+MIN_INDEXED_BYTES = 128 << 10
+MAX_ATTEMPTS = 10
 
-# Each table's folders, oldest first, with the number of commits that each stands for.
-Manifest = dict[str, dict[str, int]]
+# Beside each table's folders, oldest first, a manifest holds notes. Their names begin with this.
+_NOTE = "@"
+_TIME, _OLDEST = f"{_NOTE}committed_at", f"{_NOTE}oldest_version"
+_FOLDER = "folder="
+# A number that stands for a row's file. Spark applies a filter on it before it opens any.
+_FILE_MARK = f"crc32(CAST(substring_index(_metadata.file_path, '/{_FOLDER}', -1) AS BINARY))"
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Commits append to it, replace its rows by ``key``, or, if it is ``rebuilt``, replace it whole.
 
-    Its files are sorted by ``cluster_by``, so that :meth:`Store.read_near` can skip most of them.
+    Its files are sorted by ``cluster_by``, and :meth:`Store.lookup` finds rows by the columns that it is
+    ``indexed_by``, which must not differ between rows of one key. No commit lands that breaks its ``constraints``.
     """
 
     name: str
@@ -43,11 +66,13 @@ class Table:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     rebuilt: bool = False
+    indexed_by: Sequence[str] = ()
+    constraints: Constraints | None = field(default=None, compare=False)
 
     @cached_property
     def types(self) -> dict[str, str]:
         """Each column's type, in declared order."""
-        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.ddl)}
+        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.ddl)}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in their declared types."""
@@ -58,34 +83,154 @@ class Table:
         missing = self.types.keys() - set(rows.columns)
         return rows.selectExpr("*", *(f"CAST(NULL AS {self.types[name]}) AS {name}" for name in sorted(missing)))
 
+    def index_key(self) -> Column:
+        """What the index knows a row by. For a single bigint column, no two values share it."""
+        return F.xxhash64(*(F.col(name).cast(self.types[name]) for name in self.indexed_by))
+
+
+class Folder(NamedTuple):
+    """Part of a table: how many commits it stands for, and the shape of its index if it has one."""
+
+    name: str
+    n_commits: int
+    index: Sequence[int] | None
+
 
 class Store:
-    """The tables under one folder."""
+    """The tables under one folder. Every read sees the newest commit; a :meth:`snapshot` holds one still."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @cached_property
+    def index_bytes_read(self) -> Accumulator:
+        """How many bytes of the indexes have been read through this store, its snapshots and its commits."""
+        return self.spark.sparkContext.accumulator(0)
+
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """The store as of now, or after so many commits. An expired or future version raises ``LookupError``."""
+        count = self._commit_count()
+        newest = Snapshot(self, count, self._manifest_of(count))
+        if version is None:
+            return newest
+        if not newest.oldest_version <= version <= count:
+            raise LookupError(f"{self.folder} keeps the versions {newest.oldest_version} to {count}, not {version}")
+        return Snapshot(self, version, self._manifest_of(version))
+
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return bool(self._folders(table))
+
+    def note(self, name: str) -> Any:
+        """What :meth:`Commit.set_note` left under ``name``, or None."""
+        return self._entry(_NOTE + name)
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
         return self.read_with_commit(table).drop("commit")
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in the cluster columns, and perhaps some others."""
-        stored = self.read(table)
-        return stored.where(near(rows, table.cluster_by)) if table.name in self._manifest() else stored
-
     def read_with_commit(self, table: Table) -> DataFrame:
         """The current rows, each with the ``commit`` that wrote it. Later commits sort higher."""
-        return self._read_folders(table, list(self._manifest().get(table.name, ())))
+        folders = self._folders(table)
+        return _current(table, self._scan(table, folders), folders)
+
+    def read_near(self, table: Table, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in ``columns`` or the cluster columns, and perhaps more."""
+        stored = self.read(table)
+        return stored.where(near(rows, columns or table.cluster_by)) if self.has(table) else stored
+
+    def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the indexed columns. Only their files are opened.
+
+        ``rows`` are computed twice, so they should be cheap or stored.
+        """
+        keys, folders = rows.select(*table.indexed_by), self._folders(table)
+        versions = self._scan(table, [folder for folder in folders if not folder.index])
+        if indexed := [folder for folder in folders if folder.index]:
+            numbers, marks = self._probe(table, indexed, keys).agg(*map(F.collect_set, ("index", "file"))).first()
+            versions = versions.union(self._scan(table, [indexed[number] for number in sorted(numbers)], marks))
+        wanted = join_summary(versions, keys.distinct(), table.indexed_by, "left_semi")
+        return _current(table, wanted, folders).select(*table.types)
+
+    def find(self, table: Table, **values: object) -> DataFrame:
+        """The current rows with these values, found through the index or else by the order of the files."""
+        matches = all_of(F.col(name) == value for name, value in values.items())
+        if table.indexed_by and values.keys() >= set(table.indexed_by):
+            wanted = self.spark.sql("SELECT 0").select(*(F.lit(value).alias(name) for name, value in values.items()))
+            return self.lookup(table, wanted).where(matches)
+        folders = self._folders(table)
+        versions = self._scan(table, folders)
+        if table.key and len(folders) > 1:
+            versions = versions.where(near(versions.where(matches), table.key))
+        return _current(table, versions, folders).drop("commit").where(matches)
+
+    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose id is not in a table that is indexed by that one bigint. The index alone answers."""
+        folders = self._folders(table)
+        held = self._scan(table, [folder for folder in folders if not folder.index]).select(table.index_key())
+        if indexed := [folder for folder in folders if folder.index]:
+            held = held.union(self._probe(table, indexed, rows).select("key"))
+        return rows.join(held.toDF("_held"), table.index_key() == F.col("_held"), "left_anti")
 
     @contextmanager
-    def commit(self) -> Iterator["Commit"]:
-        """Collect writes that become visible together when the block ends without an error."""
-        number = self._commit_count()
-        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex}", self._manifest())
+    def commit(self, now: datetime | None = None) -> Iterator["Commit"]:
+        """Collect writes that become visible together when the block ends without an error.
+
+        ``now`` is the time for column defaults. A broken constraint raises :class:`ConstraintError`, and a rival's
+        change to a table that this commit read or wrote raises :class:`ConflictError`. Either way nothing lands.
+        """
+        commit = Commit(self.snapshot(), now or datetime.now(UTC))
         yield commit
-        filesystem.create_marker(self.spark, self._marker(number), json.dumps(commit.manifest))
+        commit.land()
+
+    def transact(self, work: Callable[["Commit"], Result], now: datetime | None = None) -> Result:
+        """Do ``work`` in a commit, and do it again on the new state whenever a rival got in its way."""
+        for attempt in range(MAX_ATTEMPTS):
+            try:
+                with self.commit(now) as commit:
+                    return work(commit)
+            except ConflictError:
+                time.sleep(random.uniform(0, 0.1 * 2**attempt))
+        raise ConflictError(f"other writers got ahead {MAX_ATTEMPTS} times in {self.folder}")
+
+    def expire(self, keep: timedelta) -> list[str]:
+        """Give up the versions that were replaced more than ``keep`` ago, and list the folders that are retired.
+
+        No remaining version names these folders and no running writer can still commit them, so deleting them harms
+        no reader that began within ``keep``. Deleting is left to the owner of the storage.
+        """
+
+        def give_up(commit: Commit) -> int:
+            later = range(commit.oldest_version + 1, commit.version + 1)
+            horizon = time.time() - keep.total_seconds()
+            oldest = commit.oldest_version + bisect_right(later, horizon, key=lambda n: self._manifest_of(n)[_TIME])
+            if oldest > commit.oldest_version:
+                commit.set_note(_OLDEST.removeprefix(_NOTE), oldest)
+            return oldest
+
+        oldest = self.transact(give_up)
+        in_use = {
+            self._path(name, Folder(*folder).name)
+            for version in range(oldest, self._commit_count() + 1)
+            for name, folders in self._manifest_of(version).items()
+            if not name.startswith(_NOTE)
+            for folder in folders
+        }
+        begun_earlier = {
+            self._path(name, child.removeprefix(_FOLDER))
+            for name in filesystem.children(self.spark, self.folder)
+            if not name.startswith("_")
+            for child in filesystem.children(self.spark, f"{self.folder}/{name}")
+            if _FOLDER < child < f"{_FOLDER}{oldest:010d}"
+        }
+        return sorted(begun_earlier - in_use)
+
+    def _path(self, table_name: str, folder_name: str) -> str:
+        return f"{self.folder}/{table_name}/{_FOLDER}{folder_name}"
+
+    def _index_path(self, table: Table, folder_name: str) -> str:
+        return filesystem.qualified(self.spark, f"{self._path(table.name, folder_name)}/_index")
 
     def _marker(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}"
@@ -101,54 +246,199 @@ class Store:
             bound *= 2
         return bisect_left(range(bound), True, key=is_unused)
 
-    def _manifest(self) -> Manifest:
-        count = self._commit_count()
-        return json.loads(filesystem.read_marker(self.spark, self._marker(count - 1))) if count else {}
+    def _manifest_of(self, version: int) -> dict[str, Any]:
+        return json.loads(filesystem.read_marker(self.spark, self._marker(version - 1))) if version else {}
+
+    def _entry(self, name: str) -> Any:
+        return self.snapshot().manifest.get(name)
+
+    def _folders(self, table: Table) -> list[Folder]:
+        return [Folder(*folder) for folder in self._entry(table.name) or ()]
 
-    def _read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _files(self, table: Table, folder_names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.ddl}, commit string, folder string")
+        paths = (self._path(table.name, name) for name in folder_names)
+        return reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
+
+    def _scan(self, table: Table, folders: Sequence[Folder], marks: Sequence[int] = ()) -> DataFrame:
+        """All versions of the rows in some folders or, given their ``marks``, in some of their files."""
+        if not folders:
             return table.conform(table.pad(self.spark.range(0))).withColumn("commit", F.lit("")).limit(0)
-        root = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(f"{table.ddl}, commit string, folder string").option("basePath", root)
-        rows = reader.parquet(*(f"{root}/folder={name}" for name in names)).select(*table.types, "commit")
-        return latest(rows, table.key, ["commit"]) if table.key and len(names) > 1 else rows
+        rows = self._files(table, [folder.name for folder in folders])
+        if marks:
+            rows = rows.where(f"{_FILE_MARK} IN ({', '.join(map(str, marks))})")
+        return rows.select(*table.types, "commit")
+
+    def _probe(self, table: Table, folders: Sequence[Folder], rows: DataFrame) -> DataFrame:
+        indexes = [(self._index_path(table, folder.name), key_index.Shape(*folder.index)) for folder in folders]
+        return key_index.probe(rows.select(table.index_key().alias("key")), indexes, self.index_bytes_read)
 
 
-class Commit(Store):
-    """A store as its writer sees it: what is committed, plus the writer's own pending tables."""
+class Snapshot(Store):
+    """A store after ``version`` commits. Whatever lands later, all reads through it see that one state."""
 
-    def __init__(self, store: Store, commit_id: str, manifest: Manifest):
+    def __init__(self, store: Store, version: int, manifest: Mapping[str, Any]):
         super().__init__(store.spark, store.folder)
-        self.id, self.manifest = commit_id, manifest
+        self.store, self.version, self.manifest = store, version, manifest
+
+    @property
+    def index_bytes_read(self) -> Accumulator:
+        return self.store.index_bytes_read
+
+    @property
+    def oldest_version(self) -> int:
+        """The first version that has not expired."""
+        return self.manifest.get(_OLDEST, 0)
+
+    def _entry(self, name: str) -> Any:
+        return self.manifest.get(name)
+
+
+class Commit(Snapshot):
+    """A store as its writer sees it: the snapshot that it began with, plus its own pending tables."""
+
+    def __init__(self, base: Snapshot, now: datetime):
+        super().__init__(base.store, base.version, base.manifest)
+        self.base, self.now, self.id = base, now, f"{base.version:010d}-{uuid.uuid4().hex}"
+        self._changes: dict[str, Any] = {}
+        self._seen: set[str] = set()
+        self._unchecked: list[tuple[Table, DataFrame]] = []
+
+    def set_note(self, name: str, value: Any) -> None:
+        """Keep a small JSON value that changes together with the tables."""
+        self._changes[_NOTE + name] = value
+
+    def clear(self, table: Table) -> None:
+        """Let the table start again without rows."""
+        self._changes[table.name] = []
+
+    def with_defaults(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's defaults in place of nulls."""
+        defaults = table.constraints.defaults if table.constraints else {}
+        filled = {name: F.coalesce(name, default(instant(self.now))) for name, default in defaults.items()}
+        return rows.withColumns(filled) if filled else rows
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as read back, which cuts their lineage."""
-        self._write_folder(table, self.id, table.conform(rows).withColumn("commit", F.lit(self.id)))
-        folders = [*({} if table.rebuilt else self.manifest.get(table.name, {})).items(), (self.id, 1)]
-        while len(folders) >= MERGE_FAN_IN and folders[-MERGE_FAN_IN][1] == folders[-1][1]:
-            names, counts = zip(*folders[-MERGE_FAN_IN:])
-            merged, name = self._read_folders(table, names), f"{self.id}-{sum(counts)}"
-            self._write_folder(table, name, clustered(merged, table.cluster_by))
-            folders[-MERGE_FAN_IN:] = [(name, sum(counts))]
-        self.manifest[table.name] = dict(folders)
-        return self._read_folders(table, [self.id]).drop("commit")
+        written = self._append(table, self.with_defaults(table, rows))
+        if table.constraints:
+            self._unchecked.append((table, written))
+        return written
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several tables that do not depend on each other, at the same time."""
         run_together(self.spark, [partial(self.write, table, rows) for table, rows in tables.items()])
 
-    def _manifest(self) -> Manifest:
-        return self.manifest
-
-    def _write_folder(self, table: Table, name: str, rows: DataFrame) -> None:
+    def mirror(self, table: Table, rows: DataFrame) -> bool:
+        """Make the table a sorted copy of ``rows``, unless their checksum says that it is one. True if it changed."""
+        rows = materialize(table.conform(rows))
+        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
+        checksum, name = str(rows.agg(F.sum(digest)).first()[0]), f"checksum of {table.name}"
+        if self.note(name) == checksum:
+            return False
+        self.clear(table)
+        self.write(table, clustered(rows, table.cluster_by))
+        self.set_note(name, checksum)
+        return True
+
+    def admit(self, offered: Mapping[Table, DataFrame], unit: str) -> DataFrame:
+        """Treat the rows that share a value of the column ``unit`` as one transaction, and write the sound ones.
+
+        Repeated rows count once, and a row that is already stored as offered is passed over. Returns every row's
+        ``table_name``, ``unit_id``, ``row_id``, which is its first column, and ``faults``.
+        """
+        marked = {table: materialize(self._with_novelty(table, rows)) for table, rows in offered.items()}
+        new = {table.name: rows.where("_is_new").withColumn("_unit", F.struct(unit)) for table, rows in marked.items()}
+        judged = {table: materialize(self._with_faults(table, new[table.name], new)) for table in offered}
+        faulty = (rows.where(F.size("faults") > 0).select("_unit") for rows in judged.values())
+        refused = materialize(reduce(DataFrame.union, faulty).distinct())
+
+        def write_sound(table: Table) -> DataFrame:
+            sound = judged[table].join(refused, "_unit", "left_anti")
+            if not sound.isEmpty():
+                self._append(table, sound if table.partition_by else clustered(sound, table.cluster_by))
+            return judged[table].unionByName(marked[table].where("NOT _is_new"), allowMissingColumns=True).select(
+                F.lit(table.name).alias("table_name"),
+                F.col(unit).alias("unit_id"),
+                F.col(next(iter(table.types))).alias("row_id"),
+                F.coalesce("faults", F.array()).alias("faults"),
+            )
+
+        return reduce(DataFrame.union, run_together(self.spark, [partial(write_sound, table) for table in offered]))
+
+    def land(self) -> None:
+        """Check the constraints and make the changes visible. :meth:`Store.commit` does this when its block ends."""
+        self._refuse_faults()
+        newest = self.base
+        while self._changes:
+            try:
+                manifest = {**newest.manifest, **self._changes, _TIME: max(time.time(), newest.manifest.get(_TIME, 0))}
+                return filesystem.create_marker(self.spark, self._marker(newest.version), json.dumps(manifest))
+            except FileExistsError:
+                newest = self.store.snapshot()
+            touched = sorted(self._seen | self._changes.keys())
+            if overtaken := [name for name in touched if newest.manifest.get(name) != self.manifest.get(name)]:
+                raise ConflictError(f"another writer has changed {', '.join(overtaken)} in {self.folder}")
+            if newest.oldest_version > self.version:
+                raise ConflictError(f"version {self.version} of {self.folder} expired while it was being written to")
+
+    def _entry(self, name: str) -> Any:
+        self._seen.add(name)
+        return self._changes.get(name, self.manifest.get(name))
+
+    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
+        own = self._write_folder(table, self.id, 1, table.conform(rows).withColumn("commit", F.lit(self.id)))
+        folders = [*(() if table.rebuilt else self._folders(table)), own]
+        while len(folders) >= MERGE_FAN_IN and folders[-MERGE_FAN_IN].n_commits == folders[-1].n_commits:
+            parts, n_commits = folders[-MERGE_FAN_IN:], MERGE_FAN_IN * folders[-1].n_commits
+            merged = clustered(_current(table, self._scan(table, parts), parts), table.cluster_by)
+            folders[-MERGE_FAN_IN:] = [self._write_folder(table, f"{self.id}-{n_commits}", n_commits, merged)]
+        self._changes[table.name] = folders
+        return self._scan(table, [own]).drop("commit")
+
+    def _write_folder(self, table: Table, name: str, n_commits: int, rows: DataFrame) -> Folder:
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        elif table.cluster_by:
-            rows = rows.sortWithinPartitions(*table.cluster_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.folder}/{table.name}/folder={name}")
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
+        limits = {"maxRecordsPerFile": INDEXED_FILE_ROWS} if table.indexed_by else {}
+        rows.write.options(**limits).partitionBy(*table.partition_by).parquet(self._path(table.name, name))
+        if not table.indexed_by or filesystem.size(self.spark, self._path(table.name, name)) < MIN_INDEXED_BYTES:
+            return Folder(name, n_commits, None)
+        entries = self._files(table, [name]).select(table.index_key().alias("key"), F.expr(_FILE_MARK).alias("file"))
+        return Folder(name, n_commits, key_index.build(entries, self._index_path(table, name)))
+
+    def _with_novelty(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The distinct ``rows`` with their defaults, and whether each ``_is_new``. A default matches any value."""
+        rows, (row_id, *others), is_new = table.conform(table.pad(rows)).distinct(), table.types, F.lit(True)
+        if self.has(table):
+            stored = self.read_near(table, rows, [row_id]).select(row_id, F.struct(*others).alias("_stored"))
+            is_open = {name: F.isnull(name) & F.lit(name in table.constraints.defaults) for name in others}
+            is_same = all_of(is_open[name] | F.col(name).eqNullSafe(F.col("_stored")[name]) for name in others)
+            rows, is_new = rows.join(stored, row_id, "left"), ~holds(F.isnotnull("_stored") & is_same)
+        return self.with_defaults(table, rows.select(*table.types, is_new.alias("_is_new")))
+
+    def _with_faults(self, table: Table, rows: DataFrame, offered: Mapping[str, DataFrame]) -> DataFrame:
+        def stored(name: str, types: Mapping[str, str]) -> DataFrame:
+            return self.read(Table(name, ", ".join(map(" ".join, types.items())), key=list(types)[:1]))
+
+        earlier = partial(self.base.read_near, table, rows)
+        return integrity.with_faults(rows, table.constraints, earlier, stored, offered)
+
+    def _refuse_faults(self) -> None:
+        def count_faults(table: Table, rows: DataFrame) -> list[str]:
+            faults = self._with_faults(table, rows, {}).select(F.inline("faults")).groupBy("column_name", "rule")
+            return [f"{n} rows break {rule} on {table.name}.{name}" for name, rule, n in faults.count().collect()]
+
+        found = run_together(self.spark, [partial(count_faults, *written) for written in self._unchecked])
+        if any(found):
+            raise ConstraintError("; ".join(sorted(fault for faults in found for fault in faults)))
 
 
 def save(spark: SparkSession, folder: str, table: Table, rows: DataFrame) -> DataFrame:
     """Commit one table on its own and return the written rows."""
-    with Store(spark, folder).commit() as commit:
-        return commit.write(table, rows)
+    return Store(spark, folder).transact(lambda commit: commit.write(table, rows))
+
+
+def _current(table: Table, versions: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+    return latest(versions, table.key, ["commit"]) if table.key and len(folders) > 1 else versions

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from kickcast.operators.blending import DRIFT_VARIANTS, drift_by_run
 from kickcast.operators.forecasts import run_pairs, usable
-from kickcast.operators.joins import join_summary
 from kickcast.sources.store import Store, Table
 
 ARRIVALS = Table(
@@ -12,6 +11,7 @@ ARRIVALS = Table(
     """prediction_id bigint, run_id bigint, match_id bigint, model_variant string,
     p_home double, p_draw double, p_away double""",
     cluster_by=("run_id",),
+    indexed_by=("run_id",),
 )
 DRIFT = Table(
     "run_drift",
@@ -30,9 +30,7 @@ class LiveDrift:
         """Take in one batch and recompute the runs that it touches."""
         with self.store.commit() as commit:
             arrived = commit.write(ARRIVALS, usable(predictions, DRIFT_VARIANTS))
-            touched = arrived.select("run_id").distinct()
-            affected = join_summary(commit.read_near(ARRIVALS, touched), touched, ["run_id"], "left_semi")
-            commit.write(DRIFT, drift_by_run(run_pairs(affected, DRIFT_VARIANTS)))
+            commit.write(DRIFT, drift_by_run(run_pairs(commit.lookup(ARRIVALS, arrived), DRIFT_VARIANTS)))
 
     def read(self) -> DataFrame:
         """The drift table as of the last finished batch."""

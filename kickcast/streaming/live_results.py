@@ -1,134 +1,163 @@
 """Tables that follow the live result feed: forecast scores, league tables and team ratings.
 
-A batch logs its deciding messages and then recomputes only the groups that they touch, from all that is known
-about those groups. Corrections, annulments and late arrivals therefore need no special case. The fixtures are
-taken as static: a message about a match that they lack is ignored. Every scan gets a filter on the batch's keys, and
-the stored tables are sorted by them, so a batch reads little more than it touches.
+Spark's state store turns the feed into changes to results. A batch looks up the changed matches, and then the rows
+that they affect, through the store's indexes, so it costs what it touches and never reads the decisions before it.
+A message about a match that the fixtures lack is remembered but has no effect. The fixtures and forecasts are read
+when the job starts; if they have changed since it last ran, it first rebuilds its table from the decisions so far.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kickcast.functions.matches import GOALS, PAIRING, SEASON, TEAM, outcome
-from kickcast.functions.probabilities import PROBS
-from kickcast.operators.features import team_ratings
+from kickcast.functions.matches import GOALS, RESULT, SEASON, TEAM, is_played, outcome
+from kickcast.functions.probabilities import METRICS, scores
+from kickcast.operators import rating_snapshots
 from kickcast.operators.forecasts import final_forecasts
+from kickcast.operators.form import both_sides
 from kickcast.operators.joins import join_summary
-from kickcast.operators.ordering import clustered, latest, near
-from kickcast.operators.scorecards import scorecard
-from kickcast.operators.standings import team_totals, with_table_position
-from kickcast.session import materialize, scratch_folder
-from kickcast.sources.result_feed import MESSAGE_ORDER, deciding_messages
-from kickcast.sources.store import Store, Table
+from kickcast.operators.ordering import clustered
+from kickcast.operators.rating_snapshots import PERIOD, SNAPSHOT_DDL
+from kickcast.operators.standings import with_table_position
+from kickcast.session import materialize, run_together
+from kickcast.sources.store import Commit, Store, Table
+from kickcast.streaming import runner
+from kickcast.streaming.result_changes import STATED, result_changes
 
-_WEEK_FIRST = ("season", "gameweek", "league_id")
+_PAIRING_DDL, _GOALS_DDL = "home_team_id bigint, away_team_id bigint", "home_goals int, away_goals int"
+_BY_PERIOD = {"cluster_by": ("period", "league_id"), "indexed_by": PERIOD}
+# Scores are summed as decimals, so that a retraction takes away exactly what was added.
+_EXACT = "decimal(38, 18)"
 
-DECISIONS = Table(
-    "decisions",
-    """match_id bigint, league_id bigint, season string, gameweek int, updated_at timestamp_ntz, message_id bigint,
-    home_goals int, away_goals int""",
-    cluster_by=_WEEK_FIRST,
-)
+
+def _by_match(name: str, ddl: str) -> Table:
+    """Facts about matches. Live ones kick off at about the same time, so they share a few files whatever their ids."""
+    ddl = f"match_id bigint, league_id bigint, kickoff_utc timestamp_ntz, {ddl}"
+    return Table(name, ddl, cluster_by=("kickoff_utc", "match_id"), indexed_by=("match_id",))
 
 
 class LiveTable(ABC):
-    """A stored table that is kept equal to what a batch job would compute from the feed so far.
+    """A stored ``table`` that is kept equal to what a batch job would compute from the feed so far.
 
-    ``scope`` names the columns of the groups that one result can affect. A row whose ``count`` column is 0
-    has lost its last result; it is stored to replace the old row and is hidden from readers.
+    A row whose ``count`` column is 0 has lost its last result; it is stored to replace the old row and is hidden
+    from readers.
     """
 
+    facts: Table
     table: Table
-    scope: Sequence[str]
     count: str
 
-    def __init__(self, fixtures: DataFrame, store_dir: str):
-        self.fixtures = fixtures.select("match_id", *SEASON, "gameweek", "kickoff_utc", *PAIRING, *GOALS)
-        self.store = Store(fixtures.sparkSession, store_dir)
+    def __init__(self, source: DataFrame, store_dir: str):
+        self.source, self.store = source, Store(source.sparkSession, store_dir)
+        self.decisions = Table(f"{self.table.name}_decisions", f"match_id bigint, {_GOALS_DDL}", key=("match_id",))
 
-    @abstractmethod
-    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
-        """The table's rows for whole groups of ``fixtures``, whose goals are as the feed last decided.
-
-        ``is_near`` is a filter that these groups pass, for any other table that has to be read.
-        """
-
-    def apply(self, messages: DataFrame) -> None:
-        """Take in one batch of the feed."""
-        news = deciding_messages(messages).select("match_id", *MESSAGE_ORDER, *GOALS)
-        mentioned = self.fixtures.where(near(messages, ["match_id"])).drop(*GOALS)
-        with self.store.commit() as commit:
-            touched = commit.write(DECISIONS, mentioned.join(news, "match_id")).select(*self.scope).distinct()
-            is_near = near(touched, self.scope)
-            fixtures, decisions = (
-                join_summary(rows.where(is_near), touched, self.scope, "left_semi")
-                for rows in (self.fixtures, commit.read(DECISIONS))
-            )
-            commit.write(self.table, self.compute(_with_decided_goals(fixtures, decisions), is_near))
+    def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of feed messages where the job last stopped: at an interval, or until it has caught up."""
+        self.store.transact(self._refresh)
+        return runner.start_exactly_once(result_changes(messages), self.store, self.table.name, self._take_in, every)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self.store.read(self.table).where(F.col(self.count) > 0)
 
+    @abstractmethod
+    def update(self, commit: Commit, changes: DataFrame) -> None:
+        """Write the rows that stored ``changes`` affect."""
+
+    def rebuild(self, commit: Commit) -> None:
+        """Fill the empty table from the facts and the decisions so far."""
+        if commit.has(self.decisions):
+            self.update(commit, materialize(commit.read(self.decisions).withColumn("sign", F.lit(STATED))))
+
+    def _refresh(self, commit: Commit) -> None:
+        if commit.mirror(self.facts, self.source):
+            commit.clear(self.table)
+            self.rebuild(commit)
+
+    def _take_in(self, commit: Commit, changes: DataFrame) -> None:
+        log = partial(commit.write, self.decisions, changes.where(F.col("sign") == STATED))
+        run_together(self.store.spark, [log, partial(self.update, commit, changes)])
+
+    def _results(self, commit: Commit, changes: DataFrame) -> DataFrame:
+        scored = changes.where(is_played())
+        return commit.lookup(self.facts, scored).join(scored, "match_id")
+
+    def _added(self, commit: Commit, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+        """The stored totals of the groups that ``rows`` touch, after adding their ``measures`` with their sign."""
+        signed = ((F.col("sign") * value).cast(self.table.types[name]).alias(name) for name, value in measures.items())
+        steps = rows.select(*self.table.key, *signed)
+        if commit.has(self.table):
+            steps = materialize(steps)
+            steps = steps.union(commit.lookup(self.table, steps).select(*steps.columns))
+        return steps.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in measures))
+
 
 class LiveScores(LiveTable):
     """Each model's scores per gameweek, against the results that the feed reports."""
 
-    scope = (*SEASON, "gameweek")
     count = "n_matches"
+    facts = _by_match(
+        "final_forecasts",
+        "season string, gameweek int, model_variant string, p_home double, p_draw double, p_away double",
+    )
     table = Table(
         "gameweek_metrics",
-        """league_id bigint, season string, gameweek int, model_variant string, n_matches bigint,
-        rps double, log_loss double, brier double""",
-        key=(*scope, "model_variant"),
+        "league_id bigint, season string, gameweek int, model_variant string, n_matches bigint, "
+        + ", ".join(f"{name} double, {name}_sum {_EXACT}" for name in METRICS),
+        key=(*SEASON, "gameweek", "model_variant"),
+        cluster_by=("season", "gameweek", "league_id"),
+        indexed_by=(*SEASON, "gameweek"),
     )
 
     def __init__(self, predictions: DataFrame, fixtures: DataFrame, store_dir: str):
-        super().__init__(_without_goals(fixtures), store_dir)
-        self.predictions = predictions
+        super().__init__(final_forecasts(predictions, fixtures), store_dir)
 
-    @cached_property
-    def forecasts(self) -> DataFrame:
-        """The final forecasts. No result can change them, so they are worked out once and kept in order."""
-        finals = final_forecasts(self.predictions, self.fixtures).select("match_id", *self.table.key, *PROBS)
-        folder = scratch_folder(self.store.spark, "final-forecasts")
-        clustered(materialize(finals), _WEEK_FIRST).write.parquet(folder)
-        return self.store.spark.read.schema(finals.schema).parquet(folder)
+    def read(self) -> DataFrame:
+        return super().read().select(*self.table.key, self.count, *METRICS)
 
-    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
-        scored = self.forecasts.where(is_near).join(fixtures.select("match_id", outcome().alias("outcome")), "match_id")
-        return scorecard(scored, self.table.key).withColumnRenamed("n", self.count)
+    def update(self, commit: Commit, changes: DataFrame) -> None:
+        measures = {self.count: F.lit(1), **{f"{name}_sum": score for name, score in scores().items()}}
+        totals = self._added(commit, self._results(commit, changes).withColumn("outcome", outcome()), measures)
+        means = {name: F.try_divide(F.col(f"{name}_sum").cast("double"), self.count) for name in METRICS}
+        commit.write(self.table, totals.withColumns(means))
 
 
 class LiveStandings(LiveTable):
-    """League tables from the results that the feed reports."""
+    """League tables from the results that the feed reports, given the fixtures."""
 
-    scope = SEASON
     count = "played"
+    facts = _by_match("pairings", f"season string, {_PAIRING_DDL}")
     table = Table(
         "standings",
         """league_id bigint, season string, team_id bigint, played bigint, points bigint, goals_for bigint,
         goal_difference bigint, position int""",
-        key=(*scope, "team_id"),
+        key=(*SEASON, "team_id"),
+        cluster_by=("season", "league_id"),
+        indexed_by=SEASON,
     )
 
-    def __init__(self, fixtures: DataFrame, store_dir: str):
-        super().__init__(_without_goals(fixtures), store_dir)
-
-    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
-        totals = team_totals(fixtures, SEASON).withColumn("is_listed", F.col("played") > 0)
-        return with_table_position(totals, [*SEASON, "is_listed"])
+    def update(self, commit: Commit, changes: DataFrame) -> None:
+        sides, scored = both_sides(self._results(commit, changes), [*SEASON, "sign"]), F.col("gf")
+        gains = {"points": F.col("pts"), "goals_for": scored, "goal_difference": scored - F.col("ga")}
+        totals = self._added(commit, sides, {"played": F.lit(1), **gains}).withColumn("is_listed", F.col("played") > 0)
+        commit.write(self.table, with_table_position(totals, [*SEASON, "is_listed"]))
 
 
 class LiveRatings(LiveTable):
-    """Each team's Elo rating and form: the fixtures' results, overridden by whatever the feed decides."""
+    """Each team's Elo rating and form: the fixtures' results, overridden by whatever the feed decides.
+
+    A rating depends on the order of all results before it, so a change cannot simply be added. Its league is wound
+    back to the last snapshot before the changed match, and only the matches from there on are played again.
+    """
 
-    scope = ("league_id",)
     count = "n_played"
+    facts = _by_match("rated_fixtures", f"{_PAIRING_DDL}, {_GOALS_DDL}, period int, previous int, final int")
+    results = Table("rated_results", facts.ddl, key=("match_id",), **_BY_PERIOD)
+    snapshots = Table("rating_snapshots", SNAPSHOT_DDL, key=(*PERIOD, "team_id"), **_BY_PERIOD)
     table = Table(
         "team_ratings",
         """league_id bigint, team_id bigint, n_played bigint, rating double,
@@ -136,24 +165,38 @@ class LiveRatings(LiveTable):
         key=TEAM,
     )
 
-    def seed(self) -> None:
-        """Rate the leagues that the table lacks from their fixtures, since the feed may never mention them."""
-        unrated = self.fixtures.join(self.store.read(self.table), "league_id", "left_anti")
-        with self.store.commit() as commit:
-            commit.write(self.table, self.compute(unrated, F.lit(True)))
+    def __init__(self, fixtures: DataFrame, store_dir: str):
+        super().__init__(rating_snapshots.with_periods(fixtures.select(*RESULT)), store_dir)
 
-    def compute(self, fixtures: DataFrame, is_near: Column) -> DataFrame:
-        fixtures = materialize(fixtures)
-        teams = fixtures.select("league_id", F.explode(F.array(*PAIRING)).alias("team_id")).distinct()
-        return teams.join(team_ratings(fixtures), list(TEAM), "left").fillna(0, [self.count])
+    def rebuild(self, commit: Commit) -> None:
+        for table in (self.results, self.snapshots):
+            commit.clear(table)
+        results = _with_decided_goals(commit.read(self.facts), commit.read(self.decisions))
+        self._replay(commit, commit.write(self.results, clustered(results, self.results.cluster_by)), None)
 
+    def update(self, commit: Commit, changes: DataFrame) -> None:
+        decided = changes.where(F.col("sign") == STATED)
+        changed = commit.write(self.results, _with_decided_goals(commit.lookup(self.facts, decided), decided))
+        earliest = F.min(F.struct("period", "previous", "final")).alias("earliest")
+        rewinds = materialize(changed.groupBy("league_id").agg(earliest).select("league_id", "earliest.*"))
+        wanted = {
+            self.results: rewinds.withColumn("period", F.explode(F.sequence("period", "final"))),
+            self.snapshots: rewinds.withColumn("period", F.col("previous")),
+        }
 
-def _with_decided_goals(fixtures: DataFrame, decisions: DataFrame) -> DataFrame:
-    newest = latest(decisions, ["match_id"], MESSAGE_ORDER).select("match_id", F.struct(*GOALS).alias("told"))
-    told = F.col("told")
-    goals = {name: F.when(told.isNull(), F.col(name)).otherwise(told[name]) for name in GOALS}
-    return fixtures.join(newest, "match_id", "left").withColumns(goals).drop(told)
+        def fetch(table: Table) -> DataFrame:
+            return materialize(commit.lookup(table, wanted[table]))
+
+        self._replay(commit, *run_together(self.store.spark, [partial(fetch, table) for table in wanted]))
+
+    def _replay(self, commit: Commit, matches: DataFrame, opening: DataFrame | None) -> None:
+        snapshots = materialize(rating_snapshots.replay(matches, opening))
+        ends = matches.select("league_id", F.col("final").alias("period")).distinct()
+        current = rating_snapshots.with_form(join_summary(snapshots, ends, PERIOD, "left_semi"))
+        commit.write_all({self.snapshots: clustered(snapshots, self.snapshots.cluster_by), self.table: current})
 
 
-def _without_goals(fixtures: DataFrame) -> DataFrame:
-    return fixtures.withColumns(dict.fromkeys(GOALS, F.lit(None).cast("int")))
+def _with_decided_goals(fixtures: DataFrame, decisions: DataFrame) -> DataFrame:
+    news, told = decisions.select("match_id", F.struct(*GOALS).alias("told")), F.col("told")
+    goals = {name: F.when(told.isNull(), F.col(name)).otherwise(told[name]) for name in GOALS}
+    return fixtures.join(news, "match_id", "left").withColumns(goals).drop(told)

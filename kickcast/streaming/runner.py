@@ -1,8 +1,7 @@
 """Reading a folder as a stream and feeding its batches to a job.
 
-No message is ever too late for these jobs, so no watermark could expire their state. They keep it in the
-store's tables instead of the executors' state store. Each batch is one commit, and applying a batch twice
-changes nothing, so a job resumes after any stop without losing or doubling a row.
+Each batch is one commit. After a stop, Spark may deliver the last batch again: either applying it twice changes
+nothing, or its number is committed with its rows and it is skipped. So a job resumes without losing or doubling a row.
 """
 
 from collections.abc import Callable
@@ -11,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kickcast.session import task_count
+from kickcast.errors import DataError
+from kickcast.session import materialize, task_count
+from kickcast.sources.store import Commit, Store
 
+# State lives on the executors' disks, and a batch uploads only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 REPLAY_BATCHES = 3
 
 BatchJob = Callable[[DataFrame], None]
@@ -32,11 +40,46 @@ def replay(recorded: DataFrame, arrival: str, folder: str, n_batches: int = REPL
 
 def start(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Apply each batch of ``stream``: at an interval such as ``"1 minute"``, or until it has caught up."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint_dir).start()
+    return _start(stream, lambda batch, _: apply_batch(batch), checkpoint_dir, every)
+
+
+def start_exactly_once(
+    stream: DataFrame, store: Store, job: str, take_in: Callable[[Commit, DataFrame], None], every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start`, for a stateful ``stream`` whose batches must each reach the store once.
+
+    The checkpoint lies in the store, because the state and the tables are only right together.
+    """
+    spark, note = store.spark, f"progress of {job}"
+    for setting, value in STATE_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        # The state is saved only if the batch is computed, so that happens even to one that is skipped.
+        batch, query_id = materialize(batch), spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+        def commit_batch(commit: Commit) -> None:
+            owner, last_number = commit.note(note) or (query_id, -1)
+            if owner != query_id:
+                raise DataError(f"{job} in {store.folder} has lost its checkpoint; follow the feed into a new store")
+            if number > last_number:
+                take_in(commit, batch)
+                commit.set_note(note, (query_id, number))
+
+        store.transact(commit_batch)
+
+    return _start(stream, apply_once, f"{store.folder}/_stream-{job}", every)
 
 
 def catch_up(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str) -> None:
     """Apply everything that has arrived since the checkpoint, then return."""
     start(stream, apply_batch, checkpoint_dir).awaitTermination()
+
+
+def _start(
+    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, every: str | None
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(apply_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", checkpoint_dir).start()

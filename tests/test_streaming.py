@@ -50,7 +50,7 @@ def test_scores_are_corrected_and_annulled(follow):
 
 def test_standings_resume_after_a_stop_and_ignore_stale_news(follow):
     standings = partial(follow, "standings")
-    with pytest.raises(StreamingQueryException), stop_before_commit():
+    with pytest.raises(StreamingQueryException), stop_before_commit(after=1):
         standings(message(5, 1, (0, 1)), message(6, 2, (1, 1)))
     assert [(row.team_id, row.points, row.position) for row in standings()] == [(1, 1, 3), (2, 3, 1), (3, 1, 2)]
     table = standings(message(1, 1, (9, 0)), message(7, 2, None))
