@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from kickcast.operators.posterior import LEAGUE_PARAMETERS
 from kickcast.operators.samples import Traces
+from kickcast.sources.store import Table
 from kickcast.sources.tables import SCHEMAS
 
 START = datetime(2020, 8, 1, 15)
@@ -34,6 +35,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def stored_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows for a table of a store, likewise."""
+    schema = StructType.fromDDL(table.ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of all input tables; those not given are empty."""
     folder.mkdir()

@@ -3,6 +3,7 @@
 import pytest
 
 from kickcast.session import MAX_GROUP_ROWS_SETTING, build_session
+from kickcast.sources import store
 from tests import odd_tables
 
 # The suite runs many small plans once each, so quick compilation matters more than the best code.
@@ -38,6 +39,13 @@ def limit_groups(spark):
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
 
 
+@pytest.fixture
+def index_everything(monkeypatch):
+    """Gives even tiny folders an index and several files, so that small inputs take the way of large ones."""
+    monkeypatch.setattr(store, "MIN_INDEXED_BYTES", 0)
+    monkeypatch.setattr(store, "INDEXED_FILE_ROWS", 100)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """The smallest given tables with hand-built awkward rows added."""

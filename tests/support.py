@@ -1,6 +1,7 @@
 """Comparing results as sets of rows, running DuckDB over a folder of tables, and stopping a job half-way."""
 
 import os
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from dataclasses import replace
 from itertools import chain, repeat
@@ -11,7 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.models import goal_model
@@ -29,6 +30,16 @@ def stop_before_commit(after: int = 0) -> AbstractContextManager:
     return mock.patch.object(filesystem, "create_marker", wraps=filesystem.create_marker, side_effect=effects)
 
 
+def spoil(paths: Iterable[Path]) -> int:
+    """Make files unreadable, so that whatever opens one fails, and count them."""
+    return len([path.write_bytes(bytes(path.stat().st_size)) for path in paths])
+
+
+def file_bytes_read(spark: SparkSession) -> int:
+    """How many bytes a local session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def unconverged_fit(*arguments, **options) -> goal_model.GoalModels:
     """A goal fitter whose weights are always worth too few draws."""
     models = goal_model.fit(*arguments, **options)

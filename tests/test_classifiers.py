@@ -62,6 +62,19 @@ def test_each_groups_baseline_is_its_penalised_optimum(spark, rows, limit_groups
     assert not found[rows.league_id == 1, 1].any() and (found[rows.league_id == 2, 0] == 1).all()
 
 
+def test_large_groups_are_fitted_without_bringing_a_model_to_the_driver(spark, rows, limit_groups, monkeypatch):
+    def weights(models):
+        return np.concatenate([np.ravel(own) for own in models.toArrow().sort_by("league_id")["weights"].to_pylist()])
+
+    training = to_spark(spark, rows)
+    in_tasks = logistic.fit_per_group(training, ["league_id"], COLUMNS)
+    limit_groups(4)
+    monkeypatch.setattr(logistic, "_MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(type(training), "collect", None)
+    across_tasks = logistic.fit_per_group(training, ["league_id"], COLUMNS)
+    np.testing.assert_allclose(weights(across_tasks), weights(in_tasks), atol=1e-10)
+
+
 def test_the_pooled_baseline_is_the_same_optimum_and_reads_nan_as_missing(spark, rows):
     earlier, later = (to_spark(spark, part).fillna(np.nan, ["gappy"]) for part in (rows[:100], rows[100:]))
     forecasts = logistic.forecast_pooled(earlier, later, COLUMNS)
