@@ -1,8 +1,10 @@
 """Finding test items in training text: rare n-gram seeds, then Smith-Waterman alignment.
 
-An item's seeds are its n-grams of the words that are rarest in the corpus. Rarity is judged word by word, so an
-item that leaked into a million copies keeps its seeds. Each seed found in a document proposes the passage around
-it, and a local alignment of that passage with the item tolerates replaced, inserted and dropped words.
+Every stretch of an item that is just long enough to count as a match has seeds of its own. One is its rarest n-gram
+by the n-gram's own counts in the corpus and among the items, so no exact copy of the stretch is ever missed. For
+edited copies there are also its n-grams of the rarest words, which stay rare if the item leaked a million times; but
+not those that many items and many documents share, which would pair them all. Each seed found in a document proposes
+the passage around it, and a local alignment of that passage with the item tolerates replaced, added and lost words.
 """
 
 from collections.abc import Iterator
@@ -10,26 +12,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickcast.llm import words
+from kickcast.llm import hash_filter, words
 from kickcast.llm.arrays import by_size, flat_values, list_column, offsets_of, ranges, runs
 from kickcast.llm.corpus import one_row_per_id, saved, texts_of
-from kickcast.operators.joins import broadcast_if_small
+from kickcast.operators.joins import broadcast_if_small, join_summary
 from kickcast.session import spread
 
 SEED_WORDS = 3
-# The share of an item's n-grams that serve as seeds, rarest first.
+# The share of each stretch's n-grams that serve as seeds for edited copies, rarest first.
 SEED_SHARE = 0.7
+# An n-gram that occurs more often than this both among the items and in the corpus is shared wording.
+SHARED_COUNT = 8
 MIN_SIMILARITY = 0.5
 # Whatever the item's length, a match must be worth this many exact words, and this many are always enough.
 LEAST_WORDS, ENOUGH_WORDS = 8, 30
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_FILTER_BITS_PER_KEY = 1024
-_MAX_FILTER_BITS = 1 << 28
 _ALIGNMENT_CELLS = 1 << 15
 _PLACE_BITS = 32
 
@@ -52,9 +55,12 @@ def find_overlaps(
     item_texts = one_row_per_id(texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")))
     schema = "item_id long, item array<long>, grams array<long>"
     items = saved(item_texts.mapInArrow(partial(_hash_items, seed_words), schema), "benchmark-items")
-    seeds = saved(_rare_seeds(items, texts, seed_words, seed_share), "seeds")
+    n_words = F.col("n_words")
+    needed = F.least(F.greatest(n_words * min_similarity, F.least(n_words, F.lit(LEAST_WORDS))), F.lit(ENOUGH_WORDS))
+    stretch = F.greatest(F.ceil(needed) - seed_words + 1, F.lit(1)).cast("int")
+    seeds = saved(_rare_seeds(_described_grams(items, texts, seed_words), stretch, seed_share), "seeds")
 
-    find_seeds = partial(_find_seeds, _hash_filter(seeds.select("seed")), seed_words)
+    find_seeds = partial(_find_seeds, hash_filter.build(seeds.select("seed")), seed_words)
     hits = texts.mapInArrow(find_seeds, "doc_id long, place long, seed long").join(seeds, "seed")
     # Seeds whose diagonals lie within half an item's length of each other share a passage.
     step = F.ceil(F.col("n_words") / 2)
@@ -65,12 +71,10 @@ def find_overlaps(
     passages = suspects.join(proposed.hint("merge"), "doc_id").mapInArrow(
         _cut_passages, "doc_id long, item_id long, start long, passage array<long>"
     )
-    aligned = spread(passages.join(items.drop("grams"), "item_id"), "doc_id", "start").mapInArrow(
+    pairs = passages.join(items.select("item_id", "item", F.size("item").alias("n_words")), "item_id")
+    aligned = spread(pairs.withColumn("needed", needed), "doc_id", "start").mapInArrow(
         _align_all, "doc_id long, item_id long, n_words long, score long, start long, stop long"
     )
-
-    n_words = F.col("n_words")
-    needed = F.least(F.greatest(n_words * min_similarity, F.least(n_words, F.lit(LEAST_WORDS))), F.lit(ENOUGH_WORDS))
     match = F.struct((F.col("score") / (MATCH * n_words)).alias("similarity"), "start", "stop")
     return (
         aligned.where(F.col("score") >= MATCH * needed)
@@ -98,39 +102,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return docs.join(broadcast_if_small(contaminated), "doc_id", "left_anti")
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, seed_share: float) -> DataFrame:
-    """Each item's rarest n-grams, as ``seed`` hashes with their ``offset`` and the item's ``n_words``."""
+def _described_grams(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
+    """Every n-gram of every item, with the ``commonness`` of its words and its own count on both sides."""
     places = items.select("*", F.posexplode("item").alias("offset", "word")).select(
         "item_id", "offset", "word", F.size("item").alias("n_words"), F.get("grams", F.col("offset")).alias("seed")
     )
-    counted = texts.mapInArrow(partial(_count_words, _hash_filter(places.select("word"))), "word long, count long")
-    counts = counted.groupBy("word").agg(F.sum("count").alias("count"))
-    item = Window.partitionBy("item_id")
+    wanted = hash_filter.build(items.select(F.explode(F.concat("item", "grams"))), bits_per_key=256)
+    counted = texts.mapInArrow(partial(_count_words_and_grams, wanted, seed_words), "hash long, count long")
+    counts = saved(counted.groupBy("hash").agg(F.sum("count").alias("count")), "corpus-counts")
     # A word counts once more for the item itself, which also keeps the logarithm finite.
-    log_count = F.log1p(F.coalesce("count", F.lit(0)))
-    commonness = F.sum(log_count).over(item.orderBy("offset").rowsBetween(0, seed_words - 1))
-    return (
-        places.join(counts.hint("rebalance"), "word", "left")
-        .withColumn("commonness", commonness)
-        .where(F.col("seed").isNotNull())
-        .withColumn("rank", F.row_number().over(item.orderBy("commonness", "seed", "offset")))
-        .where(F.col("rank") <= F.ceil(seed_share * (F.col("n_words") - seed_words + 1)))
-        .select("seed", "item_id", "offset", "n_words")
-    )
+    commonness = F.sum(F.log1p(F.zeroifnull("count"))).over(_next_places(seed_words))
+    grams = places.join(counts.toDF("word", "count"), "word", "left").withColumn("commonness", commonness)
+    in_items = places.groupBy("seed").agg(F.count("*").alias("in_items"))
+    return join_summary(grams, in_items, ["seed"]).join(counts.toDF("seed", "in_corpus"), "seed", "left")
 
 
-def _hash_filter(hashes: DataFrame) -> Broadcast:
-    """A bitmap that passes every given hash and few others. It has at most 32 MB, and only spares a later join work."""
-    n_bits = min(_MAX_FILTER_BITS, 64 << (hashes.count() * _FILTER_BITS_PER_KEY // 64).bit_length())
-    bits = hashes.select(F.col(hashes.columns[0]).bitwiseAND(n_bits - 1).cast("int").alias("bit"))
-    filled = bits.groupBy(F.expr("bit >> 6 as slot")).agg(F.expr("bit_or(1L << (bit & 63)) as bits")).toArrow()
-    bitmap = np.zeros(n_bits // 64, np.int64)
-    bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(bitmap)
+def _rare_seeds(grams: DataFrame, stretch: Column, seed_share: float) -> DataFrame:
+    """The seeds of every ``stretch`` consecutive n-grams, each with its ``offset`` and its item's ``n_words``."""
+    n_pairs = (F.zeroifnull("in_corpus").cast("double") * F.col("in_items")).alias("n_pairs")
+    is_shared = (F.least("in_corpus", "in_items") > SHARED_COUNT).alias("is_shared")
+    gram = F.struct("commonness", "seed", "offset", n_pairs, is_shared)
+    following = F.collect_list(gram).over(_next_places(ENOUGH_WORDS))
+    stretches = grams.withColumn("grams", F.slice(following, 1, stretch)).where(F.size("grams") == stretch)
+    # If the corpus lacks even one n-gram of a stretch, that one is the rarest, and there is no exact copy to find.
+    rarest = F.array_min(F.transform("grams", lambda own: F.struct(own.n_pairs, own.alias("gram"))))["gram"]
+    of_rare_words = F.slice(F.sort_array("grams"), 1, F.ceil(stretch * seed_share).cast("int"))
+    chosen = F.concat(F.array(rarest), F.filter(of_rare_words, lambda own: ~own.is_shared))
+    seeds = stretches.select("item_id", "n_words", F.inline(chosen)).where("n_pairs > 0")
+    return seeds.select("seed", "item_id", "offset", "n_words").distinct()
 
 
-def _passing(bitmap: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(bitmap.value[hashes >> 6 & len(bitmap.value) - 1] >> (hashes & 63) & 1)
+def _next_places(count: int) -> WindowSpec:
+    return Window.partitionBy("item_id").orderBy("offset").rowsBetween(0, count - 1)
 
 
 def _hash_items(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,17 +150,22 @@ def _hash_items(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _count_words(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words_and_grams(
+    wanted: Broadcast, seed_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
-        hashes = words.hashes(words.normalized(batch["text"])).view(np.int64)
-        yield pa.record_batch(list(np.unique(hashes[_passing(wanted, hashes)], return_counts=True)), ["word", "count"])
+        found = words.normalized(batch["text"])
+        hashes = words.hashes(found)
+        hashes = np.concatenate([hashes, words.windows(hashes, found.offsets, seed_words).hashes]).view(np.int64)
+        counted = np.unique(hashes[hash_filter.passing(wanted, hashes)], return_counts=True)
+        yield pa.record_batch(list(counted), ["hash", "count"])
 
 
 def _find_seeds(wanted: Broadcast, seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
         found = words.normalized(batch["text"])
         grams = words.rolling(words.hashes(found), seed_words).view(np.int64)
-        firsts = _passing(wanted, grams)
+        firsts = hash_filter.passing(wanted, grams)
         rows = found.offsets.searchsorted(firsts, "right") - 1
         is_whole = firsts + seed_words <= found.offsets[rows + 1]
         hits = {"doc_id": batch["doc_id"].take(rows), "place": firsts - found.offsets[rows], "seed": grams[firsts]}
@@ -180,9 +188,22 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _n_shared_words(pairs: pa.RecordBatch) -> np.ndarray:
+    """How many of each item's words occur in its passage. No alignment of the two can match more."""
+
+    def tagged(side: str) -> tuple[np.ndarray, np.ndarray]:
+        values, offsets = flat_values(pairs[side])
+        rows = np.repeat(np.arange(len(pairs)), np.diff(offsets))
+        return rows, values ^ rows
+
+    (rows, item_words), (_, passage_words) = tagged("item"), tagged("passage")
+    return np.bincount(rows[np.asarray(pc.is_in(item_words, pa.array(passage_words)))], minlength=len(pairs))
+
+
 def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align in groups of similar item length, so that little of each padded matrix is wasted."""
     for batch in batches:
+        batch = batch.filter(_n_shared_words(batch) >= batch["needed"].to_numpy())
         lengths = np.diff(flat_values(batch["item"])[1])
         order = np.argsort(lengths)
         lengths = lengths[order]

@@ -5,7 +5,7 @@ import pytest
 
 from kickcast.llm import decontamination
 from kickcast.llm.arrays import offsets_of
-from kickcast.llm.decontamination import GAP, MATCH, MISMATCH, contamination_report, drop_contaminated
+from kickcast.llm.decontamination import GAP, MATCH, MISMATCH, contamination_report, drop_contaminated, find_overlaps
 from tests.llm import brute_force
 from tests.llm.texts import edited, prose, table
 
@@ -44,6 +44,45 @@ def test_exact_edited_and_mass_copied_items_are_found_and_clean_texts_are_not(sp
     assert (rows[1].similarity, rows[1].start, rows[1].stop) == (1.0, 100_000, 100_000 + len(items[1]))
 
 
+def test_the_seeds_lose_no_exact_copy_and_few_edited_ones_against_aligning_all_pairs(spark):
+    rng, common = np.random.default_rng(1), [f"w{number}" for number in range(12)]
+    items = [prose(seed, 155) + rng.choice(common, 45).tolist() for seed in range(4)]
+    items += [prose(seed, seed) for seed in range(10, 70, 4)]
+    exact = [item[at : at + 30] for item in items[:4] for at in range(0, 171, 17)]
+    sources = [*items, *(item[-60:] for item in items[:4])]
+    changed = [edited(words, seed, len(words) * seed // 10) for words in sources for seed in range(1, 6)]
+    filler = [rng.choice(common, 200).tolist() for _ in range(30)]
+    docs = [prose(500 + at, 10) + words + prose(900 + at, 10) for at, words in enumerate(exact + changed)] + filler
+
+    pairs = [(doc_id, item_id) for doc_id in range(len(docs)) for item_id in range(len(items))]
+    sides = [[texts[pair[side]] for pair in pairs] for side, texts in ((1, items), (0, docs))]
+    flat = [(np.array([hash(w) for own in side for w in own]), offsets_of([*map(len, side)])) for side in sides]
+    needed = [min(max(len(item) / 2, min(len(item), 8)), 30) for item in sides[0]]
+    scores = decontamination.smith_waterman(*flat)[0] / MATCH
+    expected = {pair: score / len(items[pair[1]]) for pair, score, bar in zip(pairs, scores, needed) if score >= bar}
+
+    tables = table(spark, enumerate(map(" ".join, docs))), table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = {row[:2]: row.similarity for row in find_overlaps(*tables).collect()}
+    assert found.items() <= expected.items() and len(found) >= 0.98 * len(expected) > 2 * len(exact)
+    for seeded in (found, {row[:2] for row in find_overlaps(*tables, seed_share=0.0).collect()}):
+        assert {doc_id for doc_id, _ in seeded} >= set(range(len(exact)))
+
+
+def test_shared_wording_pairs_few_texts_and_of_two_copies_the_first_is_reported(spark, monkeypatch):
+    stem, align_all = "which of the following statements is true".split(), decontamination._align_all
+    items = [" ".join(stem + prose(seed, 8 + seed % 20)) for seed in range(200)]
+    docs = [" ".join(stem + prose(seed, 30)) for seed in range(1000, 3000)] + [f"{items[7]} or {items[7]}"]
+    n_proposed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        return align_all(n_proposed.add(len(batch)) or batch for batch in batches)
+
+    monkeypatch.setattr(decontamination, "_align_all", counting)
+    tables = table(spark, enumerate(docs)), table(spark, enumerate(items), ITEMS)
+    assert find_overlaps(*tables, min_similarity=0.8).collect() == [(2000, 7, 1.0, 0, 22)]
+    assert n_proposed.value < len(docs)
+
+
 def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     item = " ".join(prose(0, 20))
     docs = table(spark, [(1, item), (1, item), (2, "clean"), (2, "clean"), (None, "lost"), (3, None)])
