@@ -3,10 +3,15 @@
 Equal sets are first reduced to one representative. Shingles are counted over the whole corpus and ordered rarest
 first. Two sets can only reach the threshold if their prefixes in that order meet, so candidates come from a join on
 prefix shingles. The length and positional filters run inside that join, and the suffix filter just before the one
-exact verification of a pair. A shingle is known by its rarity and 55 bits of its hash.
+exact verification of a pair. A shingle is known by its rarity and 55 bits of a hash that is keyed anew for every
+join, so no collision can be planted.
+
+A very common shingle would overfill the bucket that counts it. Any order of the shingles gives the same links, so
+those few get their place in it from a thinned count, and their occurrences never meet in one task.
 """
 
-from collections.abc import Iterator
+import secrets
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -15,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickcast.functions.hashing import mix
 from kickcast.llm import words
 from kickcast.llm.arrays import by_size, flat_values, list_column, offsets_of, ranges
 from kickcast.llm.buckets import Fields, Layout, bucket_count, bucket_of, bucket_of_id, visit
@@ -29,7 +36,16 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 # A posting list is joined in tiles of about this many documents a side.
 TILE_ROWS = 1000
+# A shingle of about this many documents or more is not counted in a bucket.
+HOT_DOCUMENTS = 20_000
+
+# The sorted distinct shingle hashes of some texts, and the offsets of the texts.
+Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# Occurrences are thinned so that a shingle on the verge of being hot keeps this many.
+_HOT_WITNESSES = 16
+# The table of hot shingles has one byte per slot, and so at most 32 MB. Sharing a slot makes a shingle hot too.
+_SLOTS_PER_HOT_SHINGLE, _MAX_HOT_SLOTS = 1024, 1 << 25
 _SUFFIX_PIVOTS = 31
 _HASH_BITS = 55
 _RARITY_STEPS_PER_DOUBLING = 8
@@ -53,14 +69,18 @@ class JaccardJoin:
         shingle_words: int = SHINGLE_WORDS,
         threshold: float = THRESHOLD,
         tile_rows: int = TILE_ROWS,
+        hot_documents: int = HOT_DOCUMENTS,
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
         self.threshold, self.tile_rows = Fraction(threshold).limit_denominator(10_000), tile_rows
-        texts = one_row_per_id(texts_of(docs))
-        self.members = _members(texts, shingle_words)
+        texts, shingler = one_row_per_id(texts_of(docs)), partial(_shingle_sets, shingle_words, secrets.randbits(128))
+        thinning = max(hot_documents // _HOT_WITNESSES, 1)
+        schema = "doc_id long, n_shingles long, fingerprint binary, witnesses array<long>"
+        described = saved(texts.mapInArrow(partial(_fingerprint, shingler, thinning), schema), "fingerprints")
+        self.members = _members(described)
         self.n_buckets = bucket_count(docs.sparkSession, self.members.agg(F.sum("n_shingles")).first()[0] or 0)
-        self.sets = self._ordered_sets(texts, shingle_words)
+        self.sets = self._ordered_sets(texts, shingler, _hot_rarities(described, thinning))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id`` below ``other_id``, and their ``similarity``.
@@ -98,15 +118,15 @@ class JaccardJoin:
         labelled = _labelled(self.members, "representative", parents, "component_id")
         return labelled.select("doc_id", "n_shingles", "component_id")
 
-    def _ordered_sets(self, texts: DataFrame, shingle_words: int) -> DataFrame:
+    def _ordered_sets(self, texts: DataFrame, shingler: Shingler, hot: Broadcast) -> DataFrame:
         """The ``size`` of each representative's set, and as ``tokens`` its shingles that others have too, rarest first.
 
         Shingles of one document only would come before these, and need no more than their count. A set whose
         whole prefix is of that kind can link with nothing and is left out.
         """
         n_buckets = self.n_buckets
-        occurrences = texts.mapInArrow(partial(_pack_shingles, shingle_words, n_buckets), _OCCURRENCES.schema)
-        shared = _OCCURRENCES.reduce(occurrences, n_buckets, partial(_rank_shared, n_buckets), _SHARED.schema)
+        occurrences = texts.mapInArrow(partial(_pack_shingles, shingler, hot, n_buckets), _OCCURRENCES.schema)
+        shared = _OCCURRENCES.reduce(occurrences, n_buckets, partial(_rank_shared, hot, n_buckets), _SHARED.schema)
         representatives = self.members.where("doc_id = representative")
         sizes = representatives.mapInArrow(partial(_pack_sizes, n_buckets), _SHARED.schema)
         gather, schema = partial(_gather_sets, self.threshold), "doc_id long, size long, tokens array<long>"
@@ -207,19 +227,34 @@ def _labelled(rows: DataFrame, node: str, parents: DataFrame, label: str) -> Dat
     return joined.withColumn(label, F.coalesce(label, node))
 
 
-def _members(texts: DataFrame, shingle_words: int) -> DataFrame:
-    schema = "doc_id long, n_shingles long, fingerprint binary"
-    sets = saved(texts.mapInArrow(partial(_fingerprint, shingle_words), schema), "fingerprints")
+def _members(sets: DataFrame) -> DataFrame:
     firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     representative = F.coalesce("first", "doc_id").alias("representative")
     joined = join_summary(sets, firsts, ["fingerprint"], "left")
     return saved(joined.select("doc_id", "n_shingles", representative), "members")
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of each text, and the offsets of the texts."""
+def _hot_rarities(described: DataFrame, thinning: int) -> Broadcast:
+    """The rarity of every hot shingle in the slot of its low bits, and 0 elsewhere."""
+    counts = described.select(F.explode("witnesses").alias("shingle")).groupBy("shingle").count()
+    by_slot = counts.where(F.col("count") >= _HOT_WITNESSES).groupBy(F.col("shingle").bitwiseAND(_MAX_HOT_SLOTS - 1))
+    slots, counts = (column.to_numpy() for column in by_slot.agg(F.max("count")).toArrow().columns)
+    rarities = np.zeros(min(1 << (len(slots) * _SLOTS_PER_HOT_SHINGLE).bit_length(), _MAX_HOT_SLOTS), np.uint8)
+    np.maximum.at(rarities, slots % len(rarities), _rarity(counts * thinning))
+    return described.sparkSession.sparkContext.broadcast(rarities)
+
+
+def _rarity(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(_RARITY_STEPS_PER_DOUBLING * np.log2(counts), 255).astype(np.uint8)
+
+
+def _if_hot(hot: Broadcast, shingles: np.ndarray) -> np.ndarray:
+    return hot.value[shingles.view(np.int64) & len(hot.value) - 1]
+
+
+def _shingle_sets(width: int, secret: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = words.split(pc.ascii_lower(texts))
-    hashes, n_words = words.hashes(found), np.diff(found.offsets)
+    hashes, n_words = words.secret_hashes(found, secret), np.diff(found.offsets)
     n_windows = np.maximum(n_words - width + 1, 0)
     offsets = offsets_of(np.maximum(n_windows, n_words > 0))
     shingles = np.empty(offsets[-1], np.uint64)
@@ -230,28 +265,41 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.distinct_per_row(shingles, offsets)
 
 
-def _fingerprint(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(shingler: Shingler, thinning: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
-        shingles, offsets = _shingle_sets(batch["text"], width)
-        digests = pa.array([xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(offsets)])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "fingerprint": digests})
+        shingles, offsets = shingler(batch["text"])
+        lots = mix(shingles + np.repeat(batch["doc_id"].to_numpy().view(np.uint64), np.diff(offsets)))
+        kept = np.flatnonzero(lots <= (2**64 - 1) // thinning)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": np.diff(offsets),
+                "fingerprint": [xxhash.xxh3_128_digest(shingles[first:last]) for first, last in pairwise(offsets)],
+                "witnesses": list_column(shingles[kept].view(np.int64), kept.searchsorted(offsets)),
+            }
+        )
 
 
-def _pack_shingles(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_shingles(
+    shingler: Shingler, hot: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
-        shingles, offsets = _shingle_sets(batch["text"], width)
-        docs = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-        yield _OCCURRENCES.pack(bucket_of(shingles, n_buckets), shingle=shingles, doc=docs)
+        shingles, offsets = shingler(batch["text"])
+        docs, buckets = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)), bucket_of(shingles, n_buckets)
+        scattered = np.flatnonzero(_if_hot(hot, shingles))
+        buckets[scattered] = bucket_of_id(docs[scattered], n_buckets)
+        yield _OCCURRENCES.pack(buckets, shingle=shingles, doc=docs)
 
 
-def _rank_shared(n_buckets: int, fields: Fields) -> pa.RecordBatch:
+def _rank_shared(hot: Broadcast, n_buckets: int, fields: Fields) -> pa.RecordBatch:
     """Turn shingles of several documents into tokens that sort by rarity, and send them back to their documents."""
     shingles = fields["shingle"]
     distinct, counts = np.unique(shingles, return_counts=True)
-    places = pc.index_in(shingles, pa.array(distinct[counts > 1]))
-    shared, counts = np.flatnonzero(places.is_valid()), counts[counts > 1][places.drop_null()]
-    rarity = np.minimum(_RARITY_STEPS_PER_DOUBLING * np.log2(counts), 255).astype(np.uint64)
-    tokens = rarity << np.uint64(_HASH_BITS) | shingles[shared] & np.uint64((1 << _HASH_BITS) - 1)
+    places = pc.index_in(shingles, pa.array(distinct[counts > 1])).fill_null(-1).to_numpy()
+    rarities = _if_hot(hot, shingles)
+    rarities = np.where(rarities, rarities, _rarity(np.append(counts[counts > 1], 1))[places])
+    shared = np.flatnonzero(rarities)
+    tokens = rarities[shared].astype(np.uint64) << _HASH_BITS | shingles[shared] & np.uint64((1 << _HASH_BITS) - 1)
     docs = fields["doc"][shared]
     return _SHARED.pack(bucket_of_id(docs, n_buckets), token=tokens, doc=docs)
 

@@ -4,9 +4,11 @@ Every window holds a whole block of half its length that starts at a multiple of
 non-overlapping blocks are indexed, and every rolling window of block length probes the index with four bytes. A
 block that is hit is extended by each possible number of words to its left and right, up to a full window.
 Extensions are compared by grouping on their hash rather than pair by pair, so a passage may have any number of
-copies. Overlapping repeated windows finally merge into maximal repeats.
+copies. That hash is keyed anew for every run, so no collision can be planted. Overlapping repeated windows finally
+merge into maximal repeats.
 """
 
+import secrets
 from collections.abc import Iterator
 from functools import partial
 
@@ -46,7 +48,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     n_buckets = bucket_count(docs.sparkSession, text_bytes(texts) // _BYTES_PER_WORD)
     anchors = texts.mapInArrow(partial(_index_and_probe, block_words, n_buckets), _ANCHORS.schema)
     window_starts = saved(_spans_around_repeats(_ANCHORS, anchors, n_buckets, 1 - block_words, 1), "anchor-hits")
-    extend = partial(_extend_hits, window_words, n_buckets)
+    extend = partial(_extend_hits, window_words, n_buckets, secrets.randbits(128))
     extended = _with_spans(texts, window_starts, "inner").mapInArrow(extend, _WINDOWS.schema)
     return saved(_spans_around_repeats(_WINDOWS, extended, n_buckets, 0, window_words), "repeats")
 
@@ -56,7 +58,8 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
     Repeats are judged on the input. A span goes with the white space after it and all else keeps its layout, so
     a text without repeats, or a null or empty one, is unchanged. Texts may have any length. Null and repeated ids
-    are settled by :func:`one_row_per_id`. Other columns stay, unless they bear an added name. No rows give no rows.
+    are settled by :func:`one_row_per_id`. Other columns stay, unless they bear an added name or ``_cut``. No rows
+    give no rows.
     """
     docs = one_row_per_id(docs.drop("n_words", "n_removed", "spans", "_cut"))
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
@@ -88,12 +91,14 @@ def _index_and_probe(block_words: int, n_buckets: int, batches: Iterator[pa.Reco
         yield from _pack_distinct(_ANCHORS, n_buckets, hashes, hashes, docs, places, is_block)
 
 
-def _extend_hits(window_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extend_hits(
+    window_words: int, n_buckets: int, secret: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
         found = words.split(batch["text"])
         rows, starts, stops = _flat_spans(batch["spans"])
         counts = np.maximum(np.minimum(stops, np.diff(found.offsets)[rows] - window_words + 1) - starts, 0)
-        rows, places, hashes = np.repeat(rows, counts), ranges(starts, counts), words.hashes(found)
+        rows, places, hashes = np.repeat(rows, counts), ranges(starts, counts), words.secret_hashes(found, secret)
         keys, routes = (words.rolling(hashes, window_words, seed)[found.offsets[rows] + places] for seed in (0, 1))
         docs = batch["doc_id"].to_numpy()[rows]
         yield from _pack_distinct(_WINDOWS, n_buckets, keys, routes, docs, places, np.ones(len(keys), bool))

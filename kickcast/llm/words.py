@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words and hashing runs of words, without a Python object per word."""
 
+import hashlib
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -68,6 +69,27 @@ def hashes(words: Words) -> np.ndarray:
     return result
 
 
+def secret_hashes(words: Words, secret: int) -> np.ndarray:
+    """Word hashes that nobody can make collide without knowing the ``secret``, for results that rest on hashes alone.
+
+    The length and every four bytes are multiplied by secret numbers and summed (Lemire and Kaser 2014), so any two
+    words, however they were chosen, agree under fewer than one in 2 ** 32 secrets.
+    """
+    (base, per_byte), *factors = np.random.default_rng(secret).integers(0, 2**64, (_LONG_WORD_BYTES // 8 + 1, 2), "u8")
+    eights = np.ndarray(len(words.data), "<u8", np.concatenate([words.data, np.zeros(8, np.uint8)]), strides=(1,))
+    lengths = words.stops - words.starts
+    sums, longer = base + lengths.astype(np.uint64) * per_byte, slice(None)
+    for done, (low, high) in zip(range(0, _LONG_WORD_BYTES, 8), factors):
+        left = lengths[longer] - done
+        part = eights[words.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        sums[longer] += (part & _LOW_BYTES[4]) * low + (part >> np.uint64(32)) * high
+        longer = longer[left > 8] if done else np.flatnonzero(left > 8)
+    for index in longer:
+        word = words.data[words.starts[index] : words.stops[index]]
+        sums[index] = int.from_bytes(hashlib.blake2b(word, digest_size=8, key=base.tobytes()).digest())
+    return mix(sums)
+
+
 def rolling(word_hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """The hash of the ``width`` words from each position on, built by doubling. Seeds give unrelated hashes."""
     result, covered = mix(word_hashes + np.uint64(seed)) if seed else word_hashes, 1

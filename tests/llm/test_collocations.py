@@ -9,12 +9,10 @@ from kickcast.llm import buckets, frequent_phrases, hash_filter
 from kickcast.llm.collocations import mine_collocations, score_phrases
 from kickcast.llm.frequent_phrases import MiningSettings, count_frequent
 from tests.llm import brute_force
-from tests.llm.texts import prose, table
+from tests.llm.texts import COLLIDING, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string"
 COLUMNS = ["lang", "rank", "phrase", "count", "left_count", "right_count", "n_total", "score"]
-# These two words have the same 64-bit hash.
-COLLIDING = ("abcdefgh77y7z9zz", "sg3odoi5r1c2l6ia")
 
 
 def made_up_rows():

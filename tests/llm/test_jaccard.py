@@ -6,12 +6,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
-from kickcast.llm import jaccard
+from kickcast.llm import buckets, jaccard
 from kickcast.llm.components import smallest_reachable
 from kickcast.llm.jaccard import JaccardJoin, keep_one_per_component
 from tests.llm import brute_force
-from tests.llm.texts import edited, prose, table
+from tests.llm.texts import COLLIDING, edited, prose, table
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def texts():
     at_threshold = [prose(11, 44)[:length] for length in (44, 34, 26)]
     long = [prose(12, 50_000), edited(prose(12, 50_000), 1, 300)]
     short = [None, "", " \n", "One two", "one\tTWO ", "two one", "É", "é", "a b c d", "a b c d e", "x " * 9, "x " * 5]
-    listed = [" ".join(words) for words in (*groups, *chain, *boilerplate, *at_threshold, *long)] + short
+    listed = [" ".join(words) for words in (*groups, *chain, *boilerplate, *at_threshold, *long)] + [*short, *COLLIDING]
     return dict(zip(random.Random(0).sample(range(-500, 500), len(listed)), listed))
 
 
@@ -45,6 +46,22 @@ def test_link_counts_include_equal_and_near_copies(spark, texts):
     assert sorted(counted.collect()) == [(key, links[key]) for key in sorted(texts)]
 
 
+def test_a_footer_on_every_document_overfills_no_bucket(spark, monkeypatch):
+    texts = {key: " ".join(prose(key // 2, 4) + prose(-1, 5) + prose(-key, key % 5 // 4)) for key in range(2, 1000)}
+    sizes, rank_shared = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), jaccard._rank_shared
+
+    def measured(hot, n_buckets, fields):
+        sizes.add([len(fields["doc"])])
+        return rank_shared(hot, n_buckets, fields)
+
+    monkeypatch.setattr(jaccard, "_rank_shared", measured)
+    monkeypatch.setattr(buckets, "RECORDS_PER_BUCKET", 150)
+    found = JaccardJoin(table(spark, texts.items()), hot_documents=32).components()
+    expected = brute_force.components(texts, brute_force.jaccard_links(texts))
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected and len(set(expected.values())) > 400
+    assert max(sizes.value) < 1.5 * buckets.RECORDS_PER_BUCKET
+
+
 def test_other_shingle_widths_and_thresholds(spark):
     rng = random.Random(1)
     texts = {key: " ".join(rng.choices("abcdefg", k=rng.randint(1, 14))) for key in range(150)}

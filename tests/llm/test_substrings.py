@@ -7,7 +7,7 @@ import pytest
 from kickcast.llm import buckets
 from kickcast.llm.substrings import remove_repeats
 from tests.llm import brute_force
-from tests.llm.texts import prose, table
+from tests.llm.texts import COLLIDING, prose, table
 
 
 def assert_matches_brute_force(spark, texts, width):
@@ -49,3 +49,8 @@ def test_layout_columns_and_repeated_or_null_ids(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(table(spark, [])).collect() == []
+
+
+def test_windows_that_differ_only_in_words_made_to_collide_are_no_repeat(spark):
+    texts = [" ".join([*prose(0, 17), word, *prose(1, 17)]) for word in (*COLLIDING, "x" * 70 + "a", "x" * 70 + "b")]
+    assert_matches_brute_force(spark, dict(enumerate([*texts, texts[-1]])), 35)

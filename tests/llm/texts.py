@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 CLASHING_NAMES = """bucket count word words token tokens size score label labels start stop place row part rank host
     path spans n_words n_tokens token_ids component_id item_id turns norm leaves keep toxic _row _cut"""
+# These two words have the same unkeyed 64-bit hash.
+COLLIDING = ("abcdefgh77y7z9zz", "sg3odoi5r1c2l6ia")
 _SYLLABLES = "ka lo mi né ru sa ti vo üb zen dra pel".split()
 _COMMON_WORDS = "the of and to in a is for".split()
 
