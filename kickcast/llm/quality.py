@@ -76,8 +76,11 @@ def with_site_posteriors(evidence: DataFrame, base_rates: dict[str, float]) -> D
     rows = join_summary(evidence, sites, ["host", "path"])
     for fault, (overall, host_weight, path_weight) in _hyperparameters(sites, list(base_rates)).items():
         in_path, in_host = F.col(f"path_{fault}"), F.col(f"host_{fault}")
-        of_host = (in_host - in_path + host_weight * overall) / (F.col("host_n") - F.col("path_n") + host_weight)
-        of_path = (in_path - _sigmoid(F.col(fault)) + path_weight * of_host) / (F.col("path_n") - 1 + path_weight)
+        certainty = F.col("host_n") - F.col("path_n") + host_weight
+        of_host = (in_host - in_path + host_weight * overall) / certainty
+        # The host's rate is itself uncertain, so it holds a path less tightly than the spread of paths alone would.
+        pull = F.greatest(certainty * path_weight / (certainty + path_weight + 1), F.lit(_PRIOR_WEIGHT_RANGE[0]))
+        of_path = (in_path - _sigmoid(F.col(fault)) + pull * of_host) / (F.col("path_n") - 1 + pull)
         prior = F.least(F.greatest(of_path, F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
         likelihood_ratio = F.col(fault) - math.log(base_rates[fault] / (1 - base_rates[fault]))
         posterior = _sigmoid(likelihood_ratio + F.log(prior / (1 - prior)))

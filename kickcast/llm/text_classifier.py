@@ -2,7 +2,8 @@
 
 Its evidence is of two kinds: measures of a text's shape, and marker terms. A term is a word or the stem of one,
 and the markers of a fault are the few terms that together cover the labelled documents with that fault and hardly
-any others. A logistic regression for each fault weighs the evidence.
+any others. Each marker weighs by how lopsided its labelled documents are. A logistic regression for each fault
+combines the shape with the summed weights of a text's markers.
 """
 
 import math
@@ -24,9 +25,7 @@ from kickcast.session import spread
 
 FAULTS = ("low_quality", "toxic")
 MAX_TRAINING_ROWS = 20_000
-MAX_MARKERS = 1000
 
-_CANDIDATE_TERMS = 20_000
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # A marker must be this many times as frequent in documents with the fault as in the others.
 _FALSE_ALARM_COST = 6
@@ -44,14 +43,15 @@ class FaultModel:
     """The log-odds of one fault. ``knots`` has the usual range of each shape measure among sound documents."""
 
     markers: np.ndarray
+    marker_weights: np.ndarray
     knots: np.ndarray | None
     weights: np.ndarray
     base_rate: float
 
     @staticmethod
-    def design(shapes: np.ndarray, has_marker: np.ndarray, knots: np.ndarray | None) -> np.ndarray:
-        """A constant, the marker flag, and how far each measure lies below and above its usual range."""
-        columns = [np.ones(len(shapes)), 4.0 * has_marker]
+    def design(shapes: np.ndarray, evidence: np.ndarray, knots: np.ndarray | None) -> np.ndarray:
+        """A constant, whether there is ``evidence`` and how much, and how far each measure leaves its usual range."""
+        columns = [np.ones(len(shapes)), 4.0 * (evidence > 0), np.log1p(evidence)]
         if knots is not None:
             low, high = knots
             unit = np.maximum(high - low, 0.02)
@@ -83,11 +83,12 @@ def log_odds(docs: DataFrame, models: dict[str, FaultModel]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            shapes, (rows, found) = _shapes(batch["text"]), _find_terms(batch["text"], markers)
+            shapes, (found, offsets) = _shapes(batch["text"]), _find_terms(batch["text"], markers)
             scored = batch.drop_columns("text")
             for fault, model in models.items():
-                has_marker = np.bincount(rows[np.isin(markers, model.markers)[found]], minlength=len(batch)) > 0
-                scored = scored.append_column(fault, model.design(shapes, has_marker, model.knots) @ model.weights)
+                weights = np.bincount(markers.searchsorted(model.markers), model.marker_weights, len(markers))
+                evidence = _summed(weights[found], offsets)
+                scored = scored.append_column(fault, model.design(shapes, evidence, model.knots) @ model.weights)
             yield scored
 
     return docs.mapInArrow(score, ", ".join([docs.drop("text").schema.toDDL(), *(f"{name} double" for name in models)]))
@@ -130,12 +131,17 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _find_terms(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and the index of a ``wanted`` term in it, ordered by text."""
+    """The distinct indexes of the ``wanted`` terms in each text, and the offsets of the texts."""
     rows, numbers, terms = _terms(texts)
     indexes = pc.index_in(terms.ravel(), pa.array(wanted, pa.int64())).fill_null(-1).to_numpy().reshape(terms.shape)
     has_any = (indexes >= 0).any(axis=1)[numbers]
     indexes = indexes[numbers[has_any]]
-    return rows[has_any][np.nonzero(indexes >= 0)[0]], indexes[indexes >= 0]
+    rows = rows[has_any][np.nonzero(indexes >= 0)[0]]
+    return words.distinct_per_row(indexes[indexes >= 0], rows.searchsorted(np.arange(len(texts) + 1)))
+
+
+def _summed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), values, len(offsets) - 1)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +181,13 @@ def _candidate_terms(examples: DataFrame) -> np.ndarray:
         .select("term", F.greatest(*map(strength, FAULTS)).alias("strength"))
         .where(F.col("strength") >= math.log(20 * sum(totals.values()) + 1))
     )
-    return strong.orderBy(F.desc("strength"), "term").limit(_CANDIDATE_TERMS).toArrow()["term"].to_numpy()
+    return strong.toArrow().sort_by([("strength", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _describe(candidates: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
-        shapes, (rows, found) = _shapes(batch["text"]), _find_terms(batch["text"], candidates)
-        each = np.arange(len(batch) + 1)
-        shape = list_column(shapes.ravel(), each * shapes.shape[1])
-        terms = list_column(*words.distinct_per_row(found, rows.searchsorted(each)))
+        shapes, terms = _shapes(batch["text"]), list_column(*_find_terms(batch["text"], candidates))
+        shape = list_column(shapes.ravel(), np.arange(len(batch) + 1) * shapes.shape[1])
         yield batch.drop_columns("text").append_column("shape", shape).append_column("terms", terms)
 
 
@@ -191,27 +195,32 @@ def _fit(examples: pa.Table, fault: str, candidates: np.ndarray) -> FaultModel:
     faulty = examples[fault].to_numpy() == 1
     base_rate = (faulty.sum() + 0.1) / (len(faulty) + 1)
     if faulty.all() or not faulty.any():
-        return FaultModel(candidates[:0], None, np.array([math.log(base_rate / (1 - base_rate)), 0]), base_rate)
+        constant = np.array([math.log(base_rate / (1 - base_rate)), 0, 0])
+        return FaultModel(candidates[:0], np.zeros(0), None, constant, base_rate)
     shapes = flat_values(examples["shape"].combine_chunks())[0].reshape(len(faulty), -1)
     terms, offsets = flat_values(examples["terms"].combine_chunks())
-    chosen, has_marker = _cover(np.repeat(np.arange(len(faulty)), np.diff(offsets)), terms, faulty)
+    rows, term_weights = np.repeat(np.arange(len(faulty)), np.diff(offsets)), np.zeros(len(candidates))
+    chosen = _cover(rows, terms, faulty)
+    hits, misses = (np.bincount(terms[side[rows]], minlength=len(candidates))[chosen] for side in (faulty, ~faulty))
+    term_weights[chosen] = np.log((hits + 1) / (misses + 1))
     knots = np.quantile(shapes[~faulty], _HINGE_QUANTILES, axis=0) if fault == "low_quality" else None
-    weights = _logistic_weights(FaultModel.design(shapes, has_marker, knots), faulty)
-    return FaultModel(candidates[chosen], knots, weights, base_rate)
+    weights = _logistic_weights(FaultModel.design(shapes, _summed(term_weights[terms], offsets), knots), faulty)
+    return FaultModel(candidates[chosen], term_weights[chosen], knots, weights, base_rate)
 
 
-def _cover(rows: np.ndarray, terms: np.ndarray, faulty: np.ndarray) -> tuple[list[int], np.ndarray]:
+def _cover(rows: np.ndarray, terms: np.ndarray, faulty: np.ndarray) -> list[int]:
     """Greedily choose the terms that flag the most faulty documents and the fewest others.
 
-    A faulty document counts until it has a few markers. That keeps synonyms, but not all words of a copied text.
+    A faulty document counts until it has a few markers. That keeps synonyms, but not all words of a copied text,
+    and there can be no more markers than faulty documents.
     """
     chosen, n_markers, worth = [], np.zeros(len(faulty), int), np.where(faulty, 1, -_FALSE_ALARM_COST)
-    while len(chosen) < MAX_MARKERS and (gains := np.bincount(terms, worth[rows], 1)).max() >= _LEAST_GAIN:
+    while (gains := np.bincount(terms, worth[rows], 1)).max() >= _LEAST_GAIN:
         chosen.append(int(gains.argmax()))
         n_markers[rows[terms == chosen[-1]]] += 1
         is_open = (terms != chosen[-1]) & (~faulty | (n_markers < _MARKERS_PER_DOCUMENT))[rows]
         terms, rows = terms[is_open], rows[is_open]
-    return chosen, n_markers > 0
+    return chosen
 
 
 def _logistic_weights(design: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

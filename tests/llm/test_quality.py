@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,45 @@ def test_sites_tip_doubtful_documents_as_far_as_their_evidence_goes(spark):
     assert all((row.p_junk > 0.5) == (row.junk > 0) for row in judged if row.junk)
 
 
+def test_posteriors_equal_a_nested_analysis_of_variance_in_pandas(spark):
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"host": rng.zipf(1.7, 900) % 15, "path": rng.integers(0, 4, 900)})
+    rows["junk"] = rng.normal(0, 4, 900) + 3 * np.sin(rows.host) + 3 * np.cos(7 * rows.host + rows.path)
+    rows["p"] = 1 / (1 + np.exp(-rows.junk))
+    hosts, paths = rows.groupby("host").p.transform, rows.groupby(["host", "path"]).p.transform
+    n, rate, n_hosts, n_paths = len(rows), rows.p.mean(), rows.host.nunique(), len(rows.groupby(["host", "path"]))
+
+    def prior_weight(gaps, freedom, size):
+        between = ((gaps**2).sum() - freedom * rate * (1 - rate)) / (size - freedom)
+        return max(rate * (1 - rate) / between - 1, 2)
+
+    host_weight = prior_weight(hosts("mean") - rate, n_hosts - 1, n - hosts("size").mean())
+    path_weight = prior_weight(paths("mean") - hosts("mean"), n_paths - n_hosts, n - sum(paths("size") / hosts("size")))
+    of_host = (hosts("sum") - paths("sum") + host_weight * rate) / (hosts("size") - paths("size") + host_weight)
+    host_spread = 1 / (hosts("size") - paths("size") + host_weight + 1)
+    pull = (1 / (host_spread + (1 - host_spread) / (path_weight + 1)) - 1).clip(lower=2)
+    prior = ((paths("sum") - rows.p + pull * of_host) / (paths("size") - 1 + pull)).clip(0.01, 0.99)
+    odds = np.exp(rows.junk) / (0.2 / 0.8) * prior / (1 - prior)
+    judged = quality.with_site_posteriors(spark.createDataFrame(rows.reset_index()), {"junk": 0.2})
+    np.testing.assert_allclose(judged.toPandas().sort_values("index").p_junk, odds / (1 + odds))
+    assert min(host_weight, path_weight) > 2
+
+
+def test_the_same_doubtful_text_goes_on_a_bad_site_and_stays_on_a_good_one(spark):
+    # The sites and the insults are made up for the test.
+    def text(key, *insults):
+        return " ".join([*prose(key, 40), *insults])
+
+    spam = [(key, text(key, "grobnik", "zarfle"), "https://www.spam.example/rants/1") for key in range(100)]
+    news = [(key, text(key), "https://news.example/local/1") for key in range(100, 500)]
+    mixed = [(key, text(key, "blorpt"), f"https://blog{key}.example/") for key in range(500, 580)]
+    doubtful = [(1000 + at, text(0, "blorpt"), site[0][2]) for at, site in enumerate((spam, news))]
+    labels = table(spark, [(key, 1, int(key < 100 or key >= 510)) for key in range(580)], LABELS)
+    docs = table(spark, spam + news + mixed + doubtful, "doc_id long, text string, url string")
+    verdicts = quality.score_quality(docs, labels, quality.url_host("url"), quality.url_section("url"))
+    assert [row.keep for row in sorted(verdicts.where("doc_id >= 1000").collect())] == [False, True]
+
+
 def test_odd_rows_and_labels_with_a_bounded_sample(spark):
     # The junk is made up for the test.
     texts = [("$$$ " if key % 4 == 0 else " ").join(prose(key, 80)) for key in range(120)]
