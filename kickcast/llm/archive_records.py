@@ -21,7 +21,6 @@ _ARC_LINES = {
         _ARC_LINE_START + rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d+)\s*"
     ),
 }
-_MAX_LINE_BYTES = 1 << 20
 _READ_BYTES = 1 << 20
 # Whatever follows a gzip member in one read is copied, so reads are hardly larger than a usual member.
 _INFLATE_BYTES = 1 << 13
@@ -84,7 +83,7 @@ def read_arc(stream: BinaryIO) -> Iterator[Record]:
     file cuts short is kept and marked as ``truncated``. Damaged compression ends the file with a fault.
     """
     try:
-        first_line, version_line = stream.readline(_MAX_LINE_BYTES), stream.readline(_MAX_LINE_BYTES)
+        first_line, version_line = stream.readline(), stream.readline()
         syntax = _ARC_LINES.get(version_line.partition(b" ")[0])
         fields = syntax and first_line.startswith(b"filedesc:") and _arc_fields(syntax, first_line)
         if not fields:
@@ -92,7 +91,7 @@ def read_arc(stream: BinaryIO) -> Iterator[Record]:
             return
         yield Record(fields, version_line + _read_up_to(stream, int(fields["length"]) - len(version_line)))
         in_step = True
-        while line := stream.readline(_MAX_LINE_BYTES):
+        while line := stream.readline():
             if fields := _arc_fields(syntax, line):
                 block, in_step = _read_up_to(stream, int(fields["length"])), True
                 yield Record(fields, block, "truncated" if len(block) < int(fields["length"]) else None)

@@ -7,8 +7,9 @@ every text from its words' ids. Decoding is one expression.
 
 import base64
 import heapq
+import sys
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Regex, normalizers
 
 from kickcast.llm import lexicon
 from kickcast.llm.arrays import binary_column, by_size, flat_bytes, flat_values, list_column, offsets_of, runs
@@ -69,7 +71,8 @@ def encode(docs: DataFrame, ranks: Ranks, memory_bytes: int = lexicon.MEMORY_BYT
         raise ValueError(f"the vocabulary must rank every single byte, and all ranks must be below {_NONE}")
     spark, texts = docs.sparkSession, texts_of(docs)
     merges, unmerged = _ranked_merges(ranks)
-    number_words = partial(_number_words, spark.sparkContext.broadcast(dict(ranks)), unmerged, memory_bytes)
+    shared_ranks = spark.sparkContext.broadcast(dict(ranks))
+    number_words = partial(_number_words, _split_pattern(), shared_ranks, unmerged, memory_bytes)
     byte_ids = literal([ranks[bytes([value])] for value in range(256)], "array<bigint>")
     folded = _let(_rank_map(merges), partial(_fold_merges, F.col("word"), byte_ids))
     return (
@@ -90,6 +93,21 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(spelled, "").cast("binary")
 
 
+@cache
+def _split_pattern() -> str:
+    """``SPLIT_PATTERN`` with the letters and numbers that tokenizers know. ``regex`` follows a newer Unicode."""
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    everything, pattern = points.tobytes().decode("utf-32-le"), SPLIT_PATTERN
+    for name, most_common in ((r"\p{L}", "a-zA-Z"), (r"\p{N}", "0-9")):
+        members = "".join(regex.findall(f"{name}+", everything))
+        unknown = normalizers.Replace(Regex(f"{name}+"), "").normalize_str(members)
+        newer = np.frombuffer(unknown.encode("utf-32-le"), "<u4")
+        ranges = map(r"\U{:08x}-\U{:08x}".format, np.setdiff1d(newer, newer + 1), np.setdiff1d(newer, newer - 1))
+        if len(newer):
+            pattern = pattern.replace(name, f"[{most_common}[{name}--[{''.join(ranges)}]]]")
+    return pattern
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -177,10 +195,10 @@ def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
 
 
 def _number_words(
-    ranks: Broadcast, unmerged: list[bytes], memory_bytes: int, batches: Iterator[pa.RecordBatch]
+    pattern: str, ranks: Broadcast, unmerged: list[bytes], memory_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Emit each batch's new words and then its texts. Every generation of words is numbered from 0."""
-    find_words, new_words = regex.compile(SPLIT_PATTERN).findall, []
+    find_words, new_words = regex.compile(pattern, regex.VERSION1).findall, []
 
     def split(words: Lexicon, segments: pa.Array) -> Ragged:
         found = list(map(find_words, segments.cast(pa.large_string()).to_numpy(zero_copy_only=False)))

@@ -1,8 +1,10 @@
 """Byte-level BPE against the tiktoken library."""
 
 import random
+import sys
 
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PySparkException
 
@@ -20,6 +22,7 @@ ODD_TEXTS = [
     "it's I'LL we've ''d 1234567 ３.５ ½",
     "日本語のテキスト 👩‍👩‍👧 é\x00�",
     "<|endoftext|>",
+    "\u0558's",
     "aaaaaaaaaaaaaaa ============== " + " " * 40 + "x",
     " ".join("ab" * half + tail for half in (127, 128) for tail in ("", "a")),
     "".join(random.Random(0).choices("abcdefé", k=30_000)),
@@ -82,3 +85,11 @@ def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, tiny_r
 def test_a_vocabulary_must_cover_all_bytes(spark):
     with pytest.raises(ValueError, match="every single byte"):
         bpe.encode(table(spark, []), {b"a": 0})
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    ranks = {piece: rank for rank, piece in enumerate([*(bytes([value]) for value in range(256)), b"'s"])}
+    pattern = regex.compile(bpe._split_pattern(), regex.VERSION1)
+    text = "".join(f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    pieces = (piece.encode() for piece in pattern.findall(text))
+    assert [rank for piece in pieces for rank in ([256] if piece == b"'s" else piece)] == expected_ids(ranks, [text])[0]

@@ -66,3 +66,10 @@ def test_the_digest_of_the_kept_words(spark):
     kept = brute_force.words_outside_repeats(read_texts("documents"))
     digests = dict(queries.substring_dedup(spark, data_dir("sf0.01")).select("doc_id", "kept_sha256").collect())
     assert digests == {key: hashlib.sha256(" ".join(words).encode()).hexdigest() for key, words in kept.items()}
+
+
+def test_ids_and_texts_are_all_that_the_stages_need(spark):
+    docs = read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text")
+    for stage in (corpus_pipeline.filter_quality, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, data_dir("sf0.001"))
+        assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
