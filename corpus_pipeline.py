@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``docs``, extra ones included. They leave out rows without an id and keep one row per id. A null
-or empty text is no copy of anything and ends with no token ids. Texts are read whole, and no rows give no rows.
+or empty text is no copy of anything and ends with no token ids. Texts are read whole, and no rows give no rows. Of
+equal texts the smallest id stays. Only ``doc_id`` and ``text`` are needed; ``source`` and ``lang`` name a document's
+site, and ``n_chars`` is kept right, if they are there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from kickcast.session import scratch_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably of low quality or toxic."""
-    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"), host=F.col("source"), path=F.col("lang"))
+    host, path = (F.col(name) if name in docs.columns else F.lit(None) for name in ("source", "lang"))
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"), host, path)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated passages from the texts, and drop the documents of which no word is left."""
     cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    is_changed = F.col("n_removed") > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    is_changed, row = F.col("n_removed") > 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars")))
     return cut.where(~is_changed | (F.col("n_removed") < F.col("n_words"))).select(row.alias("row")).select("row.*")
 
 
