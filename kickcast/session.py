@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from kickcast.sources import filesystem
 
 SHARED_MOUNT_SETTING = "spark.kickcast.sharedMount"
+WORK_FOLDER_SETTING = "spark.kickcast.workFolder"
 MAX_GROUP_ROWS_SETTING = "spark.kickcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
@@ -64,8 +66,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, under ``spark.kickcast.workFolder`` or else under the shared folder."""
+    return f"{spark.conf.get(WORK_FOLDER_SETTING, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """Keep the session's intermediate tables in a new folder, which is removed when the block ends.
+
+    Results that depend on them must be written or collected inside the block.
+    """
+    outer = spark.conf.get(WORK_FOLDER_SETTING, shared_folder(spark))
+    with filesystem.temporary_folder(spark, outer) as own:
+        spark.conf.set(WORK_FOLDER_SETTING, own)
+        try:
+            yield own
+        finally:
+            spark.conf.set(WORK_FOLDER_SETTING, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

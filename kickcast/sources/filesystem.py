@@ -1,4 +1,4 @@
-"""Small file operations on whichever file system a path names. Nothing here deletes but its own drafts."""
+"""Small file operations on whichever file system a path names. Each removes only what it made itself."""
 
 import os
 import uuid
@@ -59,6 +59,18 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return bytes(source.readAllBytes()).decode()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name in ``parent``, and remove it when the block ends."""
+    path = f"{parent}/work-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def task_filesystem(qualified_folder: str) -> pyarrow.fs.SubTreeFileSystem:
     """A file system rooted at a folder, for use inside tasks, which cannot reach Hadoop's."""
     scheme, _, rest = qualified_folder.partition(":")

@@ -9,6 +9,7 @@ import pytest
 
 from kickcast import cli
 from kickcast.errors import ConflictError
+from kickcast.session import scratch_folder, work_folder
 from kickcast.sources import filesystem
 from kickcast.sources.store import MERGE_FAN_IN, Store, Table, save
 from tests.support import Stopped, column, stop_before_commit
@@ -89,3 +90,14 @@ def test_a_writer_whose_folder_was_retired_cannot_land(spark, tmp_path):
         save(spark, tmp_path, OTHER, spark.range(1))
         assert store.expire(timedelta(0)) == [f"{store.folder}/log/folder={slow.id}"]
     assert not store.has(LOG)
+
+
+def test_a_work_folder_takes_only_its_own_intermediate_tables_with_it(spark):
+    def new_table() -> str:
+        spark.range(1).write.parquet(path := scratch_folder(spark, "table"))
+        return path
+
+    before = new_table()
+    with work_folder(spark):
+        within = new_table()
+    assert [filesystem.exists(spark, path) for path in (before, within, new_table())] == [True, False, True]
