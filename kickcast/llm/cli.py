@@ -12,7 +12,7 @@ from kickcast.llm.collocations import PER_LANGUAGE, mine_collocations
 from kickcast.llm.frequent_phrases import MiningSettings
 from kickcast.llm.neighbours import nearest_neighbours
 from kickcast.llm.whitening import N_COMPONENTS, whiten
-from kickcast.session import build_session
+from kickcast.session import build_session, work_folder
 
 OPTIONS = {
     "documents": {"help": "table with doc_id and text"},
@@ -144,5 +144,6 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command line."""
-    args = parse(argv)
-    args.run(build_session(), args).write.parquet(args.output)
+    args, spark = parse(argv), build_session()
+    with work_folder(spark):
+        args.run(spark, args).write.parquet(args.output)
