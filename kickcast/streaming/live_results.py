@@ -1,9 +1,9 @@
 """Tables that follow the live result feed: forecast scores, league tables and team ratings.
 
 Spark's state store turns the feed into changes to results. A batch looks up the changed matches, and then the rows
-that they affect, through the store's indexes, so it costs what it touches and never reads the decisions before it.
+that they affect, through the store's indexes, so it costs what it touches. There is no log of decisions to read.
 A message about a match that the fixtures lack is remembered but has no effect. The fixtures and forecasts are read
-when the job starts; if they have changed since it last ran, it first rebuilds its table from the decisions so far.
+when the job starts; if they have changed since it last ran, it first rebuilds its table from the saved state.
 """
 
 from abc import ABC, abstractmethod
@@ -26,7 +26,7 @@ from kickcast.operators.standings import with_table_position
 from kickcast.session import materialize, run_together
 from kickcast.sources.store import Commit, Store, Table
 from kickcast.streaming import runner
-from kickcast.streaming.result_changes import STATED, result_changes
+from kickcast.streaming.result_changes import STATED, result_changes, stated_so_far
 
 _PAIRING_DDL, _GOALS_DDL = "home_team_id bigint, away_team_id bigint", "home_goals int, away_goals int"
 _BY_PERIOD = {"cluster_by": ("period", "league_id"), "indexed_by": PERIOD}
@@ -53,12 +53,11 @@ class LiveTable(ABC):
 
     def __init__(self, source: DataFrame, store_dir: str):
         self.source, self.store = source, Store(source.sparkSession, store_dir)
-        self.decisions = Table(f"{self.table.name}_decisions", f"match_id bigint, {_GOALS_DDL}", key=("match_id",))
 
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of feed messages where the job last stopped: at an interval, or until it has caught up."""
         self.store.transact(self._refresh)
-        return runner.start_exactly_once(result_changes(messages), self.store, self.table.name, self._take_in, every)
+        return runner.start_exactly_once(result_changes(messages), self.store, self.table.name, self.update, every)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -68,19 +67,16 @@ class LiveTable(ABC):
     def update(self, commit: Commit, changes: DataFrame) -> None:
         """Write the rows that stored ``changes`` affect."""
 
-    def rebuild(self, commit: Commit) -> None:
-        """Fill the empty table from the facts and the decisions so far."""
-        if commit.has(self.decisions):
-            self.update(commit, materialize(commit.read(self.decisions).withColumn("sign", F.lit(STATED))))
+    def rebuild(self, commit: Commit, decided: DataFrame | None) -> None:
+        """Fill the empty table from the facts and whatever the feed has ``decided`` so far."""
+        if decided is not None:
+            self.update(commit, decided)
 
     def _refresh(self, commit: Commit) -> None:
         if commit.mirror(self.facts, self.source):
+            state = runner.restart_from_state(commit, self.table.name)
             commit.clear(self.table)
-            self.rebuild(commit)
-
-    def _take_in(self, commit: Commit, changes: DataFrame) -> None:
-        log = partial(commit.write, self.decisions, changes.where(F.col("sign") == STATED))
-        run_together(self.store.spark, [log, partial(self.update, commit, changes)])
+            self.rebuild(commit, None if state is None else materialize(stated_so_far(state)))
 
     def _results(self, commit: Commit, changes: DataFrame) -> DataFrame:
         scored = changes.where(is_played())
@@ -168,10 +164,10 @@ class LiveRatings(LiveTable):
     def __init__(self, fixtures: DataFrame, store_dir: str):
         super().__init__(rating_snapshots.with_periods(fixtures.select(*RESULT)), store_dir)
 
-    def rebuild(self, commit: Commit) -> None:
+    def rebuild(self, commit: Commit, decided: DataFrame | None) -> None:
         for table in (self.results, self.snapshots):
             commit.clear(table)
-        results = _with_decided_goals(commit.read(self.facts), commit.read(self.decisions))
+        results = commit.read(self.facts) if decided is None else _with_decided_goals(commit.read(self.facts), decided)
         self._replay(commit, commit.write(self.results, clustered(results, self.results.cluster_by)), None)
 
     def update(self, commit: Commit, changes: DataFrame) -> None:

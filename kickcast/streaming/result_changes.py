@@ -11,7 +11,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -41,6 +41,21 @@ def result_changes(messages: DataFrame) -> DataFrame:
     changes = pages.groupBy("page").applyInPandasWithState(
         _decide, _longs(_CHANGE), "decisions array<long>", "append", GroupStateTimeout.NoTimeout
     )
+    return _with_plain_goals(changes)
+
+
+def stated_so_far(state: DataFrame) -> DataFrame:
+    """The changes that lead from nothing to a saved ``state``, as Spark's state source gives it."""
+    listed, width = F.col("value.groupState.decisions"), len(_DECISION)
+
+    def decision(first: Column) -> Column:
+        return F.struct(*(listed[first + place].alias(name) for place, name in enumerate(_DECISION)))
+
+    decisions = state.select(F.inline(F.transform(F.sequence(F.lit(0), F.size(listed) - 1, F.lit(width)), decision)))
+    return _with_plain_goals(decisions.withColumn("sign", F.lit(STATED)).select(*_CHANGE))
+
+
+def _with_plain_goals(changes: DataFrame) -> DataFrame:
     return changes.withColumns({name: F.nullif(name, F.lit(_NO_GOALS)).cast("int") for name in GOALS})
 
 

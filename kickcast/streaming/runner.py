@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from kickcast.errors import DataError
 from kickcast.session import materialize, task_count
+from kickcast.sources import filesystem
 from kickcast.sources.store import Commit, Store
 
 # State lives on the executors' disks, and a batch uploads only what it changed.
@@ -25,6 +26,8 @@ REPLAY_BATCHES = 3
 
 BatchJob = Callable[[DataFrame], None]
 
+_LOST = "a job in {} has lost its checkpoint; follow the feed into a new store"
+
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a declared schema."""
@@ -50,7 +53,7 @@ def start_exactly_once(
 
     The checkpoint lies in the store, because the state and the tables are only right together.
     """
-    spark, note = store.spark, f"progress of {job}"
+    spark, (checkpoint_dir, note) = store.spark, _bookkeeping(store, job)
     for setting, value in STATE_DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
@@ -62,14 +65,31 @@ def start_exactly_once(
         def commit_batch(commit: Commit) -> None:
             owner, last_number = commit.note(note) or (query_id, -1)
             if owner != query_id:
-                raise DataError(f"{job} in {store.folder} has lost its checkpoint; follow the feed into a new store")
+                raise DataError(_LOST.format(store.folder))
             if number > last_number:
                 take_in(commit, batch)
                 commit.set_note(note, (query_id, number))
 
         store.transact(commit_batch)
 
-    return _start(stream, apply_once, f"{store.folder}/_stream-{job}", every)
+    return _start(stream, apply_once, checkpoint_dir, every)
+
+
+def restart_from_state(commit: Commit, job: str) -> DataFrame | None:
+    """The state that a stopped job will go on with, if it has any, for a commit that rebuilds its tables from it.
+
+    A batch that reached the store but that Spark will deliver again is then taken in again.
+    """
+    checkpoint_dir, note = _bookkeeping(commit, job)
+    if not commit.note(note):
+        return None
+    query_id, number = commit.note(note)
+    if not filesystem.exists(commit.spark, f"{checkpoint_dir}/offsets/{number}"):
+        raise DataError(_LOST.format(commit.folder))
+    if not filesystem.exists(commit.spark, f"{checkpoint_dir}/commits/{number}"):
+        number -= 1
+    commit.set_note(note, (query_id, number) if number >= 0 else None)
+    return commit.spark.read.format("statestore").load(checkpoint_dir, batchId=number) if number >= 0 else None
 
 
 def catch_up(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str) -> None:
@@ -77,6 +97,10 @@ def catch_up(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str) -> N
     start(stream, apply_batch, checkpoint_dir).awaitTermination()
 
 
+def _bookkeeping(store: Store, job: str) -> tuple[str, str]:
+    return f"{store.folder}/_stream-{job}", f"progress of {job}"
+
+
 def _start(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:

@@ -33,6 +33,12 @@ def deliver(spark, tmp_path):
     return land
 
 
+def forget_batch(store: Path, number: int) -> None:
+    """As if the job had stopped after its own commit but before Spark's, so that the batch is delivered again."""
+    for record in list(store.glob(f"_stream-*/commits/*{number}*")):
+        record.unlink()
+
+
 def test_a_correction_retracts_the_old_score_however_late_it_comes(deliver, tmp_path):
     def changes(*messages):
         found, stream = [], result_changes(deliver(messages))
@@ -47,22 +53,18 @@ def test_a_correction_retracts_the_old_score_however_late_it_comes(deliver, tmp_
     assert changes(*first, *second) == [(far, -1, 1, 0), (far, 1, None, None), (1, -1, 0, 0), (1, 1, 2, 1)]
 
 
-def test_scores_equal_the_batch_run_across_restarts_without_reading_the_decisions(
-    spark, odd_dir, deliver, tmp_path, index_everything
-):
+def test_scores_equal_the_batch_run_across_restarts(spark, odd_dir, deliver, tmp_path, index_everything):
     tables, store = Tables(spark, odd_dir), tmp_path / "store"
     messages = pq.read_table(f"{odd_dir}/result_feed.parquet").to_pylist()
 
     def follow(part):
         live = LiveScores(tables.predictions, tables.fixtures, store)
         live.follow(deliver(part)).awaitTermination()
-        assert spoil((store / live.decisions.name).rglob("*.parquet"))
+        assert {path.name for path in store.glob("[a-z]*")} == {live.facts.name, live.table.name}
         return live.read()
 
     follow(messages[1::2])
-    # As if the job had stopped after its own commit but before Spark's, so that the batch is delivered again.
-    for record in list(store.glob("_stream-*/commits/*")):
-        record.unlink()
+    forget_batch(store, 0)
     assert_same_rows(follow(messages[::2]), run_sql(streams_sql.STREAM_SCORE_RESULTS, odd_dir))
 
 
@@ -74,12 +76,33 @@ def test_a_fixture_that_is_added_later_gets_its_result_and_a_lost_checkpoint_is_
 
     fixtures = [fixture(1, 1, 2), fixture(2, 1, 3)]
     assert points(fixtures[:1], [message(1, 1, (1, 0)), message(2, 2, (1, 1))]) == {1: 3, 2: 0}
-    assert points(fixtures, [message(3, 1, (0, 1))]) == {1: 1, 2: 3, 3: 1}
+    assert points(fixtures[:1], [message(3, 1, (0, 1))]) == {1: 0, 2: 3}
+    forget_batch(tmp_path / "store", 1)
+    assert points(fixtures, []) == {1: 1, 2: 3, 3: 1}
     shutil.rmtree(Path(tmp_path, "store", "_stream-standings"))
     with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
         points(fixtures, [])
 
 
+def test_thousands_of_scattered_matches_open_only_their_weeks_fixtures(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("kickcast.sources.store.INDEXED_FILE_ROWS", 1000)
+    fixtures = spark.range(60_000).selectExpr(
+        "xxhash64(id) AS match_id",
+        "id % 3000 AS league_id",
+        "'2020-21' AS season",
+        "TIMESTAMP_NTZ '2020-08-01' + make_dt_interval(7 * CAST(id div 3000 AS INT)) AS kickoff_utc",
+        "1L AS home_team_id",
+        "2L AS away_team_id",
+    )
+    live, last_week = LiveStandings(fixtures, tmp_path / "store"), {row.match_id for row in fixtures.tail(3000)}
+    live.follow(deliver([])).awaitTermination()
+    files = list((tmp_path / "store" / live.facts.name).rglob("*.parquet"))
+    others = (path for path in files if last_week.isdisjoint(pq.ParquetFile(path).read()["match_id"].to_pylist()))
+    assert spoil(others) >= 0.9 * len(files)
+    live.follow(deliver([message(1, match_id, (1, 0)) for match_id in last_week])).awaitTermination()
+    assert live.read().groupBy("team_id").sum("points").orderBy("team_id").collect() == [(1, 9000), (2, 0)]
+
+
 def test_ratings_replay_from_the_last_snapshot_before_a_change_and_equal_a_full_replay(
     spark, deliver, tmp_path, monkeypatch, limit_groups
 ):
