@@ -80,6 +80,15 @@ def task_filesystem(qualified_folder: str) -> pyarrow.fs.SubTreeFileSystem:
     return pyarrow.fs.SubTreeFileSystem(root, system)
 
 
+def opens_in_tasks(qualified_folder: str) -> bool:
+    """Whether :func:`task_filesystem` supports the folder's kind of storage."""
+    try:
+        task_filesystem(qualified_folder)
+    except (OSError, pyarrow.ArrowException):
+        return False
+    return True
+
+
 @contextmanager
 def open_whole(folder: pyarrow.fs.SubTreeFileSystem, path: str) -> Iterator[pyarrow.NativeFile]:
     """Write a file under another name first, so that a lost or duplicated task never exposes part of it."""

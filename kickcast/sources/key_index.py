@@ -26,13 +26,15 @@ KEYS_PER_BLOCK = 16
 _WORDS = 6
 BLOCK = np.dtype([("bits", "<u4", _WORDS), ("first", "<u4"), ("count", "<u4")])
 ENTRY = np.dtype([("key", "<i8"), ("file", "<u4")])
+_NAMES = "files"
 
 
 class Shape(NamedTuple):
-    """The number of an index's buckets, and of the blocks in each."""
+    """The number of an index's buckets and of the blocks in each, and the width of its list of file names."""
 
     n_buckets: int
     n_blocks: int
+    name_bytes: int
 
     def blocks_of(self, keys: np.ndarray) -> np.ndarray:
         """Each key's block within its bucket."""
@@ -40,25 +42,30 @@ class Shape(NamedTuple):
 
 
 def build(entries: DataFrame, folder: str) -> Shape:
-    """Write the index of rows with a 64-bit hash ``key`` and a 32-bit ``file`` mark into a qualified ``folder``."""
-    n_rows = max(entries.count(), 1)
+    """Write the index of rows with a 64-bit hash ``key`` and the name of their ``file`` into a qualified ``folder``."""
+    mark = F.xxhash64("file").alias("mark")
+    files = entries.groupBy("file").count().select("*", mark).toArrow().sort_by("mark")
+    names, marks = np.array([name.encode() for name in files["file"].to_pylist()], bytes), files["mark"].to_numpy()
+    n_rows = max(sum(files["count"].to_pylist()), 1)
     n_buckets = math.ceil(n_rows / KEYS_PER_BUCKET)
-    shape = Shape(n_buckets, math.ceil(n_rows / n_buckets / KEYS_PER_BLOCK))
+    shape = Shape(n_buckets, math.ceil(n_rows / n_buckets / KEYS_PER_BLOCK), names.itemsize)
+    filesystem.write_whole(filesystem.task_filesystem(folder), _NAMES, names.tobytes())
 
     def write_bucket(rows: pa.Table) -> pa.Table:
-        content = _pack(shape, *(rows[name].drop_null().to_numpy() for name in ENTRY.names))
+        keys, own_marks = (rows[name].drop_null().to_numpy() for name in ("key", "mark"))
+        content = _pack(shape, keys, marks.searchsorted(own_marks))
         filesystem.write_whole(filesystem.task_filesystem(folder), str(rows["bucket"][0]), content)
         return rows.select(["bucket"]).slice(0, 1)
 
     every_bucket = entries.sparkSession.range(0, n_buckets, numPartitions=1).toDF("bucket")
-    placed = entries.distinct().withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
+    placed = entries.select("key", mark).distinct().withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
     buckets = placed.unionByName(every_bucket, allowMissingColumns=True).groupBy("bucket")
     buckets.applyInArrow(write_bucket, "bucket long").write.format("noop").mode("append").save()
     return shape
 
 
 def probe(keys: DataFrame, indexes: Sequence[tuple[str, Shape]], bytes_read: Accumulator) -> DataFrame:
-    """Each ``key`` that one of the ``indexes`` holds, with the number of that ``index`` and the ``file`` mark.
+    """Each ``key`` that one of the ``indexes`` holds, with the number of that ``index`` and of a ``file`` in it.
 
     Every task asks for its own keys, so they are neither shuffled nor gathered.
     """
@@ -78,6 +85,13 @@ def probe(keys: DataFrame, indexes: Sequence[tuple[str, Shape]], bytes_read: Acc
     return keys.mapInArrow(probe_all, "key long, file long, index long")
 
 
+def file_names(folder: str, shape: Shape, numbers: Sequence[int]) -> list[str]:
+    """The names of some of the files in an index, without reading those of the others."""
+    wanted, kind = np.unique(numbers), np.dtype(f"S{shape.name_bytes}")
+    with filesystem.task_filesystem(folder).open_input_file(_NAMES) as source:
+        return [name.decode() for name in _read(source, 0, kind, wanted, wanted + 1)]
+
+
 def _masks(keys: np.ndarray) -> np.ndarray:
     places = mix(keys.view(np.uint64))[:, None] >> np.arange(0, 5 * _WORDS, 5, np.uint64) & np.uint64(31)
     return np.uint32(1) << places.astype(np.uint32)

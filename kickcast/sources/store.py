@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,8 +49,6 @@ MAX_ATTEMPTS = 10
 _NOTE = "@"
 _TIME, _OLDEST = f"{_NOTE}committed_at", f"{_NOTE}oldest_version"
 _FOLDER = "folder="
-# A number that stands for a row's file. Spark applies a filter on it before it opens any.
-_FILE_MARK = f"crc32(CAST(substring_index(_metadata.file_path, '/{_FOLDER}', -1) AS BINARY))"
 
 
 @dataclass(frozen=True)
@@ -141,16 +140,18 @@ class Store:
         return stored.where(near(rows, columns or table.cluster_by)) if self.has(table) else stored
 
     def lookup(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in the indexed columns. Only their files are opened.
+        """The current rows that agree with one of ``rows`` in the indexed columns. No other file is even listed.
 
         ``rows`` are computed twice, so they should be cheap or stored.
         """
         keys, folders = rows.select(*table.indexed_by), self._folders(table)
-        versions = self._scan(table, [folder for folder in folders if not folder.index])
+        parts = [folder.name for folder in folders if not folder.index]
         if indexed := [folder for folder in folders if folder.index]:
-            numbers, marks = self._probe(table, indexed, keys).agg(*map(F.collect_set, ("index", "file"))).first()
-            versions = versions.union(self._scan(table, [indexed[number] for number in sorted(numbers)], marks))
-        wanted = join_summary(versions, keys.distinct(), table.indexed_by, "left_semi")
+            holders = self._probe(table, indexed, keys).groupBy("index").agg(F.collect_set("file"))
+            for number, files in holders.collect():
+                names = key_index.file_names(*self._index(table, indexed[number]), files)
+                parts += [f"{indexed[number].name}/{unquote(name)}" for name in names]
+        wanted = join_summary(self._scan(table, parts), keys.distinct(), table.indexed_by, "left_semi")
         return _current(table, wanted, folders).select(*table.types)
 
     def find(self, table: Table, **values: object) -> DataFrame:
@@ -255,22 +256,23 @@ class Store:
     def _folders(self, table: Table) -> list[Folder]:
         return [Folder(*folder) for folder in self._entry(table.name) or ()]
 
-    def _files(self, table: Table, folder_names: Sequence[str]) -> DataFrame:
+    def _files(self, table: Table, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, commit string, folder string")
-        paths = (self._path(table.name, name) for name in folder_names)
+        paths = (self._path(table.name, part) for part in parts)
         return reader.option("basePath", f"{self.folder}/{table.name}").parquet(*paths)
 
-    def _scan(self, table: Table, folders: Sequence[Folder], marks: Sequence[int] = ()) -> DataFrame:
-        """All versions of the rows in some folders or, given their ``marks``, in some of their files."""
-        if not folders:
+    def _scan(self, table: Table, parts: Sequence[Folder | str]) -> DataFrame:
+        """All versions of the rows in some folders, or in files that are named from their folder down."""
+        if not parts:
             return table.conform(table.pad(self.spark.range(0))).withColumn("commit", F.lit("")).limit(0)
-        rows = self._files(table, [folder.name for folder in folders])
-        if marks:
-            rows = rows.where(f"{_FILE_MARK} IN ({', '.join(map(str, marks))})")
-        return rows.select(*table.types, "commit")
+        names = [part.name if isinstance(part, Folder) else part for part in parts]
+        return self._files(table, names).select(*table.types, "commit")
+
+    def _index(self, table: Table, folder: Folder) -> tuple[str, key_index.Shape]:
+        return self._index_path(table, folder.name), key_index.Shape(*folder.index)
 
     def _probe(self, table: Table, folders: Sequence[Folder], rows: DataFrame) -> DataFrame:
-        indexes = [(self._index_path(table, folder.name), key_index.Shape(*folder.index)) for folder in folders]
+        indexes = [self._index(table, folder) for folder in folders]
         return key_index.probe(rows.select(table.index_key().alias("key")), indexes, self.index_bytes_read)
 
 
@@ -402,11 +404,14 @@ class Commit(Snapshot):
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.cluster_by)
         limits = {"maxRecordsPerFile": INDEXED_FILE_ROWS} if table.indexed_by else {}
-        rows.write.options(**limits).partitionBy(*table.partition_by).parquet(self._path(table.name, name))
-        if not table.indexed_by or filesystem.size(self.spark, self._path(table.name, name)) < MIN_INDEXED_BYTES:
+        path, index_path = self._path(table.name, name), self._index_path(table, name)
+        rows.write.options(**limits).partitionBy(*table.partition_by).parquet(path)
+        needs_index = table.indexed_by and filesystem.size(self.spark, path) >= MIN_INDEXED_BYTES
+        if not (needs_index and filesystem.opens_in_tasks(index_path)):
             return Folder(name, n_commits, None)
-        entries = self._files(table, [name]).select(table.index_key().alias("key"), F.expr(_FILE_MARK).alias("file"))
-        return Folder(name, n_commits, key_index.build(entries, self._index_path(table, name)))
+        file = F.substring_index("_metadata.file_path", f"{name}/", -1).alias("file")
+        entries = self._files(table, [name]).select(table.index_key().alias("key"), file)
+        return Folder(name, n_commits, key_index.build(entries, index_path))
 
     def _with_novelty(self, table: Table, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` with their defaults, and whether each ``_is_new``. A default matches any value."""
