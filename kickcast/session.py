@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from kickcast.sources import filesystem
 
 SHARED_MOUNT_SETTING = "spark.kickcast.sharedMount"
-WORK_FOLDER_SETTING = "spark.kickcast.workFolder"
 MAX_GROUP_ROWS_SETTING = "spark.kickcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
@@ -31,6 +30,8 @@ SESSION_DEFAULTS = {
 
 Result = TypeVar("Result")
 
+_WORK_FOLDER_SETTING = "spark.kickcast.workFolder"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the settings that these jobs are tuned for."""
@@ -66,8 +67,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used before, under ``spark.kickcast.workFolder`` or else under the shared folder."""
-    return f"{spark.conf.get(WORK_FOLDER_SETTING, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before, in the current :func:`work_folder` or else in the shared folder."""
+    return f"{spark.conf.get(_WORK_FOLDER_SETTING, '') or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -76,13 +77,13 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
 
     Results that depend on them must be written or collected inside the block.
     """
-    outer = spark.conf.get(WORK_FOLDER_SETTING, shared_folder(spark))
-    with filesystem.temporary_folder(spark, outer) as own:
-        spark.conf.set(WORK_FOLDER_SETTING, own)
+    outer = spark.conf.get(_WORK_FOLDER_SETTING, "")
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as own:
+        spark.conf.set(_WORK_FOLDER_SETTING, own)
         try:
             yield own
         finally:
-            spark.conf.set(WORK_FOLDER_SETTING, outer)
+            spark.conf.set(_WORK_FOLDER_SETTING, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
