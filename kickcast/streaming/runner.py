@@ -4,7 +4,8 @@ Each batch is one commit. After a stop, Spark may deliver the last batch again:
 nothing, or its number is committed with its rows and it is skipped. So a job resumes without losing or doubling a row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -54,9 +55,6 @@ def start_exactly_once(
     The checkpoint lies in the store, because the state and the tables are only right together.
     """
     spark, (checkpoint_dir, note) = store.spark, _bookkeeping(store, job)
-    for setting, value in STATE_DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # The state is saved only if the batch is computed, so that happens even to one that is skipped.
@@ -72,7 +70,9 @@ def start_exactly_once(
 
         store.transact(commit_batch)
 
-    return _start(stream, apply_once, checkpoint_dir, every)
+    # Every partition has a state store of its own, and adaptive execution cannot merge idle ones.
+    with _unless_set(spark, STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
+        return _start(stream, apply_once, checkpoint_dir, every)
 
 
 def restart_from_state(commit: Commit, job: str) -> DataFrame | None:
@@ -97,6 +97,19 @@ def catch_up(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str) -> N
     start(stream, apply_batch, checkpoint_dir).awaitTermination()
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session's owner left open. A stream that starts meanwhile keeps its own copy."""
+    missing = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in missing:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in missing:
+            spark.conf.unset(setting)
+
+
 def _bookkeeping(store: Store, job: str) -> tuple[str, str]:
     return f"{store.folder}/_stream-{job}", f"progress of {job}"
 
