@@ -38,12 +38,37 @@ NAMES = (
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("all-rights-reserved", "All rights reserved"),
+    Template("artistic", "Artistic License 2.0"),
+    Template("cddl", "Common Development and Distribution License"),
+    Template("eupl", "European Union Public Licence"),
+    Template("odbl", "Open Database License"),
+    Template("ofl", "SIL Open Font License"),
+    Template("psf", "Python Software Foundation License"),
+    Template("sspl", "Server Side Public License"),
+    Template("busl", "Business Source License"),
+    *(Template(label, f"GNU {label}") for label in ("agpl", "gpl", "lgpl")),
     *(
-        Template(label, f"SPDX-License-Identifier: {label}")
-        for label in ("agpl", "apache", "bsd", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense", "zlib")
+        Template(label, f"{label}{version}")
+        for label in ("agpl", "gpl", "lgpl")
+        for version in ("v2", "v3", " v2", " v3", "-2", "-3")
     ),
 )
 
+# SPDX ids, without their versions, whose labels are spelt otherwise.
+SPDX_FAMILIES = {"0bsd": "bsd", "bsl": "boost", "python": "psf"}
+
+
+def _gnu_notice(label: str, work: str, name: str, version: str) -> Template:
+    """The header that the GNU licences ask for, which differs only in these few words."""
+    return Template(
+        label,
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version.",
+        (name, "Free Software Foundation"),
+    )
+
+
 NOTICES = (
     Template(
         "mit",
@@ -82,4 +107,54 @@ NOTICES = (
         "and to alter it and redistribute it freely, subject to the following restrictions",
         ("granted to anyone", "redistribute it freely"),
     ),
+    _gnu_notice("gpl", "program", "GNU General Public License", "3"),
+    _gnu_notice("lgpl", "library", "GNU Lesser General Public License", "2.1"),
+    _gnu_notice("agpl", "program", "GNU Affero General Public License", "3"),
+    Template(
+        "gfdl",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.3 or any later version published by the Free Software Foundation; with no "
+        "Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.",
+        ("modify this document", "invariant sections"),
+    ),
+    Template(
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        ("source code form", "copy of the MPL"),
+    ),
+    Template(
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        ("accompanying materials", "eclipse.org/legal/epl"),
+    ),
+    Template(
+        "apache",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the "
+        "NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF "
+        "licenses this file to You under the Apache License, Version 2.0",
+        ("Apache Software Foundation", "contributor license agreements"),
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution. Neither the "
+        "name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+        ("redistributions in binary form", "endorse or promote"),
+    ),
+    Template(
+        "boost",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license (the Software) to use, reproduce, display, distribute, "
+        "execute, and transmit the Software, and to prepare derivative works of the Software",
+        ("person or organization", "execute, and transmit"),
+    ),
+    Template(
+        "cc0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide.",
+        ("extent possible under law", "neighboring rights"),
+    ),
 )

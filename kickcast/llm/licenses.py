@@ -1,13 +1,15 @@
 """Licence scanning through a positional index of rare words, in Spark SQL functions alone.
 
-The words of all templates are weighted by their inverse document frequency in the corpus. The index holds each
-template's rarer words with their offsets. A document's occurrences of those words are looked up, and each posting
-votes for the place where its template would begin. A template is found where enough of its weight agrees on the
-place, within a slack for added and dropped words, and all its key phrases stand there word for word.
+The index holds every word of every template with its offset, ranked by inverse document frequency in the corpus. A file
+looks up its own licence words from the rarest down. Each posting votes for the place where its template would begin,
+and a place on which two postings agree is verified: the template's first key phrase must stand exactly there, and the
+others within a slack for added and dropped words. The score is the weighted share of the template's words that stand
+within that slack of their places.
 
-The corpus is read once. That pass counts the words and sets aside the texts that have every word of some template's
-key phrases, which are the only ones that can hold a template.
+How far down its words a file goes is its own: just far enough to have two words of the first key phrase of every
+template whose mandatory words it has. So a file with many licences loses none, and most files look up nothing.
 
+The corpus is read once. That pass counts the words, reads SPDX tags and sets aside the texts that may hold a template.
 A word is a run of digits, letters A to Z in either case, and characters beyond ASCII. Words count from 0.
 """
 
@@ -15,12 +17,13 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.llm.corpus import literal, saved, texts_of
-from kickcast.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
+from kickcast.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, SPDX_FAMILIES, Template
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_SCORE = 0.6
@@ -28,10 +31,21 @@ SLACK_WORDS = 12
 # The index is broadcast, so the templates together may not have more words than this.
 MAX_TEMPLATE_WORDS = 200_000
 
-_INDEXED_SHARE = 0.5
+_AGREEING_POSTINGS = 2
 _ROW = ["doc_id", "text_hash"]
-_POSTING = """array<struct<word: string, template: int, label: string, n_phrases: int, offset: int, share: double,
-    phrase_no: int, phrase_offset: int, phrase: array<string>>>"""
+_POSTING = "word: string, rank: int, template: int, offset: int, n_words: int, is_anchor: boolean"
+_WORDING = """template: int, label: string, least_votes: int, words: array<string>, shares: array<double>,
+    phrases: array<struct<start: int, words: array<string>>>"""
+_SPDX_ID = r"[a-z0-9](?:[.-]?[a-z0-9])*+"
+_SPDX_TAG = rf"spdx-license-identifier:[ \t(]*+({_SPDX_ID}(?:\+?[ \t)]++(?:or|and|with)[ \t(]++{_SPDX_ID})*+)"
+
+
+class _Wording(NamedTuple):
+    """A template's words, and the start and the words of each of its key phrases."""
+
+    label: str
+    words: list[str]
+    phrases: list[tuple[int, list[str]]]
 
 
 def find_licenses(
@@ -39,136 +53,209 @@ def find_licenses(
 ) -> DataFrame:
     """Every place where a template stands: ``doc_id``, ``text_hash``, ``template``, ``label``, ``word_no``, ``score``.
 
-    ``template`` is an index into ``templates``, ``word_no`` the start of its first key phrase, and ``score`` the
-    share of its indexed weight that is there. ``text_hash`` tells apart rows that share an id.
+    ``template`` is an index into ``templates`` and ``word_no`` the start of its first key phrase. ``n_votes`` counts
+    the postings that agreed on the place, and ``text_hash`` tells apart rows that share an id.
     """
-    return _places(_screened(docs, templates), templates, min_score, slack_words)
+    wordings = _wordings(templates)
+    return _places(_screened(docs, wordings), wordings, min_score, slack_words)
 
 
 def scan_licenses(
     docs: DataFrame, base: Sequence[Template] = BASE_PHRASES, others: Sequence[Template] = NAMES + NOTICES, **settings
 ) -> DataFrame:
-    """Summarise :func:`find_licenses` for every row.
+    """Summarise :func:`find_licenses` and :func:`declared_licenses` for every row.
 
     ``n_base`` counts the places of the ``base`` templates, ``first_word`` and ``last_word`` are their first and last
-    start, and ``base_labels`` their labels. ``labels`` and ``score``, the best of any place, cover all templates.
-    Labels are distinct, sorted and joined by commas. A null text is empty, and texts may have any length. A row
-    without a licence has null places, empty labels and a score of 0. Rows with null or repeated ids each get their
-    own result. Other columns are ignored, and no rows give no rows.
+    start, and ``base_labels`` their labels. ``labels`` and ``score``, the best of any place, cover all templates and
+    tags; a tag scores 1. Labels are distinct, sorted and joined by commas. A null text is empty, and texts may have
+    any length. A row without a licence has null places, empty labels and a score of 0. Rows with null or repeated ids
+    each get their own result. Other columns are ignored, and no rows give no rows.
     """
 
     def of_base(name: str) -> Column:
         return F.when(F.col("template") < len(base), F.col(name))
 
-    def listed(label: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_set(label)), ",")
+    def listed(*names: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.array(*names))))), ",")
 
-    templates = [*base, *others]
-    screened = _screened(docs, templates)
-    places = _places(screened, templates, **settings)
+    wordings = _wordings([*base, *others])
+    screened = _screened(docs, wordings)
+    places = _places(screened, wordings, **settings)
     found = places.groupBy(F.struct(*_ROW).alias("row")).agg(
         F.count(of_base("word_no")).alias("n_base"),
         F.min(of_base("word_no")).alias("first_word"),
         F.max(of_base("word_no")).alias("last_word"),
-        listed(of_base("label")).alias("base_labels"),
-        listed(F.col("label")).alias("labels"),
+        F.collect_set(of_base("label")).alias("base_labels"),
+        F.collect_set("label").alias("labels"),
         F.max("score").alias("score"),
     )
-    rows = screened.select(F.struct(*_ROW).alias("row"), "doc_id", "n_words")
-    joined = rows.join(found.hint("rebalance"), "row", "left").drop("row")
-    return joined.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    rows = screened.select(F.struct(*_ROW).alias("row"), "doc_id", "n_words", "declared")
+    return rows.join(found.hint("rebalance"), "row", "left").select(
+        "doc_id",
+        "n_words",
+        F.zeroifnull("n_base").alias("n_base"),
+        "first_word",
+        "last_word",
+        listed("base_labels").alias("base_labels"),
+        listed("labels", "declared").alias("labels"),
+        F.when(F.array_size("declared") > 0, 1.0).otherwise(F.zeroifnull("score")).alias("score"),
+    )
+
+
+def declared_licenses(text: Column) -> Column:
+    """The labels of all ids in a text's SPDX tags, known or not: each in lower case and without its version.
+
+    Both sides of ``OR`` and ``AND`` count. What follows ``WITH`` is an exception to a licence, and does not.
+    """
+    expressions = F.array_join(F.regexp_extract_all(_lowered(text), F.lit(_SPDX_TAG), 1), " or ")
+    ids = F.regexp_replace(expressions, rf"[ \t)](?:or|and|with[ \t(]++{_SPDX_ID})(?![a-z0-9.-])", " ")
+    families = F.regexp_extract_all(F.regexp_replace(ids, r"-[0-9][a-z0-9.-]*+", ""), F.lit(_SPDX_ID), 0)
+    known = F.create_map(*(F.lit(name) for pair in SPDX_FAMILIES.items() for name in pair))
+    return F.array_distinct(F.transform(families, lambda family: F.coalesce(F.try_element_at(known, family), family)))
+
 
+def _wordings(templates: Sequence[Template]) -> list[_Wording]:
+    def split(text: str) -> list[str]:
+        return re.findall(WORD_PATTERN, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
-def _screened(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """Each row's ``n_words``, the template words ``present`` in it, and its ``text`` if that may hold a template."""
-    listed = [word for template in templates for word in _template_words(template.text)]
-    if len(listed) > MAX_TEMPLATE_WORDS:
+    wordings = []
+    for label, text, key_phrases in templates:
+        words, phrases = split(text), []
+        for phrase in map(split, key_phrases or [text]):
+            start = next((at for at in range(len(words)) if phrase and words[at : at + len(phrase)] == phrase), None)
+            if start is None:
+                raise ValueError(f"a key phrase of {label!r} is not part of its text")
+            phrases.append((start, phrase))
+        wordings.append(_Wording(label, words, phrases))
+    if sum(len(wording.words) for wording in wordings) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
-    mandatory = [_template_words(" ".join(template.key_phrases) or template.text) for template in templates]
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(set(listed)))))
-    may_hold = F.exists(
-        literal(mandatory, "array<array<string>>"),
-        lambda words: F.forall(words, lambda word: F.array_contains("present", word)),
+    return wordings
+
+
+def _screened(docs: DataFrame, wordings: Sequence[_Wording]) -> DataFrame:
+    """Each row's licence words, the templates whose mandatory words are among them, and its text if there are any."""
+    # Long words come first, since they are the likeliest to be absent.
+    mandatory = [
+        {"template": number, "words": sorted((word for _, own in wording.phrases for word in own), key=len)[::-1]}
+        for number, wording in enumerate(wordings)
+    ]
+    possible = F.filter(
+        literal(mandatory, "array<struct<template: int, words: array<string>>>"),
+        lambda own: F.forall(own["words"], lambda word: F.array_contains("present", word)),
     )
-    split = texts_of(docs).withColumn("words", _words(F.col("text"))).withColumn("present", present)
-    described = split.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.size("words").cast("long").alias("n_words"),
-        "present",
-        F.when(may_hold, F.col("text")).alias("text"),
+    vocabulary = sorted({word for wording in wordings for word in wording.words})
+    described = (
+        texts_of(docs)
+        .withColumn("words", _words(F.col("text")))
+        .withColumn("present", F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary))))
+        .withColumn("possible", possible["template"])
+        .select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            F.size("words").cast("long").alias("n_words"),
+            "present",
+            "possible",
+            F.when(F.array_contains("words", "spdx"), declared_licenses(F.col("text"))).alias("declared"),
+            F.when(F.size("possible") > 0, F.col("text")).alias("text"),
+        )
     )
     return saved(described, "licence-candidates")
 
 
 def _places(
-    screened: DataFrame, templates: Sequence[Template], min_score: float = MIN_SCORE, slack_words: int = SLACK_WORDS
+    screened: DataFrame, wordings: Sequence[_Wording], min_score: float = MIN_SCORE, slack_words: int = SLACK_WORDS
 ) -> DataFrame:
-    index = _index(screened.sparkSession, templates, _inverse_document_frequencies(screened, templates))
-    split = screened.where(F.col("text").isNotNull()).select(*_ROW, _words(F.col("text")).alias("words"))
+    spark, idf = screened.sparkSession, _inverse_document_frequencies(screened, wordings)
+    postings, depths = _index(wordings, idf)
+    proposed = _votes(screened, _broadcast_table(spark, postings, _POSTING), depths, slack_words)
+    described = [_described(number, wording, idf) for number, wording in enumerate(wordings)]
+    agreed = proposed.join(_broadcast_table(spark, described, _WORDING), "template").where("n_votes >= least_votes")
+
+    def stands(phrase: Column, shift: Column | int) -> Column:
+        return F.slice("passage", phrase["start"] + slack_words + shift + 1, F.size(phrase["words"])) == phrase["words"]
+
+    def earned(word: Column, offset: Column) -> Column:
+        is_near = F.array_contains(F.slice("passage", offset + 1, 2 * slack_words + 1), word)
+        return F.when(is_near, F.col("shares")[offset]).otherwise(0.0)
+
+    shifts, first = F.sequence(F.lit(-slack_words), F.lit(slack_words)), F.col("phrases")[0]
+    has_all = F.forall("phrases", lambda phrase: F.exists(shifts, lambda shift: stands(phrase, shift)))
+    score = F.aggregate(F.transform("words", earned), F.lit(0.0), lambda total, share: total + share)
+    word_no = (F.col("begin") + first["start"]).cast("long").alias("word_no")
+    return (
+        agreed.where(stands(first, 0) & has_all)
+        .select(*_ROW, "template", "label", word_no, F.round(score, 9).alias("score"), "n_votes")
+        .where(F.col("score") >= min_score)
+    )
+
+
+def _votes(screened: DataFrame, postings: DataFrame, depths: list[int], slack_words: int) -> DataFrame:
+    """How many postings of a file's rarest words let a ``template`` ``begin`` at a place, and the ``passage`` there."""
+    depth = F.array_max(F.transform("possible", lambda template: literal(depths, "array<int>")[template]))
+    suspects = screened.where(F.col("text").isNotNull())
+    split = suspects.select(*_ROW, "possible", depth.alias("depth"), _words(F.col("text")).alias("words"))
     # The outer form keeps the optimizer from splitting each text again just to test that it has words.
     occurrences = split.select("*", F.posexplode_outer("words").alias("place", "word"))
-    phrase_start = F.col("place") - F.col("phrase_offset")
-    stands = F.when(phrase_start >= 0, F.slice("words", phrase_start + 1, F.array_size("phrase")) == F.col("phrase"))
-    votes = occurrences.join(F.broadcast(index), "word").select(
-        *_ROW,
-        "template",
-        "label",
-        "n_phrases",
-        (F.col("place") - F.col("offset")).alias("begin"),
-        F.struct("offset", "share").alias("posting"),
-        F.when(stands, F.col("phrase_no")).alias("verified"),
-        phrase_start.cast("long").alias("word_no"),
-    )
-    near = Window.partitionBy(*_ROW, "template").orderBy("begin").rangeBetween(-slack_words, slack_words)
-    agreeing = votes.distinct().withColumns(
-        {"postings": F.collect_set("posting").over(near), "phrases": F.collect_set("verified").over(near)}
-    )
-    score = F.aggregate(F.sort_array("postings"), F.lit(0.0), lambda total, posting: total + posting["share"])
+    is_looked_up = (F.col("rank") <= F.col("depth")) & F.array_contains("possible", F.col("template"))
+    begin = F.col("place") - F.col("offset")
+    padding = F.array_repeat(F.lit(""), F.greatest(slack_words - begin, F.lit(0)))
+    around = F.slice("words", F.greatest(begin - slack_words, F.lit(0)) + 1, F.col("n_words") + 2 * slack_words)
+    passage = F.when(F.col("is_anchor"), F.concat(padding, around))
     return (
-        agreeing.where((F.col("verified") == 0) & (F.size("phrases") == F.col("n_phrases")))
-        .select(*_ROW, "template", "label", "word_no", F.round(score, 9).alias("score"))
-        .where(F.col("score") >= min_score)
+        occurrences.join(postings, "word")
+        .where(is_looked_up)
+        .select(*_ROW, "template", begin.alias("begin"), "offset", passage.alias("passage"))
+        .groupBy(*_ROW, "template", "begin")
+        .agg(F.size(F.collect_set("offset")).alias("n_votes"), F.first("passage", ignorenulls=True).alias("passage"))
     )
 
 
-def _words(text: Column) -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+def _index(wordings: Sequence[_Wording], idf: Mapping[str, float]) -> tuple[list[dict], list[int]]:
+    """All postings, and for each template the rank down to which a file must look up its words to find it.
 
+    A template's anchor is the rarest word of its first key phrase. Its posting fetches the passage to be verified.
+    """
+    ranks = {word: rank for rank, word in enumerate(sorted(idf, key=lambda word: (-idf[word], word)))}
+    postings, depths = [], []
+    for number, (_, words, phrases) in enumerate(wordings):
+        start, phrase = phrases[0]
+        rarest = sorted((ranks[word], offset) for offset, word in enumerate(phrase, start))[:_AGREEING_POSTINGS]
+        (_, anchor), (depth, _) = rarest[0], rarest[-1]
+        depths.append(depth)
+        for offset, word in enumerate(words):
+            place = {"template": number, "offset": offset, "n_words": len(words), "is_anchor": offset == anchor}
+            postings.append({"word": word, "rank": ranks[word]} | place)
+    return postings, depths
 
-def _template_words(text: str) -> list[str]:
-    return re.findall(WORD_PATTERN, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 
+def _described(number: int, wording: _Wording, idf: Mapping[str, float]) -> dict:
+    total = sum(idf[word] for word in wording.words)
+    return {
+        "template": number,
+        "label": wording.label,
+        "least_votes": min(_AGREEING_POSTINGS, len(wording.phrases[0][1])),
+        "words": wording.words,
+        "shares": [idf[word] / total for word in wording.words],
+        "phrases": [{"start": start, "words": words} for start, words in wording.phrases],
+    }
 
-def _inverse_document_frequencies(screened: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
-    vocabulary = {word for template in templates for word in _template_words(template.text)}
+
+def _inverse_document_frequencies(screened: DataFrame, wordings: Sequence[_Wording]) -> dict[str, float]:
+    vocabulary = {word for wording in wordings for word in wording.words}
     # Every document also counts once under the empty word.
     mentions = screened.select(F.explode(F.array_append("present", "")).alias("word"))
     counts = dict(mentions.groupBy("word").count().collect())
     return {word: 1 + math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _index(spark: SparkSession, templates: Sequence[Template], idf: Mapping[str, float]) -> DataFrame:
-    """Postings of each template's rarer words, and of the rarest word of each key phrase, which carries the phrase."""
-    postings = []
-    for number, template in enumerate(templates):
-        words = _template_words(template.text)
-        phrases = [_template_words(phrase) for phrase in template.key_phrases] or [words]
-        rarest_first = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])
-        entries = []
-        for phrase_no, phrase in enumerate(phrases):
-            start = next((at for at in range(len(words)) if phrase and words[at : at + len(phrase)] == phrase), None)
-            if start is None:
-                raise ValueError(f"a key phrase of {template.label!r} is not part of its text")
-            offset = next(at for at in rarest_first if start <= at < start + len(phrase))
-            entries.append((offset, {"phrase_no": phrase_no, "phrase_offset": offset - start, "phrase": phrase}))
-        carriers = {offset for offset, _ in entries}
-        entries += [(at, {}) for at in rarest_first[: int(_INDEXED_SHARE * len(words))] if at not in carriers]
-        total = sum(idf[words[offset]] for offset in dict(entries))
-        about = {"template": number, "label": template.label, "n_phrases": len(phrases)}
-        for offset, phrase in entries:
-            place = {"word": words[offset], "offset": offset, "share": idf[words[offset]] / total}
-            postings.append(place | about | phrase)
-    return spark.range(1, numPartitions=1).select(F.inline(literal(postings, _POSTING)))
+def _broadcast_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(literal(rows, f"array<struct<{fields}>>"))))
+
+
+def _lowered(text: Column) -> Column:
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_lowered(text), F.lit(WORD_PATTERN), 0)

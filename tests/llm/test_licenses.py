@@ -1,17 +1,80 @@
 """Licence scanning against a plain phrase search, and on edited notices."""
 
+import math
 import random
+import re
 
 import pytest
 
-from kickcast.llm.license_templates import NOTICES, Template
+from kickcast.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
 from kickcast.llm.licenses import find_licenses, scan_licenses
 from tests.llm import brute_force
-from tests.llm.texts import prose, runs_python, table
+from tests.llm.texts import edited, prose, runs_python, table
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
+def plain_scan(texts, templates, min_score, slack):
+    """The votes and the score of each document, template and place, from trying every template at every word."""
+
+    def split(text):
+        return re.findall("[a-z0-9\x80-\uffff]+", text.lower())
+
+    def starts(words, phrase):
+        return [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+
+    docs, found = [split(text) for text in texts], {}
+    wordings = [(split(text), [split(phrase) for phrase in phrases or [text]]) for _, text, phrases in templates]
+    counts = {word: sum(word in doc for doc in docs) for words, _ in wordings for word in words}
+    idf = {word: 1 + math.log((len(docs) + 1) / (count + 1)) for word, count in counts.items()}
+    for doc_id, doc in enumerate(docs):
+        leads = [phrases[0] for _, phrases in wordings if all(set(phrase) <= set(doc) for phrase in phrases)]
+        unused, looked_up = sorted(set(doc) & set(idf), key=lambda word: (counts[word], word)), set()
+        while any(sum(word in looked_up for word in lead) < min(2, len(lead)) for lead in leads):
+            looked_up.add(unused.pop(0))
+        rare = {(at, word) for at, word in enumerate(doc) if word in looked_up}
+        for number, (words, phrases) in enumerate(wordings):
+            begins = [[at - starts(words, phrase)[0] for at in starts(doc, phrase)] for phrase in phrases]
+            for begin, word_no in zip(begins[0], starts(doc, phrases[0])):
+                placed = list(enumerate(words, begin))
+                near = [word for at, word in placed if word in doc[max(at - slack, 0) : max(at + slack + 1, 0)]]
+                score = sum(map(idf.get, near)) / sum(map(idf.get, words))
+                if score >= min_score and all(any(abs(at - begin) <= slack for at in own) for own in begins):
+                    found[doc_id, number, word_no] = (len(rare.intersection(placed)), pytest.approx(score))
+    return found
+
+
+@pytest.mark.parametrize("slack", [2, 12])
+def test_votes_and_scores_of_edited_notices_equal_a_plain_scan(spark, slack):
+    rng, templates = random.Random(slack), [*BASE_PHRASES, *NAMES, *NOTICES]
+
+    def altered(seed):
+        """A notice with edits that are made up for the test, after some prose."""
+        return prose(seed, rng.choice([0, 30])) + edited(rng.choice(NOTICES).text.split(), seed, rng.randrange(25))
+
+    texts = [" ".join(word for part in range(1 + key % 3) for word in altered(3 * key + part)) for key in range(120)]
+    texts.append(" ".join(template.text for template in templates))
+    rows = find_licenses(table(spark, enumerate(texts)), templates, 0.7, slack).collect()
+    expected = plain_scan(texts, templates, 0.7, slack)
+    assert {(row.doc_id, row.template, row.word_no): (row.n_votes, row.score) for row in rows} == expected
+    assert len(rows) == len(expected) and sum(row.score < 1 for row in rows) > 30
+    assert {row.template for row in rows if row.doc_id == 120} == set(range(len(templates)))
+
+
+def test_short_names_and_any_spdx_expression_are_labelled(spark):
+    labels = {
+        "Distributed under the terms of the GNU GPL, version 2.": "gpl",
+        "License: LGPLv2.1+ or AGPL-3.0": "agpl,lgpl",
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR BSD-2-Clause */": "bsd,gpl",
+        "<!-- SPDX-License-Identifier: WTFPL-->\n# SPDX-License-Identifier: BSL-1.0 AND (0BSD)": "boost,bsd,wtfpl",
+        "SPDX-License-Identifier: EUPL-1.2. Some more words or others": "eupl",
+        "SPDX-License-Identifier: " + "NCSA OR " * 20_000 + "OFL-1.1": "ncsa,ofl",
+        "SPDX-License-Identifier:\nis the name of a tag": "",
+    }
+    rows = sorted(scan_licenses(table(spark, enumerate(labels))).collect())
+    assert [(row.labels, row.score, row.n_base) for row in rows] == [(own, bool(own), 0) for own in labels.values()]
+
+
 def test_base_places_equal_a_plain_search(spark):
     rng = random.Random(0)
     pieces = "MIT mit LICENSE license licenseé Apache general Public lİcense 2 x_y".split()
@@ -43,7 +106,8 @@ def test_notices_are_recognised_when_edited_but_not_when_scattered_or_without_a_
         *(notice.text for notice in NOTICES),
     ]
     rows = sorted(scan_licenses(table(spark, enumerate(texts))).collect())
-    labels = ["mit", "", "", "bsd,cc-by-nc,gpl,lgpl", *(notice.label for notice in NOTICES)]
+    with_base = {"lgpl": "gpl,lgpl", "agpl": "agpl,gpl"}
+    labels = ["mit", "", "", "bsd,cc-by-nc,gpl,lgpl", *(with_base.get(label, label) for label, _, _ in NOTICES)]
     assert [row.labels for row in rows] == labels
     assert all(0 <= row.score <= 1 for row in rows) and rows[0].n_base == 0
 
