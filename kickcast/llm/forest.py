@@ -1,68 +1,110 @@
-"""A forest of random-projection trees for inner-product search.
+"""Random-projection trees over points on the unit sphere, grown and searched for many points at once.
 
-Vectors are scaled into the unit ball and lifted onto a sphere by one more coordinate, in which queries are 0. The
-largest inner product then belongs to the nearest point (Neyshabur and Srebro 2015). All trees are complete and
-stored as heaps: the children of node i are 2i + 1 and 2i + 2. Leaves are numbered through the whole forest.
+All trees are complete and lie in one heap: the roots are the nodes from ``n_trees`` up to twice that, and the children
+of node i are 2i and 2i + 1. Leaves are numbered from 0 through the whole forest.
 """
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 
+from kickcast.llm.arrays import ranges, run_offsets
+
+# Pairs of rows are multiplied in runs of this many values, which stay in the processor's cache.
+_CACHED_VALUES = 1 << 15
+
+
+def paired_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows. All are summed in the same order, so equal vectors tie exactly."""
+    products, step = np.empty(len(left_rows), left.dtype), 1 + _CACHED_VALUES // left.shape[1]
+    for first in range(0, len(products), step):
+        part = slice(first, first + step)
+        products[part] = np.einsum("nd,nd->n", left.take(left_rows[part], 0), right.take(right_rows[part], 0))
+    return products
+
 
 class Forest:
-    """Hyperplanes fitted to a sample: each is normal to the line between two of its node's points and halves them."""
+    """Trees whose hyperplanes are each normal to the line between two of their node's points, and halve those.
+
+    To a query, a branch costs the sum of the squared margins of the hyperplanes between them. There must be at least
+    as many ``points`` as a tree has leaves. Each of ``n_turns`` turns a hyperplane to face the means of its two halves,
+    which leaves fewer points close to it but makes the trees more alike.
+    """
 
-    def __init__(self, sample: np.ndarray, radius: float, n_trees: int, depth: int, seed: int):
-        self.radius, self.n_trees, self.depth = radius, n_trees, depth
-        points, n_nodes, random = self._lifted(sample), (1 << depth) - 1, np.random.default_rng(seed)
+    def __init__(self, points: np.ndarray, n_trees: int, depth: int, seed: int, n_turns: int = 0):
+        self.n_trees, self.depth, self.n_leaves = n_trees, depth, n_trees << depth
+        random, members = np.random.default_rng(seed), np.tile(np.arange(len(points)), n_trees)
         # The noise gives a direction to nodes whose two points coincide.
-        self.normals = 1e-4 * random.standard_normal((n_trees, n_nodes, points.shape[1]), np.float32)
-        self.thresholds = np.zeros((n_trees, n_nodes), np.float32)
-        for normals, thresholds in zip(self.normals, self.thresholds):
-            members = [np.arange(len(points))]
-            for node, normal in enumerate(normals):
-                rows = members[node]
-                if len(rows) > 1:
-                    normal += np.subtract(*points[random.choice(rows, 2, replace=False)])
-                normal /= np.linalg.norm(normal)
-                heights = points[rows] @ normal
-                thresholds[node] = np.median(heights) if len(rows) else 0
-                members += [rows[heights <= thresholds[node]], rows[heights > thresholds[node]]]
-
-    @property
-    def n_leaves(self) -> int:
-        """Leaves of all trees together."""
-        return self.n_trees << self.depth
-
-    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that holds each vector in each tree."""
-        points, leaves = self._lifted(vectors), np.empty((len(vectors), self.n_trees), np.int32)
-        for tree, (normals, thresholds) in enumerate(zip(self.normals, self.thresholds)):
-            nodes = np.zeros(len(points), np.int64)
-            for _ in range(self.depth):
-                nodes = 2 * nodes + 1 + (np.einsum("nd,nd->n", points, normals[nodes]) > thresholds[nodes])
-            leaves[:, tree] = (tree << self.depth) + nodes - len(normals)
-        return leaves
-
-    def search(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising first, from one priority queue that all trees share.
-
-        A branch costs the sum of the squared margins of the hyperplanes between it and the query.
+        self.normals = 1e-6 * random.standard_normal((self.n_leaves, points.shape[1]), np.float32)
+        self.thresholds = np.zeros(self.n_leaves, np.float32)
+        for level in range(depth):
+            nodes = np.arange(n_trees << level, 2 * n_trees << level)
+            halves = np.arange(2 * len(nodes) + 1) * len(points) >> level + 1
+            firsts, middles, sizes = halves[:-1:2], halves[1::2], np.diff(halves[::2])
+            one = random.integers(sizes)
+            other = (one + random.integers(1, sizes)) % sizes
+            owners, noise = nodes.repeat(sizes), self.normals[nodes]
+            ends = points[members[np.column_stack([firsts + one, firsts + other]).ravel()]]
+            for turn in range(n_turns + 1):
+                if turn:
+                    ends = np.add.reduceat(points[members], halves[:-1]) / np.diff(halves)[:, None]
+                normals = ends[1::2] - ends[::2] + noise
+                self.normals[nodes] = normals / np.linalg.norm(normals, axis=1, keepdims=True)
+                heights = paired_products(points, members, self.normals, owners)
+                # Heights lie between -1 and 1, so this sorts by node and then by height.
+                order = np.argsort(4.0 * owners + heights, kind="stable")
+                members, heights = members[order], heights[order]
+            self.thresholds[nodes] = (heights[middles - 1] + heights[middles]) / 2
+        self._members, self._offsets = members, np.arange(self.n_leaves + 1) * len(points) >> depth
+
+    def members(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the points in one of ``leaves`` after the other, and how many each has."""
+        sizes = self._offsets[leaves + 1] - self._offsets[leaves]
+        return self._members[ranges(self._offsets[leaves], sizes)], sizes
+
+    def member_leaves(self) -> np.ndarray:
+        """For each point that the forest was grown on, its leaf in each tree."""
+        leaves = np.arange(self.n_leaves).repeat(np.diff(self._offsets))
+        return leaves[np.argsort(self._members, kind="stable")].reshape(-1, self.n_trees)
+
+    def first_leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree on whose side of every hyperplane each point lies."""
+        rows, nodes = np.arange(len(points)), np.full(len(points), self.n_trees)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (self._margins(points, rows, nodes) > 0)
+        return nodes - self.n_leaves
+
+    def costs(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """What each leaf costs the query in the same place."""
+        rows, nodes, costs = np.arange(len(queries)), leaves + self.n_leaves, np.zeros(len(queries))
+        for _ in range(self.depth):
+            nodes, sides = np.divmod(nodes, 2)
+            margins = self._margins(queries, rows, nodes)
+            costs += ((margins > 0) != sides) * margins**2
+        return costs
+
+    def search(self, queries: np.ndarray, spent: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rounds of query numbers, leaves and costs, until each query has had every leaf within its limit.
+
+        A query has one priority queue that all trees share, which starts with the roots at the cost it has ``spent``.
+        A round takes the cheapest branches off every queue, twice as many as the round before, follows each to its
+        nearest leaf and queues the branches that it passes. The caller may lower ``limits`` between rounds.
         """
-        direction = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
-        margins, n_nodes = self.normals @ direction - self.thresholds, self.thresholds.shape[1]
-        queue = [(0.0, tree, 0) for tree in range(self.n_trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < n_nodes:
-                margin = margins.item(tree, node)
-                heapq.heappush(queue, (cost + margin * margin, tree, 2 * node + 2 - (margin > 0)))
-                node = 2 * node + 1 + (margin > 0)
-            yield (tree << self.depth) + node - n_nodes
-
-    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.radius
-        height = np.sqrt(np.maximum(1 - np.einsum("nd,nd->n", scaled, scaled), 0))
-        return np.column_stack([scaled, height]).astype(np.float32)
+        askers, n_taken = np.arange(len(queries)).repeat(self.n_trees), self.n_trees
+        nodes, costs = np.tile(self.n_trees + np.arange(self.n_trees), len(queries)), spent[askers]
+        while len(order := np.flatnonzero(costs <= limits[askers])):
+            order = order[np.lexsort((costs[order], askers[order]))]
+            lengths = np.diff(run_offsets(askers[order]))
+            is_taken = ranges(np.zeros_like(lengths), lengths) < n_taken
+            taken, waiting = order[is_taken], order[~is_taken]
+            queued, inner = [(askers[waiting], nodes[waiting], costs[waiting])], taken
+            while len(inner := inner[nodes[inner] < self.n_leaves]):
+                margins = self._margins(queries, askers[inner], nodes[inner])
+                nodes[inner] = 2 * nodes[inner] + (margins > 0)
+                queued.append((askers[inner], nodes[inner] ^ 1, costs[inner] + margins**2))
+            yield askers[taken], nodes[taken] - self.n_leaves, costs[taken]
+            askers, nodes, costs = map(np.concatenate, zip(*queued))
+            n_taken *= 2
+
+    def _margins(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return paired_products(points, rows, self.normals, nodes) - self.thresholds[nodes]

@@ -1,49 +1,62 @@
 """Approximate nearest neighbours by inner product: a random-projection forest, then exact reranking.
 
-The hyperplanes are fitted to a bounded sample, and every row is indexed in every tree. Neighbouring leaves are
-packed into cells of bounded size and an overfull leaf is dealt over several cells, so nothing is capped. A query
-travels once to each cell with leaves that its search reached, and is scored exactly against those leaves.
+The trees share a trunk, which is fitted to a bounded sample and cuts the table into cells. Each cell grows the rest of
+every tree on all its rows, so leaves stay small at any size. A row lives in one cell, where a query scores it at most
+once however many trees offer it. An overfull part of the trunk is dealt over several cells, so nothing is capped.
+
+A query takes branches off its priority queue until they cost more than a multiple of the squared distance to the worst
+neighbour that it holds (after Arya and Mount 1993). It searches its own cell, then the few nearest and then all
+others that are still within that limit. The multiple, its reach, is tuned against brute force over the whole table.
+
+Vectors are scaled into the unit ball and lifted onto a sphere by one more coordinate, in which queries are 0. The
+largest inner product then belongs to the nearest point (Neyshabur and Srebro 2015).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickcast.functions.hashing import mix
-from kickcast.llm.arrays import flat_values, list_column, offsets_of, ranges, run_offsets, runs
-from kickcast.llm.buckets import Fields, Layout, bucket_count, bucket_of_id, visit
-from kickcast.llm.corpus import one_row_per_id
-from kickcast.llm.forest import Forest
+from kickcast.llm.arrays import flat_values, offsets_of, ranges, runs
+from kickcast.llm.buckets import bucket_count, visit
+from kickcast.llm.corpus import one_row_per_id, saved
+from kickcast.llm.forest import Forest, paired_products
 from kickcast.llm.sampling import sample_by_id
+from kickcast.operators.joins import join_summary
 from kickcast.session import spread
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_PLACED = "leaves array<int>, bucket long"
-_SCORED = Layout(query=np.int64, neighbour=np.int64, score=np.float64)
-_QUERY_BLOCK_ROWS = 1024
-_LEAST_SAMPLE_ROWS_PER_LEAF = 8
-# About the most scores, or probes, that a task holds at once.
-_VALUES_PER_STEP = 1 << 20
+_FOUND = "query long, vec_id long, score double"
+_LEAST_SAMPLE_ROWS_PER_REGION = 8
+_TRUNK_TURNS = 10
+# A query that the trunk has cut off from its neighbours would go nearly everywhere, so it tries this many cells first.
+_NEAREST_CELLS = 2
+# About the most pairs of a query and a row, or a cell, that a task holds at once.
+_PAIRS_PER_STEP = 1 << 20
+# Trees compute in single precision, so squared distances and reaches below this mean nothing.
+_RESOLUTION = 1e-9
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the index is built and searched.
 
-    At most ``sample_rows`` vectors and ``tuning_queries`` queries leave the cluster. They fit the hyperplanes and
-    choose how many leaves a search visits: enough for ``target_recall`` against brute force within the sample. The
-    true neighbours are no farther than those in the sample, so that errs on the safe side.
+    At most ``sample_rows`` vectors leave the cluster to fit the trunk, which can have an eighth as many regions. At
+    most ``tuning_queries`` queries are answered by brute force, to choose a reach that finds ``target_recall`` of their
+    neighbours. No leaf has more than ``leaf_rows``, and no cell much more than ``cell_rows``.
     """
 
-    n_trees: int = 8
-    leaf_rows: int = 128
+    n_trees: int = 16
+    leaf_rows: int = 32
     cell_rows: int = 16_384
     sample_rows: int = 32_768
     tuning_queries: int = 200
@@ -52,7 +65,11 @@ class ForestSettings:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    settings: ForestSettings = ForestSettings(),
+    scored_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` best found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product ``score``.
 
@@ -60,173 +77,270 @@ def nearest_neighbours(
     precision and ties go to the smaller id. Vectors that are null, empty, zero, or hold a null or non-finite
     component take no part; shorter ones count as padded with zeros. Null and repeated ids are settled by
     :func:`one_row_per_id`. Other columns are ignored, and an empty side gives no rows.
+
+    Equal queries are searched once, and equal vectors through their ``k + 1`` smallest ids, which win every tie with
+    the others. ``scored_pairs`` counts the pairs that the search reranks.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
+    if k < 1 or settings.leaf_rows < 2:
+        raise ValueError("k must be at least 1, and a leaf must have room for two rows")
+    spark, queries, n_wanted = vectors.sparkSession, _usable(queries), k + 1
+    vectors = saved(_firsts(_usable(vectors), n_wanted, "embedding", "vec_id"), "vectors")
+    asked = saved(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "queries")
     n_vectors, width, radius = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not n_vectors or not n_queries:
+    query_width = asked.agg(F.max(F.size("embedding"))).first()[0]
+    if not n_vectors or not query_width:
         return spark.createDataFrame([], _RESULT)
-    vectors, queries, width = vectors.drop("norm"), queries.drop("norm"), max(width, query_width)
-
-    sample = _sample(vectors, settings.sample_rows, width, settings.seed)
-    n_leaves = min(n_vectors / settings.leaf_rows, len(sample[0]) / _LEAST_SAMPLE_ROWS_PER_LEAF)
-    forest = Forest(sample[1], radius, settings.n_trees, math.ceil(math.log2(max(n_leaves, 1))), settings.seed)
-    tuning = _sample(queries, settings.tuning_queries, width, settings.seed + 1)
-    n_probes = _probes_for_recall(forest, sample, tuning, k, settings.target_recall)
 
-    indexed = vectors.mapInArrow(partial(_index, forest, width), f"{vectors.schema.toDDL()}, leaves array<int>")
-    leaf_counts = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    leaf_sizes = np.bincount(leaf_counts["leaf"], leaf_counts["count"], forest.n_leaves).astype(np.int64)
-    cells = _Cells(leaf_sizes, forest.depth, settings.cell_rows)
-    residents = indexed.mapInArrow(partial(_place, cells), f"{vectors.schema.toDDL()}, {_PLACED}")
-    search = partial(_search, forest, cells, width, n_probes, k)
-    visitors = spread(queries, "vec_id").mapInArrow(search, f"{queries.schema.toDDL()}, {_PLACED}")
+    vectors = vectors.drop("norm")
+    trunk = _Trunk(vectors, n_vectors, _Sphere(max(width, query_width), radius), settings)
+    residents = _sent(vectors, partial(trunk.place, trunk.sphere.points))
+    reach = _tuned_reach(trunk, vectors, residents, asked, n_wanted)
+    search = partial(_search, trunk, reach, n_wanted, scored_pairs)
 
-    cells_per_query = min(cells.count, n_probes * math.ceil(cells.count / forest.n_leaves))
-    n_buckets = bucket_count(spark, n_queries * cells_per_query * k)
-    rerank = partial(_rerank, width, k, n_buckets)
-    scored = visit(residents, visitors, max(cells.count, n_buckets), rerank, _SCORED.schema)
-    return _SCORED.reduce(scored, n_buckets, partial(_final_ranks, k), _RESULT)
+    starting = _sent(asked.withColumn("worst", F.lit(-math.inf)), partial(trunk.place, trunk.sphere.directions))
+    found = trunk.visit(residents, starting, search, _FOUND)
+    for wave in pairwise(sorted({0, min(_NEAREST_CELLS, trunk.n_cells - 1), trunk.n_cells - 1})):
+        found = saved(found, "neighbours")
+        worst = F.when(F.count("*") == n_wanted, F.min("score")).alias("worst")
+        bounded = asked.join(found.groupBy(F.col("query").alias("vec_id")).agg(worst), "vec_id", "left")
+        travelling = _sent(spread(bounded.fillna(-math.inf, "worst"), "vec_id"), partial(trunk.route, reach, *wave))
+        found = _best(found.union(trunk.visit(residents, travelling, search, _FOUND)), n_wanted)
+    return _ranked(queries, asked, found, k)
 
 
-class _Cells:
-    """For each leaf, the first of the cells that hold it and how many they are. A cell has leaves of one tree only."""
-
-    def __init__(self, leaf_sizes: np.ndarray, depth: int, cell_rows: int):
-        self.leaf_sizes, is_large = leaf_sizes, leaf_sizes > cell_rows
-        self.parts = -(-leaf_sizes // cell_rows)
-        trees = np.arange(len(leaf_sizes) + 1) >> depth
-        shared = offsets_of(np.where(is_large, 0, leaf_sizes)) // cell_rows + trees
-        own = shared[-1] + 1 + offsets_of(np.where(is_large, self.parts, 0))
-        self.first, self.count = np.where(is_large, own[:-1], shared[:-1]), int(own[-1])
+class _Reach(NamedTuple):
+    """A search ends at this ``multiple`` of a squared distance, and the trunk's costs count with ``trunk_weight``.
 
+    A neighbour that one tree cuts off is soon offered by another, but behind the trunk it is lost to all of them.
+    """
 
-def _usable(rows: DataFrame) -> DataFrame:
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    measured = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.sqrt(squares).alias("norm"))
-    return one_row_per_id(measured.where((F.col("norm") > 0) & (F.col("norm") < math.inf)), "vec_id", "embedding")
+    multiple: float
+    trunk_weight: float
 
 
-def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    values, offsets = flat_values(embeddings)
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return matrix
+@dataclass(frozen=True)
+class _Sphere:
+    """Where vectors of at most this ``width`` and ``radius`` lie for the trees."""
+
+    width: int
+    radius: float
+
+    def matrix(self, rows: pa.RecordBatch) -> np.ndarray:
+        values, offsets = flat_values(rows["embedding"])
+        matrix = np.zeros((len(rows), self.width))
+        matrix[np.arange(self.width) < np.diff(offsets)[:, None]] = values
+        return matrix
+
+    def points(self, rows: pa.RecordBatch) -> np.ndarray:
+        scaled = self.matrix(rows) / self.radius
+        height = np.sqrt(np.maximum(1 - np.einsum("nd,nd->n", scaled, scaled), 0))
+        return np.column_stack([scaled, height]).astype(np.float32)
+
+    def directions(self, queries: pa.RecordBatch) -> np.ndarray:
+        matrix = self.matrix(queries)
+        return np.pad(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), [(0, 0), (0, 1)]).astype(np.float32)
+
+    def squared_distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.maximum(2 - 2 * scores / np.linalg.norm(queries, axis=1) / self.radius, _RESOLUTION)
+
+
+class _Trunk:
+    """The upper levels of all trees. Its leaves are regions, each of as many cells as its rows need."""
+
+    def __init__(self, vectors: DataFrame, n_vectors: int, sphere: _Sphere, settings: ForestSettings):
+        sample = sphere.points(_sample(vectors, settings.sample_rows, settings.seed))
+        n_regions = min(2 * n_vectors / settings.cell_rows, len(sample) / _LEAST_SAMPLE_ROWS_PER_REGION)
+        self.sphere, self.settings = sphere, settings
+        self.tree = Forest(sample, 1, _depth(n_regions), settings.seed, _TRUNK_TURNS)
+        counted = vectors.mapInArrow(self._regions, "region long").groupBy("region").count().toArrow()
+        sizes = np.bincount(counted["region"], counted["count"], self.tree.n_leaves).astype(np.int64)
+        self.parts = np.maximum(-(-sizes // settings.cell_rows), 1)
+        self.first_cells, self.n_cells = offsets_of(self.parts), int(self.parts.sum())
+
+    def place(self, locate: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row with the cell in which it lies."""
+        for batch in batches:
+            yield _addressed(batch, self._own_cells(batch, locate(batch)), np.zeros(len(batch)))
+
+    def route(
+        self, reach: _Reach, first: int, last: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Copies of each query for the ``first`` to ``last`` cheapest other cells that its ``worst`` leaves open."""
+        for block in _blocks(batches, self.n_cells * self.sphere.width):
+            directions = self.sphere.directions(block)
+            distances = self.sphere.squared_distances(self.sphere.matrix(block), block["worst"].to_numpy())
+            rounds = self.tree.search(directions, np.zeros(len(block)), reach.multiple / reach.trunk_weight * distances)
+            askers, regions, costs = map(np.concatenate, zip(*rounds))
+            parts = self.parts[regions]
+            askers, cells, costs = askers.repeat(parts), ranges(self.first_cells[regions], parts), costs.repeat(parts)
+            order = np.lexsort((cells, costs, askers))
+            order = order[cells[order] != self._own_cells(block, directions)[askers[order]]]
+            places = np.arange(len(order)) - askers[order].searchsorted(askers[order])
+            due = order[(first <= places) & (places < last)]
+            yield _addressed(block.take(askers[due]), cells[due], reach.trunk_weight * costs[due])
+
+    def visit(self, residents: DataFrame, visitors: DataFrame, meet: Callable, schema: str) -> DataFrame:
+        """Let the rows of each cell ``meet`` its visitors, on all cores even if there are few cells."""
+        return visit(residents, visitors, max(self.n_cells, 4 * bucket_count(residents.sparkSession, 0)), meet, schema)
+
+    def _own_cells(self, batch: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+        regions, salts = self.tree.first_leaves(points), mix(batch["vec_id"].to_numpy().view(np.uint64))
+        return self.first_cells[regions] + salts.view(np.int64) % self.parts[regions]
+
+    def _regions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"region": self.tree.first_leaves(self.sphere.points(batch))}) for batch in batches)
+
+
+class _Cell:
+    """A cell's rows by id, and its trees. They depend on nothing but the rows, so every pass grows the same."""
+
+    def __init__(self, rows: pa.RecordBatch, sphere: _Sphere, settings: ForestSettings):
+        rows = rows.sort_by("vec_id")
+        self.ids, self.vectors, self.points = rows["vec_id"].to_numpy(), sphere.matrix(rows), sphere.points(rows)
+        self.forest = Forest(self.points, settings.n_trees, _depth(len(rows) / settings.leaf_rows), settings.seed)
+
+
+class _Best:
+    """The ``k`` best that each of some queries was offered, and the ``worst`` score that is still worth offering."""
+
+    def __init__(self, k: int, worst: np.ndarray):
+        self.k, self.worst, self.held = k, worst.copy(), (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+    def offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        is_good = scores >= self.worst[askers]
+        askers, ids, scores = (np.append(old, new[is_good]) for old, new in zip(self.held, (askers, ids, scores)))
+        order, counts = np.lexsort((ids, -scores, askers)), np.bincount(askers, minlength=len(self.worst))
+        firsts, is_full = offsets_of(counts)[:-1], counts >= self.k
+        self.worst[is_full] = scores[order[firsts[is_full] + self.k - 1]]
+        kept = order[ranges(firsts, np.minimum(counts, self.k))]
+        self.held = askers[kept], ids[kept], scores[kept]
+
+    def found(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        askers, ids, scores = self.held
+        return pa.record_batch({"query": queries["vec_id"].take(askers), "vec_id": ids, "score": scores})
 
 
-def _sample(rows: DataFrame, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of at most ``size`` rows."""
-    table = rows.join(sample_by_id(rows.select("vec_id"), "vec_id", size, seed), "vec_id").toArrow().sort_by("vec_id")
-    return table["vec_id"].to_numpy(), _matrix(table["embedding"].combine_chunks(), width)
+def _search(
+    trunk: _Trunk,
+    reach: _Reach,
+    k: int,
+    scored_pairs: Accumulator | None,
+    residents: pa.RecordBatch,
+    visitors: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best in one cell, as far as they are no worse than the ``worst`` that it came with."""
+    sphere, cell = trunk.sphere, None
+    for block in _blocks(visitors, len(residents)):
+        cell = cell or _Cell(residents, sphere, trunk.settings)
+        queries, best = sphere.matrix(block), _Best(k, block["worst"].to_numpy())
+        limits = reach.multiple * sphere.squared_distances(queries, best.worst)
+        is_scored = np.zeros(len(residents) * len(block), bool)
+        for askers, leaves, _ in cell.forest.search(sphere.directions(block), block["spent"].to_numpy(), limits):
+            (members, sizes), before = cell.forest.members(leaves), is_scored.copy()
+            is_scored[members * len(block) + askers.repeat(sizes)] = True
+            members, askers = np.divmod(np.flatnonzero(is_scored > before), len(block))
+            best.offer(askers, cell.ids[members], paired_products(queries, askers, cell.vectors, members))
+            limits[:] = reach.multiple * sphere.squared_distances(queries, best.worst)
+            if scored_pairs is not None:
+                scored_pairs.add(len(members))
+        yield best.found(block)
+
+
+def _tuned_reach(trunk: _Trunk, vectors: DataFrame, residents: DataFrame, asked: DataFrame, k: int) -> _Reach:
+    """The reach that covers the wanted share of some queries' true neighbours.
+
+    It is measured by the distance of the true last neighbour. A search never holds a nearer one, so it finds no less.
+    """
+    settings = trunk.settings
+    tuning = _sample(asked, settings.tuning_queries, settings.seed + 1)
+    true = _best(vectors.mapInArrow(partial(_brute_force, trunk.sphere, tuning, k), _FOUND), k)
+    true = true.withColumn("worst", F.min("score").over(Window.partitionBy("query"))).drop("score")
+    sought = _sent(vectors.join(F.broadcast(true), "vec_id"), partial(trunk.place, trunk.sphere.points))
+    sought = saved(sought, "true-neighbours")
+    hosts = residents.join(F.broadcast(sought.select("bucket")), "bucket", "left_semi")
+    needed = trunk.visit(hosts, sought, partial(_needed_reach, trunk, tuning), "in_trunk double, in_cell double")
+    in_trunk, in_cell = (column.to_numpy() for column in needed.toArrow().columns)
+
+    def covering(multiples: np.ndarray, share: float) -> float:
+        return max(float(np.quantile(multiples, share, method="higher")), _RESOLUTION)
+
+    # The weight lets the trunk and the cells lose about equally many neighbours.
+    half_way = (1 + settings.target_recall) / 2
+    weight = covering(in_cell, half_way) / covering(in_trunk, half_way)
+    return _Reach(covering(weight * in_trunk + in_cell, settings.target_recall), weight)
+
+
+def _brute_force(
+    sphere: _Sphere, queries: pa.RecordBatch, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    matrix, best = sphere.matrix(queries), _Best(k, np.full(len(queries), -np.inf))
+    for block in _blocks(batches, len(queries)):
+        scores, last = matrix @ sphere.matrix(block).T, -min(k, len(block))
+        askers, rows = np.nonzero(scores >= np.partition(scores, last)[:, [last]])
+        best.offer(askers, block["vec_id"].to_numpy()[rows], scores[askers, rows])
+    yield best.found(queries)
 
 
-def _probes_for_recall(forest: Forest, sample: tuple, queries: tuple, k: int, recall: float) -> int:
-    (ids, vectors), needed = sample, [[1]]
-    leaves = forest.leaves_of(vectors)
-    for query_id, query in zip(*queries):
-        scores = np.where(ids == query_id, -np.inf, vectors @ query)
-        missing = {}
-        for row in np.argpartition(-scores, min(k, len(ids)) - 1)[:k].tolist():
-            for leaf in leaves[row].tolist():
-                missing.setdefault(leaf, []).append(row)
-        found_after = {}
-        for n_visited, leaf in enumerate(forest.search(query), 1):
-            found_after = dict.fromkeys(missing.get(leaf, ()), n_visited) | found_after
-            if len(found_after) == min(k, len(ids)):
-                break
-        needed.append(list(found_after.values()))
-    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+def _needed_reach(
+    trunk: _Trunk, tuning: pa.RecordBatch, residents: pa.RecordBatch, sought: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each ``query`` and true neighbour in one cell, the multiples that the trunk and its best tree need."""
+    sphere, cell = trunk.sphere, _Cell(residents, trunk.sphere, trunk.settings)
+    leaves = cell.forest.member_leaves()
+    for batch in sought:
+        queries = tuning.take(np.searchsorted(tuning["vec_id"], batch["query"]))
+        rows, directions = cell.ids.searchsorted(batch["vec_id"]), sphere.directions(queries)
+        in_trunk = trunk.tree.costs(directions, trunk.tree.first_leaves(cell.points[rows]))
+        in_cell = np.min([cell.forest.costs(directions, of_tree) for of_tree in leaves[rows].T], axis=0)
+        distances = sphere.squared_distances(sphere.matrix(queries), batch["worst"].to_numpy())
+        yield pa.record_batch({"in_trunk": in_trunk / distances, "in_cell": in_cell / distances})
+
+
+def _ranked(queries: DataFrame, asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give every query what was ``found`` for its vector, less itself."""
+    listed = F.sort_array(F.collect_list(F.struct(-F.col("score"), "vec_id", "score"))).alias("found")
+    answers = asked.join(found.groupBy("query").agg(listed).withColumnRenamed("query", "vec_id"), "vec_id")
+    askers = queries.select(F.col("vec_id").alias("query_id"), "embedding")
+    others = F.slice(F.filter("found", lambda other: other["vec_id"] != F.col("query_id")), 1, k)
+    answered = join_summary(askers, answers.drop("vec_id"), ["embedding"])
+    rows = answered.select("query_id", F.posexplode(others).alias("place", "other"))
+    return rows.select("query_id", (F.col("place") + 1).alias("rank"), "other.vec_id", "other.score")
 
 
-def _index(forest: Forest, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        leaves = forest.leaves_of(_matrix(batch["embedding"], width))
-        yield batch.append_column("leaves", list_column(leaves.ravel(), np.arange(len(batch) + 1) * leaves.shape[1]))
+def _usable(rows: DataFrame) -> DataFrame:
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    measured = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.sqrt(squares).alias("norm"))
+    return one_row_per_id(measured.where((F.col("norm") > 0) & (F.col("norm") < math.inf)), "vec_id", "embedding")
 
 
-def _copies(batch: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """One copy of a row for each of its cells, with its leaves there."""
-    order = np.lexsort((cells, rows))
-    offsets = run_offsets(rows[order], cells[order])
-    firsts = order[offsets[:-1]]
-    copies = batch.select(["vec_id", "embedding"]).take(rows[firsts])
-    return copies.append_column("leaves", list_column(leaves[order], offsets)).append_column("bucket", cells[firsts])
+def _firsts(rows: DataFrame, count: int, key: str, *order: Column | str) -> DataFrame:
+    """The first rows of each key. Spark applies the limit before the shuffle too, so a hot key arrives thinned."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _place(cells: _Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        leaves, offsets = flat_values(batch["leaves"])
-        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        salts = mix(batch["vec_id"].to_numpy().astype(np.uint64)).astype(np.int64)[rows]
-        yield _copies(batch, rows, leaves, cells.first[leaves] + salts % cells.parts[leaves])
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return _firsts(found, k, "query", F.desc("score"), "vec_id")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], values_per_query: int) -> Iterator[pa.RecordBatch]:
-    block_rows = min(_QUERY_BLOCK_ROWS, 1 + _VALUES_PER_STEP // values_per_query)
-    for batch in batches:
-        yield from runs(batch, np.arange(len(batch)) // block_rows)
+def _sample(rows: DataFrame, size: int, seed: int) -> pa.RecordBatch:
+    """At most ``size`` rows, by id."""
+    table = rows.join(sample_by_id(rows.select("vec_id"), "vec_id", size, seed), "vec_id").toArrow()
+    return pa.concat_batches(table.sort_by("vec_id").to_batches())
 
 
-def _search(
-    forest: Forest, cells: _Cells, width: int, n_probes: int, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sizes = cells.leaf_sizes
+def _depth(n_leaves: float) -> int:
+    return math.ceil(math.log2(max(n_leaves, 1)))
 
-    def probed(query: np.ndarray) -> list[int]:
-        """The first leaves of the search, and more until they are sure to hold k other rows."""
-        queue = forest.search(query)
-        leaves = list(islice(queue, n_probes))
-        while sizes[leaves].sum() <= k * forest.n_trees and len(leaves) < len(sizes):
-            leaves.append(next(queue))
-        return leaves
 
-    for block in _blocks(batches, np.sort(cells.parts)[-n_probes:].sum()):
-        found = list(map(probed, _matrix(block["embedding"], width)))
-        leaves, rows = np.concatenate(found, dtype=np.int32), np.repeat(np.arange(len(block)), list(map(len, found)))
-        parts = cells.parts[leaves]
-        yield _copies(block, rows.repeat(parts), leaves.repeat(parts), ranges(cells.first[leaves], parts))
+def _sent(rows: DataFrame, address: Callable) -> DataFrame:
+    return rows.mapInArrow(address, f"{rows.schema.toDDL()}, bucket long, spent double")
 
 
-def _rows_by_leaf(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-    leaves, offsets = flat_values(batch["leaves"])
-    order = np.argsort(leaves, kind="stable")
-    leaves, rows = leaves[order], np.repeat(np.arange(len(batch)), np.diff(offsets))[order]
-    return {leaves[first]: rows[first:last] for first, last in pairwise(run_offsets(leaves))}
+def _addressed(rows: pa.RecordBatch, cells: np.ndarray, spent: np.ndarray) -> pa.RecordBatch:
+    return rows.append_column("bucket", pa.array(cells)).append_column("spent", pa.array(spent))
 
 
-def _rerank(
-    width: int, k: int, n_buckets: int, cell: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best in the leaves that it probes in one cell."""
-    ids, vectors, members = cell["vec_id"].to_numpy(), _matrix(cell["embedding"], width), _rows_by_leaf(cell)
-    for block in _blocks(visitors, max(map(len, members.values()))):
-        query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"], width)
-        probes, best_scores, found = _rows_by_leaf(block), np.full((len(block), k), -np.inf), []
-        for leaf in probes.keys() & members.keys():
-            asking, held = probes[leaf], members[leaf]
-            # Unlike a matrix product, einsum sums every pair in the same order, so equal vectors tie exactly.
-            scores = np.einsum("qd,nd->qn", queries[asking], vectors[held])
-            scores[query_ids[asking, None] == ids[held]] = -np.inf
-            best_scores[asking] = best = np.partition(np.hstack([best_scores[asking], scores]), -k)[:, -k:]
-            rows, columns = np.nonzero((scores >= best[:, :1]) & (scores > -np.inf))
-            found.append(_top(k, query_ids[asking[rows]], ids[held[columns]], scores[rows, columns])[:3])
-        if found:
-            query, neighbour, score, _ = _top(k, *map(np.concatenate, zip(*found)))
-            yield _SCORED.pack(bucket_of_id(query, n_buckets), query=query, neighbour=neighbour, score=score)
-
-
-def _top(k: int, queries: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The ``k`` best distinct neighbours of each query, with their ranks from 1."""
-    order = np.lexsort((neighbours, -scores, queries))
-    order = order[run_offsets(queries[order], neighbours[order])[:-1]]
-    counts = np.diff(run_offsets(queries[order]))
-    ranks = ranges(np.ones_like(counts), counts)
-    kept = order[ranks <= k]
-    return queries[kept], neighbours[kept], scores[kept], ranks[ranks <= k].astype(np.int32)
-
-
-def _final_ranks(k: int, fields: Fields) -> pa.RecordBatch:
-    queries, neighbours, scores, ranks = _top(k, fields["query"], fields["neighbour"], fields["score"])
-    return pa.record_batch({"query_id": queries, "rank": ranks, "vec_id": neighbours, "score": scores})
+def _blocks(batches: Iterator[pa.RecordBatch], pairs_per_row: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from runs(batch, np.arange(len(batch)) // (1 + _PAIRS_PER_STEP // pairs_per_row))

@@ -1,12 +1,15 @@
 """The forest search against brute force."""
 
+import heapq
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kickcast.llm import queries
+from kickcast.llm.forest import Forest
 from kickcast.llm.neighbours import ForestSettings, nearest_neighbours
 from tests.llm import brute_force
 from tests.llm.texts import table
@@ -27,6 +30,75 @@ def recall(found, expected):
     return np.mean([vec_id in dict(found[query]) for query, best in expected.items() for vec_id, _ in best])
 
 
+def unit_rows(matrix):
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+
+
+def searched(spark, matrix, step, settings):
+    """The recall at 10 for every ``step``-th row, and how many rows a query scores on average."""
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+    scored = spark.sparkContext.accumulator(0)
+    found = by_query(nearest_neighbours(rows, rows.where(rows.vec_id % step == 0), 10, settings, scored))
+    expected = brute_force.nearest(dict(enumerate(matrix)), range(0, len(matrix), step), 10)
+    return recall(found, expected), scored.value / len(expected)
+
+
+def heap_search(forest, query, limit):
+    """Each leaf within the limit with its cost, from a plain priority queue."""
+    queue, leaves = [(0.0, root) for root in range(forest.n_trees, 2 * forest.n_trees)], {}
+    while queue and queue[0][0] <= limit:
+        cost, node = heapq.heappop(queue)
+        while node < forest.n_leaves:
+            margin = float(forest.normals[node] @ query - forest.thresholds[node])
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (cost + margin**2, node ^ 1))
+        leaves[node - forest.n_leaves] = cost
+    return leaves
+
+
+def test_the_batched_search_reaches_the_leaves_of_a_plain_priority_queue():
+    points = unit_rows(np.random.default_rng(0).normal(size=(1001, 9)))
+    forest, queries, limits = Forest(points, 3, 6, 0), points[:20], np.linspace(0, 0.3, 20)
+    askers, leaves, costs = map(np.concatenate, zip(*forest.search(queries, np.zeros(20), limits)))
+    assert len(set(zip(askers, leaves))) == len(leaves)
+    assert forest.costs(queries[askers], leaves) == pytest.approx(costs)
+    for number, (query, limit) in enumerate(zip(queries, limits)):
+        own = askers == number
+        assert dict(zip(leaves[own].tolist(), costs[own])) == pytest.approx(heap_search(forest, query, limit), abs=1e-6)
+
+
+def test_every_tree_holds_every_point_in_leaves_of_even_size_though_many_coincide():
+    points = unit_rows(np.random.default_rng(0).normal(size=(1001, 9)))
+    points[::2] = points[0]
+    forest = Forest(points, 3, 6, 0)
+    members, sizes = forest.members(np.arange(forest.n_leaves))
+    assert (np.sort(members.reshape(3, -1)) == np.arange(1001)).all() and set(sizes) == {15, 16}
+    assert all(7 in forest.members(leaf)[0] for leaf in forest.member_leaves()[7, :, None])
+
+
+def test_on_clustered_vectors_a_query_scores_hardly_more_rows_in_a_table_ten_times_as_large(spark):
+    rng, settings, scored = np.random.default_rng(0), ForestSettings(cell_rows=4000, sample_rows=1000), []
+    for size in (4000, 40_000):
+        centres = rng.normal(size=(size // 100, 32))
+        matrix = unit_rows(centres[rng.integers(len(centres), size=size)] + 0.3 * rng.normal(size=(size, 32)))
+        found, n_scored = searched(spark, matrix, size // 400, settings)
+        assert found >= 0.9
+        scored.append(n_scored)
+    assert scored[0] < 4000 / 5 and scored[1] < 3 * scored[0]
+
+
+def test_an_exhaustive_search_scores_each_pair_once(spark):
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(300, 8)))
+    assert searched(spark, matrix, 10, ForestSettings(leaf_rows=300, cell_rows=70, sample_rows=8)) == (1, 300)
+
+
+def test_a_large_group_of_copies_is_not_scored_against_itself(spark):
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(6000, 8)))
+    matrix[100:] = matrix[100]
+    found, n_scored = searched(spark, matrix, 20, ForestSettings())
+    assert found > 0.99 and n_scored < 3
+
+
 def test_recall_on_the_embeddings_table(spark):
     rows = pq.read_table(f"{data_dir('sf0.1')}/embeddings.parquet").to_pydict()
     vectors = dict(zip(rows["vec_id"], rows["embedding"]))
