@@ -94,6 +94,11 @@ class Folder(NamedTuple):
     n_commits: int
     index: Sequence[int] | None
 
+    @property
+    def last_commit(self) -> str:
+        """The commit that made the folder, whose id begins its name."""
+        return "-".join(self.name.split("-")[:2])
+
 
 class Store:
     """The tables under one folder. Every read sees the newest commit; a :meth:`snapshot` holds one still."""
@@ -134,6 +139,15 @@ class Store:
         folders = self._folders(table)
         return _current(table, self._scan(table, folders), folders)
 
+    def last_commit(self, table: Table) -> str:
+        """The commit that last wrote to the table, or an empty string."""
+        return max((folder.last_commit for folder in self._folders(table)), default="")
+
+    def read_since(self, table: Table, commit: str) -> DataFrame:
+        """The current rows that were written after a :meth:`last_commit`. No older folder is opened."""
+        folders = [folder for folder in self._folders(table) if folder.last_commit > commit]
+        return _current(table, self._scan(table, folders).where(F.col("commit") > commit), folders).drop("commit")
+
     def read_near(self, table: Table, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The current rows that agree with one of ``rows`` in ``columns`` or the cluster columns, and perhaps more."""
         stored = self.read(table)
