@@ -32,7 +32,9 @@ from kickcast.sources.store import Store
 from kickcast.sources.tables import SCHEMAS, Tables
 from kickcast.streaming import runner
 from kickcast.streaming.blend_drift import LiveDrift
+from kickcast.streaming.live_record import LiveRecord
 from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings, LiveTable
+from kickcast.streaming.moved_kickoffs import RescheduledLog
 
 Arguments = argparse.Namespace
 
@@ -51,6 +53,7 @@ STREAM_INPUTS = {
     "drift": "predictions",
     "season-files": "season_files",
 }
+RECORD_REPORTS = {"gameweeks": LiveRecord.read, "running": LiveRecord.running_scores, "bins": LiveRecord.reliability}
 DASHBOARD_PAGES = ("tables", "forecasts", "team", "gameweek", "match_forecasts", "outlooks", "calibration")
 
 OPTIONS = {
@@ -64,6 +67,9 @@ OPTIONS = {
     "--report-dir": {"required": True, "help": "folder for what the job sets aside or reports on the way"},
     "--store-dir": {"required": True, "help": "folder of the tables that the job keeps"},
     "--inbox": {"required": True, "help": "folder in which new Parquet files arrive"},
+    "--feed-inbox": {"required": True, "help": "folder in which Parquet files of feed messages arrive"},
+    "--prediction-inbox": {"required": True, "help": "folder in which Parquet files of predictions arrive"},
+    "--report": {"choices": RECORD_REPORTS, "default": "gameweeks", "help": "what to show once it has caught up"},
     "--seasons": {"nargs": "+", "help": "labels such as 2018-19; default: all that have a file"},
     "--refresh": {"action": "store_true", "help": "rebuild cached seasons from their files"},
     "--min-train-seasons": {"type": int, "default": MIN_TRAIN_SEASONS, "help": "seasons before the first fold"},
@@ -208,6 +214,21 @@ def follow(spark: SparkSession, args: Arguments) -> DataFrame:
     return read()
 
 
+def follow_record(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the accuracy record current while predictions and feed messages arrive in two folders."""
+    predictions, messages = _both_inboxes(spark, args)
+    record = LiveRecord(predictions, Tables(spark, args.data_dir).fixtures, args.store_dir)
+    record.follow(messages, args.every).awaitTermination()
+    return RECORD_REPORTS[args.report](record)
+
+
+def follow_kickoffs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Log the predictions that arrive, and judge them again whenever the feed moves their kickoff."""
+    log = RescheduledLog(Tables(spark, args.data_dir).fixtures, Store(spark, args.store_dir))
+    log.follow(*_both_inboxes(spark, args), args.every).awaitTermination()
+    return log.read()
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries."""
     run = QUERIES[args.name]
@@ -220,6 +241,7 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 _HISTORY = ("--seasons", "--raw-dir", "--cache-dir", "--refresh")
 _RUN = ("--data-dir", "--store-dir", "--git-sha", "--half-life")
+_TWO_INBOXES = ("--prediction-inbox", "--feed-inbox", "--data-dir", "--store-dir", "--every", "--files-per-batch")
 COMMANDS = {
     load: _HISTORY,
     validate: (*_HISTORY, "--report-dir", "--min-train-seasons", "--window", "--cutoff"),
@@ -239,6 +261,8 @@ COMMANDS = {
     publish: ("--data-dir", "--store-dir"),
     outlook: ("--data-dir", "--store-dir", "--n-seasons", "--seed"),
     follow: ("job", "--inbox", "--data-dir", "--store-dir", "--every", "--files-per-batch"),
+    follow_record: (*_TWO_INBOXES, "--report"),
+    follow_kickoffs: _TWO_INBOXES,
     query: ("name", "--data-dir", "--strict"),
 }
 
@@ -269,6 +293,11 @@ def _traces_and_tables(tables: Tables) -> tuple[Traces, DataFrame, DataFrame]:
     return Traces(tables.fits, tables.fit_draws, tables.team_draws), tables.fixtures, tables.teams
 
 
+def _both_inboxes(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    inboxes = {"predictions": args.prediction_inbox, "result_feed": args.feed_inbox}
+    return [runner.read_folder(spark, inbox, SCHEMAS[name], args.files_per_batch) for name, inbox in inboxes.items()]
+
+
 def _stream_job(job: str, tables: Tables, store_dir: str) -> SeasonCache | GuardedLog | LiveDrift | LiveTable:
     match job:
         case "season-files":

@@ -62,20 +62,24 @@ def cutoff_report(fits: DataFrame, fixtures: DataFrame, strict: bool = False) ->
     )
 
 
-def with_kickoff_verdict(forecasts: DataFrame, fixtures: DataFrame, strict: bool = False) -> DataFrame:
-    """Add each forecast's ``verdict`` and ``lead_micros``. It must be created strictly before kickoff.
-
-    With ``strict``, any forecast that is not accepted raises :class:`LeakageError`.
-    """
-    verdict = (
+def kickoff_verdict() -> Column:
+    """What becomes of a forecast, given its ``created_at`` and its match's ``kickoff_utc``."""
+    return (
         F.when(F.col("kickoff_utc").isNull(), "unknown_match")
         .when(F.col("created_at").isNull(), "no_time")
         .when(F.col("created_at") >= F.col("kickoff_utc"), LATE)
         .otherwise(ACCEPTED)
     )
+
+
+def with_kickoff_verdict(forecasts: DataFrame, fixtures: DataFrame, strict: bool = False) -> DataFrame:
+    """Add each forecast's ``verdict`` and ``lead_micros``. It must be created strictly before kickoff.
+
+    With ``strict``, any forecast that is not accepted raises :class:`LeakageError`.
+    """
     checked = forecasts.join(fixtures.select("match_id", "kickoff_utc"), "match_id", "left").select(
         *forecasts.columns,
-        verdict.alias("verdict"),
+        kickoff_verdict().alias("verdict"),
         micros_between("created_at", "kickoff_utc").alias("lead_micros"),
     )
     if strict:

@@ -93,8 +93,7 @@ SELECT CASE WHEN league_id IS NULL THEN 'all' WHEN season IS NULL THEN 'league'
        blend_rps - market_rps AS gap, gap <= 0.005 AS on_target
 FROM scored WHERE model_variant = 'blend' AND {IS_QUOTED} GROUP BY ROLLUP (league_id, season) HAVING n > 0"""
 
-RELIABILITY_BINS = f"""
-WITH {_SCORED},
+BINS_OF_SCORED = """
 single AS (
     SELECT model_variant, outcome AS actual, unnest([0, 1, 2]) AS class, unnest([p_home, p_draw, p_away]) AS p
     FROM scored
@@ -103,9 +102,9 @@ SELECT model_variant, class AS outcome, least(floor(10 * p), 9)::INT AS bin, cou
        avg((actual = class)::INT) AS observed_rate,
        CASE WHEN bin BETWEEN 2 AND 7 THEN abs(mean_forecast - observed_rate) <= 0.05 END AS on_target
 FROM single GROUP BY 1, 2, 3"""
+RELIABILITY_BINS = f"WITH {_SCORED}, {BINS_OF_SCORED}"
 
-RUNNING_CALIBRATION = f"""
-WITH {_SCORED},
+RUNNING_MEANS_OF_SCORED = f"""
 weeks AS (SELECT DISTINCT league_id, season, model_variant, gameweek AS through_gameweek FROM scored)
 SELECT league_id, season, model_variant, through_gameweek, count(*) AS n_matches, {MEAN_SCORES},
        count(*) FILTER (recent) AS rolling_n, avg(rps) FILTER (recent) AS rolling_rps,
@@ -113,6 +112,7 @@ SELECT league_id, season, model_variant, through_gameweek, count(*) AS n_matches
 FROM (SELECT *, gameweek > through_gameweek - 5 AS recent FROM weeks
     JOIN scored USING (league_id, season, model_variant))
 WHERE gameweek <= through_gameweek GROUP BY ALL"""
+RUNNING_CALIBRATION = f"WITH {_SCORED}, {RUNNING_MEANS_OF_SCORED}"
 
 ACCURACY_TRIPWIRE = f"""
 WITH {_SCORED}

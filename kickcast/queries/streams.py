@@ -10,7 +10,9 @@ from kickcast.sources.store import Store
 from kickcast.sources.tables import Tables
 from kickcast.streaming import runner
 from kickcast.streaming.blend_drift import LiveDrift
+from kickcast.streaming.live_record import LiveRecord
 from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings, LiveTable
+from kickcast.streaming.moved_kickoffs import RescheduledLog
 
 
 def stream_score_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,16 @@ def stream_score_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_feed(LiveScores(tables.predictions, tables.fixtures, scratch_folder(spark, "store")), tables)
 
 
+def stream_running_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each model's cumulative and rolling scores current while both its forecasts and the results arrive."""
+    return _live_record(Tables(spark, data_dir)).running_scores()
+
+
+def stream_reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each model's forecast probabilities against observed frequencies current, from the same two streams."""
+    return _live_record(Tables(spark, data_dir)).reliability()
+
+
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep league tables current from the feed, undoing results that are corrected or annulled."""
     tables = Tables(spark, data_dir)
@@ -39,6 +51,14 @@ def stream_guarded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read()
 
 
+def stream_moved_kickoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guard arriving predictions while the feed moves kickoffs, and count their first and standing verdicts per run."""
+    tables = Tables(spark, data_dir)
+    log = RescheduledLog(tables.fixtures, Store(spark, scratch_folder(spark, "store")))
+    log.follow(_offered(tables), _feed(tables)).awaitTermination()
+    return log.read()
+
+
 def stream_blend_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the gap between blended and goal-model forecasts per run while predictions arrive."""
     drift = LiveDrift(Store(spark, scratch_folder(spark, "store")))
@@ -53,12 +73,25 @@ def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cache.summary().select(*SEASON, "file_id", "n_matches", "total_goals", "n_quoted", "first_date", "last_date")
 
 
+def _feed(tables: Tables) -> DataFrame:
+    return runner.replay(tables.result_feed, "received_at", scratch_folder(tables.spark, "inbox"))
+
+
+def _offered(tables: Tables) -> DataFrame:
+    return runner.replay(tables.predictions, "created_at", scratch_folder(tables.spark, "inbox"))
+
+
 def _follow_feed(live: LiveTable, tables: Tables) -> DataFrame:
-    inbox = scratch_folder(tables.spark, "inbox")
-    live.follow(runner.replay(tables.result_feed, "received_at", inbox)).awaitTermination()
+    live.follow(_feed(tables)).awaitTermination()
     return live.read()
 
 
+def _live_record(tables: Tables) -> LiveRecord:
+    record = LiveRecord(_offered(tables), tables.fixtures, scratch_folder(tables.spark, "store"))
+    record.follow(_feed(tables)).awaitTermination()
+    return record
+
+
 def _replay(recorded: DataFrame, arrival: str, apply_batch: runner.BatchJob) -> None:
     folder = scratch_folder(recorded.sparkSession, "replay")
     runner.catch_up(runner.replay(recorded, arrival, f"{folder}/inbox"), apply_batch, f"{folder}/checkpoint")

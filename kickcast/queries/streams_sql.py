@@ -13,7 +13,7 @@ from kickcast.queries.common_sql import (
 )
 from kickcast.queries.features_sql import FEATURE_ELO, RATED_SIDES
 from kickcast.queries.ingest_sql import SEASON_LINES
-from kickcast.queries.scoring_sql import DISTANCE
+from kickcast.queries.scoring_sql import BINS_OF_SCORED, DISTANCE, RUNNING_MEANS_OF_SCORED
 from kickcast.queries.standings_sql import TOTALS
 
 _REPORTED = f"""{DECIDING_MESSAGES},
@@ -22,11 +22,16 @@ reported AS (
     JOIN deciding d USING (match_id)
 )"""
 _UPDATED_FIXTURES = "(FROM reported UNION ALL FROM fixtures ANTI JOIN deciding USING (match_id))"
+_SCORED = f"""{_REPORTED}, {PLAYED.format(source="reported")}, {FINAL_FORECASTS},
+scored AS (SELECT *, {SCORES} FROM final JOIN played USING (match_id))"""
 
 STREAM_SCORE_RESULTS = f"""
-WITH {_REPORTED}, {PLAYED.format(source="reported")}, {FINAL_FORECASTS}
-SELECT league_id, season, gameweek, model_variant, count(*) AS n_matches, {MEAN_SCORES}
-FROM (SELECT *, {SCORES} FROM final JOIN played USING (match_id)) GROUP BY ALL"""
+WITH {_SCORED}
+SELECT league_id, season, gameweek, model_variant, count(*) AS n_matches, {MEAN_SCORES} FROM scored GROUP BY ALL"""
+
+STREAM_RUNNING_CALIBRATION = f"WITH {_SCORED}, {RUNNING_MEANS_OF_SCORED}"
+
+STREAM_RELIABILITY_BINS = f"WITH {_SCORED}, {BINS_OF_SCORED}"
 
 STREAM_LIVE_STANDINGS = f"""
 WITH {_REPORTED}, {PLAYED.format(source="reported")}
@@ -48,6 +53,14 @@ WITH {KICKOFF_VERDICTS}
 SELECT run_id, verdict, count(*) AS n_predictions, min(prediction_id) AS first_id, max(prediction_id) AS last_id
 FROM verdicts GROUP BY ALL"""
 
+STREAM_MOVED_KICKOFFS = f"""
+WITH {KICKOFF_VERDICTS}, {DECIDING_MESSAGES}
+SELECT run_id, v.verdict AS logged_verdict,
+       CASE WHEN v.verdict NOT IN ('accepted', 'late') OR d.kickoff_utc IS NULL THEN v.verdict
+            WHEN created_at >= d.kickoff_utc THEN 'late' ELSE 'accepted' END AS verdict,
+       count(*) AS n_predictions, min(prediction_id) AS first_id, max(prediction_id) AS last_id
+FROM verdicts v LEFT JOIN deciding d USING (match_id) GROUP BY 1, 2, 3"""
+
 STREAM_BLEND_DRIFT = f"""
 WITH sent AS (
     SELECT * FROM predictions WHERE run_id IS NOT NULL AND match_id IS NOT NULL AND {IN_RANGE}

@@ -1,5 +1,7 @@
 """The append-only log of predictions offered from outside, guarded so that none can postdate its kickoff."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +35,47 @@ class GuardedLog:
 
     def __init__(self, fixtures: DataFrame, store: Store):
         self.store = store
-        store.transact(lambda commit: commit.mirror(KICKOFFS, fixtures))
+        store.transact(partial(self._refresh, fixtures))
 
     def apply(self, predictions: DataFrame) -> None:
         """Take in one batch. Taking it again changes nothing."""
-        arrived, is_accepted = materialize(predictions.distinct()), F.col("verdict") == ACCEPTED
+        arrived = materialize(predictions.distinct())
 
         def append(commit: Commit) -> None:
             new = arrived
             for table in filter(commit.has, (PREDICTIONS, REJECTED_PREDICTIONS)):
                 new = materialize(commit.unseen(table, new))
-            rows = materialize(with_kickoff_verdict(new, commit.lookup(KICKOFFS, new)))
-            commit.write_all({PREDICTIONS: rows.where(is_accepted), REJECTED_PREDICTIONS: rows.where(~is_accepted)})
+            kickoffs = commit.lookup(KICKOFFS, new)
+            self._append(commit, materialize(with_kickoff_verdict(new, kickoffs)), kickoffs)
 
         self.store.transact(append)
 
     def read(self) -> DataFrame:
         """Per run and verdict, how many predictions the log and the rejects hold, and their range of ids."""
-        accepted, rejected = map(self.store.snapshot().read, (PREDICTIONS, REJECTED_PREDICTIONS))
-        return accepted.withColumn("verdict", F.lit(ACCEPTED)).unionByName(rejected).groupBy("run_id", "verdict").agg(
-            F.count("*").alias("n_predictions"),
-            F.min("prediction_id").alias("first_id"),
-            F.max("prediction_id").alias("last_id"),
-        )
+        return count_by(logged(self.store.snapshot()), "run_id", "verdict")
+
+    def _refresh(self, fixtures: DataFrame, commit: Commit) -> None:
+        commit.mirror(KICKOFFS, fixtures)
+
+    def _append(self, commit: Commit, rows: DataFrame, kickoffs: DataFrame) -> None:
+        """Store new ``rows`` by the ``verdict`` that they got against these ``kickoffs``."""
+        is_accepted = F.col("verdict") == ACCEPTED
+        commit.write_all({PREDICTIONS: rows.where(is_accepted), REJECTED_PREDICTIONS: rows.where(~is_accepted)})
+
+
+def logged(store: Store) -> DataFrame:
+    """The predictions in the log and in the rejects, each with the ``verdict`` that sent it there."""
+    accepted, rejected = map(store.read, (PREDICTIONS, REJECTED_PREDICTIONS))
+    return accepted.withColumn("verdict", F.lit(ACCEPTED)).unionByName(rejected)
+
+
+def count_by(predictions: DataFrame, *keys: str) -> DataFrame:
+    """How many predictions each group has, and their range of ids."""
+    return predictions.groupBy(*keys).agg(
+        F.count("*").alias("n_predictions"),
+        F.min("prediction_id").alias("first_id"),
+        F.max("prediction_id").alias("last_id"),
+    )
 
 
 def append_batches(predictions: DataFrame, runs: DataFrame, fixtures: DataFrame, store_dir: str) -> DataFrame:

@@ -31,15 +31,32 @@ from kickcast.streaming.result_changes import STATED, result_changes, stated_so_
 _PAIRING_DDL, _GOALS_DDL = "home_team_id bigint, away_team_id bigint", "home_goals int, away_goals int"
 _BY_PERIOD = {"cluster_by": ("period", "league_id"), "indexed_by": PERIOD}
 # Scores are summed as decimals, so that a retraction takes away exactly what was added.
-_EXACT = "decimal(38, 18)"
+EXACT = "decimal(38, 18)"
 
 
-def _by_match(name: str, ddl: str) -> Table:
+def by_match(name: str, ddl: str) -> Table:
     """Facts about matches. Live ones kick off at about the same time, so they share a few files whatever their ids."""
     ddl = f"match_id bigint, league_id bigint, kickoff_utc timestamp_ntz, {ddl}"
     return Table(name, ddl, cluster_by=("kickoff_utc", "match_id"), indexed_by=("match_id",))
 
 
+def added(commit: Commit, table: Table, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """The stored totals of the groups that ``rows`` touch, after adding their ``measures`` with their sign."""
+    signed = ((F.col("sign") * value).cast(table.types[name]).alias(name) for name, value in measures.items())
+    steps = rows.select(*table.key, *signed)
+    if commit.has(table):
+        steps = materialize(steps)
+        steps = steps.union(commit.lookup(table, steps).select(*steps.columns))
+    return steps.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def score_totals(commit: Commit, table: Table, scored: DataFrame) -> DataFrame:
+    """The sums and means of the scores in a table, after :func:`added` forecasts that have an ``outcome``."""
+    measures = {"n_matches": F.lit(1), **{f"{name}_sum": score for name, score in scores().items()}}
+    means = {name: F.try_divide(F.col(f"{name}_sum").cast("double"), "n_matches") for name in METRICS}
+    return added(commit, table, scored, measures).withColumns(means)
+
+
 class LiveTable(ABC):
     """A stored ``table`` that is kept equal to what a batch job would compute from the feed so far.
 
@@ -57,12 +74,16 @@ class LiveTable(ABC):
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of feed messages where the job last stopped: at an interval, or until it has caught up."""
         self.store.transact(self._refresh)
-        return runner.start_exactly_once(result_changes(messages), self.store, self.table.name, self.update, every)
+        return runner.start_exactly_once(self.changes(messages), self.store, self.table.name, self.update, every)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self.store.read(self.table).where(F.col(self.count) > 0)
 
+    def changes(self, messages: DataFrame) -> DataFrame:
+        """The stream whose batches reach :meth:`update`."""
+        return result_changes(messages)
+
     @abstractmethod
     def update(self, commit: Commit, changes: DataFrame) -> None:
         """Write the rows that stored ``changes`` affect."""
@@ -82,28 +103,19 @@ class LiveTable(ABC):
         scored = changes.where(is_played())
         return commit.lookup(self.facts, scored).join(scored, "match_id")
 
-    def _added(self, commit: Commit, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-        """The stored totals of the groups that ``rows`` touch, after adding their ``measures`` with their sign."""
-        signed = ((F.col("sign") * value).cast(self.table.types[name]).alias(name) for name, value in measures.items())
-        steps = rows.select(*self.table.key, *signed)
-        if commit.has(self.table):
-            steps = materialize(steps)
-            steps = steps.union(commit.lookup(self.table, steps).select(*steps.columns))
-        return steps.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in measures))
-
 
 class LiveScores(LiveTable):
     """Each model's scores per gameweek, against the results that the feed reports."""
 
     count = "n_matches"
-    facts = _by_match(
+    facts = by_match(
         "final_forecasts",
         "season string, gameweek int, model_variant string, p_home double, p_draw double, p_away double",
     )
     table = Table(
         "gameweek_metrics",
         "league_id bigint, season string, gameweek int, model_variant string, n_matches bigint, "
-        + ", ".join(f"{name} double, {name}_sum {_EXACT}" for name in METRICS),
+        + ", ".join(f"{name} double, {name}_sum {EXACT}" for name in METRICS),
         key=(*SEASON, "gameweek", "model_variant"),
         cluster_by=("season", "gameweek", "league_id"),
         indexed_by=(*SEASON, "gameweek"),
@@ -116,17 +128,15 @@ class LiveScores(LiveTable):
         return super().read().select(*self.table.key, self.count, *METRICS)
 
     def update(self, commit: Commit, changes: DataFrame) -> None:
-        measures = {self.count: F.lit(1), **{f"{name}_sum": score for name, score in scores().items()}}
-        totals = self._added(commit, self._results(commit, changes).withColumn("outcome", outcome()), measures)
-        means = {name: F.try_divide(F.col(f"{name}_sum").cast("double"), self.count) for name in METRICS}
-        commit.write(self.table, totals.withColumns(means))
+        scored = self._results(commit, changes).withColumn("outcome", outcome())
+        commit.write(self.table, score_totals(commit, self.table, scored))
 
 
 class LiveStandings(LiveTable):
     """League tables from the results that the feed reports, given the fixtures."""
 
     count = "played"
-    facts = _by_match("pairings", f"season string, {_PAIRING_DDL}")
+    facts = by_match("pairings", f"season string, {_PAIRING_DDL}")
     table = Table(
         "standings",
         """league_id bigint, season string, team_id bigint, played bigint, points bigint, goals_for bigint,
@@ -139,8 +149,9 @@ class LiveStandings(LiveTable):
     def update(self, commit: Commit, changes: DataFrame) -> None:
         sides, scored = both_sides(self._results(commit, changes), [*SEASON, "sign"]), F.col("gf")
         gains = {"points": F.col("pts"), "goals_for": scored, "goal_difference": scored - F.col("ga")}
-        totals = self._added(commit, sides, {"played": F.lit(1), **gains}).withColumn("is_listed", F.col("played") > 0)
-        commit.write(self.table, with_table_position(totals, [*SEASON, "is_listed"]))
+        totals = added(commit, self.table, sides, {"played": F.lit(1), **gains})
+        marked = totals.withColumn("is_listed", F.col("played") > 0)
+        commit.write(self.table, with_table_position(marked, [*SEASON, "is_listed"]))
 
 
 class LiveRatings(LiveTable):
@@ -151,7 +162,7 @@ class LiveRatings(LiveTable):
     """
 
     count = "n_played"
-    facts = _by_match("rated_fixtures", f"{_PAIRING_DDL}, {_GOALS_DDL}, period int, previous int, final int")
+    facts = by_match("rated_fixtures", f"{_PAIRING_DDL}, {_GOALS_DDL}, period int, previous int, final int")
     results = Table("rated_results", facts.ddl, key=("match_id",), **_BY_PERIOD)
     snapshots = Table("rating_snapshots", SNAPSHOT_DDL, key=(*PERIOD, "team_id"), **_BY_PERIOD)
     table = Table(

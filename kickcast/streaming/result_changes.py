@@ -26,18 +26,27 @@ _PAGE_BITS = 6
 _DECISION = ("match_id", "updated_micros", "message_id", *GOALS)
 _CHANGE = ("match_id", "sign", *GOALS)
 _NO_GOALS = np.iinfo(np.int64).min
+# A row with this update time brings no news, but asks for its match's score to be stated again.
+_NO_TIME = _NO_GOALS
 
 
-def result_changes(messages: DataFrame) -> DataFrame:
+def result_changes(messages: DataFrame, restated: DataFrame | None = None) -> DataFrame:
     """For each match whose deciding score a batch changes: its ``match_id``, goals and ``sign``.
 
     The new score has the sign ``STATED``, and the one before it, if there was one, ``RETRACTED``. Both goals are
     null for a match that is called unplayed. Stale and repeated news gives no row.
+
+    The matches of the stream ``restated`` have their score retracted and stated again even if it stays, so that a
+    job can replace whatever it had combined that score with.
     """
     goals = (F.coalesce(F.col(name).cast("long"), F.lit(_NO_GOALS)).alias(name) for name in GOALS)
     updated = micros_between(instant(datetime(1970, 1, 1)), "updated_at").alias("updated_micros")
     news = usable_messages(messages).select("match_id", updated, "message_id", *goals)
-    pages = news.mapInArrow(_last_in_batch, _longs(_DECISION)).withColumn("page", F.shiftright("match_id", _PAGE_BITS))
+    thinned = news.mapInArrow(_last_in_batch, _longs(_DECISION))
+    if restated is not None:
+        requests = restated.select("match_id", *(F.lit(_NO_TIME).alias(name) for name in _DECISION[1:])).dropna()
+        thinned = thinned.union(requests.mapInArrow(_last_in_batch, _longs(_DECISION)))
+    pages = thinned.withColumn("page", F.shiftright("match_id", _PAGE_BITS))
     changes = pages.groupBy("page").applyInPandasWithState(
         _decide, _longs(_CHANGE), "decisions array<long>", "append", GroupStateTimeout.NoTimeout
     )
@@ -76,14 +85,18 @@ def _last_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _decide(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     decisions = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, len(_DECISION))
-    before = {match_id: goals for match_id, _, _, *goals in decisions.tolist()}
+    before, restated, has_news = {match_id: goals for match_id, _, _, *goals in decisions.tolist()}, set(), False
     for batch in batches:
-        decisions = _last_per_match(np.concatenate([decisions, np.column_stack([batch[name] for name in _DECISION])]))
-    state.update((decisions.ravel().tolist(),))
+        rows = np.column_stack([batch[name] for name in _DECISION])
+        is_news = rows[:, 1] != _NO_TIME
+        restated.update(rows[~is_news, 0].tolist())
+        decisions, has_news = _last_per_match(np.concatenate([decisions, rows[is_news]])), has_news or is_news.any()
+    if has_news:
+        state.update((decisions.ravel().tolist(),))
     changes = [
         (match_id, sign, *score)
         for match_id, _, _, *goals in decisions.tolist()
-        if goals != before.get(match_id)
+        if goals != before.get(match_id) or match_id in restated
         for sign, score in ((RETRACTED, before.get(match_id)), (STATED, goals))
         if score
     ]

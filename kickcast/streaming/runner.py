@@ -6,8 +6,10 @@ nothing, or its number is committed with its rows and it is skipped. So a job re
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,6 +44,17 @@ def replay(recorded: DataFrame, arrival: str, folder: str, n_batches: int = REPL
     return read_folder(recorded.sparkSession, folder, recorded.schema, files_per_batch)
 
 
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share their batches. A row is a struct under the name of its stream."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), wrapped)
+
+
+def side_of(batch: DataFrame, name: str) -> DataFrame:
+    """One stream's rows in a batch of :func:`side_by_side`."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def start(stream: DataFrame, apply_batch: BatchJob, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Apply each batch of ``stream``: at an interval such as ``"1 minute"``, or until it has caught up."""
     return _start(stream, lambda batch, _: apply_batch(batch), checkpoint_dir, every)

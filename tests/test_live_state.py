@@ -16,7 +16,7 @@ from kickcast.streaming import runner
 from kickcast.streaming.live_results import LiveRatings, LiveScores, LiveStandings
 from kickcast.streaming.result_changes import result_changes
 from tests.builders import arrow_table, day, fixture, frame, league, message
-from tests.support import assert_same_rows, run_sql, spoil
+from tests.support import assert_same_rows, forget_batch, run_sql, spoil
 
 
 @pytest.fixture
@@ -33,12 +33,6 @@ def deliver(spark, tmp_path):
     return land
 
 
-def forget_batch(store: Path, number: int) -> None:
-    """As if the job had stopped after its own commit but before Spark's, so that the batch is delivered again."""
-    for record in list(store.glob(f"_stream-*/commits/*{number}*")):
-        record.unlink()
-
-
 def test_a_correction_retracts_the_old_score_however_late_it_comes(deliver, tmp_path):
     def changes(*messages):
         found, stream = [], result_changes(deliver(messages))
