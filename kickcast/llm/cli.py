@@ -11,7 +11,7 @@ from kickcast.llm import bpe, chat, decontamination, jaccard, licenses, pii, qua
 from kickcast.llm.collocations import PER_LANGUAGE, mine_collocations
 from kickcast.llm.frequent_phrases import MiningSettings
 from kickcast.llm.neighbours import nearest_neighbours
-from kickcast.llm.whitening import N_COMPONENTS, whiten
+from kickcast.llm.whitening import N_COMPONENTS, Grid, Moments
 from kickcast.session import build_session, work_folder
 
 OPTIONS = {
@@ -40,6 +40,9 @@ OPTIONS = {
     "--max-words": {"type": int, "default": MiningSettings().max_words, "help": "longest phrase"},
     "--per-language": {"type": int, "default": PER_LANGUAGE, "help": "phrases to list for each language"},
     "--components": {"type": int, "default": N_COMPONENTS, "help": "dimensions to keep"},
+    "--model": {"help": "output of train-redactor; default: train on the documents themselves"},
+    "--moments": {"help": "output of vector-moments; default: those of the vectors themselves"},
+    "--add-to": {"help": "stored moments of earlier vectors, which are then not read again"},
 }
 
 
@@ -97,9 +100,15 @@ def neighbours(spark: SparkSession, args: Arguments) -> DataFrame:
     return nearest_neighbours(*map(spark.read.parquet, (args.vectors, args.queries)), args.count)
 
 
+def train_redactor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn from a corpus which spans are personal data, for redacting later texts alike."""
+    return pii.model_table(spark, pii.train(spark.read.parquet(args.documents)))
+
+
 def redact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace personal data in the texts by tags."""
-    return pii.redact(spark.read.parquet(args.documents), threshold=args.min_probability)
+    model = pii.read_model(spark.read.parquet(args.model)) if args.model else None
+    return pii.redact(spark.read.parquet(args.documents), model, args.min_probability)
 
 
 def collocations(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,9 +117,18 @@ def collocations(spark: SparkSession, args: Arguments) -> DataFrame:
     return mine_collocations(spark.read.parquet(args.documents), args.per_language, settings)
 
 
+def vector_moments(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Sum what whitening needs to know of the vectors, exactly."""
+    earlier = Moments.from_table(spark.read.parquet(args.add_to)) if args.add_to else None
+    moments = Moments.of(spark.read.parquet(args.vectors), earlier.grid if earlier else Grid())
+    return (earlier + moments if earlier else moments).to_table(spark)
+
+
 def whiten_vectors(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Project vectors on their leading components, each scaled to unit variance."""
-    return whiten(spark.read.parquet(args.vectors), args.components)
+    """Project vectors on the leading components, each scaled to unit variance."""
+    vectors = spark.read.parquet(args.vectors)
+    moments = Moments.from_table(spark.read.parquet(args.moments)) if args.moments else Moments.of(vectors)
+    return moments.whitening(args.components).apply(vectors)
 
 
 COMMANDS = {
@@ -124,9 +142,11 @@ COMMANDS = {
     format_chats: ("conversations",),
     convert_arc: ("arc_dir", "warc_dir"),
     neighbours: ("vectors", "queries", "--count"),
-    redact: ("documents", "--min-probability"),
+    train_redactor: ("documents",),
+    redact: ("documents", "--min-probability", "--model"),
     collocations: ("documents", "--min-count", "--max-words", "--per-language"),
-    whiten_vectors: ("vectors", "--components"),
+    vector_moments: ("vectors", "--add-to"),
+    whiten_vectors: ("vectors", "--components", "--moments"),
 }
 
 

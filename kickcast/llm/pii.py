@@ -6,6 +6,7 @@ how far to trust each labeler, and trains the classifier that decides on the pro
 its row, so only counts of patterns are ever shuffled.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +14,15 @@ from kickcast.llm import pii_rules, weak_labels
 from kickcast.llm.corpus import saved, texts_of
 from kickcast.llm.pii_rules import BASE_RULES, KINDS, LABELERS, PROPOSALS, WORTH_A_SEARCH
 from kickcast.llm.text_spans import bind, by_line, matches, replaced, running
-from kickcast.llm.weak_labels import MAX_TRAINING_ROWS, WeakClassifier, feature_slot
+from kickcast.llm.weak_labels import MAX_TRAINING_ROWS, LabelModel, WeakClassifier, feature_slot
 
 THRESHOLD = 0.5
 
 # Runs of capitals, small letters and digits, and the symbol that stands for each in the shape of a span.
 _SHAPES = {r"\p{Lu}+": "X", r"\p{Ll}+": "x", r"[0-9]+": "9"}
 _SHAPE_CHARS = 8
+_MODEL_DDL = """kinds array<string>, labelers array<string>, weights array<double>,
+    label_models array<struct<kind: int, share: double, rates: array<array<array<double>>>>>"""
 
 
 def train(docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> WeakClassifier:
@@ -48,7 +51,10 @@ def find_spans(
 
 
 def redact(docs: DataFrame, model: WeakClassifier | None = None, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the spans of :func:`find_spans` replaced by tags such as ``[EMAIL]``; all else stays as it is."""
+    """``docs`` with the spans of :func:`find_spans` replaced by tags such as ``[EMAIL]``; all else stays as it is.
+
+    Given a ``model``, this is one expression per row, so ``docs`` may also be a stream.
+    """
     spans = _accepted(_candidates(F.col("text")), model or train(docs), threshold)
     tagged = replaced(F.col("text"), spans, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
     return docs.withColumn("text", tagged)
@@ -64,6 +70,21 @@ def reliabilities(spark: SparkSession, model: WeakClassifier) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, labeler string, reliability double")
 
 
+def model_table(spark: SparkSession, model: WeakClassifier) -> DataFrame:
+    """The model as one row, to be stored. Its features are hashed shapes and neighbouring words, never a span."""
+    label_models = [(kind, float(own.share), own.rates.tolist()) for kind, own in model.label_models.items()]
+    return spark.createDataFrame([(list(KINDS), list(LABELERS), model.weights.tolist(), label_models)], _MODEL_DDL)
+
+
+def read_model(table: DataFrame) -> WeakClassifier:
+    """The model of a :func:`model_table`. One that was trained with other kinds or labelers raises ``ValueError``."""
+    (stored,) = table.take(2)
+    if (stored.kinds, stored.labelers) != (list(KINDS), list(LABELERS)):
+        raise ValueError("the stored model numbers its kinds or labelers differently; train it again")
+    label_models = {own.kind: LabelModel(own.share, np.array(own.rates)) for own in stored.label_models}
+    return WeakClassifier(label_models, np.array(stored.weights))
+
+
 def _fit(found: DataFrame, max_training_rows: int) -> WeakClassifier:
     # A plain inline would gain a filter on the array's size, which would search every text once more.
     examples = found.select(F.inline_outer("candidates")).where(F.col("kind").isNotNull())

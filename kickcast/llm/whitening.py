@@ -4,6 +4,9 @@ Var(a + b) = Var(a) + Var(b) + 2 Cov(a, b), so the variances of all dimensions a
 matrix. Vectors are rounded to a grid of whole numbers and centred on a grid point, which makes every square an
 integer. Spark sums these exactly, so the subtraction cancels nothing and no partitioning changes a digit. Only one
 sum per pair of dimensions leaves a task, and no vector is ever shuffled.
+
+Being exact, the sums of two tables add up to those of their union. A corpus that grows or is filtered therefore
+needs a pass over only the vectors that came or went, and ends with the same bits as a fit of the whole.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickcast.llm.arrays import flat_values, list_column
@@ -27,6 +30,7 @@ _MAX_STEPS = 2.0**40
 # Below this share of the largest variance, a direction cannot be told from one without any.
 _NO_VARIANCE = 1e-10
 _DIGITS = pa.decimal128(38, 0)
+_MOMENTS_DDL = "statistic string, place long, value decimal(38, 0)"
 
 
 class Grid(NamedTuple):
@@ -91,6 +95,88 @@ class Whitening:
         return float(np.abs(means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]) - np.eye(size)).max(initial=0.0))
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a whitening needs to know of ``n`` grid points, in whole numbers: their ``sums`` and ``squares``.
+
+    The squares are taken about the grid point just below the mean, for each dimension and then for its sum with each
+    later one. ``+`` gives the moments of both sets together, and ``-`` takes away those of a part.
+    """
+
+    grid: Grid
+    n: int
+    sums: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: DataFrame, grid: Grid = Grid()) -> "Moments":
+        """Sum every ``embedding`` in two passes. :func:`fit` says what becomes of odd rows."""
+        embeddings = _embeddings(vectors)
+        n, *steps = _exact_sums(embeddings, partial(_count_and_steps, grid)).tolist() or [0]
+        sums = np.array(steps, object) + n * grid.offset
+        return cls(grid, n, sums, _exact_sums(embeddings, partial(_squares, grid, _centre(sums, n)[0])))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Moments":
+        """The moments that :meth:`to_table` gave."""
+        rows = table.toArrow().sort_by("place")
+        (n,), sums, squares = (
+            _integers(rows.filter(pc.field("statistic") == name)["value"]) for name in ("n", "sums", "squares")
+        )
+        return cls(Grid(*(rows[name][0].as_py() for name in Grid._fields)), n, sums, squares)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per number, to be stored beside the vectors."""
+
+        def listed(statistic: str, values: np.ndarray | list[int]) -> pa.Table:
+            names, places = pa.repeat(statistic, len(values)), np.arange(len(values))
+            return pa.table({"statistic": names, "place": places, "value": pa.array(values, _DIGITS)})
+
+        parts = listed("n", [self.n]), listed("sums", self.sums), listed("squares", self.squares)
+        grid = {"scale": F.lit(float(self.grid.scale)), "offset": F.lit(self.grid.offset).cast("long")}
+        return spark.createDataFrame(pa.concat_tables(parts).combine_chunks(), _MOMENTS_DDL).withColumns(grid)
+
+    def whitening(self, n_components: int = N_COMPONENTS) -> Whitening:
+        """The leading components, as :func:`fit` describes them."""
+        if n_components < 1:
+            raise ValueError(f"at least one component must be kept, not {n_components}")
+        covariance = _polarised(self.squares, _centre(self.sums, self.n)[1], self.n)
+        variances, axes = np.linalg.eigh(covariance)
+        kept = np.flatnonzero(variances > _NO_VARIANCE * variances.max(initial=0.0))[::-1][:n_components]
+        signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
+        return Whitening(self.grid, self.n, self.sums, covariance, variances[kept], axes[:, kept] * signs)
+
+    def __add__(self, other: "Moments") -> "Moments":
+        return self._combined(other, 1)
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        return self._combined(other, -1)
+
+    def _combined(self, other: "Moments", sign: int) -> "Moments":
+        if self.grid != other.grid:
+            raise ValueError(f"moments on {self.grid} do not combine with those on {other.grid}")
+        if (n := self.n + sign * other.n) < 0:
+            raise ValueError(f"{other.n} vectors are not a part of {self.n}")
+        size = max(len(self.sums), len(other.sums))
+        own, theirs = self._padded(size), other._padded(size)
+        sums = own.sums + sign * theirs.sums
+        centre = _centre(sums, n)[0]
+        return Moments(self.grid, n, sums, own._squares_about(centre) + sign * theirs._squares_about(centre))
+
+    def _padded(self, size: int) -> "Moments":
+        """The moments of the same vectors, lengthened with zeros. These are constant, so add nothing to a square."""
+        known, squares = len(self.sums), np.zeros((size, size), object)
+        squares[np.triu_indices(known)] = self.squares
+        squares[:known, known:] = squares.diagonal()[:known, None]
+        sums = np.concatenate([self.sums, np.full(size - known, self.n * self.grid.offset, object)])
+        return Moments(self.grid, self.n, sums, squares[np.triu_indices(size)])
+
+    def _squares_about(self, centre: np.ndarray) -> np.ndarray:
+        own_centre, excess = _centre(self.sums, self.n)
+        shift = _paired((own_centre - centre).astype(object))
+        return self.squares + shift * (2 * _paired(excess) + self.n * shift)
+
+
 def fit(vectors: DataFrame, n_components: int = N_COMPONENTS, grid: Grid = Grid()) -> Whitening:
     """Find the leading ``n_components`` of every ``embedding``, in two passes over all rows.
 
@@ -100,17 +186,7 @@ def fit(vectors: DataFrame, n_components: int = N_COMPONENTS, grid: Grid = Grid(
     whitened and are left out, so no rows or only equal ones give no component. Axes of equal variance come in a
     fixed order, and each axis has its largest entry positive.
     """
-    if n_components < 1:
-        raise ValueError(f"at least one component must be kept, not {n_components}")
-    embeddings = _embeddings(vectors)
-    n, *steps = _exact_sums(embeddings, partial(_count_and_steps, grid)).tolist() or [0]
-    sums = np.array(steps, object) + n * grid.offset
-    centre, excess = _centre(sums, n)
-    covariance = _polarised(_exact_sums(embeddings, partial(_squares, grid, centre)), excess, n)
-    variances, axes = np.linalg.eigh(covariance)
-    kept = np.flatnonzero(variances > _NO_VARIANCE * variances.max(initial=0.0))[::-1][:n_components]
-    signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
-    return Whitening(grid, n, sums, covariance, variances[kept], axes[:, kept] * signs)
+    return Moments.of(vectors, grid).whitening(n_components)
 
 
 def whiten(vectors: DataFrame, n_components: int = N_COMPONENTS, grid: Grid = Grid()) -> DataFrame:
@@ -128,15 +204,21 @@ def _centre(sums: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (sums // max(n, 1)).astype(np.int64), sums % max(n, 1)
 
 
+def _paired(values: np.ndarray) -> np.ndarray:
+    """Each dimension's value, followed by its sum with each later one's."""
+    first, second = np.triu_indices(len(values))
+    return values[first] + (first != second) * values[second]
+
+
 def _polarised(squares: np.ndarray, excess: np.ndarray, n: int) -> np.ndarray:
     """The covariance from the sums of :func:`_squares`. Each entry is exact until its one final division."""
     first, second = np.triu_indices(len(excess))
     is_pair = first != second
-    spreads = n * squares - (excess[first] + is_pair * excess[second]) ** 2
+    spreads = n * squares - _paired(excess) ** 2
     alone = spreads[~is_pair]
     doubled = np.where(is_pair, spreads - alone[first] - alone[second], 2 * spreads)
     covariance = np.empty((len(excess), len(excess)))
-    covariance[first, second] = covariance[second, first] = doubled / (2 * n * n)
+    covariance[first, second] = covariance[second, first] = doubled / max(2 * n * n, 1)
     return covariance
 
 
@@ -154,7 +236,11 @@ def _exact_sums(embeddings: DataFrame, statistic: Callable[[pa.Array], np.ndarra
 
     partials = embeddings.mapInArrow(sum_partition, "place long, value decimal(38, 0)")
     totals = partials.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
-    return np.array([int(value) for value in totals["value"].to_pylist()], object)
+    return _integers(totals["value"])
+
+
+def _integers(decimals: pa.ChunkedArray) -> np.ndarray:
+    return np.array([int(value) for value in decimals.to_pylist()], object)
 
 
 def _steps(grid: Grid, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

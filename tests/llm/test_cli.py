@@ -4,6 +4,7 @@ import pytest
 
 from kickcast.llm import cli, queries
 from kickcast.llm.corpus import tokenizer_file
+from kickcast.llm.whitening import whiten
 from tests.support import data_dir
 
 TABLES = ("documents", "labels", "benchmark", "conversations", "embeddings")
@@ -36,3 +37,17 @@ def test_a_command_writes_its_result(spark, tmp_path, monkeypatch, line, column)
     paths |= {"ranks": tokenizer_file(queries.RANKS_FILE), "tokenizer": tokenizer_file(queries.TOKENIZER_FILE)}
     cli.main([*(word.format(work=tmp_path, **paths) for word in line.split()), f"{tmp_path}/result"])
     assert not spark.read.parquet(f"{tmp_path}/result").select(column).isEmpty()
+
+
+def test_moments_that_were_added_up_whiten_like_a_fit_of_all_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    embeddings = f"{data_dir('sf0.001')}/embeddings.parquet"
+    vectors = spark.read.parquet(embeddings)
+    vectors.selectExpr("*", "vec_id % 2 AS half").write.partitionBy("half").parquet(f"{tmp_path}/in")
+    for line in (
+        "vector-moments {work}/in/half=0 {work}/first",
+        "vector-moments {work}/in/half=1 {work}/both --add-to {work}/first",
+        "whiten-vectors {embeddings} {work}/result --moments {work}/both",
+    ):
+        cli.main([word.format(work=tmp_path, embeddings=embeddings) for word in line.split()])
+    assert sorted(spark.read.parquet(f"{tmp_path}/result").collect()) == sorted(whiten(vectors).collect())

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kickcast.llm import pii, queries
+from kickcast.llm import cli, pii, queries
 from kickcast.llm.pii_rules import KINDS
 from kickcast.llm.weak_labels import VOTES, LabelModel
 from tests.llm import brute_force
@@ -162,3 +162,23 @@ def test_odd_rows_stand_alone_and_no_rows_give_none(spark):
     found = Counter((row.doc_id, len(row.spans)) for row in pii.find_spans(table(spark, rows)).collect())
     assert found == {(1, 1): 2, (None, 1): 1, (2, 0): 1, (3, 0): 1}
     assert pii.find_spans(table(spark, [])).collect() == []
+
+
+def test_a_stored_model_redacts_a_stream_of_later_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    rng, ddl = random.Random(3), "doc_id long, text string"
+    corpus = [f"so {cue} {value} then" for _ in range(40) for _, cue, value in made_up(rng)]
+    later = ["she was born 3.4.1987 and left", "version 3.4.1987 is out", "to me@host.example", None]
+    for name, texts in (("corpus", corpus), ("inbox", later)):
+        table(spark, enumerate(texts), ddl).write.parquet(f"{tmp_path}/{name}")
+    cli.main(["train-redactor", f"{tmp_path}/corpus", f"{tmp_path}/model"])
+    stored = spark.read.parquet(f"{tmp_path}/model")
+    model = pii.read_model(stored)
+    assert pii.model_table(spark, model).collect() == stored.collect()
+
+    writer = pii.redact(spark.readStream.schema(ddl).parquet(f"{tmp_path}/inbox"), model).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/at").awaitTermination()
+    redacted = [row.text for row in spark.read.parquet(f"{tmp_path}/out").orderBy("doc_id").collect()]
+    assert redacted == ["she was born [BIRTH_DATE] and left", later[1], "to [EMAIL]", None]
+    with pytest.raises(ValueError, match="train it again"):
+        pii.read_model(stored.selectExpr("reverse(kinds) AS kinds", "labelers", "weights", "label_models"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kickcast.llm import queries, whitening
-from kickcast.llm.whitening import Grid
+from kickcast.llm.whitening import Grid, Moments
 from tests.llm.texts import table
 from tests.support import data_dir
 
@@ -37,6 +37,37 @@ def test_the_covariance_is_exact_however_rows_are_partitioned(spark, size):
     assert model.identity_error(given) < 1e-9 < model.identity_error(given.where("vec_id < 200"))
 
 
+def numbers(moments):
+    return moments.grid, moments.n, moments.sums.tolist(), moments.squares.tolist()
+
+
+def test_stored_moments_of_parts_add_up_to_those_of_the_whole_and_can_be_taken_away(spark, tmp_path):
+    def moments(vectors):
+        return Moments.of(table(spark, enumerate(vectors), VECTORS), GRID)
+
+    rng = np.random.default_rng(1)
+    short, far = rng.normal(size=(30, 3)).tolist(), (rng.normal(size=(50, 5)) * 1e8 - 1e9).tolist()
+    first, second, nothing, whole = map(moments, (short, far, [None], short + far))
+    for number, part in enumerate((second, nothing)):
+        part.to_table(spark).write.parquet(f"{tmp_path}/{number}")
+        assert numbers(Moments.from_table(spark.read.parquet(f"{tmp_path}/{number}"))) == numbers(part)
+    assert numbers(nothing + first + second) == numbers(second + first) == numbers(whole)
+    assert numbers(whole - first) == numbers(second)
+    covariance = exact_moments([row + [0.0, 0.0] for row in short] + far)[1]
+    assert ((first + second).whitening().covariance == covariance).all()
+    assert not (whole - whole).whitening().variances.size
+
+
+def test_moments_that_cannot_be_combined_are_refused():
+    def of_empty_vectors(n, grid):
+        return Moments(grid, n, np.zeros(0, object), np.zeros(0, object))
+
+    with pytest.raises(ValueError, match="do not combine"):
+        of_empty_vectors(1, GRID) + of_empty_vectors(1, Grid())
+    with pytest.raises(ValueError, match="not a part"):
+        of_empty_vectors(1, GRID) - of_empty_vectors(2, GRID)
+
+
 def test_the_query_equals_a_direct_eigendecomposition(spark):
     given = spark.read.parquet(f"{data_dir('sf0.01')}/embeddings.parquet").orderBy("vec_id").collect()
     centred, covariance = exact_moments([row.embedding for row in given])
