@@ -202,3 +202,20 @@ SELECT league_id, team_id, as_of, count(*) AS n_played, arg_max(rating, (kickoff
        avg(gf) FILTER (age <= 5) AS gf_roll, avg(ga) FILTER (age <= 5) AS ga_roll,
        avg(pts) FILTER (age <= 5) AS pts_roll
 FROM aged GROUP BY ALL"""
+
+REST_AND_CONGESTION = """
+WITH kickoffs AS (
+    SELECT DISTINCT * FROM (SELECT league_id, kickoff_utc, unnest([home_team_id, away_team_id]) AS team FROM fixtures)
+),
+measured AS (
+    SELECT own.*, (epoch_us(own.kickoff_utc) - epoch_us(max(earlier.kickoff_utc))) // 86400000000 AS rest_days,
+           count(*) FILTER (earlier.kickoff_utc >= own.kickoff_utc - INTERVAL 14 DAY) AS congestion
+    FROM kickoffs own LEFT JOIN kickoffs earlier
+        ON earlier.league_id = own.league_id AND earlier.team = own.team AND earlier.kickoff_utc < own.kickoff_utc
+    GROUP BY own.league_id, own.kickoff_utc, own.team
+)
+SELECT match_id, h.rest_days AS home_rest_days, a.rest_days AS away_rest_days,
+       h.congestion AS home_congestion, a.congestion AS away_congestion
+FROM fixtures f
+JOIN measured h ON h.league_id = f.league_id AND h.kickoff_utc = f.kickoff_utc AND h.team = home_team_id
+JOIN measured a ON a.league_id = f.league_id AND a.kickoff_utc = f.kickoff_utc AND a.team = away_team_id"""
