@@ -75,8 +75,8 @@ def fit_league_strengths(
     results = fixtures.where(is_played())
     leagues = materialize(_league_fits(results, cutoff, half_life_days))
     models = goal_model.fit(results.join(leagues, "league_id"), _GOAL_FIT, settings=settings, promoted=promoted)
-    with Store(fixtures.sparkSession, model_dir).commit() as commit:
-        commit.write_all({GOAL_FITS: models.verdicts(), GOAL_SAMPLES: models.samples()})
+    outputs = {GOAL_FITS: models.verdicts(), GOAL_SAMPLES: models.samples()}
+    Store(fixtures.sparkSession, model_dir).transact(lambda commit: commit.write_all(outputs))
     return models
 
 

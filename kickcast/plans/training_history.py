@@ -13,7 +13,7 @@ from kickcast.operators.team_names import with_team_ids
 from kickcast.session import materialize, run_together
 from kickcast.sources import result_feed
 from kickcast.sources.season_cache import load_history
-from kickcast.sources.store import Store, Table
+from kickcast.sources.store import Commit, Store, Table
 from kickcast.sources.tables import Tables
 
 ARCHIVE, LIVE = "archive", "live"
@@ -61,10 +61,13 @@ def build(tables: Tables, raw_dir: str, cache_dir: str, output_dir: str) -> Data
     )
     matches = accepted.unionByName(live, allowMissingColumns=True).withColumn("season_code", season_code("season"))
     ordered = numbered(matches, ["league_id"], ["kickoff_utc", "source", "source_id"])
-    with Store(tables.spark, output_dir).commit() as commit:
+
+    def keep(commit: Commit) -> DataFrame:
         commit.write(QUARANTINE, checked.where(F.col("reason").isNotNull()))
         return commit.write(HISTORY, ordered.withColumnRenamed("position", "history_no")).drop("season_code")
 
+    return Store(tables.spark, output_dir).transact(keep)
+
 
 def _with_reasons(archived: DataFrame, live: DataFrame) -> DataFrame:
     live_days = live.withColumn("match_date", F.col("kickoff_utc").cast("date")).select(*_MATCH_DAY).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from kickcast.operators.blending import DRIFT_VARIANTS, drift_by_run
 from kickcast.operators.forecasts import run_pairs, usable
-from kickcast.sources.store import Store, Table
+from kickcast.sources.store import Commit, Store, Table
 
 ARRIVALS = Table(
     "drift_arrivals",
@@ -28,10 +28,13 @@ class LiveDrift:
 
     def apply(self, predictions: DataFrame) -> None:
         """Take in one batch and recompute the runs that it touches."""
-        with self.store.commit() as commit:
+
+        def take_in(commit: Commit) -> None:
             arrived = commit.write(ARRIVALS, usable(predictions, DRIFT_VARIANTS))
             commit.write(DRIFT, drift_by_run(run_pairs(commit.lookup(ARRIVALS, arrived), DRIFT_VARIANTS)))
 
+        self.store.transact(take_in)
+
     def read(self) -> DataFrame:
         """The drift table as of the last finished batch."""
         return self.store.read(DRIFT)

@@ -1,7 +1,7 @@
 """Comparing results as sets of rows, running DuckDB over a folder of tables, and stopping a job half-way."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from dataclasses import replace
 from itertools import chain, repeat
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kickcast.models import goal_model
 from kickcast.sources import filesystem
+from kickcast.sources.store import Commit
 from kickcast.sources.tables import SCHEMAS
 
 
@@ -30,6 +31,18 @@ def stop_before_commit(after: int = 0) -> AbstractContextManager:
     return mock.patch.object(filesystem, "create_marker", wraps=filesystem.create_marker, side_effect=effects)
 
 
+def overtaken_by(rival: Callable[[], object]) -> AbstractContextManager:
+    """Run a ``rival`` job from start to end just before the next commit would land."""
+    land, waiting = Commit.land, [rival]
+
+    def land_second(commit: Commit) -> None:
+        if waiting:
+            waiting.pop()()
+        land(commit)
+
+    return mock.patch.object(Commit, "land", land_second)
+
+
 def forget_batch(store: Path, number: int) -> None:
     """As if the job had stopped after its own commit but before Spark's, so that the batch is delivered again."""
     for record in list(store.glob(f"_stream-*/commits/*{number}*")):

@@ -10,9 +10,12 @@ import pytest
 from kickcast import cli
 from kickcast.errors import ConflictError
 from kickcast.session import scratch_folder, work_folder
-from kickcast.sources import filesystem
+from kickcast.sources import filesystem, raw_folder
+from kickcast.sources.season_cache import SeasonCache
 from kickcast.sources.store import MERGE_FAN_IN, Store, Table, save
-from tests.support import Stopped, column, stop_before_commit
+from kickcast.streaming.blend_drift import LiveDrift
+from tests.builders import as_csv, frame, league, prediction, season_file
+from tests.support import Stopped, column, overtaken_by, stop_before_commit
 
 LOG, OTHER = Table("log", "id bigint"), Table("other", "id bigint")
 
@@ -101,3 +104,24 @@ def test_a_work_folder_takes_only_its_own_intermediate_tables_with_it(spark):
     with work_folder(spark):
         within = new_table()
     assert [filesystem.exists(spark, path) for path in (before, within, new_table())] == [True, False, True]
+
+
+def test_loaders_that_overlap_land_each_file_once_and_cache_the_newest(spark, tmp_path):
+    def downloads(*file_ids):
+        return frame(spark, "season_files", [season_file(file_id, as_csv(league(1, 3, 1))) for file_id in file_ids])
+
+    with overtaken_by(lambda: raw_folder.land(downloads(2, 3), tmp_path / "raw")):
+        raw_folder.land(downloads(1, 2), tmp_path / "raw")
+    assert column(Store(spark, tmp_path / "raw").read(raw_folder.LANDED), "file_id") == [1, 2, 3]
+
+    cache = SeasonCache(spark, tmp_path / "cache")
+    with overtaken_by(lambda: cache.take_in(downloads(2))):
+        cache.take_in(downloads(1))
+    assert column(cache.summary(), "file_id") == [2]
+
+
+def test_the_halves_of_a_drift_pair_meet_although_two_writers_bring_them_at_once(spark, tmp_path):
+    drift = LiveDrift(Store(spark, tmp_path))
+    with overtaken_by(lambda: drift.apply(frame(spark, "predictions", [prediction(1, 1, model_variant="blend")]))):
+        drift.apply(frame(spark, "predictions", [prediction(2, 1)]))
+    assert drift.read().select("n_pairs", "n_unpaired").collect() == [(1, 0)]

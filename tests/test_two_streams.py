@@ -9,11 +9,11 @@ from kickcast import cli
 from kickcast.operators import scorecards
 from kickcast.operators.forecasts import scored_forecasts
 from kickcast.sources.prediction_log import PREDICTIONS, REJECTED_PREDICTIONS, GuardedLog
-from kickcast.sources.store import Commit, Store
+from kickcast.sources.store import Store
 from kickcast.streaming.live_record import LiveRecord
 from kickcast.streaming.moved_kickoffs import VERDICTS, RescheduledLog
 from tests.builders import arrow_table, day, fixture, frame, message, prediction, write_tables
-from tests.support import assert_same_rows, column, forget_batch, spoil
+from tests.support import assert_same_rows, column, forget_batch, overtaken_by, spoil
 
 HOME, DRAW, AWAY = (1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0)
 
@@ -96,20 +96,14 @@ def test_a_moved_kickoff_overturns_verdicts_but_never_rewrites_the_log(spark, fo
 
 
 @pytest.mark.parametrize("order", [1, -1], ids=["the move overtakes", "the prediction overtakes"])
-def test_a_move_and_a_prediction_that_race_still_meet(spark, tmp_path, monkeypatch, order):
-    log, land = RescheduledLog(frame(spark, "fixtures", [fixture(10, 1, 2)]), Store(spark, tmp_path)), Commit.land
+def test_a_move_and_a_prediction_that_race_still_meet(spark, tmp_path, order):
+    log = RescheduledLog(frame(spark, "fixtures", [fixture(10, 1, 2)]), Store(spark, tmp_path))
     slower, faster = [
         lambda: log.apply(frame(spark, "predictions", [prediction(1, 10, created_at=day(9))])),
         lambda: log.reschedule(frame(spark, "result_feed", [message(1, 10, None, kickoff_utc=day(8))])),
     ][::order]
-
-    def overtaken(commit):
-        monkeypatch.setattr(Commit, "land", land)
-        faster()
-        land(commit)
-
-    monkeypatch.setattr(Commit, "land", overtaken)
-    slower()
+    with overtaken_by(faster):
+        slower()
     assert log.read().select("logged_verdict", "verdict", "n_predictions").collect() == [("accepted", "late", 1)]
 
 
