@@ -32,6 +32,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session under the made-up name of a cluster's master. Its checkpoint folder stands for a mounted volume."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+    return spark
+
+
 @pytest.fixture
 def limit_groups(spark):
     """Lowers the size from which a group counts as large, so that small inputs take the distributed way."""
