@@ -13,6 +13,7 @@ IDS = list(range(40))
 ROW_COUNTS = {
     corpus_pipeline.run: 40,
     queries.nearest_embeddings: 2 * 20,
+    queries.near_duplicate_components: 40,
 }
 
 
