@@ -12,6 +12,7 @@ NAMES = [
     "append_predictions",
     "build_training_history",
     "fit_team_strengths",
+    "import_serving_store",
 ]
 
 
