@@ -13,6 +13,7 @@ NAMES = [
     "build_training_history",
     "fit_team_strengths",
     "import_serving_store",
+    "ingest_xg_reports",
 ]
 
 
