@@ -14,6 +14,7 @@ NAMES = [
     "fit_team_strengths",
     "import_serving_store",
     "ingest_xg_reports",
+    "isotonic_calibration",
 ]
 
 
