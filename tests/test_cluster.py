@@ -15,6 +15,7 @@ NAMES = [
     "import_serving_store",
     "ingest_xg_reports",
     "isotonic_calibration",
+    "impute_and_scale",
 ]
 
 
