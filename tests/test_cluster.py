@@ -16,6 +16,7 @@ NAMES = [
     "ingest_xg_reports",
     "isotonic_calibration",
     "impute_and_scale",
+    "learn_promoted_penalty",
 ]
 
 
