@@ -17,6 +17,7 @@ NAMES = [
     "isotonic_calibration",
     "impute_and_scale",
     "learn_promoted_penalty",
+    "label_leak_check",
 ]
 
 
