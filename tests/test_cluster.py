@@ -19,6 +19,7 @@ NAMES = [
     "learn_promoted_penalty",
     "label_leak_check",
     "load_match_history",
+    "odds_source_scorecard",
 ]
 
 
