@@ -22,6 +22,7 @@ NAMES = [
     "odds_source_scorecard",
     "merge_live_results",
     "logistic_baseline",
+    "posterior_scoreline_grid",
 ]
 
 
