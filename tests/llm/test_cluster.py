@@ -14,6 +14,7 @@ ROW_COUNTS = {
     corpus_pipeline.run: 40,
     queries.nearest_embeddings: 2 * 20,
     queries.near_duplicate_components: 40,
+    queries.quality_verdicts: 40,
 }
 
 
