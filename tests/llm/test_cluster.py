@@ -15,6 +15,7 @@ ROW_COUNTS = {
     queries.nearest_embeddings: 2 * 20,
     queries.near_duplicate_components: 40,
     queries.quality_verdicts: 40,
+    queries.substring_dedup: 40,
 }
 
 
