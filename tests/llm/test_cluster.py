@@ -16,6 +16,7 @@ ROW_COUNTS = {
     queries.near_duplicate_components: 40,
     queries.quality_verdicts: 40,
     queries.substring_dedup: 40,
+    queries.benchmark_contamination: 40,
 }
 
 
