@@ -17,6 +17,7 @@ ROW_COUNTS = {
     queries.quality_verdicts: 40,
     queries.substring_dedup: 40,
     queries.benchmark_contamination: 40,
+    queries.personal_data_spans: 40,
 }
 
 
