@@ -10,6 +10,7 @@ from tests.builders import as_csv, day, league, message, prediction, season_file
 
 NAMES = [
     "append_predictions",
+    "boosted_outcome",
     "build_training_history",
     "fit_team_strengths",
     "import_serving_store",
