@@ -13,6 +13,7 @@ NAMES = [
     "boosted_outcome",
     "build_training_history",
     "fit_team_strengths",
+    "calibrated_boosted_outcome",
     "import_serving_store",
     "ingest_xg_reports",
     "isotonic_calibration",
