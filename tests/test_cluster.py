@@ -14,6 +14,7 @@ NAMES = [
     "build_training_history",
     "fit_team_strengths",
     "calibrated_boosted_outcome",
+    "fitted_model_checks",
     "import_serving_store",
     "ingest_xg_reports",
     "isotonic_calibration",
