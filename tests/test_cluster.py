@@ -27,6 +27,7 @@ NAMES = [
     "logistic_baseline",
     "posterior_scoreline_grid",
     "posterior_outcome_probs",
+    "preseason_forecast",
 ]
 
 
