@@ -28,6 +28,7 @@ NAMES = [
     "posterior_scoreline_grid",
     "posterior_outcome_probs",
     "preseason_forecast",
+    "publish_gated_runs",
 ]
 
 
