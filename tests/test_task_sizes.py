@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 # The widest shuffle of each query, when a task takes 10 matches or 40 team draws.
 TASK_COUNTS = {
     "strength_summary": 12,
+    "ess_tail": 12,
 }
 
 
