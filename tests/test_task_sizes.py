@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 TASK_COUNTS = {
     "strength_summary": 12,
     "ess_tail": 12,
+    "rhat": 12,
 }
 
 
