@@ -64,6 +64,10 @@ class MiningSettings(NamedTuple):
         """How many low bits of a signature lie beyond its first ``n_words``."""
         return np.uint64(_TAIL_BITS - (n_words - 2) * self.word_bits)
 
+    def reaches(self, signatures: np.ndarray, n_words: int) -> np.ndarray:
+        """Which windows hold ``n_words``, three or more, before their piece ends."""
+        return signatures >> self.unused_bits(n_words) & np.uint64((1 << self.word_bits) - 1) > 0
+
 
 class _Windows(NamedTuple):
     """A batch's words with the row of each, and for every window its first word, its class and its signature."""
@@ -186,7 +190,7 @@ def _mine_shard(plan: Broadcast, settings: MiningSettings, fields: Fields) -> pa
     for n_words in range(2, settings.max_words + 1):
         unused = settings.unused_bits(n_words)
         if n_words > 2:
-            signatures = signatures[signatures >> unused & np.uint64((1 << settings.word_bits) - 1) > 0]
+            signatures = signatures[settings.reaches(signatures, n_words)]
         offsets = run_offsets(signatures >> unused)
         counts = np.diff(offsets)
         is_frequent = counts >= local_support
@@ -213,6 +217,9 @@ def _count_candidates(
             if n_words > 1:
                 keys = _keys(signatures >> settings.unused_bits(n_words), classes, n_words)
                 passed = hash_filter.passing(candidates, keys)
+                if n_words > 2:
+                    # The filter passes some keys by chance, among them those of windows that have ended.
+                    passed = passed[settings.reaches(signatures[passed], n_words)]
                 kept = firsts[passed] if n_words == 2 else passed
                 places, numbers, classes, signatures = places[kept], numbers[kept], classes[passed], signatures[passed]
             longer = pa.array(numbers.astype(np.int64) << 32 | word_numbers[places + n_words - 1]).dictionary_encode()

@@ -18,6 +18,7 @@ ROW_COUNTS = {
     queries.substring_dedup: 40,
     queries.benchmark_contamination: 40,
     queries.personal_data_spans: 40,
+    queries.phrase_collocations: 1,
 }
 
 

@@ -49,6 +49,15 @@ def test_counts_stay_exact_with_a_full_filter_and_shards_that_take_two_hops(spar
     assert sorted(map(tuple, counts.collect())) == frequent(rows, settings)
 
 
+@pytest.mark.parametrize("texts", [["a b"], ["a b. c d e, f g h i\nj k l m n", "o. p. q. r"]], ids=["text", "piece"])
+def test_no_phrase_runs_past_an_end_when_the_filter_passes_everything(spark, monkeypatch, texts):
+    full = spark.sparkContext.broadcast(np.full(1, -1, np.int64))
+    monkeypatch.setattr(hash_filter, "build", lambda hashes, bits_per_key: full)
+    rows, settings = [(number, text, "en") for number, text in enumerate(texts * 3)], MiningSettings(2)
+    counts = count_frequent(table(spark, rows, DOCUMENTS).coalesce(1), settings)
+    assert sorted(map(tuple, counts.collect())) == frequent(rows, settings)
+
+
 def test_a_very_common_pair_is_split_and_few_candidates_are_false(spark):
     texts = [" ".join(f"of the {word}" for word in prose(seed, 20)) for seed in range(2000)]
     rows, settings = [(number, text, "en") for number, text in enumerate(texts)], MiningSettings(40, shard_windows=2000)
