@@ -12,6 +12,7 @@ from tests.llm.texts import prose
 IDS = list(range(40))
 ROW_COUNTS = {
     corpus_pipeline.run: 40,
+    queries.token_file_round_trip: 40,
     queries.nearest_embeddings: 2 * 20,
     queries.near_duplicate_components: 40,
     queries.quality_verdicts: 40,
