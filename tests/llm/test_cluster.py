@@ -16,6 +16,7 @@ ROW_COUNTS = {
     queries.nearest_embeddings: 2 * 20,
     queries.near_duplicate_components: 40,
     queries.quality_verdicts: 40,
+    queries.license_scan: 40,
     queries.substring_dedup: 40,
     queries.benchmark_contamination: 40,
     queries.personal_data_spans: 40,
