@@ -15,6 +15,7 @@ NAMES = [
     "fit_team_strengths",
     "compare_five_models",
     "calibrated_boosted_outcome",
+    "covariate_forecast_run",
     "fitted_model_checks",
     "import_serving_store",
     "ingest_xg_reports",
