@@ -20,6 +20,7 @@ NAMES = [
     "import_serving_store",
     "ingest_xg_reports",
     "isotonic_calibration",
+    "feature_set_backtest",
     "impute_and_scale",
     "learn_promoted_penalty",
     "label_leak_check",
