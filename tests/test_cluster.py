@@ -31,6 +31,7 @@ NAMES = [
     "posterior_scoreline_grid",
     "posterior_outcome_probs",
     "preseason_forecast",
+    "posterior_season_forecast",
     "publish_gated_runs",
 ]
 
