@@ -14,6 +14,7 @@ TASK_COUNTS = {
     "strength_summary": 12,
     "ess_tail": 12,
     "rhat": 12,
+    "convergence_gate": 12,
 }
 
 
