@@ -15,6 +15,7 @@ TASK_COUNTS = {
     "ess_tail": 12,
     "rhat": 12,
     "convergence_gate": 12,
+    "feature_matrix": 18,
 }
 
 
