@@ -16,6 +16,7 @@ TASK_COUNTS = {
     "rhat": 12,
     "convergence_gate": 12,
     "feature_matrix": 18,
+    "ess_bulk": 12,
 }
 
 
