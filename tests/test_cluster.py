@@ -1,12 +1,17 @@
 """The jobs that keep intermediate results, on a cluster whose shared folder is a mounted volume."""
 
+import errno
+import os
 from itertools import groupby
+from unittest import mock
 
 import pytest
 
 from kickcast.cli import QUERIES
 from kickcast.operators.forecasts import TREES
+from kickcast.sources import filesystem
 from tests.builders import as_csv, day, league, message, prediction, season_file, team, trace_rows, write_tables
+from tests.support import assert_same_rows
 
 NAMES = [
     "append_predictions",
@@ -56,3 +61,29 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", NAMES)
 def test_a_job_needs_only_the_checkpoint_folder(cluster, folder, name):
     assert QUERIES[name](cluster, folder).toArrow().num_rows > 0
+
+
+def links_fail_with(code: int):
+    return mock.patch.object(os, "link", side_effect=OSError(code, os.strerror(code)))
+
+
+def test_a_job_commits_on_a_volume_without_hard_links(cluster, folder):
+    expected = QUERIES["append_predictions"](cluster, folder).toArrow()
+    with links_fail_with(errno.ENOSYS) as link:
+        assert_same_rows(QUERIES["append_predictions"](cluster, folder), expected)
+    assert link.called
+
+
+@pytest.mark.parametrize("code", [errno.EPERM, errno.ENOSYS, errno.ENOTSUP])
+def test_without_hard_links_a_marker_is_still_not_replaced(spark, tmp_path, code):
+    with links_fail_with(code):
+        filesystem.create_marker(spark, f"{tmp_path}/marker", "first")
+        with pytest.raises(FileExistsError):
+            filesystem.create_marker(spark, f"{tmp_path}/marker", "second")
+    assert filesystem.read_marker(spark, f"{tmp_path}/marker") == "first" and not list(tmp_path.glob("*.part"))
+
+
+def test_another_fault_of_the_volume_leaves_no_marker(spark, tmp_path):
+    with links_fail_with(errno.EIO), pytest.raises(OSError, match=os.strerror(errno.EIO)):
+        filesystem.create_marker(spark, f"{tmp_path}/marker", "first")
+    assert not list(tmp_path.iterdir())
