@@ -1,11 +1,13 @@
 """More rows make more tasks and not larger ones, and the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from kickcast import session
 from kickcast.cli import QUERIES
-from kickcast.operators import ordering
+from kickcast.operators import ordering, samples
 from tests.builders import league, merged, trace_rows, write_tables
 from tests.support import assert_same_rows
 
@@ -28,6 +30,14 @@ def folder(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("sizes") / "tables", fixtures=fixtures, **traces)
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plans joins as if every table had outgrown Spark's threshold for a broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("n_large_rows", [0, 500])
 @pytest.mark.parametrize(("n_rows", "n_tasks"), [(200, 4), (1000, 10), (3000, 30)])
 def test_the_small_groups_get_tasks_in_proportion(spark, limit_groups, monkeypatch, n_rows, n_tasks, n_large_rows):
@@ -47,3 +57,18 @@ def test_a_query_widens_with_its_rows_and_keeps_its_result(spark, folder, monkey
     widened.explain()
     assert f", {n_tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out and n_tasks > session.task_count(spark)
     assert_same_rows(widened, expected)
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize("name", ["rhat"])
+def test_choosing_the_fits_sorts_no_draws(spark, folder, monkeypatch, capsys, name):
+    def semi_joins(rows):
+        rows.explain()
+        return set(re.findall(r"(\w+Join) .*LeftSemi", capsys.readouterr().out))
+
+    chosen = QUERIES[name](spark, folder)
+    assert semi_joins(chosen) == {"BroadcastHashJoin"}
+    monkeypatch.setattr(samples, "MAX_BROADCAST_ROWS", 2)
+    of_too_many_fits = QUERIES[name](spark, folder)
+    assert semi_joins(of_too_many_fits) == {"SortMergeJoin"}
+    assert_same_rows(chosen, of_too_many_fits)
