@@ -60,7 +60,7 @@ def test_a_query_widens_with_its_rows_and_keeps_its_result(spark, folder, monkey
 
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
-@pytest.mark.parametrize("name", ["rhat", "convergence_gate"])
+@pytest.mark.parametrize("name", ["rhat", "convergence_gate", "ess_bulk"])
 def test_choosing_the_fits_sorts_no_draws(spark, folder, monkeypatch, capsys, name):
     def semi_joins(rows):
         rows.explain()
