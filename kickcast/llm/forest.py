@@ -5,6 +5,7 @@ of node i are 2i and 2i + 1. Leaves are numbered from 0 through the whole forest
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -62,6 +63,12 @@ class Forest:
         sizes = self._offsets[leaves + 1] - self._offsets[leaves]
         return self._members[ranges(self._offsets[leaves], sizes)], sizes
 
+    @cached_property
+    def padded_members(self) -> np.ndarray:
+        """The :meth:`members` of every leaf as a row. A leaf that is smaller than others repeats its last point."""
+        members, sizes = self.members(np.arange(self.n_leaves))
+        return members[self._offsets[:-1, None] + np.minimum(np.arange(sizes.max()), sizes[:, None] - 1)]
+
     def member_leaves(self) -> np.ndarray:
         """For each point that the forest was grown on, its leaf in each tree."""
         leaves = np.arange(self.n_leaves).repeat(np.diff(self._offsets))
@@ -93,10 +100,12 @@ class Forest:
         askers, n_taken = np.arange(len(queries)).repeat(self.n_trees), self.n_trees
         nodes, costs = np.tile(self.n_trees + np.arange(self.n_trees), len(queries)), spent[askers]
         while len(order := np.flatnonzero(costs <= limits[askers])):
-            order = order[np.lexsort((costs[order], askers[order]))]
+            is_crowded = (np.bincount(askers[order]) > n_taken)[askers[order]]
+            emptied, order = order[~is_crowded], order[is_crowded]
+            order = order[np.lexsort((costs[order], askers[order].astype(np.min_scalar_type(len(queries)))))]
             lengths = np.diff(run_offsets(askers[order]))
             is_taken = ranges(np.zeros_like(lengths), lengths) < n_taken
-            taken, waiting = order[is_taken], order[~is_taken]
+            taken, waiting = np.append(emptied, order[is_taken]), order[~is_taken]
             queued, inner = [(askers[waiting], nodes[waiting], costs[waiting])], taken
             while len(inner := inner[nodes[inner] < self.n_leaves]):
                 margins = self._margins(queries, askers[inner], nodes[inner])

@@ -15,7 +15,7 @@ largest inner product then belongs to the nearest point (Neyshabur and Srebro 20
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -44,6 +44,10 @@ _NEAREST_CELLS = 2
 _PAIRS_PER_STEP = 1 << 20
 # Trees compute in single precision, so squared distances and reaches below this mean nothing.
 _RESOLUTION = 1e-9
+# Scoring one pair exactly takes as long as estimating about this many in a product of matrices.
+_ESTIMATES_PER_SCORE = 32
+# The copies of queries that are shuffled at once: so many for each row of the table, and in any case so many.
+_COPIES_PER_ROW, _LEAST_COPIES = 1.5, 500_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ def nearest_neighbours(
     vectors = saved(_firsts(_usable(vectors), n_wanted, "embedding", "vec_id"), "vectors")
     asked = saved(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")), "queries")
     n_vectors, width, radius = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
-    query_width = asked.agg(F.max(F.size("embedding"))).first()[0]
+    n_asked, query_width = asked.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_vectors or not query_width:
         return spark.createDataFrame([], _RESULT)
 
@@ -99,12 +103,15 @@ def nearest_neighbours(
 
     starting = _sent(asked.withColumn("worst", F.lit(-math.inf)), partial(trunk.place, trunk.sphere.directions))
     found = trunk.visit(residents, starting, search, _FOUND)
-    for wave in pairwise(sorted({0, min(_NEAREST_CELLS, trunk.n_cells - 1), trunk.n_cells - 1})):
-        found = saved(found, "neighbours")
+    most_copies = max(_COPIES_PER_ROW * n_vectors, _LEAST_COPIES)
+    for first, last in pairwise(sorted({0, min(_NEAREST_CELLS, trunk.n_cells - 1), trunk.n_cells - 1})):
+        found, route = saved(found, "neighbours"), partial(trunk.route, reach, first, last)
         worst = F.when(F.count("*") == n_wanted, F.min("score")).alias("worst")
         bounded = asked.join(found.groupBy(F.col("query").alias("vec_id")).agg(worst), "vec_id", "left")
-        travelling = _sent(spread(bounded.fillna(-math.inf, "worst"), "vec_id"), partial(trunk.route, reach, *wave))
-        found = _best(found.union(trunk.visit(residents, travelling, search, _FOUND)), n_wanted)
+        parties = _parties(bounded.fillna(-math.inf, "worst"), route, n_asked * (last - first), most_copies)
+        visits = [trunk.visit(residents, party, search, _FOUND) for party in parties]
+        earlier = [saved(_best(rows, n_wanted), "neighbours") for rows in visits[:-1]]
+        found = _best(reduce(DataFrame.unionByName, [found, *earlier, visits[-1]]), n_wanted)
     return _ranked(queries, asked, found, k)
 
 
@@ -143,6 +150,11 @@ class _Sphere:
     def squared_distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.maximum(2 - 2 * scores / np.linalg.norm(queries, axis=1) / self.radius, _RESOLUTION)
 
+    def least_estimates(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The least that a direction times a point can give in single precision, if their vectors reach ``scores``."""
+        rounding = (self.width + 4) * np.finfo(np.float32).eps
+        return (scores / np.linalg.norm(queries, axis=1) / self.radius - rounding).astype(np.float32)
+
 
 class _Trunk:
     """The upper levels of all trees. Its leaves are regions, each of as many cells as its rows need."""
@@ -228,24 +240,48 @@ def _search(
     residents: pa.RecordBatch,
     visitors: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best in one cell, as far as they are no worse than the ``worst`` that it came with."""
+    """Each query's ``k`` best in one cell, as far as they are no worse than the ``worst`` that it came with.
+
+    Where the trees offer many rows, these are first scored in single precision, and exactly only if that leaves them
+    a chance.
+    """
     sphere, cell = trunk.sphere, None
     for block in _blocks(visitors, len(residents)):
         cell = cell or _Cell(residents, sphere, trunk.settings)
         queries, best = sphere.matrix(block), _Best(k, block["worst"].to_numpy())
         limits = reach.multiple * sphere.squared_distances(queries, best.worst)
-        is_scored = np.zeros(len(residents) * len(block), bool)
-        for askers, leaves, _ in cell.forest.search(sphere.directions(block), block["spent"].to_numpy(), limits):
-            (members, sizes), before = cell.forest.members(leaves), is_scored.copy()
-            is_scored[members * len(block) + askers.repeat(sizes)] = True
-            members, askers = np.divmod(np.flatnonzero(is_scored > before), len(block))
+        directions, estimates = sphere.directions(block), None
+        is_offered = np.zeros(len(block) * len(residents), bool)
+        for askers, leaves, _ in cell.forest.search(directions, block["spent"].to_numpy(), limits):
+            before = is_offered.copy()
+            is_offered[cell.forest.padded_members.take(leaves, 0) + len(residents) * askers[:, None]] = True
+            is_due = is_offered > before
+            n_offered = int(np.count_nonzero(is_due))
+            if estimates is None and n_offered * _ESTIMATES_PER_SCORE > len(is_due):
+                estimates = directions @ cell.points.T
+            if estimates is not None:
+                is_due &= (estimates >= sphere.least_estimates(queries, best.worst)[:, None]).ravel()
+            askers, members = np.divmod(np.flatnonzero(is_due), len(residents))
             best.offer(askers, cell.ids[members], paired_products(queries, askers, cell.vectors, members))
             limits[:] = reach.multiple * sphere.squared_distances(queries, best.worst)
             if scored_pairs is not None:
-                scored_pairs.add(len(members))
+                scored_pairs.add(n_offered)
         yield best.found(block)
 
 
+def _parties(queries: DataFrame, route: Callable, n_possible: int, most_copies: float) -> list[DataFrame]:
+    """The copies that ``route`` makes of the queries, at most ``n_possible``, in parties of about ``most_copies``.
+
+    Among vectors that form no clusters a query visits most cells, so all copies together can far outgrow the table.
+    """
+    queries = spread(queries, "vec_id")
+    copies = _sent(queries, route)
+    if n_possible <= most_copies or (n_parties := math.ceil(copies.count() / most_copies)) <= 1:
+        return [copies]
+    party = F.pmod(F.xxhash64("vec_id"), F.lit(n_parties))
+    return [_sent(queries.where(party == number), route) for number in range(n_parties)]
+
+
 def _tuned_reach(trunk: _Trunk, vectors: DataFrame, residents: DataFrame, asked: DataFrame, k: int) -> _Reach:
     """The reach that covers the wanted share of some queries' true neighbours.
 

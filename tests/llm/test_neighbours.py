@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kickcast.llm import queries
-from kickcast.llm.forest import Forest
+from kickcast.llm import buckets, neighbours, queries
+from kickcast.llm.forest import Forest, paired_products
 from kickcast.llm.neighbours import ForestSettings, nearest_neighbours
 from tests.llm import brute_force
 from tests.llm.texts import table
@@ -99,6 +99,39 @@ def test_a_large_group_of_copies_is_not_scored_against_itself(spark):
     assert found > 0.99 and n_scored < 3
 
 
+@pytest.mark.parametrize(("noise", "most_exact_share"), [(1, 0.5), (1e-7, 1)], ids=["far apart", "nearly tied"])
+def test_estimates_save_exact_scores_and_change_no_result(spark, monkeypatch, noise, most_exact_share):
+    rng, exact = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+    matrix = unit_rows(rng.normal(size=(10, 32)).repeat(200, axis=0) + 3 * noise * rng.normal(size=(2000, 32)))
+    rows = table(spark, enumerate(matrix.tolist()), SCHEMA)
+
+    def counted_products(left, left_rows, right, right_rows):
+        exact.add(len(left_rows))
+        return paired_products(left, left_rows, right, right_rows)
+
+    monkeypatch.setattr(neighbours, "paired_products", counted_products)
+    offered = spark.sparkContext.accumulator(0)
+    found = by_query(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, scored_pairs=offered))
+    assert 0 < exact.value <= most_exact_share * offered.value
+    monkeypatch.setattr(neighbours, "_ESTIMATES_PER_SCORE", 0)
+    assert found == by_query(nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10))
+
+
+def test_queries_that_visit_many_cells_are_shuffled_in_bounded_parties(spark, monkeypatch):
+    matrix, shuffled = unit_rows(np.random.default_rng(0).normal(size=(600, 32))), []
+    rows, settings = table(spark, enumerate(matrix.tolist()), SCHEMA), ForestSettings(cell_rows=100, tuning_queries=50)
+    expected = by_query(nearest_neighbours(rows, rows.where("vec_id % 4 = 0"), 10, settings))
+
+    def counted_visit(residents, visitors, *others):
+        shuffled.append(visitors.count())
+        return buckets.visit(residents, visitors, *others)
+
+    monkeypatch.setattr(neighbours, "visit", counted_visit)
+    monkeypatch.setattr(neighbours, "_LEAST_COPIES", 0, raising=False)
+    assert by_query(nearest_neighbours(rows, rows.where("vec_id % 4 = 0"), 10, settings)) == expected
+    assert max(shuffled) < 2 * len(matrix)
+
+
 def test_recall_on_the_embeddings_table(spark):
     rows = pq.read_table(f"{data_dir('sf0.1')}/embeddings.parquet").to_pydict()
     vectors = dict(zip(rows["vec_id"], rows["embedding"]))
