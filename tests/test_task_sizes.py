@@ -1,6 +1,7 @@
 """More rows make more tasks and not larger ones, and the same results."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,62 @@ def test_a_query_widens_with_its_rows_and_keeps_its_result(spark, folder, monkey
     assert_same_rows(widened, expected)
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        ordering.with_position,
+        partial(ordering.fill_forward, column="value"),
+        partial(ordering.with_trailing, reach=1, columns=lambda ordered: {"back": F.lag("value").over(ordered)}),
+    ],
+    ids=["position", "fill", "trailing"],
+)
+def test_the_windows_of_a_large_group_get_tasks_in_proportion(spark, limit_groups, monkeypatch, operator):
+    rows = spark.range(2000).selectExpr("id div 2000 AS key", "id", "if(id % 7 = 0, id, NULL) AS value")
+    operator = partial(operator, keys=["key"], order=["id"])
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    limit_groups(100)
+    found = ordering.by_group_size(rows, ["key"], operator).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(found["task"].unique()) > 2 * session.task_count(spark)
+    assert_same_rows(operator(rows, split=False), found.drop_columns("task"))
+
+
+@pytest.mark.parametrize("name", ["convergence_gate"])
+def test_a_long_trace_is_ranked_in_slices_of_bounded_size(spark, tmp_path, limit_groups, monkeypatch, name):
+    folder, slice_rows = write_tables(tmp_path / "tables", **trace_rows(1, (4, 100), [1])), []
+    expected = QUERIES[name](spark, folder).toArrow()
+
+    def measured(rows):
+        rows = session.materialize(rows)
+        if "_slice" in rows.columns:
+            slice_rows.extend(row["count"] for row in rows.groupBy("_slice").count().collect())
+        return rows
+
+    monkeypatch.setattr(ordering, "materialize", measured)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 40)
+    limit_groups(200)
+    assert_same_rows(QUERIES[name](spark, folder), expected)
+    assert max(slice_rows) < 300
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_a_session_gets_its_own_shuffle_width_back_even_after_an_error(spark, chosen):
+    own, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    own.conf.unset(setting)
+    if chosen:
+        own.conf.set(setting, chosen)
+    with pytest.raises(ZeroDivisionError), session.widened(own, 500):
+        assert session.task_count(own) == 500
+        raise ZeroDivisionError
+    assert own.conf.get(setting, None) == chosen
+
+
+def test_widening_never_takes_tasks_away(spark):
+    own, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    own.conf.unset(setting)
+    with session.widened(own, 50):
+        assert own.conf.get(setting) == "200"
+
+
 @pytest.mark.usefixtures("no_automatic_broadcast")
 @pytest.mark.parametrize("name", ["rhat", "convergence_gate", "ess_bulk"])
 def test_choosing_the_fits_sorts_no_draws(spark, folder, monkeypatch, capsys, name):
