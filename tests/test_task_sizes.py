@@ -79,7 +79,7 @@ def test_the_windows_of_a_large_group_get_tasks_in_proportion(spark, limit_group
     assert_same_rows(operator(rows, split=False), found.drop_columns("task"))
 
 
-@pytest.mark.parametrize("name", ["convergence_gate"])
+@pytest.mark.parametrize("name", ["convergence_gate", "ess_bulk"])
 def test_a_long_trace_is_ranked_in_slices_of_bounded_size(spark, tmp_path, limit_groups, monkeypatch, name):
     folder, slice_rows = write_tables(tmp_path / "tables", **trace_rows(1, (4, 100), [1])), []
     expected = QUERIES[name](spark, folder).toArrow()
