@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kickcast import session
 from kickcast.cli import QUERIES
-from kickcast.operators import ordering, samples
+from kickcast.operators import ordering, playouts, samples
+from kickcast.sources.tables import Tables
 from tests.builders import league, merged, trace_rows, write_tables
 from tests.support import assert_same_rows
 
@@ -97,6 +98,20 @@ def test_a_long_trace_is_ranked_in_slices_of_bounded_size(spark, tmp_path, limit
     assert max(slice_rows) < 300
 
 
+def test_play_outs_get_tasks_in_proportion_to_their_table_rows(spark, tmp_path, monkeypatch, capsys):
+    rows = trace_rows(1, (2, 10), range(100, 104))
+    tables = Tables(spark, write_tables(tmp_path / "tables", fixtures=league(1, 4, 1), **rows))
+    half_open = {"fit_id": F.lit(1).cast("long"), "home_goals": F.expr("if(match_id % 2 = 0, home_goals, NULL)")}
+    matches = tables.fixtures.withColumns(half_open | dict.fromkeys(["home_promoted", "away_promoted"], F.lit(False)))
+    drawn = samples.Traces(tables.fits, tables.fit_draws, tables.team_draws).samples()
+    expected = playouts.season_outlooks(drawn, matches, 15).toArrow()
+    monkeypatch.setattr(ordering, "TASK_ROWS", 10)
+    widened = playouts.season_outlooks(drawn, matches, 15)
+    widened.explain()
+    assert ", 12), REPARTITION_BY_NUM" in capsys.readouterr().out and len(expected) == 8
+    assert_same_rows(widened, expected)
+
+
 @pytest.mark.parametrize("chosen", [None, "3"])
 def test_a_session_gets_its_own_shuffle_width_back_even_after_an_error(spark, chosen):
     own, setting = spark.newSession(), "spark.sql.shuffle.partitions"
